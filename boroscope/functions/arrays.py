@@ -1,0 +1,15 @@
+"""Lookups in sorted arrays."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_at_most(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted, non-empty array are at most ``value``, by binary search."""
+
+    def advance(found: Column, bit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(found)
+
+    highest_bit = F.ceil(F.log2(F.size(ascending))).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
