@@ -32,7 +32,8 @@ BOROUGH_SPELLINGS = {
 def plain_form(name: Column | str) -> Column:
     """Upper case, without outer spaces, inner runs of spaces made one; null if nothing is left."""
     trimmed = F.trim(name)
-    return F.when(trimmed != "", F.upper(F.regexp_replace(trimmed, "  +", " ")))
+    squeezed = F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " +", " "))
+    return F.upper(squeezed.when(trimmed != "", trimmed))
 
 
 def title_case(name: Column | str) -> Column:

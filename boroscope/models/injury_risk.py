@@ -4,10 +4,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boroscope.functions.arithmetic import sum_or_zero
 from boroscope.functions.parsing import read_clock
 from boroscope.functions.text import common_borough, plain_form
-from boroscope.models.traits import fit_linear_score, traits
-from boroscope.workspace import materialize_measured
+from boroscope.models.traits import fit_linear_score
+from boroscope.workspace import materialize, materialize_measured
 
 # The ridge penalty weighs as much as this many crashes, so it fades as the history grows.
 _PRIOR_CRASHES = 30
@@ -19,32 +20,35 @@ def score_injury_risk(collisions: DataFrame, first_year: int) -> DataFrame:
     A logistic regression on time, place, vehicles and causes, fitted to the earlier crashes whose
     number of injured is known.
     """
-    circumstances = traits(
-        hour=(read_clock(F.col("crash_time")) / 60).cast("int"),
-        weekday=F.dayofweek("crash_date"),
-        borough=common_borough("borough"),
-        first_cause=plain_form("contributing_factor_vehicle_1"),
-        second_cause=plain_form("contributing_factor_vehicle_2"),
-        first_vehicle=plain_form("vehicle_type_code1"),
-        second_vehicle=plain_form("vehicle_type_code2"),
+    circumstances = {
+        "hour": (read_clock(F.col("crash_time")) / 60).cast("int"),
+        "on_weekend": F.weekday("crash_date") >= 5,
+        "borough": common_borough("borough"),
+        "first_cause": plain_form("contributing_factor_vehicle_1"),
+        "second_cause": plain_form("contributing_factor_vehicle_2"),
+        "first_vehicle": plain_form("vehicle_type_code1"),
+        "second_vehicle": plain_form("vehicle_type_code2"),
+    }
+    crashes = materialize(
+        collisions.withColumns(circumstances).select(
+            "row_id", "year", *circumstances, (F.col("persons_injured") > 0).alias("injury")
+        )
     )
-    label = F.when(F.col("is_past"), F.col("injury"))
-    crashes, history = materialize_measured(
-        collisions.select(
-            "row_id",
-            circumstances.alias("traits"),
-            (F.col("persons_injured") > 0).alias("injury"),
-            (F.col("year") < first_year).alias("is_past"),
-        ),
-        crashes=F.count(label),
-        injuries=F.count_if(label),
+    history, seen = materialize_measured(
+        crashes.where((F.col("year") < first_year) & F.isnotnull("injury"))
+        .groupBy(*circumstances, F.col("injury").cast("int").alias("label"))
+        .agg(F.count("*").alias("weight")),
+        crashes=sum_or_zero("weight"),
+        injuries=sum_or_zero(F.col("weight") * F.col("label")),
     )
 
-    scored = crashes.where(~F.col("is_past"))
-    if history["injuries"] in (0, history["crashes"]):
-        probability = F.lit((history["injuries"] + 1) / (history["crashes"] + 2))
+    if seen["injuries"] in (0, seen["crashes"]):
+        probability = F.lit((seen["injuries"] + 1) / (seen["crashes"] + 2))
     else:
-        training = crashes.select("traits", label.cast("double").alias("label")).dropna()
-        logistic = LogisticRegression(regParam=_PRIOR_CRASHES / history["crashes"], tol=1e-4)
-        probability = 1 / (1 + F.exp(-fit_linear_score(training, logistic)))
-    return scored.select("row_id", probability.alias("injury_probability"), "injury")
+        logistic = LogisticRegression(regParam=_PRIOR_CRASHES / seen["crashes"], tol=1e-5)
+        log_odds = fit_linear_score(history, {name: F.col(name) for name in circumstances}, logistic)
+        probability = 1 / (1 + F.exp(-log_odds))
+
+    return crashes.where(F.col("year") >= first_year).select(
+        "row_id", probability.alias("injury_probability"), "injury"
+    )

@@ -1,18 +1,20 @@
 """Predict, when a request is filed, how long it will take to close."""
 
+import math
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boroscope.functions.arithmetic import clamp
 from boroscope.functions.text import common_borough, plain_form
-from boroscope.models.traits import fit_linear_score, traits
+from boroscope.models.traits import fit_linear_score
 from boroscope.service_requests.resolution import MAX_PLAUSIBLE_HOURS, plausible_hours
-from boroscope.workspace import materialize_measured
+from boroscope.workspace import materialize, materialize_measured
 
-HOURS_WITHOUT_HISTORY = 24.0
-# The ridge penalty weighs as much as this many rows, so it fades as the history grows.
-_PRIOR_ROWS = 50
+KNOWN_AT_FILING = ("complaint_type", "descriptor", "agency", "borough", "day_of_week")
+HOURS_WITHOUT_HISTORY = 24
+_RIDGE_PENALTY = 0.005
 
 
 def predict_resolution_hours(requests: DataFrame, first_year: int) -> DataFrame:
@@ -22,34 +24,36 @@ def predict_resolution_hours(requests: DataFrame, first_year: int) -> DataFrame:
     with a plausible duration. On that scale the prediction is a typical duration, which the few
     very slow cases do not pull up.
     """
-    kind, agency = plain_form("complaint_type"), plain_form("agency")
-    borough = common_borough("borough")
-    known_at_filing = traits(
-        kind=kind,
-        detail=F.concat_ws("/", kind, plain_form("descriptor")),
-        agency=agency,
-        borough=borough,
-        office=F.concat_ws("/", agency, borough),
-        weekday=F.col("day_of_week"),
+    cases = materialize(
+        requests.select("row_id", "year", *KNOWN_AT_FILING, plausible_hours().alias("actual_hours"))
     )
-    training_hours = F.when(F.col("is_past"), F.col("actual_hours"))
-    cases, history = materialize_measured(
-        requests.select(
-            "row_id",
-            known_at_filing.alias("traits"),
-            plausible_hours().alias("actual_hours"),
-            (F.col("year") < first_year).alias("is_past"),
-        ),
-        cases=F.count(training_hours),
-        shortest=F.min(training_hours),
-        longest=F.max(training_hours),
+    history, labels = materialize_measured(
+        cases.where((F.col("year") < first_year) & F.isnotnull("actual_hours"))
+        .groupBy(*KNOWN_AT_FILING)
+        .agg(F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("weight")),
+        lowest=F.min("label"),
+        highest=F.max("label"),
     )
 
-    scored = cases.where(~F.col("is_past"))
-    if history["shortest"] == history["longest"]:
-        predicted = F.coalesce(F.lit(history["longest"]), F.lit(HOURS_WITHOUT_HISTORY))
+    if labels["lowest"] is None:
+        score = F.lit(math.log1p(HOURS_WITHOUT_HISTORY))
+    elif math.isclose(labels["lowest"], labels["highest"], abs_tol=1e-6):
+        score = F.lit(labels["lowest"])
     else:
-        training = cases.select("traits", F.log1p(training_hours).alias("label")).dropna()
-        ridge = LinearRegression(solver="normal", regParam=_PRIOR_ROWS / (history["cases"] + 1_000))
-        predicted = clamp(F.expm1(fit_linear_score(training, ridge)), 0, MAX_PLAUSIBLE_HOURS)
-    return scored.select("row_id", predicted.alias("predicted_hours"), "actual_hours")
+        kind, agency = plain_form("complaint_type"), plain_form("agency")
+        borough = common_borough("borough")
+        traits = {
+            "kind": kind,
+            "detail": F.concat_ws("/", kind, plain_form("descriptor")),
+            "agency": agency,
+            "borough": borough,
+            "office": F.concat_ws("/", agency, borough),
+            "weekday": F.col("day_of_week"),
+        }
+        ridge = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY)
+        score = fit_linear_score(history, traits, ridge)
+
+    predicted = clamp(F.expm1(score), 0, MAX_PLAUSIBLE_HOURS)
+    return cases.where(F.col("year") >= first_year).select(
+        "row_id", predicted.alias("predicted_hours"), "actual_hours"
+    )

@@ -1,36 +1,43 @@
-"""Linear models over categorical traits, such as ``agency=ROADS``."""
+"""Linear models over categorical traits, such as a request's agency."""
 
 import json
+from collections import defaultdict
+from collections.abc import Mapping
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The commonest traits get a coefficient; this fixes the model's size however dirty the text is.
-MAX_TRAITS = 2_000
+# Only this many values get a weight, which fixes the model's size however dirty the text is.
+MAX_TRAIT_VALUES = 2_000
 
 
-def traits(**values: Column) -> Column:
-    """An array of ``name=value`` texts, in which null is a value like any other."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
+def fit_linear_score(
+    groups: DataFrame, traits: Mapping[str, Column], estimator: Estimator
+) -> Column:
+    """Fit a linear model, and return it as an expression that can score any batch or stream.
 
-
-def fit_linear_score(training: DataFrame, estimator: Estimator) -> Column:
-    """Fit ``label`` on ``traits``, and return the model as an expression over ``traits``.
-
-    The score is the intercept plus a weight for each trait; one that training has not seen adds
-    nothing. As an expression, the model can score any batch or stream without MLlib.
+    ``groups`` holds like examples merged into one row, with their ``label`` and, as ``weight``,
+    their number; so the passes of the fit do not grow with the history. The score is the intercept
+    plus a weight for the value of each trait. Null is a value, and an unseen value adds nothing.
     """
-    indicators = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS, binary=True
-    ).fit(training)
-    model = estimator.fit(indicators.transform(training))
-
-    by_trait = dict(zip(indicators.vocabulary, model.coefficients.toArray().tolist()))
-    weights = F.from_json(F.lit(json.dumps(by_trait)), "map<string,double>")
-    return F.aggregate(
-        "traits",
-        F.lit(model.intercept),
-        lambda score, trait: score + F.coalesce(F.try_element_at(weights, trait), F.lit(0.0)),
+    texts = {name: F.concat_ws("", value) for name, value in traits.items()}
+    examples = groups.withColumn(
+        "traits", F.array(*(F.concat(F.lit(f"{name}="), text) for name, text in texts.items()))
     )
+    indicators = CountVectorizer(
+        inputCol="traits", outputCol="features", vocabSize=MAX_TRAIT_VALUES
+    ).fit(examples)
+    model = estimator.setWeightCol("weight").fit(indicators.transform(examples))
+
+    weights = defaultdict(dict)
+    for trait, weight in zip(indicators.vocabulary, model.coefficients.toArray().tolist()):
+        name, _, value = trait.partition("=")
+        weights[name][value] = weight
+
+    score = F.lit(model.intercept)
+    for name, text in texts.items():
+        by_value = F.from_json(F.lit(json.dumps(weights[name])), "map<string,double>")
+        score += F.coalesce(F.try_element_at(by_value, text), F.lit(0.0))
+    return score

@@ -13,14 +13,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boroscope.functions.arrays import count_at_most
 from boroscope.functions.utc import floor_div
+from boroscope.operators.columns import with_required
 
 MIN_SLICE_ROWS = 50_000
 MAX_CUTS = 10_000
 SAMPLES_PER_SLICE = 16
 
-_SLICE, _CARRIED = "_slice", "_carried"
+_PLACE, _SLICE, _CARRIED = "_place", "_slice", "_carried"
 
 
 @dataclass(frozen=True)
@@ -42,15 +42,9 @@ class Sequences:
         more than once, so it should be materialised. ``row_count`` only sizes the slices, and an
         estimate will do.
         """
-        place = F.array(F.xxhash64(*keys), *order)
-        cuts = _choose_cuts(rows.select(place.alias("place")), row_count)
-        if not cuts:
-            return cls(rows, keys, order, 0)
-
-        ascending = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-        cuts_passed = count_at_most(ascending, place)
-        is_cut = F.xxhash64(*keys).isin(sorted({cut[0] for cut in cuts}))
-        return cls(rows.withColumn(_SLICE, F.when(is_cut, cuts_passed)), keys, order, len(cuts))
+        placed = rows.withColumn(_PLACE, F.array(F.xxhash64(*keys), *order))
+        cuts = _choose_cuts(placed.select(_PLACE), row_count)
+        return cls(_with_slice(placed, cuts) if cuts else rows, keys, order, len(cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -79,7 +73,7 @@ class Sequences:
         return replace(self, sliced=rows.withColumn(name, total).drop(_CARRIED))
 
     def _window(self) -> WindowSpec:
-        parts = [*self.keys, _SLICE] if self.cuts else self.keys
+        parts = [_SLICE, *self.keys] if self.cuts else self.keys
         return Window.partitionBy(*parts).orderBy(*self.order)
 
     def _with_carried(
@@ -89,18 +83,18 @@ class Sequences:
         if not self.cuts:
             return self.sliced.withColumn(_CARRIED, F.lit(None))
 
-        group = F.struct(*self.keys)
-        summaries = (
-            self.sliced.where(F.col(_SLICE).isNotNull())
-            .groupBy(group.alias("_of_group"), F.col(_SLICE).alias("_of_slice"))
+        twins = {name: f"_of_{name}" for name in (_SLICE, *self.keys)}
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = (
+            self.sliced.where(F.col(_SLICE) >= 0)
+            .groupBy(*twins)
             .agg(summary.alias(_CARRIED))
+            .withColumn(_CARRIED, from_earlier(F.col(_CARRIED), slices))
+            .withColumnsRenamed(twins)
         )
-        slices = Window.partitionBy("_of_group").orderBy("_of_slice")
-        carried = summaries.withColumn(_CARRIED, from_earlier(F.col(_CARRIED), slices))
-        same_slice = (group == F.col("_of_group")) & (F.col(_SLICE) == F.col("_of_slice"))
-        # Only groups with a cut have slices, so this side holds at most 2 * MAX_CUTS rows.
-        joined = self.sliced.join(F.broadcast(carried), same_slice, "left")
-        return joined.drop("_of_group", "_of_slice")
+        same_slice = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
+        # Only groups with a cut are summarised, so this side holds at most 2 * MAX_CUTS rows.
+        return self.sliced.join(F.broadcast(carried), same_slice, "left").drop(*twins.values())
 
 
 def _choose_cuts(places: DataFrame, row_count: int) -> list[list[int]]:
@@ -113,14 +107,34 @@ def _choose_cuts(places: DataFrame, row_count: int) -> list[list[int]]:
     if row_count <= slice_rows:
         return []
     fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows)
-    nth = F.row_number().over(Window.partitionBy(F.col("place")[0]).orderBy("place"))
+    nth = F.row_number().over(Window.partitionBy(F.col(_PLACE)[0]).orderBy(_PLACE))
     cuts = (
         places.sample(fraction=fraction, seed=0)
         .withColumn("nth", nth)
         .where(F.col("nth") % min(SAMPLES_PER_SLICE, slice_rows) == 0)
         .limit(MAX_CUTS)
     )
-    return sorted(cut.place for cut in cuts.collect())
+    return sorted(cut[_PLACE] for cut in cuts.collect())
+
+
+def _with_slice(placed: DataFrame, cuts: list[list[int]]) -> DataFrame:
+    """A row's slice is the number of cuts at or before it, or negative if its group has none.
+
+    The binary search is spelled out step by step, since a loop in an expression would be
+    interpreted rather than compiled.
+    """
+    ascending = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    place, passed = F.col(_PLACE), F.col(_SLICE)
+    rows = placed.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + 2**bit
+        is_passed = F.get(ascending, further - 1) <= place
+        rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(passed))
+
+    group = place[0]
+    is_cut = group.isin(sorted({cut[0] for cut in cuts}))
+    number = F.when(is_cut, passed).otherwise(-1 - F.pmod(group, F.lit(2**16)))
+    return with_required(rows, **{_SLICE: number}).drop(_PLACE)
 
 
 def with_recent(

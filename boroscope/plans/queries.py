@@ -1,6 +1,6 @@
 """The report jobs over the tables of a data folder."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,32 +16,29 @@ from boroscope.sources.tables import read_table
 from boroscope.workspace import concurrently, new_run_folder
 
 
-def _stored_results(spark: SparkSession, data_dir: str, feed: Feed) -> dict[str, DataFrame]:
-    output_dir = new_run_folder(spark, f"{feed.name}_report")
+def _stored_results(spark: SparkSession, data_dir: str, feed: Feed, work_dir: str) -> DataFrame:
+    """Run a feed's report, and stack its stored results, each with its name in ``result``."""
+    output_dir = work_dir or new_run_folder(spark, f"{feed.name}_report")
     cache = FeedCache(spark, files.join(output_dir, "cache"), data_dir=data_dir)
     tables = report_feed(cache, feed.name, output_dir)
     del tables[f"clean_{feed.name}"]
-    return tables
-
-
-def _stack_results(results: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(rows.withColumn("result", F.lit(name)) for name, rows in results.items())
+    return stack(rows.withColumn("result", F.lit(name)) for name, rows in tables.items())
 
 
 def city_report_run(
     spark: SparkSession,
     data_dir: str,
     feeds: Iterable[str] = tuple(FEEDS),
-    output_dir: str | None = None,
+    work_dir: str = "",
 ) -> DataFrame:
     """Load, clean and analyse the chosen feeds; list every stored table with its row count."""
-    output_dir = output_dir or new_run_folder(spark, "city_report")
+    output_dir = work_dir or new_run_folder(spark, "city_report")
     landing = LandingFolder(spark, files.join(data_dir, "landing"))
     cache = FeedCache(spark, files.join(output_dir, "cache"), landing, data_dir)
     return report_city(cache, output_dir, feeds)
 
 
-def requests_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def requests_report(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Store the borough ranking, monthly trend, heatmap and top types, and show them as one."""
     label = F.coalesce(
         "borough",
@@ -50,21 +47,21 @@ def requests_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat(weekday_label(F.col("day_of_week")), F.lit(" "), hour_label("hour")),
     )
     complaints = F.coalesce("total_complaints", "count")
-    return _stack_results(_stored_results(spark, data_dir, REQUESTS)).select(
+    return _stored_results(spark, data_dir, REQUESTS, work_dir).select(
         "result", label.alias("label"), complaints.alias("complaints"), "rank"
     )
 
 
-def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_report(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Store the peak hours and the volume by borough and hour, and show them as one."""
-    return _stack_results(_stored_results(spark, data_dir, TRAFFIC)).select(
+    return _stored_results(spark, data_dir, TRAFFIC, work_dir).select(
         "result", "borough", "hour", "total_volume", "avg_volume"
     )
 
 
-def collisions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def collisions_report(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Store the severity by borough, safety index and hotspot corridors, and show them as one."""
-    return _stack_results(_stored_results(spark, data_dir, COLLISIONS)).select(
+    return _stored_results(spark, data_dir, COLLISIONS, work_dir).select(
         "result",
         "borough",
         "on_street_name",

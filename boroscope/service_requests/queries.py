@@ -134,10 +134,10 @@ def request_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_upsert(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Store the clean requests, merge the later deliveries in, and show what that changed."""
-    register = RequestRegister(spark, new_run_folder(spark, "request_register"))
-    register.merge(read_table(spark, data_dir, REQUESTS.table))
+    register = RequestRegister(spark, work_dir or new_run_folder(spark, "request_register"))
+    register.seed(read_table(spark, data_dir, REQUESTS.table))
     register.merge(read_table(spark, data_dir, "request_updates"))
     return register.requests.read_with_change().select(
         "unique_key",
@@ -155,10 +155,10 @@ def request_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend_refresh(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """The stored monthly counts per borough, before and after the later deliveries."""
-    register = RequestRegister(spark, new_run_folder(spark, "request_register"))
-    register.merge(read_table(spark, data_dir, REQUESTS.table))
+    register = RequestRegister(spark, work_dir or new_run_folder(spark, "request_register"))
+    register.seed(read_table(spark, data_dir, REQUESTS.table))
     before = register.refresh_monthly_counts()
     register.merge(read_table(spark, data_dir, "request_updates"))
     return compare_monthly_counts(before, register.refresh_monthly_counts())

@@ -27,6 +27,10 @@ class RequestRegister:
             spark, files.join(path, "monthly_counts"), net_totals(MONTH_KEYS, "requests")
         )
 
+    def seed(self, raw: DataFrame) -> None:
+        """Start from the requests delivered so far. Does nothing once the table exists."""
+        self.requests.merge(REQUEST_CLEANER.versions(raw), number=0)
+
     def merge(self, raw: DataFrame) -> None:
         """Clean a delivery and merge it in. Invalid and stale rows change nothing."""
         self.requests.merge(REQUEST_CLEANER.versions(raw))

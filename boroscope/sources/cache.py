@@ -45,8 +45,7 @@ class FeedCache:
     def entries(self, feed_name: str, schema: StructType | None = None) -> DataFrame:
         """A feed's whole cache, in which a corrupt line is a row with ``corrupt_record``."""
         table = self.table(feed_name)
-        usable = table.is_labelled(_label(schema)) if schema else table.current()
-        if not usable:
+        if not table.is_labelled(cache_label(schema or feed_named(feed_name).schema)):
             return self.refresh(feed_name, schema)
         log.info("%s: served from the cache in %s", feed_name, table.path)
         return table.read()
@@ -62,7 +61,7 @@ class FeedCache:
             records=F.count_if(F.isnull(CORRUPT)),
             corrupt=F.count(CORRUPT),
         )
-        stored = table.replace(tally.rows, _label(schema))
+        stored = table.replace(tally.rows, cache_label(schema))
         counts = tally.result()
         log.info(
             "%s: cached %d records and %d corrupt lines",
@@ -89,5 +88,6 @@ class FeedCache:
         return bool(self._data_dir) and files.exists(self.spark, self._delivered_path(feed_name))
 
 
-def _label(schema: StructType) -> str:
+def cache_label(schema: StructType) -> str:
+    """What marks a cache as holding the fields of ``schema``."""
     return files.digest(schema.json())

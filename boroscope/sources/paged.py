@@ -164,16 +164,16 @@ class Downloads:
 
     def lines(self, feed_name: str) -> DataFrame:
         """The landed lines of a feed's finished pulls, in the column ``raw_line``."""
-        folder = f"feed={feed_named(feed_name).name}"
-        paths = [files.join(commit.path, folder) for commit in self._landed.history()]
-        present = [files.escape_glob(path) for path in paths if files.exists(self._spark, path)]
-        return self._spark.read.text(present).toDF(LINE)
+        folders = self._landed_folders(feed_name)
+        if not folders:
+            raise FileNotFoundError(f"No finished pull has landed records of feed {feed_name!r}")
+        return self._spark.read.text(folders).toDF(LINE)
 
     def landed_keys(self) -> DataFrame:
         """``pull_id``, ``position``, ``feed`` and ``record_key`` of every landed record."""
         return stack(
-            self.lines(feed.name)
-            .select(F.json_tuple(LINE, "_pull_id", "_position", feed.key))
+            self._spark.read.text(self._landed_folders(feed.name))
+            .select(F.json_tuple("value", "_pull_id", "_position", feed.key))
             .select(
                 F.col("c0").try_cast("long").alias("pull_id"),
                 F.col("c1").try_cast("long").alias("position"),
@@ -183,6 +183,11 @@ class Downloads:
             for feed in FEEDS.values()
         )
 
+    def _landed_folders(self, feed_name: str) -> list[str]:
+        folder = f"feed={feed_named(feed_name).name}"
+        paths = [files.join(commit.path, folder) for commit in self._landed.history()]
+        return [files.escape_glob(path) for path in paths if files.exists(self._spark, path)]
+
     def _progress_of(self, pulls: DataFrame) -> DataFrame:
         commits = self._pages.history()
         return pull_progress(pulls, self._pages.read(commits) if commits else None)

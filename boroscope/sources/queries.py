@@ -13,18 +13,18 @@ from boroscope.sources.tables import read_table
 from boroscope.workspace import new_run_folder
 
 
-def paged_feed_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+def paged_feed_pull(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Run the ordered pulls against the recorded pages, and list the records that landed."""
-    downloads = Downloads(spark, new_run_folder(spark, "downloads"))
+    downloads = Downloads(spark, work_dir or new_run_folder(spark, "downloads"))
     downloads.advance(
         read_table(spark, data_dir, "feed_pulls"), read_table(spark, data_dir, "feed_pages")
     )
     return downloads.landed_keys()
 
 
-def paged_pull_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def paged_pull_resume(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """How far each pull got, and the offset at which a failed one will carry on."""
-    downloads = Downloads(spark, new_run_folder(spark, "downloads"))
+    downloads = Downloads(spark, work_dir or new_run_folder(spark, "downloads"))
     return downloads.advance(
         read_table(spark, data_dir, "feed_pulls"), read_table(spark, data_dir, "feed_pages")
     )

@@ -7,11 +7,12 @@ from boroscope.functions.arithmetic import sum_or_zero
 from boroscope.functions.parsing import is_blank
 from boroscope.operators.columns import stack
 from boroscope.sources import files
+from boroscope.sources.cache import cache_label
 from boroscope.sources.feeds import FEEDS, Feed
-from boroscope.sources.landing import CORRUPT, LINE, parse_lines, valid_records
+from boroscope.sources.landing import CORRUPT, LINE, parse_lines
 from boroscope.sources.store import DELTA, Table
 from boroscope.streaming.job import StreamJob
-from boroscope.workspace import concurrently
+from boroscope.workspace import concurrently, materialize
 
 
 class LandingIngest(StreamJob):
@@ -31,26 +32,16 @@ class LandingIngest(StreamJob):
         return raw.where(F.col("feed").isin(*FEEDS)).select("feed", "file_name", LINE)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def parse(feed: Feed) -> DataFrame:
-            return parse_lines(batch.where(F.col("feed") == feed.name), feed.schema).persist()
-
-        batch.persist()
-        parsed = concurrently(self.spark, parse, FEEDS.values())
-        corrupt = stack(
-            rows.where(F.isnotnull(CORRUPT)).select("feed", "file_name", F.col(CORRUPT).alias(LINE))
-            for rows in parsed
-        )
-        writes = {
-            self.quarantine: corrupt,
-            self._blanks: batch.where(is_blank(F.col(LINE))).groupBy("feed", "file_name").count(),
-        }
-        for cache, rows in zip(self.caches.values(), parsed):
-            writes[cache] = valid_records(rows).drop("feed")
-        try:
-            concurrently(self.spark, lambda table: table.commit(writes[table], DELTA, batch_id), writes)
-        finally:
-            for rows in (*parsed, batch):
-                rows.unpersist()
+        def cache_records(feed: Feed) -> DataFrame:
+            parsed = materialize(parse_lines(batch.where(F.col("feed") == feed.name), feed.schema))
+            records = parsed.where(F.isnull(CORRUPT)).drop("feed")
+            self.caches[feed.name].commit(records, DELTA, batch_id, cache_label(feed.schema))
+            return parsed.select("feed", "file_name", F.col(CORRUPT).alias(LINE))
+
+        corrupt = stack(concurrently(self.spark, cache_records, FEEDS.values()))
+        self.quarantine.commit(corrupt.where(F.isnotnull(LINE)), DELTA, batch_id)
+        blanks = batch.where(is_blank(F.col(LINE))).groupBy("feed", "file_name").count()
+        self._blanks.commit(blanks, DELTA, batch_id)
 
     def result(self) -> DataFrame:
         """Per feed and file, how many of its lines are cached, in quarantine, and blank."""
