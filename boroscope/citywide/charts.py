@@ -33,7 +33,10 @@ def chart_points(
             ),
             _series(
                 collision_severity,
-                {"collisions_by_borough": "total_collisions", "injured_by_borough": "total_injured"},
+                {
+                    "collisions_by_borough": "total_collisions",
+                    "injured_by_borough": "total_injured",
+                },
                 label=borough,
                 order=[F.desc("total_collisions"), borough],
             ),

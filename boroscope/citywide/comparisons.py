@@ -4,7 +4,7 @@ Each feed is first reduced to the common grain. The results are then stacked and
 which does the work of several outer joins in one small shuffle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boroscope.functions.arithmetic import correlation, per_100k, sum_or_zero
@@ -13,6 +13,9 @@ from boroscope.functions.text import common_borough, plain_form
 from boroscope.operators.columns import stack, with_required
 from boroscope.traffic.readings import QUARTERS_PER_DAY, day_of, with_quarter
 
+# A feed's rows, and the aggregates to take of them by name.
+_Sums = tuple[DataFrame, dict[str, Column]]
+
 
 def month_scorecard(
     requests: DataFrame, traffic: DataFrame, collisions: DataFrame, population: DataFrame
@@ -41,8 +44,8 @@ def month_scorecard(
     )
 
 
-def corridor_rates(collisions: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Each street's crashes per 1,000 vehicles a day. ``traffic`` must carry ``street``."""
+def street_totals(collisions: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Crashes and vehicles a day of every street with either. ``traffic`` must carry ``street``."""
     streets = _side_by_side(
         ["street"],
         (
@@ -52,21 +55,47 @@ def corridor_rates(collisions: DataFrame, traffic: DataFrame) -> DataFrame:
         (with_required(traffic, street=plain_form("street")), _traffic_sums()),
     )
     daily_volume = QUARTERS_PER_DAY * _mean_volume()
-    return streets.where(F.col("collisions") > 0).select(
-        "borough",
-        "street",
-        "collisions",
-        "traffic_rows",
-        daily_volume.alias("daily_volume"),
-        (F.try_divide("collisions", daily_volume) * 1000).alias("collisions_per_1000_daily"),
-    )
+    return streets.withColumn("daily_volume", daily_volume).drop("total_volume")
+
+
+def corridor_rates(streets: DataFrame) -> DataFrame:
+    """Crashes per 1,000 vehicles a day, for the ``street_totals`` that have crashes."""
+    rate = F.try_divide("collisions", "daily_volume") * 1000
+    return streets.where(F.col("collisions") > 0).withColumn("collisions_per_1000_daily", rate)
 
 
 def weekly_correlation(requests: DataFrame, traffic: DataFrame, collisions: DataFrame) -> DataFrame:
-    """Per borough, how closely crashes and requests follow traffic over the hours of the week.
+    """Per borough, how closely crashes and requests follow traffic over the hours of the week."""
+    cells = _hours_of_the_week(traffic, collisions, (requests, {"complaints": F.count("*")}))
+    return cells.groupBy("borough").agg(
+        F.count("*").cast("int").alias("cells"),
+        correlation(_mean_volume(), "collisions", min_rows=3).alias("collision_correlation"),
+        correlation(_mean_volume(), "complaints", min_rows=3).alias("complaint_correlation"),
+    )
+
 
-    Only the hours in which the borough's traffic was counted take part.
+def hourly_risk(traffic: DataFrame, collisions: DataFrame) -> DataFrame:
+    """Per borough and hour of day, the risk of a crash per vehicle against the borough's average.
+
+    Most crashes happen when most people drive. ``relative_risk`` is the hour's share of crashes
+    over its share of traffic, and so shows when driving itself is dangerous.
     """
+
+    def share(name: str) -> Column:
+        return F.try_divide(name, F.sum(name).over(Window.partitionBy("borough")))
+
+    return (
+        _hours_of_the_week(traffic, collisions)
+        .groupBy("borough", "hour")
+        .agg(F.sum("collisions").alias("collisions"), F.sum(_mean_volume()).alias("volume"))
+        .withColumns({"collision_share": share("collisions"), "traffic_share": share("volume")})
+        .withColumn("relative_risk", F.try_divide("collision_share", "traffic_share"))
+        .drop("volume")
+    )
+
+
+def _hours_of_the_week(traffic: DataFrame, collisions: DataFrame, *others: _Sums) -> DataFrame:
+    """The feeds per weekday and hour, for those in which the borough's traffic was counted."""
     timed_traffic = with_quarter(traffic.where(F.isnotnull("boro"))).withColumn(
         "day_of_week", F.dayofweek(day_of(F.col("quarter")))
     )
@@ -77,22 +106,14 @@ def weekly_correlation(requests: DataFrame, traffic: DataFrame, collisions: Data
     )
     cells = _side_by_side(
         ["day_of_week", "hour"],
-        (requests, {"complaints": F.count("*")}),
-        (timed_collisions, {"collisions": F.count("*")}),
         (timed_traffic, _traffic_sums()),
+        (timed_collisions, {"collisions": F.count("*")}),
+        *others,
     )
-    return (
-        cells.where(F.col("traffic_rows") > 0)
-        .groupBy("borough")
-        .agg(
-            F.count("*").cast("int").alias("cells"),
-            correlation(_mean_volume(), "collisions", min_rows=3).alias("collision_correlation"),
-            correlation(_mean_volume(), "complaints", min_rows=3).alias("complaint_correlation"),
-        )
-    )
+    return cells.where(F.col("traffic_rows") > 0)
 
 
-def _side_by_side(keys: list[str], *feeds: tuple[DataFrame, dict[str, Column]]) -> DataFrame:
+def _side_by_side(keys: list[str], *feeds: _Sums) -> DataFrame:
     """The sums of several feeds per common borough and ``keys``; 0 where a feed has no rows."""
     reduced = stack(
         rows.groupBy("borough", *keys).agg(*(total.alias(name) for name, total in sums.items()))

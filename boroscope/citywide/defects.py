@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boroscope.functions.geo import is_located
 from boroscope.functions.parsing import read_clock
 from boroscope.functions.utc import MICROS_PER_MINUTE, MINUTES_PER_DAY, floor_div
 from boroscope.operators.columns import with_required
 from boroscope.operators.nearby import count_spells_nearby
+from boroscope.operators.places import located_rows
 
 
 def open_defects_near_crashes(
@@ -23,27 +23,22 @@ def open_defects_near_crashes(
     not been closed by then. Crashes are timed to the minute, so each request is turned into the
     whole minutes at which it counts.
     """
-    coordinates = {name: F.col(name) for name in ("latitude", "longitude")}
     crash_day = F.unix_date("crash_date").cast("long")
     crashes = with_required(
-        collisions,
+        located_rows(collisions),
         minute=crash_day * MINUTES_PER_DAY + read_clock(F.col("crash_time")),
-        **coordinates,
     )
 
     created = floor_div(F.unix_micros("created_date"), MICROS_PER_MINUTE)
     before_closing = floor_div(F.unix_micros("closed_date") - 1, MICROS_PER_MINUTE)
     defects = with_required(
-        requests.where(F.col("agency") == agency),
+        located_rows(requests.where(F.col("agency") == agency)),
         first_minute=created + 1,
         last_minute=F.least(created + max_age_hours * 60, before_closing),
-        **coordinates,
     )
 
     return count_spells_nearby(
-        crashes.where(is_located()).select("row_id", "collision_id", "minute", *coordinates),
-        defects.where(is_located()),
-        metres,
+        crashes.select("row_id", "collision_id", "minute", "latitude", "longitude"), defects, metres
     ).select(
         "row_id",
         "collision_id",

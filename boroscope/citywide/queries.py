@@ -6,12 +6,12 @@ from boroscope.citywide import comparisons
 from boroscope.citywide.charts import chart_points
 from boroscope.citywide.defects import open_defects_near_crashes
 from boroscope.citywide.streets import street_usage
+from boroscope.collisions.priorities import excess_collisions
 from boroscope.collisions.severity import severity_by_borough
-from boroscope.plans.clean_tables import read_clean
+from boroscope.plans.clean_tables import read_clean, read_versions
 from boroscope.service_requests.volume import monthly_trend, volume_by_borough
 from boroscope.sources.feeds import COLLISIONS, REQUESTS, TRAFFIC
 from boroscope.sources.tables import read_table
-from boroscope.traffic.cleaning import TRAFFIC_CLEANER
 from boroscope.traffic.volume import peak_hours
 
 
@@ -19,6 +19,12 @@ def _all_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_clean(spark, data_dir, feed) for feed in (REQUESTS, TRAFFIC, COLLISIONS)]
 
 
+def _street_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return comparisons.street_totals(
+        read_clean(spark, data_dir, COLLISIONS), read_clean(spark, data_dir, TRAFFIC, "street")
+    )
+
+
 def borough_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, crashes, traffic and rates per resident, for each borough and month."""
     population = read_table(spark, data_dir, "borough_population")
@@ -27,8 +33,18 @@ def borough_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corridor_collision_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each street's crashes against its traffic, so that busy does not pass for dangerous."""
-    return comparisons.corridor_rates(
-        read_clean(spark, data_dir, COLLISIONS), read_clean(spark, data_dir, TRAFFIC, "street")
+    return comparisons.corridor_rates(_street_totals(spark, data_dir))
+
+
+def corridor_excess_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more crashes each street has than its traffic and mere chance explain."""
+    return excess_collisions(_street_totals(spark, data_dir))
+
+
+def collision_risk_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which each borough has the most crashes for its traffic."""
+    return comparisons.hourly_risk(
+        read_clean(spark, data_dir, TRAFFIC), read_clean(spark, data_dir, COLLISIONS)
     )
 
 
@@ -57,5 +73,5 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infrastructure_usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each street: how it is used, how its counters fared, and when its requests surged."""
-    traffic = TRAFFIC_CLEANER.versions(read_table(spark, data_dir, TRAFFIC.table), ["street"])
+    traffic = read_versions(spark, data_dir, TRAFFIC, "street")
     return street_usage(read_clean(spark, data_dir, REQUESTS, "incident_address"), traffic)

@@ -1,18 +1,4 @@
--- uses: clean_collisions, typed_traffic
-WITH events AS (
-    SELECT borough AS name, on_street_name AS written, NULL AS volume FROM clean_collisions
-    UNION ALL
-    SELECT borough, street, volume
-    FROM (SELECT DISTINCT * FROM typed_traffic WHERE volume >= 0 AND year IS NOT NULL)
-)
-SELECT
-    regexp_replace(trim(name, ' '), '^Staten Is$', 'Staten Island') AS borough,
-    upper(regexp_replace(trim(written, ' '), ' +', ' ', 'g')) AS street,
-    count(*) - count(volume) AS collisions,
-    count(volume) AS traffic_rows,
-    96 * avg(volume) AS daily_volume,
-    collisions / nullif(daily_volume, 0) * 1000 AS collisions_per_1000_daily
-FROM events
-WHERE street <> ''
-GROUP BY borough, street
-HAVING collisions > 0
+-- uses: street_totals
+SELECT *, collisions / nullif(daily_volume, 0) * 1000 AS collisions_per_1000_daily
+FROM street_totals
+WHERE collisions > 0

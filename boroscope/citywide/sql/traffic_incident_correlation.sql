@@ -1,15 +1,4 @@
--- uses: feed_events
-WITH cells AS (
-    SELECT
-        borough,
-        avg(volume) AS volume,
-        count(*) FILTER (kind = 'crash') AS crashes,
-        count(*) FILTER (kind = 'request') AS requests
-    FROM feed_events
-    WHERE borough IS NOT NULL AND instant IS NOT NULL
-    GROUP BY borough, dayofweek(instant), hour(instant)
-    HAVING count(volume) > 0
-)
+-- uses: weekly_cells
 SELECT
     borough,
     count(*)::INT AS cells,
@@ -21,5 +10,5 @@ SELECT
         WHEN count(*) >= 3 AND count(DISTINCT volume) > 1 AND count(DISTINCT requests) > 1
             THEN corr(volume, requests)
     END AS complaint_correlation
-FROM cells
+FROM weekly_cells
 GROUP BY borough

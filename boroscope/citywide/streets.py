@@ -103,6 +103,7 @@ def _traffic_per_street(traffic: DataFrame) -> DataFrame:
         ]
     )
     total = {name: F.sum(name) for name in per_counter.drop("id", "hour").columns}
+    daily_volume = F.try_divide(QUARTERS_PER_DAY * total["volume"], total["readings"])
     weekend_mean = F.try_divide(total["weekend_volume"], total["weekend_readings"])
     weekday_mean = F.try_divide(
         total["volume"] - total["weekend_volume"], total["readings"] - total["weekend_readings"]
@@ -114,7 +115,7 @@ def _traffic_per_street(traffic: DataFrame) -> DataFrame:
         .groupBy(*STREET)
         .agg(
             *(value.alias(name) for name, value in total.items()),
-            F.try_divide(QUARTERS_PER_DAY * total["volume"], total["readings"]).alias("daily_volume"),
+            daily_volume.alias("daily_volume"),
             _best(F.try_divide("volume", "readings"), "hour").alias("peak_hour"),
             F.try_divide(weekend_mean, weekday_mean).alias("weekend_ratio"),
         )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boroscope.functions.arithmetic import exact, sum_or_zero
-from boroscope.functions.geo import is_located, map_cell
+from boroscope.functions.geo import map_cell
 from boroscope.functions.text import plain_form
 from boroscope.operators.columns import with_required
 from boroscope.operators.components import connected_components
+from boroscope.operators.places import located_rows
 from boroscope.operators.ranking import first_per_group
 from boroscope.workspace import materialize, materialize_measured
 
@@ -60,9 +61,8 @@ def zones(collisions: DataFrame, times_mean: int = 2) -> DataFrame:
     A cell is dense if it has at least ``times_mean`` times the crashes of the mean cell with any.
     Returns the dense cells, each with its zone's first cell, size and crashes.
     """
-    located = with_required(collisions, latitude=F.col("latitude"), longitude=F.col("longitude"))
     cells, overall = materialize_measured(
-        located.where(is_located()).groupBy(*map_cell()).agg(F.count("*").alias("collisions")),
+        located_rows(collisions).groupBy(*map_cell()).agg(F.count("*").alias("collisions")),
         cells=F.count("*"),
         collisions=sum_or_zero("collisions"),
     )

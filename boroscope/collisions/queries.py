@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boroscope.collisions import hotspots, severity
+from boroscope.collisions import hotspots, priorities, severity
 from boroscope.collisions.backfill import backfill_boroughs
 from boroscope.collisions.cleaning import COLLISION_CLEANER
 from boroscope.plans.clean_tables import read_clean, run_cleaning
@@ -36,6 +36,11 @@ def contributing_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame
     return severity.rank_factors(read_clean(spark, data_dir, COLLISIONS))
 
 
+def vehicle_pair_harm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a crash between two kinds of vehicle injures someone."""
+    return severity.harm_by_vehicles(read_clean(spark, data_dir, COLLISIONS))
+
+
 def hotspot_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty streets with the most crashes, among those with at least fifty."""
     return hotspots.corridors(read_clean(spark, data_dir, COLLISIONS))
@@ -51,6 +56,16 @@ def collision_hotspot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return hotspots.zones(read_clean(spark, data_dir, COLLISIONS))
 
 
+def high_injury_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few streets of each borough on which half of its casualties occur."""
+    return priorities.high_injury_network(read_clean(spark, data_dir, COLLISIONS))
+
+
+def emerging_collision_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map cells around which crashes are rising or falling against the city's trend."""
+    return priorities.cell_trends(read_clean(spark, data_dir, COLLISIONS))
+
+
 def collision_borough_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postal area and borough, by coordinates, of the crashes that lack a known borough."""
     return backfill_boroughs(

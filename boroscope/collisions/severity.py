@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boroscope.functions.arithmetic import rounded_per_100k, rounded_ratio, sum_or_zero
+from boroscope.functions.arithmetic import (
+    rounded_per_100k,
+    rounded_ratio,
+    sum_or_zero,
+    wilson_interval,
+)
 from boroscope.functions.text import plain_form
 
 # Residents per borough at the 2020 census; the default where no population table is given.
@@ -82,3 +87,31 @@ def rank_factors(collisions: DataFrame) -> DataFrame:
         .where(F.isnotnull("factor"))
         .withColumn("rank", F.rank().over(borough.orderBy(F.desc("collisions"))))
     )
+
+
+def harm_by_vehicles(collisions: DataFrame) -> DataFrame:
+    """Per pair of vehicle types, the share of crashes that injure someone, and its 95% interval.
+
+    The order of the two plays no part, and ``vehicle_b`` is null where only one is named. Only
+    crashes with a known number of injured count. The interval shows which shares rest on too few.
+    """
+    first, second = F.col("first"), F.col("second")
+    injuring, crashes = F.col("with_injuries"), F.col("collisions")
+    low, high = wilson_interval(injuring, crashes)
+    return (
+        collisions.withColumns(
+            {"first": plain_form("vehicle_type_code1"), "second": plain_form("vehicle_type_code2")}
+        )
+        .groupBy(
+            F.least(first, second).alias("vehicle_a"),
+            F.when(first.isNotNull() & second.isNotNull(), F.greatest(first, second)).alias(
+                "vehicle_b"
+            ),
+        )
+        .agg(
+            F.count("persons_injured").alias("collisions"),
+            F.count_if(F.col("persons_injured") > 0).alias("with_injuries"),
+        )
+        .where(F.isnotnull("vehicle_a") & (crashes > 0))
+        .withColumns({"injury_share": injuring / crashes, "share_low": low, "share_high": high})
+    )

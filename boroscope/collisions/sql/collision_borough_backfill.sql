@@ -1,36 +1,4 @@
--- uses: clean_collisions
-WITH lost AS (
-    SELECT DISTINCT ON (collision_id)
-        row_id, collision_id,
-        latitude_value AS y,
-        longitude_value AS x,
-        abs(y) <= 90 AND abs(x) <= 180 AND (y <> 0 OR x <> 0) AS located
-    FROM typed_collisions AS crash
-    ANTI JOIN clean_collisions AS kept ON kept.collision_id IS NOT DISTINCT FROM crash.collision_id
-    WHERE crash_day IS NOT NULL
-    ORDER BY row_id DESC
-),
-edges AS (
-    SELECT zip_code, a.latitude AS y0, a.longitude AS x0, b.latitude AS y1, b.longitude AS x1
-    FROM (
-        SELECT zip_code, unnest(boundary) AS a, unnest(boundary[2:] || boundary[:1]) AS b
-        FROM zip_areas
-        WHERE len(boundary) >= 3
-            AND list_count([c.latitude + c.longitude FOR c IN boundary]) = len(boundary)
-    )
-),
-containing AS (
-    SELECT row_id, zip_code
-    FROM lost
-    JOIN edges ON y BETWEEN least(y0, y1) AND greatest(y0, y1)
-    WHERE located
-    GROUP BY ALL
-    HAVING count(*) FILTER ((y0 > y) <> (y1 > y) AND x < x0 + (x1 - x0) * (y - y0) / (y1 - y0)) % 2 = 1
-        OR bool_or(
-            x BETWEEN least(x0, x1) AND greatest(x0, x1)
-            AND (x1 - x0) * (y - y0) = (y1 - y0) * (x - x0)
-        )
-)
+-- uses: lost_collisions as map_points, containing_areas
 SELECT DISTINCT ON (row_id)
     row_id, collision_id,
     CASE
@@ -39,7 +7,7 @@ SELECT DISTINCT ON (row_id)
         ELSE 'unlocated'
     END AS outcome,
     zip_code, borough
-FROM lost
-LEFT JOIN containing USING (row_id)
+FROM map_points
+LEFT JOIN containing_areas USING (y, x)
 LEFT JOIN zip_areas USING (zip_code)
 ORDER BY zip_code

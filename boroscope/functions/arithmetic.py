@@ -45,6 +45,13 @@ def correlation(left: Column | str, right: Column | str, min_rows: int) -> Colum
     return F.when(both_vary & (F.count("*") >= min_rows), r)
 
 
+def wilson_interval(hits: Column, trials: Column, z: float = 1.96) -> tuple[Column, Column]:
+    """The ends of the 95% confidence interval of a share; null without trials."""
+    spread = z * F.sqrt(F.try_divide(hits, trials) * (trials - hits) + z * z / 4)
+    centre, scale = hits + z * z / 2, trials + z * z
+    return (centre - spread) / scale, (centre + spread) / scale
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value, held within ``low`` and ``high``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -41,6 +41,11 @@ def title_case(name: Column | str) -> Column:
     return F.initcap(F.trim(name))
 
 
+def area_code(zip_code: Column | str) -> Column:
+    """The five characters of a postal code that name its area, without an extension."""
+    return F.substring(F.trim(zip_code), 1, 5)
+
+
 def is_known_borough(name: Column | str) -> Column:
     """Whether the name is one of the known spellings, in any case but without padding."""
     return F.upper(name).isin(*BOROUGH_SPELLINGS)

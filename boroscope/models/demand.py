@@ -55,7 +55,8 @@ def forecast_daily_requests(
 
     rate = mean = of("all", "requests") / of("all", "days")
     for facet in ("weekday", "season"):
-        rate *= (of(facet, "requests") + _PRIOR_REQUESTS) / (mean * of(facet, "days") + _PRIOR_REQUESTS)
+        seen, expected = of(facet, "requests"), mean * of(facet, "days")
+        rate *= (seen + _PRIOR_REQUESTS) / (expected + _PRIOR_REQUESTS)
     poisson_median = F.greatest(F.floor(F.col("rate") + 1 / 3 - 0.02 / F.col("rate")), F.lit(0))
     return (
         targets.select("agency", "day", F.inline(_facets(reach=0)))

@@ -46,7 +46,8 @@ def score_injury_risk(collisions: DataFrame, first_year: int) -> DataFrame:
         probability = F.lit((seen["injuries"] + 1) / (seen["crashes"] + 2))
     else:
         logistic = LogisticRegression(regParam=_PRIOR_CRASHES / seen["crashes"], tol=1e-5)
-        log_odds = fit_linear_score(history, {name: F.col(name) for name in circumstances}, logistic)
+        traits = {name: F.col(name) for name in circumstances}
+        log_odds = fit_linear_score(history, traits, logistic)
         probability = 1 / (1 + F.exp(-log_odds))
 
     return crashes.where(F.col("year") >= first_year).select(

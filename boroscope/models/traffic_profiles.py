@@ -13,7 +13,7 @@ HOURS = 24
 
 
 def cluster_profiles(readings: DataFrame, clusters: int = 4, restarts: int = 4) -> DataFrame:
-    """``peak_hour``, ``cluster`` and ``distance`` of each counter that saw traffic around the clock.
+    """``peak_hour``, ``cluster`` and ``distance`` of each counter that ran around the clock.
 
     A profile is the 24 hourly means divided by their sum, so a lane and a highway with the same
     rhythm fall together. K-means can waste a cluster on one spiky counter; it is therefore started

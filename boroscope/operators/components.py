@@ -36,7 +36,7 @@ def _contract(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
     ends = [named_struct(rank=F.xxhash64(end, F.lit(level)), node=F.col(end)) for end in "ab"]
     low, high = F.least(*ends), F.greatest(*ends)
     ranked, size = materialize_measured(
-        edges.select(low["rank"].alias("rank"), low["node"].alias("low"), high["node"].alias("high")),
+        edges.select(low["rank"], low["node"], high["node"]).toDF("rank", "low", "high"),
         edges=F.count("*"),
     )
     blocks = max(1, math.ceil(size["edges"] / edges_per_task))

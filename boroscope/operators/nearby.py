@@ -82,6 +82,8 @@ def _step_functions(spells: DataFrame) -> DataFrame:
         .groupBy(*site_block)
         .agg(F.sort_array(F.collect_list(F.struct("change", "level"))).alias("steps"))
         .select(
-            *site_block, F.col("steps.change").alias("changes"), F.col("steps.level").alias("levels")
+            *site_block,
+            F.col("steps.change").alias("changes"),
+            F.col("steps.level").alias("levels"),
         )
     )

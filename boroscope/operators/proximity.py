@@ -71,7 +71,7 @@ def cluster_events(events: DataFrame, metres: float, micros: int) -> DataFrame:
     totals = members.groupBy("component").agg(
         F.min("node").alias("cluster"), F.sum("events").alias("size")
     )
-    # Materialised, because adaptive execution cannot split a join that reuses an aggregate's shuffle.
+    # Materialised, so that adaptive execution can split the join for a huge cluster.
     named = components.join(materialize(totals), "component")
     shared = (
         cells.join(named, "node", "left")
@@ -107,7 +107,7 @@ def _summarise(points: DataFrame, *keys: Column) -> DataFrame:
 
 
 def _neighbouring_cells(cells: DataFrame, reach: _Reach) -> DataFrame:
-    """Each pair of nearby cells once, as summaries ``early`` and ``late`` and nodes ``a`` and ``b``."""
+    """Each pair of nearby cells once: summaries ``early`` and ``late``, nodes ``a`` and ``b``."""
     early = cells.select(F.struct("*").alias("early"), "part.kind", "part.period")
     late = cells.select(
         F.struct("*").alias("late"),

@@ -37,9 +37,14 @@ def read_clean(spark: SparkSession, data_dir: str, feed: Feed, *carry: str) -> D
     return CLEANERS[feed.name].clean(read_table(spark, data_dir, feed.table), carry)
 
 
+def read_versions(spark: SparkSession, data_dir: str, feed: Feed, *carry: str) -> DataFrame:
+    """As ``read_clean``, but with repeats and earlier versions, which spares a shuffle."""
+    return CLEANERS[feed.name].versions(read_table(spark, data_dir, feed.table), carry)
+
+
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic table as one reading per counter and quarter hour."""
-    return counter_readings(TRAFFIC_CLEANER.versions(read_table(spark, data_dir, TRAFFIC.table)))
+    return counter_readings(read_versions(spark, data_dir, TRAFFIC))
 
 
 def store_clean(cleaner: Cleaner, raw: DataFrame, table: Table, label: str = "") -> StoredClean:

@@ -71,7 +71,9 @@ def _results(spark: SparkSession, feed_name: str, settings: ReportSettings) -> l
         ],
         COLLISIONS.name: [
             _Result("collision_severity_by_borough", severity.severity_by_borough),
-            _Result("borough_safety_index", safety_index, (F.desc("collisions_per_100k"), "borough")),
+            _Result(
+                "borough_safety_index", safety_index, (F.desc("collisions_per_100k"), "borough")
+            ),
             _Result(
                 "hotspot_corridors",
                 partial(hotspots.corridors, min_collisions=settings.min_collisions),
@@ -103,12 +105,16 @@ def report_feed(
     def store(result: _Result) -> tuple[str, DataFrame]:
         table = Table(spark, files.join(output_dir, result.name))
         label = files.digest(source, settings)
-        rows = table.read() if table.is_labelled(label) else table.replace(result.analyse(clean), label)
+        if table.is_labelled(label):
+            rows = table.read()
+        else:
+            rows = table.replace(result.analyse(clean), label)
         if result.preview_order:
             _log_preview(result.name, rows.orderBy(*result.preview_order))
         return result.name, rows
 
-    return {clean_name: clean} | dict(concurrently(spark, store, _results(spark, feed_name, settings)))
+    results = concurrently(spark, store, _results(spark, feed_name, settings))
+    return {clean_name: clean} | dict(results)
 
 
 def report_city(
@@ -117,7 +123,7 @@ def report_city(
     feed_names: Iterable[str] = tuple(FEEDS),
     settings: ReportSettings | None = None,
 ) -> DataFrame:
-    """Run ``report_feed`` for each chosen feed; return ``feed``, ``table_name`` and ``row_count``."""
+    """Run ``report_feed`` for each feed; return ``feed``, ``table_name`` and ``row_count``."""
     chosen = [feed_named(name).name for name in dict.fromkeys(feed_names)]
     if not chosen:
         raise ValueError(f"Choose at least one of the feeds {', '.join(FEEDS)}")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from boroscope.operators.cleaning import Cleaner
 from boroscope.operators.columns import stack
-from boroscope.plans.clean_tables import CLEANERS
+from boroscope.plans.clean_tables import CLEANERS, read_clean
 from boroscope.quality import audits
+from boroscope.quality.locations import postal_code_agreement
 from boroscope.sources import files
-from boroscope.sources.feeds import FEEDS, Feed
+from boroscope.sources.feeds import COLLISIONS, FEEDS, REQUESTS, Feed
 from boroscope.sources.store import Table
 from boroscope.sources.tables import read_table
 from boroscope.workspace import concurrently, new_run_folder
@@ -36,9 +37,16 @@ def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def borough_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each feed's rule makes of every borough spelling, and which miss the population table."""
+    """What each feed makes of every borough spelling, and which miss the population table."""
     spellings = _audit_feeds(spark, data_dir, audits.borough_spellings)
-    return audits.with_population_match(spellings, read_table(spark, data_dir, "borough_population"))
+    population = read_table(spark, data_dir, "borough_population")
+    return audits.with_population_match(spellings, population)
+
+
+def postal_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests and crashes that lie in each postal area state its code, or another."""
+    clean = {feed.name: read_clean(spark, data_dir, feed) for feed in (REQUESTS, COLLISIONS)}
+    return postal_code_agreement(clean, read_table(spark, data_dir, "zip_areas"))
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

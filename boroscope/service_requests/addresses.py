@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boroscope.functions.text import plain_form
+from boroscope.functions.geo import is_located
+from boroscope.functions.text import common_borough, plain_form
 from boroscope.functions.utc import MICROS_PER_HOUR
 from boroscope.operators.columns import with_required
 from boroscope.operators.sequences import Sequences
-from boroscope.workspace import materialize_measured
+from boroscope.workspace import materialize, materialize_measured
 
 # 2**14 registers: at most 16 kB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -54,6 +55,41 @@ def link_repeats(requests: DataFrame, recurrence_hours: int = 720) -> DataFrame:
     )
 
 
+def borrow_locations(requests: DataFrame) -> DataFrame:
+    """Give each request without usable coordinates the point that its address most often has.
+
+    ``support`` counts the requests from the same borough and address that state this point, and
+    ``agreement`` is their share of those that state any. All are null if none does.
+    """
+    door, point, count = ["borough", "address"], F.col("point"), F.col("count")
+    # Located requests merge into a count per point, while each of the others stays a row.
+    reports = materialize(
+        _addressed(requests)
+        .withColumn("point", F.when(is_located(), F.struct("latitude", "longitude")))
+        .groupBy(
+            common_borough("borough").alias("borough"),
+            "address",
+            "point",
+            F.when(point.isNull(), F.col("row_id")).alias("row_id"),
+        )
+        .count()
+    )
+    votes = F.when(point.isNotNull(), count)
+    # Materialised, so that adaptive execution can split the join for a busy address.
+    doors = materialize(
+        reports.groupBy(*door)
+        .agg(
+            F.min_by(point, F.when(point.isNotNull(), F.struct(-count, point))).alias("best"),
+            F.max(votes).alias("support"),
+            (F.max(votes) / F.sum(votes)).alias("agreement"),
+            F.bool_or(point.isNull()).alias("is_wanted"),
+        )
+        .where("is_wanted")
+    )
+    unlocated = reports.where(point.isNull())
+    return unlocated.join(doors, door).select("row_id", *door, "best.*", "support", "agreement")
+
+
 def chronic_addresses(requests: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The addresses behind more than ``min_share`` of all requests that have an address.
 

@@ -1,8 +1,16 @@
-"""The history of each request's status and agency."""
+"""The history of each request's status and agency.
+
+All functions take ``deliveries``, tables of raw versions. Where several hold a ``row_id``, the
+first counts.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boroscope.functions.text import plain_form
+from boroscope.functions.utc import elapsed_hours
 from boroscope.operators.columns import named_struct, stack
 from boroscope.operators.ranking import first_per_group
 from boroscope.operators.sequences import Sequences
@@ -12,22 +20,11 @@ from boroscope.workspace import materialize_measured
 def status_spells(*deliveries: DataFrame) -> DataFrame:
     """One row per request and spell of successive versions with the same status and agency.
 
-    ``deliveries`` are tables of raw versions; where several hold a ``row_id``, the first counts.
     A spell is valid from the publication of its first version until the next spell starts.
     """
-    delivered = stack(
-        raw.where(F.isnotnull("unique_key")).select(
-            "unique_key", "row_id", "status", "agency", "published_at", F.lit(at).alias("delivery")
-        )
-        for at, raw in enumerate(deliveries)
-    )
-    versions, size = materialize_measured(
-        first_per_group(delivered, ["row_id"], ["delivery"], 1).drop("delivery", "position"),
-        versions=F.count("*"),
-    )
     starts_spell = ~F.col("previous").eqNullSafe(F.struct("status", "agency"))
     numbered = (
-        Sequences.of(versions, ["unique_key"], ["row_id"], size["versions"])
+        _versions(deliveries, "status", "agency")
         .with_previous("previous", "status", "agency")
         .with_running_total("number", starts_spell.cast("int"))
         .rows
@@ -51,3 +48,40 @@ def status_spells(*deliveries: DataFrame) -> DataFrame:
             F.max(F.when(ends, F.col("published_at"))).alias("valid_to"),
         )
     )
+
+
+def handoffs(*deliveries: DataFrame) -> DataFrame:
+    """How often one agency passes requests to another, and the mean hours that this takes.
+
+    A handoff is a version that names another agency than the version before; a change of case or
+    spacing is none. Frequent ones show where requests are sent to the wrong office at filing.
+    """
+    return (
+        _versions(deliveries, "agency")
+        .with_previous("previous", "agency", "published_at")
+        .rows.withColumns(
+            {"from_agency": plain_form("previous.agency"), "to_agency": plain_form("agency")}
+        )
+        .where(F.col("from_agency") != F.col("to_agency"))
+        .groupBy("from_agency", "to_agency")
+        .agg(
+            F.count("*").alias("handoffs"),
+            F.count_distinct("unique_key").alias("requests"),
+            F.avg(elapsed_hours("previous.published_at", "published_at")).alias("avg_hours"),
+        )
+    )
+
+
+def _versions(deliveries: Sequence[DataFrame], *fields: str) -> Sequences:
+    """Each request's distinct versions in order, with ``fields`` and ``published_at``."""
+    delivered = stack(
+        raw.where(F.isnotnull("unique_key")).select(
+            "unique_key", "row_id", *fields, "published_at", F.lit(at).alias("delivery")
+        )
+        for at, raw in enumerate(deliveries)
+    )
+    versions, size = materialize_measured(
+        first_per_group(delivered, ["row_id"], ["delivery"], 1).drop("delivery", "position"),
+        versions=F.count("*"),
+    )
+    return Sequences.of(versions, ["unique_key"], ["row_id"], size["versions"])

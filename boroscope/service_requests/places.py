@@ -1,20 +1,24 @@
 """Where requests come from. All functions take clean requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boroscope.functions.arithmetic import per_100k, sum_or_zero
-from boroscope.functions.geo import is_located, map_cell
-from boroscope.operators.columns import with_required
+from boroscope.functions.geo import map_cell
+from boroscope.functions.text import area_code, plain_form
+from boroscope.operators.places import located_rows
 from boroscope.operators.ranking import first_per_group
+from boroscope.service_requests.resolution import resolved_requests
+
+# Below this, what looks like a variance of waits is only the rounding of their mean.
+_NO_VARIANCE = 1e-9
 
 
 def hotspot_cells(requests: DataFrame, n: int = 20) -> DataFrame:
     """Each borough's ``n`` busiest map cells, with their share and their commonest complaint."""
-    located = with_required(requests, latitude=F.col("latitude"), longitude=F.col("longitude"))
     named_type = F.when(F.isnotnull("complaint_type"), F.struct(-F.col("count"), "complaint_type"))
     cells = (
-        located.where(is_located())
+        located_rows(requests)
         .groupBy("borough", *map_cell(), "complaint_type")
         .count()
         .groupBy("borough", "cell_y", "cell_x")
@@ -44,10 +48,54 @@ def zip_rates(requests: DataFrame, zip_areas: DataFrame) -> DataFrame:
 
     Requests whose code matches no area are shown together, in a row without an area.
     """
-    per_code = requests.groupBy(F.substring(F.trim("zip_code"), 1, 5).alias("code")).count()
+    per_code = requests.groupBy(area_code("zip_code").alias("code")).count()
     return (
         per_code.join(zip_areas, F.col("code") == F.col("zip_code"), "full")
         .groupBy("zip_code", "borough", "population")
         .agg(sum_or_zero("count").alias("complaints"))
         .withColumn("complaints_per_100k", per_100k(F.col("complaints"), F.col("population")))
     )
+
+
+def area_waits(requests: DataFrame, zip_areas: DataFrame, min_score: float = 3) -> DataFrame:
+    """Whether each postal area is served ``slower`` or ``faster`` than the rest of the city.
+
+    A plain mean mostly tells what an area complains about, since a pothole takes longer than a
+    noise. ``expected_hours`` is what its requests would have taken at the city's pace for their
+    type and year, and ``score`` is how far ``typical_hours`` lies above that, in standard errors.
+    Hours are averaged as ln(1 + hours). The windows see one row per area.
+    """
+    cells = (
+        resolved_requests(requests)
+        .withColumns({"kind": plain_form("complaint_type"), "wait": F.log1p("hours")})
+        .groupBy(area_code("zip_code").alias("zip_code"), "kind", "year")
+        .agg(
+            F.count("*").alias("cases"),
+            F.avg("wait").alias("wait"),
+            F.var_pop("wait").alias("variance"),
+        )
+        .join(zip_areas.select("zip_code", "borough"), "zip_code")
+    )
+    cases, gap = F.col("cases"), F.col("wait") - F.col("city_wait")
+
+    def citywide(value: Column) -> Column:
+        alike = Window.partitionBy("kind", "year")
+        return F.sum(cases * value).over(alike) / F.sum(cases).over(alike)
+
+    def hours(wait: str) -> Column:
+        return F.expm1(F.sum(cases * F.col(wait)) / F.sum(cases))
+
+    variance, score = F.sum(cases * F.col("city_variance")), F.col("score")
+    finding = F.when(score >= min_score, "slower").when(score <= -min_score, "faster")
+    return (
+        cells.withColumn("city_wait", citywide(F.col("wait")))
+        .withColumn("city_variance", citywide(F.col("variance") + gap * gap))
+        .groupBy("zip_code", "borough")
+        .agg(
+            F.sum(cases).alias("total_cases"),
+            hours("wait").alias("typical_hours"),
+            hours("city_wait").alias("expected_hours"),
+            F.when(variance > _NO_VARIANCE, F.sum(cases * gap) / F.sqrt(variance)).alias("score"),
+        )
+        .withColumn("finding", finding)
+    )

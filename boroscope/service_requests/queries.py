@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boroscope.plans.clean_tables import read_clean, run_cleaning
-from boroscope.service_requests import addresses, places, resolution, volume, workload
+from boroscope.plans.clean_tables import read_clean, read_versions, run_cleaning
+from boroscope.service_requests import addresses, history, places, resolution, volume, workload
 from boroscope.service_requests.cleaning import EXPORT_SCHEMA, REQUEST_CLEANER
-from boroscope.service_requests.history import status_spells
 from boroscope.service_requests.incidents import group_incidents
+from boroscope.service_requests.nowcast import nowcast_daily_requests
+from boroscope.service_requests.outcomes import stock_sentences
 from boroscope.service_requests.register import RequestRegister, compare_monthly_counts
+from boroscope.service_requests.seasons import seasonal_indices
 from boroscope.service_requests.surges import daily_surges
+from boroscope.service_requests.survival import open_share_by_age
 from boroscope.sources.feeds import REQUESTS
 from boroscope.sources.landing import LINE, parse_lines, valid_records
 from boroscope.sources.store import Table
@@ -59,6 +62,16 @@ def complaint_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.year_over_year(read_clean(spark, data_dir, REQUESTS))
 
 
+def complaint_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much busier than usual each kind of complaint is in each month of the year."""
+    return seasonal_indices(read_clean(spark, data_dir, REQUESTS))
+
+
+def recent_request_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the request counts of the last 90 days will be once the late ones are published."""
+    return nowcast_daily_requests(read_versions(spark, data_dir, REQUESTS, "published_at"))
+
+
 def request_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request figures for every combination of borough, agency, type and year filters."""
     return volume.dashboard_cube(read_clean(spark, data_dir, REQUESTS))
@@ -79,6 +92,16 @@ def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return resolution.estimated_quantiles_by_type(read_clean(spark, data_dir, REQUESTS))
 
 
+def resolution_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each agency's requests still open after each day, unclosed ones included."""
+    return open_share_by_age(read_clean(spark, data_dir, REQUESTS, "published_at"))
+
+
+def resolution_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten stock sentences with which each agency most often closes its requests."""
+    return stock_sentences(read_clean(spark, data_dir, REQUESTS, "resolution_description"))
+
+
 def request_hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty map cells of each borough that raise the most requests."""
     return places.hotspot_cells(read_clean(spark, data_dir, REQUESTS))
@@ -90,6 +113,17 @@ def zip_complaint_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.zip_rates(read_clean(spark, data_dir, REQUESTS), zip_areas)
 
 
+def zip_service_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which postal areas wait longer than the rest of the city for the same kinds of request."""
+    zip_areas = read_table(spark, data_dir, "zip_areas")
+    return places.area_waits(read_clean(spark, data_dir, REQUESTS), zip_areas)
+
+
+def request_location_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates for the requests that lack them, from other requests at the same address."""
+    return addresses.borrow_locations(read_clean(spark, data_dir, REQUESTS, "incident_address"))
+
+
 def repeat_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request is the first at its address, a duplicate, a recurrence or new."""
     return addresses.link_repeats(read_clean(spark, data_dir, REQUESTS, "incident_address"))
@@ -104,7 +138,8 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per borough and month, and estimate distinct addresses from those alone."""
     requests = read_clean(spark, data_dir, REQUESTS, "incident_address")
     table = Table(spark, new_run_folder(spark, "address_sketches"))
-    return addresses.distinct_addresses(table.replace(addresses.monthly_address_sketches(requests)))
+    sketches = table.replace(addresses.monthly_address_sketches(requests))
+    return addresses.distinct_addresses(sketches)
 
 
 def open_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,16 +164,20 @@ def request_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of each request's status and agency, over all its published versions."""
-    return status_spells(
-        read_table(spark, data_dir, REQUESTS.table), read_table(spark, data_dir, "request_updates")
-    )
+    return history.status_spells(*_deliveries(spark, data_dir))
+
+
+def agency_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which agencies pass requests on to which, how often, and after how long."""
+    return history.handoffs(*_deliveries(spark, data_dir))
 
 
 def request_upsert(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """Store the clean requests, merge the later deliveries in, and show what that changed."""
     register = RequestRegister(spark, work_dir or new_run_folder(spark, "request_register"))
-    register.seed(read_table(spark, data_dir, REQUESTS.table))
-    register.merge(read_table(spark, data_dir, "request_updates"))
+    first, later = _deliveries(spark, data_dir)
+    register.seed(first)
+    register.merge(later)
     return register.requests.read_with_change().select(
         "unique_key",
         "row_id",
@@ -158,7 +197,12 @@ def request_upsert(spark: SparkSession, data_dir: str, work_dir: str = "") -> Da
 def monthly_trend_refresh(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
     """The stored monthly counts per borough, before and after the later deliveries."""
     register = RequestRegister(spark, work_dir or new_run_folder(spark, "request_register"))
-    register.seed(read_table(spark, data_dir, REQUESTS.table))
+    first, later = _deliveries(spark, data_dir)
+    register.seed(first)
     before = register.refresh_monthly_counts()
-    register.merge(read_table(spark, data_dir, "request_updates"))
+    register.merge(later)
     return compare_monthly_counts(before, register.refresh_monthly_counts())
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, table) for table in (REQUESTS.table, "request_updates")]

@@ -19,7 +19,8 @@ def plausible_hours() -> Column:
     return F.when(hours.between(0, MAX_PLAUSIBLE_HOURS), hours)
 
 
-def _resolved(requests: DataFrame) -> DataFrame:
+def resolved_requests(requests: DataFrame) -> DataFrame:
+    """The requests that closed in a plausible number of ``hours``."""
     closed = with_required(requests, hours=F.col("resolution_hours"))
     return closed.where(F.col("hours").between(0, MAX_PLAUSIBLE_HOURS))
 
@@ -29,7 +30,7 @@ def mean_by_agency(requests: DataFrame) -> DataFrame:
     seconds = F.rint(F.col("hours") * SECONDS_PER_HOUR).cast("long")
     cases = F.count("*")
     return (
-        _resolved(requests)
+        resolved_requests(requests)
         .groupBy("agency", "borough")
         .agg(
             rounded_ratio(F.sum(seconds), cases * SECONDS_PER_HOUR, 2).alias("avg_hours"),
@@ -45,7 +46,7 @@ def percentiles_by_agency(requests: DataFrame) -> DataFrame:
     Durations are whole seconds, so bands of an hour give at most 721 bands of 3,600 values.
     """
     percentiles = nearest_rank_percentiles(
-        _resolved(requests), ["agency", "borough"], "hours", PERCENTS, band_width=1.0
+        resolved_requests(requests), ["agency", "borough"], "hours", PERCENTS, band_width=1.0
     )
     return percentiles.withColumnRenamed("count", "total_cases")
 
@@ -54,7 +55,7 @@ def estimated_quantiles_by_type(requests: DataFrame, accuracy: int = 2_000) -> D
     """The median and tail per complaint type, each off by at most 1/``accuracy`` in rank."""
     fractions = [percent / 100 for percent in PERCENTS.values()]
     return (
-        _resolved(requests)
+        resolved_requests(requests)
         .groupBy("complaint_type")
         .agg(
             F.count("*").alias("total_cases"),

@@ -8,7 +8,8 @@ baselines AS (
     SELECT
         today.*,
         coalesce(sum(past.complaints), 0) AS total,
-        coalesce(28 * sum(past.complaints * past.complaints) - sum(past.complaints) ** 2, 0) AS spread
+        coalesce(28 * sum(past.complaints * past.complaints) - sum(past.complaints) ** 2, 0)
+            AS spread
     FROM daily AS today
     LEFT JOIN daily AS past
         ON past.borough = today.borough

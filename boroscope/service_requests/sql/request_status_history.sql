@@ -1,16 +1,10 @@
--- uses: request_deliveries
-WITH versions AS (
-    SELECT DISTINCT ON (row_id) *
-    FROM request_deliveries
-    WHERE unique_key IS NOT NULL
-    ORDER BY is_update
-),
-islands AS (
+-- uses: published_versions
+WITH islands AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY unique_key ORDER BY row_id)
             - row_number() OVER (PARTITION BY unique_key, status, agency ORDER BY row_id) AS island
-    FROM versions
+    FROM published_versions
 )
 SELECT
     unique_key,

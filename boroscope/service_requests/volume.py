@@ -61,10 +61,8 @@ def year_over_year(requests: DataFrame) -> DataFrame:
     counts = requests.groupBy("borough", "complaint_type", "year", "month").agg(
         F.count("*").alias("complaints")
     )
-    year_before = (
-        Window.partitionBy("borough", "month", "complaint_type").orderBy("year").rangeBetween(-1, -1)
-    )
-    previous_year = F.coalesce(F.sum("complaints").over(year_before), F.lit(0))
+    years = Window.partitionBy("borough", "month", "complaint_type").orderBy("year")
+    previous_year = F.coalesce(F.sum("complaints").over(years.rangeBetween(-1, -1)), F.lit(0))
     borough_total = F.sum("complaints").over(Window.partitionBy("borough", "month", "year"))
     return (
         counts.repartition("borough", "month")

@@ -3,12 +3,11 @@
 The library works in any session that it is handed; these are the settings it runs best with.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
-
 COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -34,8 +33,6 @@ MODE_SETTINGS = {
     # The master, the executors and spark.checkpoint.dir come from spark-submit.
     "cluster": {
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
-        "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     },
 }
 
@@ -51,3 +48,16 @@ def open_session(mode: str = "local", overrides: Mapping[str, str] | None = None
     """Start a session, or return the one that is running."""
     builder = SparkSession.builder.appName("boroscope")
     return builder.config(map=session_settings(mode, overrides)).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within a ``with`` block, supply the settings that the session's owner has left open."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -54,7 +54,7 @@ class FeedCache:
         """Build a feed's cache anew from its landing files, and return it like ``entries``."""
         table = self.table(feed_name)
         if self._landing is None:
-            raise FileNotFoundError(f"Feed {feed_name!r} has no complete cache and no landing files")
+            raise FileNotFoundError(f"Feed {feed_name!r} has no complete cache or landing files")
         schema = schema or feed_named(feed_name).schema
         tally = Tally(
             parse_lines(self._landing.lines(feed_name), schema),

@@ -71,7 +71,7 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
 
 def cache_with_inferred_schemas(lines: DataFrame, cache_dir: str) -> DataFrame:
-    """Cache every feed among ``lines`` with all of its fields; return the fields that were found."""
+    """Cache every feed among ``lines`` with all of its fields, and return their profile."""
     spark = lines.sparkSession
     profile, size = materialize_measured(profile_fields(lines), fields=F.count("*"))
     if size["fields"] > MAX_FIELDS:

@@ -23,7 +23,7 @@ class Landing(Protocol):
 
 
 class LandingFolder:
-    """JSON-lines files, plain or compressed, in ``<path>/<feed>/`` or as ``<path>/<feed>.jsonl``."""
+    """JSON-lines files, plain or compressed: ``<path>/<feed>/`` or ``<path>/<feed>.jsonl``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark

@@ -89,9 +89,11 @@ def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
         .agg(F.min("offset").alias("stop"))
     )
     records = F.slice(F.from_json("body", "array<string>"), 1, F.col("taken"))
+    # The hint keeps the bodies, which are far larger than their compressed files, from a broadcast.
     return (
         candidates.join(stops, "pull_id")
         .where(offset <= F.col("stop"))
+        .hint("shuffle_hash")
         .join(answers.select("page_id", "body"), "page_id")
         .select("pull_id", "feed", "page_offset", "taken", "ending", records.alias("records"))
     )

@@ -4,7 +4,7 @@ SELECT
     unnest(json_transform(record, '{
         "id": "TEXT", "yr": "TEXT", "m": "TEXT", "d": "TEXT", "hh": "TEXT", "mm": "TEXT",
         "vol": "TEXT", "boro": "TEXT", "direction": "TEXT", "fromst": "TEXT", "tost": "TEXT",
-        "street": "TEXT"
+        "street": "TEXT", "segmentid": "TEXT"
     }'))
 FROM landed_records
 WHERE feed = 'traffic' AND record IS NOT NULL

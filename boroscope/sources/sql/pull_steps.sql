@@ -1,6 +1,7 @@
 -- Each pull walked page by page: a row for its start, and one after each page that it read.
 WITH RECURSIVE usable AS (
-    SELECT DISTINCT ON (pull_id, page_offset) pull_id, page_offset, json_extract(page, '$[*]') AS page
+    SELECT DISTINCT ON (pull_id, page_offset)
+        pull_id, page_offset, json_extract(page, '$[*]') AS page
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS page FROM feed_pages)
     WHERE http_status = 200
         AND json_type(page) = 'ARRAY'
@@ -14,7 +15,8 @@ steps AS (
         []::JSON[] AS taken,
         0::BIGINT AS records,
         CASE
-            WHEN feed NOT IN ('requests', 'traffic', 'collisions') OR least(row_limit, page_size) < 1
+            WHEN feed NOT IN ('requests', 'traffic', 'collisions')
+                OR least(row_limit, page_size) < 1
                 THEN 'rejected'
         END AS ending
     FROM feed_pulls

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from boroscope.sources import files
 
 FULL, DELTA = "full", "delta"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 Fold = Callable[[DataFrame], DataFrame]
 
 _COMMIT_NAME = re.compile(rf"(\d+)-({FULL}|{DELTA})-(\w*)-\w+")
@@ -87,7 +88,7 @@ class Table:
             if (done.number, done.kind) == (number, kind):
                 return done
         path = files.join(self.path, f"{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:12]}")
-        self._save(rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True), path)
+        self._save(rows.write.option(MARK_SUCCESS, True), path)
         self._schemas[path] = rows.schema
         return Commit(number, kind, label, path)
 

@@ -31,7 +31,7 @@ class VersionedTable:
     def merge(self, versions: DataFrame, number: int | None = None) -> int:
         """Insert new keys and replace rows by higher versions. Returns the commit's number.
 
-        Merging is idempotent. A caller that numbers its batches is spared even the work of a repeat.
+        Merging is idempotent. A caller that numbers its batches is spared the work of a repeat.
         """
         current = self.table.current()
         last = current[-1].number if current else -1
@@ -73,7 +73,9 @@ class VersionedTable:
         )
         return self._overlay(base, changed, newest)
 
-    def propagate(self, totals: FoldedTable, contribution: Callable[[DataFrame], DataFrame]) -> None:
+    def propagate(
+        self, totals: FoldedTable, contribution: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Bring ``totals`` up to date with the commits that it has not seen yet.
 
         ``contribution`` gets the rows that a commit added, with ``sign`` 1, and those that it

@@ -72,7 +72,7 @@ class OpenRequestBoard(StreamJob):
 
 
 class SafetyIndexBoard(StreamJob):
-    """Crashes, injured and crashes per 100,000 residents, per year and borough of ``population``."""
+    """Crashes, injured and the crash rate, per year and borough of ``population``."""
 
     def __init__(self, spark: SparkSession, folder: str, population: DataFrame):
         super().__init__(spark, folder)

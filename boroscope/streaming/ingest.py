@@ -46,7 +46,9 @@ class LandingIngest(StreamJob):
     def result(self) -> DataFrame:
         """Per feed and file, how many of its lines are cached, in quarantine, and blank."""
         cached = (
-            cache.read().select(F.lit(name).alias("feed"), "file_name", F.lit(1).alias("cached_rows"))
+            cache.read()
+            .select("file_name")
+            .withColumns({"feed": F.lit(name), "cached_rows": F.lit(1)})
             for name, cache in self.caches.items()
         )
         corrupt = self.quarantine.read().withColumn("corrupt_rows", F.lit(1))

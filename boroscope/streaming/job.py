@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boroscope.session import default_settings
 from boroscope.sources import files
 from boroscope.sources.store import FoldedTable
 
+# State grows with the stream, and the default store would hold all of it on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream that keeps tables under ``folder`` current, and its checkpoint beside them.
@@ -36,14 +45,15 @@ class StreamJob(ABC):
     def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval``, such as ``1 minute``; without one, stop when done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(raw)
             .writeStream.outputMode("update")
             .foreachBatch(self.absorb)
             .option("checkpointLocation", files.join(self.folder, "checkpoint"))
             .trigger(**trigger)
-            .start()
         )
+        with default_settings(self.spark, STATE_ON_DISK):
+            return writer.start()
 
     def catch_up(self, raw: DataFrame) -> DataFrame:
         """Take in all input that has arrived and was not taken in before; return the result."""

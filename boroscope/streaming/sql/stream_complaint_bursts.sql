@@ -8,7 +8,8 @@ WITH reports AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (after_pause) OVER (PARTITION BY address, complaint_type ORDER BY created_at)
+        count(*) FILTER (after_pause)
+            OVER (PARTITION BY address, complaint_type ORDER BY created_at)
             AS burst
     FROM reports
 )

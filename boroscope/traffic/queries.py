@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boroscope.plans.clean_tables import read_clean, read_readings, run_cleaning
+from boroscope.plans.clean_tables import read_clean, read_readings, read_versions, run_cleaning
 from boroscope.sources.feeds import TRAFFIC
 from boroscope.sources.tables import read_table
-from boroscope.traffic import counters, volume
+from boroscope.traffic import counters, segments, volume
 from boroscope.traffic.cleaning import TRAFFIC_CLEANER
 from boroscope.traffic.expansion import expand_short_counts
 
@@ -53,3 +53,17 @@ def counter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def short_count_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full day's volume for every counter, from an hour-of-day pattern that all of them share."""
     return expand_short_counts(read_readings(spark, data_dir))
+
+
+def matched_traffic_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borough's yearly growth of traffic, from the blocks that were counted in both years."""
+    return segments.like_for_like_growth(_site_readings(spark, data_dir))
+
+
+def directional_traffic_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each two-way block's rush-hour traffic divides, and whether it turns with the day."""
+    return segments.directional_split(_site_readings(spark, data_dir))
+
+
+def _site_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.site_readings(read_versions(spark, data_dir, TRAFFIC, "segmentid"))

@@ -9,7 +9,7 @@ WITH integers AS (
     FROM traffic_counts
 )
 SELECT
-    id, yr, m, d, hh, mm, vol, boro, direction, fromst, tost, street,
+    id, yr, m, d, hh, mm, vol, boro, direction, fromst, tost, street, segmentid,
     vol_value AS volume, yr_value AS year, m_value AS month, d_value AS day, hh_value AS hour,
     array_to_string([upper(w[1]) || lower(w[2:]) FOR w IN string_split(trim(boro, ' '), ' ')], ' ')
         AS borough,

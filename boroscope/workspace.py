@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Tally:
-    """Aggregates that are gathered while ``rows`` flows into an action, without a pass of their own."""
+    """Aggregates gathered while ``rows`` flows into an action, without a pass of their own."""
 
     def __init__(self, rows: DataFrame, **measures: Column):
         self._unobserved = rows

@@ -40,16 +40,28 @@ PLACES = [
 ]
 HOURS = [0, 0, 1, 2, 4, 6, 12, 24, 168, 170, 720, 726, 1440, 8760, 8784]
 COUNTS = ["0", "0", "1", "2", "3.9", "-1", " 2 ", "2147483647", "two", "", None]
+NOTES = [
+    "Mended.",
+    "mended.  Mended. Mended.",
+    "Visit 1: Nobody home!\r\nVisit 2: Mended at 10:30 for 2.50.",
+    "Who knows? " + " ".join(f"Door {letter} was shut." for letter in "ABCDEFGHIJKL"),
+    "Nothing amiss. " * 300 + "Café closed",
+    " \n ",
+    "",
+    None,
+]
+VEHICLES = ["Car", "car ", "Bicycle", "Éco  van", "", None]
 
 
 def awkward_tables(seed=0):
     """Rows for every raw table, by name."""
     random = Random(seed)
     requests = [_request(random, row_id) for row_id in range(900)]
+    requests += [_trickling_request(random, row_id) for row_id in range(900, 1_000)]
     random.shuffle(requests)
-    first, later = requests[:700], requests[700:]
+    first, later = requests[:800], requests[800:]
     crashes = [_crash(random, row_id) for row_id in range(900)]
-    counts = _counts(random)
+    counts = _counts(random) + _repeated_counts(random)
     pulls, pages = _downloads(random)
     return {
         "service_requests": first + first[:30],
@@ -91,10 +103,21 @@ def _request(random, row_id):
         longitude=longitude,
         zip_code=random.choice(["00001", "00001", " 00002-0417", "2", "N/A", "", None]),
         incident_address=random.choice(STREETS),
+        resolution_description=random.choice(NOTES),
         published_at=utc("2023-01-01T22:00:00") + datetime.timedelta(hours=random.choice(HOURS)),
     )
 
 
+def _trickling_request(random, row_id):
+    """One of a thin series that runs through sixteen months, published early, in time or late."""
+    created = utc("2024-01-01") - datetime.timedelta(days=5 * (row_id % 100))
+    delay = datetime.timedelta(days=random.choice([-3, 0, 0, 1, 2, 20, 90, 91]))
+    return _request(random, row_id) | {
+        "created_date": created.isoformat(),
+        "published_at": min(created + delay, utc("2024-01-02")),
+    }
+
+
 def _crash(random, row_id):
     latitude, longitude = random.choice(PLACES)
     causes = ["Too fast", "TOO  FAST ", "Not stated", "Low sun", "", None]
@@ -112,6 +135,9 @@ def _crash(random, row_id):
         number_of_persons_killed=random.choice([None, None, None, "1"]),
         contributing_factor_vehicle_1=random.choice(causes),
         contributing_factor_vehicle_2=random.choice(causes),
+        vehicle_type_code1=random.choice(VEHICLES),
+        vehicle_type_code2=random.choice(VEHICLES),
+        zip_code=random.choice(["00001", "00002", "00009", None]),
     )
 
 
@@ -135,6 +161,22 @@ def _counts(random):
     return rows + [count("2023-01-01", 5, yr=year) for year in ("0", "10000", "n/a", None)]
 
 
+def _repeated_counts(random):
+    """Blocks that are counted in both directions and in several years, with one year left out."""
+    return [
+        count(
+            f"{random.choice([2020, 2022, 2023, 2024])}-03-{random.randint(10, 16)}"
+            f"T{random.choice(['05', '06', '09', '16', '19'])}:{random.choice(['00', '45'])}",
+            random.choice([0, 9, 11, 30, 2**31 - 1] if block == "2" else [9, 11]),
+            id=f"block {block}",
+            boro=random.choice(["Queens", "queens ", "STATEN IS", None]),
+            segmentid=block,
+            direction=random.choice(["NB", "nb ", "SB", "SB", "EB", "WB", "up", None]),
+        )
+        for block in ["1", " 1", "2", "2", "", None] * 70
+    ]
+
+
 def _lines(random, requests, counts, crashes):
     headers = {"row_id": "Row ID", "created_date": "CREATED DATE", "zip_code": "Incident Zip"}
     exported = [
@@ -153,7 +195,8 @@ def _lines(random, requests, counts, crashes):
         for row in rows[:150]:
             good = json.dumps(row, default=str, ensure_ascii=random.random() < 0.5)
             odd = [good[:-9], good + " x", good + good, f"[{good}]", good.replace('"', "'")]
-            odd += [f" {good}\t", "{}", '{"row_id": "7", "vol": 12, "yr": 2023}', "null", "7", "", " "]
+            odd += [f" {good}\t", "{}", '{"row_id": "7", "vol": 12, "yr": 2023}']
+            odd += ["null", "7", "", " "]
             lines.append(
                 {
                     "line_id": len(lines),

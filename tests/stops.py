@@ -4,7 +4,7 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
-from boroscope.sources.store import Table
+from boroscope.sources.store import MARK_SUCCESS, Table
 
 
 class Stopped(Exception):
@@ -19,7 +19,7 @@ def stop_at_write(nth, table_class=Table):
     def save_or_stop(table, writer, path):
         if next(writes) < nth:
             return save(table, writer, path)
-        save(table, writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), path)
+        save(table, writer.option(MARK_SUCCESS, False), path)
         raise Stopped(path)
 
     with patch.object(table_class, "_save", save_or_stop):

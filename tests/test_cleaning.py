@@ -20,7 +20,9 @@ def deliveries(spark):
     """One delivery per cleaner, with a row for each spelling of a borough."""
     numbered = list(enumerate(SPELLINGS))
     return {
-        REQUEST_CLEANER: frame(spark, "service_requests", (request(n, borough=b) for n, b in numbered)),
+        REQUEST_CLEANER: frame(
+            spark, "service_requests", (request(n, borough=b) for n, b in numbered)
+        ),
         TRAFFIC_CLEANER: frame(
             spark, "traffic_counts", (count("2024-01-01", n, boro=b) for n, b in numbered)
         ),

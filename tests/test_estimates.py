@@ -111,7 +111,11 @@ def test_expanded_counts_fit_every_counter_and_hour(spark, data_dir):
     "readings",
     [
         pytest.param(
-            [(str(n), n + h, Random(n + 99 * h).randint(1, 500)) for n in range(23) for h in (0, 1)],
+            [
+                (str(n), n + h, Random(n + 99 * h).randint(1, 500))
+                for n in range(23)
+                for h in (0, 1)
+            ],
             id="hours that overlap only in a chain",
         ),
         pytest.param(

@@ -39,11 +39,13 @@ CLOCKS = {
 INTEGERS = {
     **{"12.7": 12, " 12 ": 12, "12.": 12, ".5": 0, "-.5": 0, "+7": 7, "-0.5": 0, "-3.9": -3},
     **{"2.99999999999999999999": 2, "0" * 50 + "7": 7, "-2147483648.9": -(2**31)},
-    **dict.fromkeys(["", ".", "+", "1,204", "12d", "1e3", "2147483648", "1.2.3", "٣", "\x011", None]),
+    **dict.fromkeys(["", ".", "+", "1,204", "12d", "1e3", "2147483648", "1.2.3"]),
+    **dict.fromkeys(["٣", "\x011", None]),
 }
 NUMBERS = {
     **{"40.7": 40.7, " -73 ": -73.0, "+.5": 0.5, "5.": 5.0, "1E-3": 0.001, "1" + "0" * 120: 1e120},
-    **dict.fromkeys(["NaN", "Infinity", "1e999", "9" * 400, "12d", "0x1p3", "40,7", "e5", "", None]),
+    **dict.fromkeys(["NaN", "Infinity", "1e999", "9" * 400, "12d", "0x1p3", "40,7", "e5"]),
+    **dict.fromkeys(["", None]),
 }
 
 
@@ -123,7 +125,8 @@ def test_rate_needs_residents(spark):
 
 
 def test_binary_search(spark):
-    cases = [(list(range(0, 2 * size, 2)), value) for size in range(1, 18) for value in range(-1, 36)]
+    arrays = [list(range(0, 2 * size, 2)) for size in range(1, 18)]
+    cases = list(product(arrays, range(-1, 36)))
     found = apply(spark, count_at_most, "ascending array<int>, value int", cases)
     assert found == [bisect_right(*case) for case in cases]
 

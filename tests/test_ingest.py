@@ -62,7 +62,8 @@ def test_a_version_number_must_be_an_integer_but_never_spoils_its_line(spark):
     values = ["7", str(2**63 - 1), str(2**63), '"7"', "7.0", "7e0", "true", "[7]", "null"]
     lines = [f'{{"row_id": {value}, "id": "kept"}}' for value in values]
     expected = [7, 2**63 - 1] + [None] * 7
-    assert parsed(spark, lines, record_schema(["row_id", "id"])) == [(n, "kept", None) for n in expected]
+    found = parsed(spark, lines, record_schema(["row_id", "id"]))
+    assert found == [(n, "kept", None) for n in expected]
 
 
 def test_a_declared_schema_may_have_typed_and_nested_fields(spark):
@@ -157,7 +158,8 @@ def test_inferred_caches_hold_every_field(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["cache"]
 
     cached = records(Table(spark, tmp_path / "cache" / "%2E%2E%2Fodd").read().orderBy("n"))
-    assert [{name: value for name, value in row.items() if value is not None} for row in cached] == [
+    filled = [{name: value for name, value in row.items() if value is not None} for row in cached]
+    assert filled == [
         {"deep": {"OBJECT<>": 1, "VOID": [{"K": None, "k_": 1.5}]}, "list": ["1", "two"]},
         {"n": 1, "x": 1.0, "big": 2.0**70, "mixed": "1", "empty": "{}", "Case": "A"},
         {"n": 2, "x": 1.0, "mixed": "1", "case_": "b", "a.b`": True, "list": []},

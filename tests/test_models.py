@@ -37,16 +37,18 @@ def test_resolution_times_halve_the_error_of_the_median(spark, sample_tables):
     assert sorted(found.row_id) == sorted(requests.query("year >= 2024").row_id)
     assert found.predicted_hours.between(0, 720).all()
 
-    median = requests.query("year < 2024 and 0 <= resolution_hours <= 720").resolution_hours.median()
+    history = requests.query("year < 2024 and 0 <= resolution_hours <= 720")
+    median = history.resolution_hours.median()
     known = np.log1p(found.dropna())
     baseline = mean_error(np.log1p(median), known.actual_hours)
     assert mean_error(known.predicted_hours, known.actual_hours) <= 0.5 * baseline
 
 
 def test_resolution_times_ignore_the_outcome_and_cope_with_unseen_kinds(spark):
+    closings = [("Noise", "2023-05-01T02:00"), ("Roof", "2023-05-11")] * 9
     history = [
         request(n, complaint_type=kind, created_date="2023-05-01", closed_date=closed)
-        for n, (kind, closed) in enumerate([("Noise", "2023-05-01T02:00"), ("Roof", "2023-05-11")] * 9)
+        for n, (kind, closed) in enumerate(closings)
     ]
 
     def predict(past, **outcome):
@@ -81,8 +83,8 @@ def test_injury_scores_rank_crashes_and_match_the_true_share(spark, sample_table
 
 def test_injury_scores_ignore_the_outcome_and_cope_with_unseen_vehicles(spark):
     history = [
-        crash(n, crash_date="2023-05-01", vehicle_type_code1=kind, number_of_persons_injured=injured)
-        for n, (kind, injured) in enumerate([("Van", "0"), ("Bicycle", "1"), ("Bus", None)] * 30)
+        crash(n, crash_date="2023-05-01", vehicle_type_code1=kind, number_of_persons_injured=hurt)
+        for n, (kind, hurt) in enumerate([("Van", "0"), ("Bicycle", "1"), ("Bus", None)] * 30)
     ]
 
     def score(past, **outcome):
@@ -163,7 +165,8 @@ def test_profile_clusters_are_tight_and_settled(spark, sample_tables, scale):
     means = readings.groupby(["id", readings.slot.dt.hour]).volume.mean().unstack().dropna()
     profiles = means.div(means.sum(axis=1), axis=0).dropna()
 
-    found = queries.traffic_profile_clusters(spark, data_dir).toPandas().set_index("id").sort_index()
+    clustered = queries.traffic_profile_clusters(spark, data_dir)
+    found = clustered.toPandas().set_index("id").sort_index()
     assert list(found.index) == list(profiles.index)
     assert list(found.peak_hour) == list(profiles.idxmax(axis=1))
     assert set(found.cluster) == {0, 1, 2, 3}

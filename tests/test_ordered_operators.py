@@ -62,7 +62,14 @@ def test_no_window_holds_much_more_than_a_slice(skewed, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name", ["repeat_complaints", "request_load_features", "request_status_history", "counter_outages"]
+    "name",
+    [
+        "agency_handoffs",
+        "counter_outages",
+        "repeat_complaints",
+        "request_load_features",
+        "request_status_history",
+    ],
 )
 def test_queries_are_the_same_when_their_groups_are_cut(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", 5)

@@ -93,8 +93,8 @@ def test_spells_in_force_near_events(spark):
     sites = [point_near(random, centre, 200) for centre in CENTRES * 15]
     spells = []
     for _ in range(700):
-        first = random.randrange(-12, 12) * 720
-        spells.append((*random.choice(sites), first, first + random.choice([-1, 0, 719, 720, 20_000])))
+        first, site = random.randrange(-12, 12) * 720, random.choice(sites)
+        spells.append((*site, first, first + random.choice([-1, 0, 719, 720, 20_000])))
     events = [
         (n, *point_near(random, centre, 200), random.randrange(-12, 12) * 720 - random.randrange(2))
         for n, centre in enumerate(CENTRES * 100)
@@ -136,9 +136,10 @@ def test_points_in_outlines_of_any_size_that_may_cross_themselves(spark):
     unusable = [[], [(0, 0), (5, 5)], [(0, 0), (9, 0), (None, 9)], [(0, 0), (9, 0), None, (0, 9)]]
     points = list(product(range(-13, 14), repeat=2))
 
+    in_degrees = F.col("boundary").cast("array<struct<latitude: double, longitude: double>>")
     areas = spark.createDataFrame(
         enumerate(outlines + unusable), "area int, boundary array<struct<y: int, x: int>>"
-    ).withColumn("boundary", F.col("boundary").cast("array<struct<latitude:double,longitude:double>>"))
+    ).withColumn("boundary", in_degrees)
     places = spark.createDataFrame(
         [(float(y), float(x)) for y, x in points], "latitude double, longitude double"
     )

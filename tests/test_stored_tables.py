@@ -18,9 +18,9 @@ from tests.stops import Stopped, stop_at_write
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, tmp_path / "with [odd] {name}")
     table.replace(spark.range(3))
-    breaks_midway = spark.range(100).select(F.when(F.col("id") < 99, 1).otherwise(F.raise_error("no")))
+    breaks_midway = F.when(F.col("id") < 99, 1).otherwise(F.raise_error("no"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        table.replace(breaks_midway)
+        table.replace(spark.range(100).select(breaks_midway))
     assert tuples(Table(spark, table.path).read()) == [(0,), (1,), (2,)]
 
 
@@ -52,10 +52,13 @@ def test_folded_totals_drop_empty_groups_and_ignore_replays(spark, tmp_path, max
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 1_000])
-def test_merges_keep_the_latest_version_and_their_totals(spark, tmp_path, monkeypatch, broadcast_keys):
+def test_merges_keep_the_latest_version_and_their_totals(
+    spark, tmp_path, monkeypatch, broadcast_keys
+):
     monkeypatch.setattr(versioned, "MAX_BROADCAST_KEYS", broadcast_keys)
     random = Random(broadcast_keys)
-    versions = [(random.choice([None, *"abcdefghijklmn"]), n, random.choice("xy")) for n in range(48)]
+    keys = [None, *"abcdefghijklmn"]
+    versions = [(random.choice(keys), n, random.choice("xy")) for n in range(48)]
     random.shuffle(versions)
     batches = [versions[:12], versions[12:24], [], versions[20:]]
 
@@ -82,7 +85,8 @@ def test_merges_keep_the_latest_version_and_their_totals(spark, tmp_path, monkey
 @pytest.mark.parametrize("write", [1, 2])
 def test_a_stopped_merge_can_be_run_again_and_again(spark, tmp_path, write):
     tables = awkward_tables()
-    first, later = (frame(spark, name, tables[name]) for name in ("service_requests", "request_updates"))
+    first = frame(spark, "service_requests", tables["service_requests"])
+    later = frame(spark, "request_updates", tables["request_updates"])
     RequestRegister(spark, tmp_path).seed(first)
     RequestRegister(spark, tmp_path).refresh_monthly_counts()
 

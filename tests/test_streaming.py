@@ -7,11 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from boroscope import catalog
-from boroscope.session import MODE_SETTINGS
 from boroscope.sources.cache import FeedCache
 from boroscope.streaming import queries
 from boroscope.streaming.boards import OpenRequestBoard, SafetyIndexBoard
 from boroscope.streaming.ingest import LandingIngest
+from boroscope.streaming.job import STATE_ON_DISK
 from boroscope.streaming.summaries import ComplaintBursts, HourlyComplaints, RollingTraffic
 from tests.awkward_city import awkward_tables
 from tests.comparison import assert_same_table, run_sql
@@ -73,23 +73,28 @@ def after_each_delivery(spark, folder, query, table, deliveries, *columns):
     return results
 
 
-def test_a_late_report_joins_two_bursts(spark, settings, tmp_path):
+def test_a_late_report_joins_two_bursts(spark, tmp_path):
     def at(*hours):
         return [request(hour, created_date=f"2024-01-01T{hour:02}:00") for hour in hours]
 
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    with settings({provider: MODE_SETTINGS["cluster"][provider]}):
-        sizes = after_each_delivery(
-            spark,
-            tmp_path,
-            queries.stream_complaint_bursts,
-            "service_requests",
-            [at(1, 3, 7, 8, 11), at(5, 1)],
-            "reports",
-        )
+    sizes = after_each_delivery(
+        spark,
+        tmp_path,
+        queries.stream_complaint_bursts,
+        "service_requests",
+        [at(1, 3, 7, 8, 11), at(5, 1)],
+        "reports",
+    )
     assert sizes == [[(2,), (2,)], [(5,)]]
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", service_requests=[request(1)])
+    queries.stream_hourly_complaints(spark, data_dir, str(tmp_path))
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
+
+
 def test_a_request_stops_being_late_when_an_earlier_publication_arrives(spark, tmp_path):
     late = request(2, unique_key="a", published_at=utc("2024-01-08T10:00:00.000001"))
     in_time = request(1, unique_key="a", published_at=utc("2024-01-08T10:00:00"))
@@ -106,7 +111,8 @@ def test_a_request_stops_being_late_when_an_earlier_publication_arrives(spark, t
 
 
 def test_closing_the_oldest_request_shows_the_next_and_an_emptied_group_vanishes(spark, tmp_path):
-    write_tables(tmp_path / "data", service_requests=[request(1, created_date="2023-01-01"), request(2)])
+    delivered = [request(1, created_date="2023-01-01"), request(2)]
+    write_tables(tmp_path / "data", service_requests=delivered)
     boards = after_each_delivery(
         spark,
         tmp_path,

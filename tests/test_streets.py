@@ -29,8 +29,10 @@ def test_planted_troubles_are_found_and_ordinary_streets_left_alone(spark, tmp_p
         counts.append(count(at, volume, id="sound", street="elm street" if quarter else None))
         counts.append(count(at, 0 if at.day == 3 else 50, id="stuck", street="FIR WAY"))
 
-    data_dir = write_tables(tmp_path, service_requests=requests, traffic_counts=counts + counts[:99])
-    streets = {row["street"]: row for row in records(infrastructure_usage_anomalies(spark, data_dir))}
+    counts += counts[:99]
+    data_dir = write_tables(tmp_path, service_requests=requests, traffic_counts=counts)
+    found = infrastructure_usage_anomalies(spark, data_dir)
+    streets = {row["street"]: row for row in records(found)}
 
     assert {name: row["findings"] for name, row in streets.items()} == {
         "ELM STREET": None,
