@@ -6,10 +6,12 @@ import logging
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from boroscope import catalog
+from boroscope.collisions.severity import CENSUS_POPULATION
 from boroscope.operators.columns import SchemaError
 from boroscope.plans.reports import ReportSettings, report_city
 from boroscope.session import MODE_SETTINGS, open_session
@@ -38,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return options.run(open_session(options.mode, dict(options.conf)), options)
-    except (FileNotFoundError, SchemaError) as problem:
+    except (AnalysisException, FileNotFoundError, SchemaError) as problem:
         log.error("%s", problem)
         return 1
 
@@ -64,7 +66,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
         for feed in dict.fromkeys(options.feeds):
             cache.refresh(feed)
 
-    settings = ReportSettings(options.top_types, options.min_collisions)
+    population = dict(options.population) or CENSUS_POPULATION
+    settings = ReportSettings(options.top_types, options.min_collisions, population)
     report_city(cache, options.output, options.feeds, settings).show(truncate=False)
     return 0
 
@@ -102,6 +105,11 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _residents(text: str) -> tuple[str, int]:
+    borough, residents = _assignment(text)
+    return borough, _positive(residents)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boroscope", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -135,10 +143,18 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--refresh", action="store_true", help="rebuild the caches first")
     report.add_argument("--top-types", type=_positive, default=ReportSettings.top_types)
     report.add_argument("--min-collisions", type=_positive, default=ReportSettings.min_collisions)
+    report.add_argument(
+        "--population",
+        type=_residents,
+        nargs="+",
+        default=[],
+        metavar="BOROUGH=RESIDENTS",
+        help="for the safety index (default: the 2020 census)",
+    )
 
     query = command("query", _query, "run one of the ready-made queries")
     query.add_argument("name", choices=list(catalog.queries()), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of the raw Parquet tables")
+    query.add_argument("--data", required=True, help="folder of raw tables, or of feed caches")
     query.add_argument("--output", help="folder in which to store the result")
     query.add_argument("--work", help="folder in which a job keeps its tables, and resumes from")
     query.add_argument("--rows", type=_positive, default=20, help="how many rows to show")

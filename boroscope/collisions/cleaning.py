@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from boroscope.functions.parsing import read_date, read_integer, read_number
 from boroscope.functions.text import is_known_borough, title_case
 from boroscope.operators.cleaning import Check, Cleaner, Typed
-from boroscope.operators.dedupe import distinct_rows, latest_per_key
+from boroscope.operators.columns import column_named
+from boroscope.operators.dedupe import distinct_rows
 from boroscope.sources.feeds import COLLISIONS
 
 
@@ -20,6 +21,7 @@ class CollisionCleaner(Cleaner):
     """
 
     feed_name = COLLISIONS.name
+    key = COLLISIONS.key
     typed = {
         "crash_date": Typed("crash_date", read_date),
         "latitude": Typed("latitude", read_number),
@@ -34,25 +36,20 @@ class CollisionCleaner(Cleaner):
     def borough(self, raw: Column) -> Column:
         return title_case(raw)
 
-    def deduplicate(self, valid: DataFrame) -> DataFrame:
-        return latest_per_key(valid, COLLISIONS.key)
-
-    def derive(self, valid: DataFrame) -> DataFrame:
-        return valid.withColumns(
-            {
-                **self.read("latitude", "longitude"),
-                **self.read("number_of_persons_injured", "number_of_persons_killed"),
-                "borough": self.borough(F.col("borough")),
-                "year": F.year("crash_date"),
-                "month": F.month("crash_date"),
-            }
-        )
+    def features(self) -> dict[str, Column]:
+        return {"year": F.year("crash_date"), "month": F.month("crash_date")}
 
     def clean(self, raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The clean table. Without ``collision_id``, only rows that are equal once typed merge."""
-        if COLLISIONS.key in self.conform(raw).columns:
+        if self.key in self.conform(raw).columns:
             return super().clean(raw, carry)
         return distinct_rows(self.versions(raw, carry))
 
+    def identity(self, columns: Sequence[str]) -> list[Column]:
+        if self.key in columns:
+            return super().identity(columns)
+        retyped = {"borough": self.borough(F.col("borough")), **self.read(*self.typed)}
+        return [retyped.get(name, column_named(name)) for name in columns]
+
 
 COLLISION_CLEANER = CollisionCleaner()

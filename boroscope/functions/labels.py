@@ -11,7 +11,7 @@ WEEKDAYS = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
 def weekday_label(day_of_week: Column) -> Column:
     """Like ``Sun``."""
-    return F.element_at(F.lit(list(WEEKDAYS)), day_of_week)
+    return F.get(F.lit(list(WEEKDAYS)), day_of_week - 1)
 
 
 def month_label(year: Column | str, month: Column | str) -> Column:

@@ -19,8 +19,11 @@ def cluster_profiles(readings: DataFrame, clusters: int = 4, restarts: int = 4)
     rhythm fall together. K-means can waste a cluster on one spiky counter; it is therefore started
     several times, and the tightest outcome kept. ``distance`` is to the cluster's mean profile.
     """
-    profiles, size = materialize_measured(_day_profiles(readings), counters=F.count("*"))
-    if size["counters"] == 0:
+    profiles, shapes = materialize_measured(
+        _day_profiles(readings), differ=F.min("shares") != F.max("shares")
+    )
+    # Spark's k-means fails unless it has two different points.
+    if not shapes["differ"]:
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         starts = (
@@ -32,9 +35,7 @@ def cluster_profiles(readings: DataFrame, clusters: int = 4, restarts: int = 4)
 
     centres = assigned.groupBy("cluster").agg(Summarizer.mean(F.col("features")).alias("centre"))
     squares = F.zip_with(
-        vector_to_array(F.col("features")),
-        vector_to_array(F.col("centre")),
-        lambda own, mean: (own - mean) * (own - mean),
+        "shares", vector_to_array(F.col("centre")), lambda own, mean: (own - mean) * (own - mean)
     )
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     # There is one centre per cluster.
@@ -59,6 +60,7 @@ def _day_profiles(readings: DataFrame) -> DataFrame:
             (F.array_position("hours.mean", F.array_max("hours.mean")) - 1)
             .cast("int")
             .alias("peak_hour"),
-            array_to_vector(shares).alias("features"),
+            shares.alias("shares"),
         )
+        .withColumn("features", array_to_vector(F.col("shares")))
     )

@@ -3,17 +3,20 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boroscope.operators.columns import (
+    column_named,
     named_struct,
     normalise_names,
     require_columns,
     select_available,
     with_required,
 )
+from boroscope.operators.dedupe import distinct_rows, latest_per_key
 
 
 @dataclass(frozen=True)
@@ -34,9 +37,14 @@ class Check:
 
 
 class Cleaner(ABC):
-    """The cleaning rules of one feed. The quality audits read the same rules."""
+    """The cleaning rules of one feed. The quality audits read the same rules.
+
+    Of the valid rows with one ``key``, the latest stays. A feed without a key loses only the rows
+    that are equal throughout. ``kept`` names the raw columns to keep; by default all are.
+    """
 
     feed_name: str
+    key: str | None = None
     mandatory: Sequence[str]
     kept: Sequence[str] | None = None
     typed: Mapping[str, Typed]
@@ -47,13 +55,17 @@ class Cleaner(ABC):
     def borough(self, raw: Column) -> Column:
         """The cleaned name of a raw borough."""
 
-    @abstractmethod
-    def deduplicate(self, valid: DataFrame) -> DataFrame:
-        """Remove the repeats among the rows that ``validate`` returns."""
+    def features(self) -> dict[str, Column]:
+        """The columns that follow from the typed ones."""
+        return {}
 
-    @abstractmethod
-    def derive(self, valid: DataFrame) -> DataFrame:
-        """Add the columns that follow from the others, and so need not be shuffled."""
+    def clean(self, raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The clean table. ``carry`` names raw columns to keep beside the usual ones."""
+        return self.derive(self.deduplicate(self.validate(raw, carry)))
+
+    def versions(self, raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """Every valid row in its clean form, repeats included. Stateless, so it suits streams."""
+        return self.derive(self.validate(raw, carry))
 
     def conform(self, raw: DataFrame) -> DataFrame:
         """Normalise the column names, and refuse a delivery that lacks a mandatory column."""
@@ -75,21 +87,29 @@ class Cleaner(ABC):
             rows = rows.where(check.allows(F.col(column)))
         return rows
 
+    def deduplicate(self, valid: DataFrame) -> DataFrame:
+        """Remove the repeats among the rows that ``validate`` returns."""
+        return latest_per_key(valid, self.key) if self.key else distinct_rows(valid)
+
+    def derive(self, valid: DataFrame) -> DataFrame:
+        """Add what follows from the rows that ``validate`` returns, and so need not be shuffled."""
+        checked = {check.field for check in self.checks}
+        unchecked = (field for field in self.typed if field not in checked)
+        return valid.withColumns(self.read(*unchecked)).withColumns(self._derived)
+
     def read(self, *fields: str) -> dict[str, Column]:
         """The typed columns of some raw fields."""
         return {self.typed[field].column: self.value_of(field) for field in fields}
 
     def value_of(self, field: str) -> Column:
         """A raw field as cleaning reads it."""
-        return self.typed[field].read(F.col(field)) if field in self.typed else F.col(field)
+        return self._values[field] if field in self.typed else F.col(field)
 
-    def versions(self, raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """Every valid row in its clean form, repeats included. Stateless, so it suits streams."""
-        return self.derive(self.validate(raw, carry))
-
-    def clean(self, raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """The clean table. ``carry`` names raw columns to keep beside the usual ones."""
-        return self.derive(self.deduplicate(self.validate(raw, carry)))
+    def identity(self, columns: Sequence[str]) -> list[Column]:
+        """The values in which conformed rows with these ``columns`` agree if they are repeats."""
+        if self.key:
+            return [F.col(self.key)]
+        return [column_named(name) for name in columns if self.kept is None or name in self.kept]
 
     def first_failure(self) -> Column:
         """``field_name``, ``raw_value`` and ``reason`` for a conformed row; null if it is valid."""
@@ -104,3 +124,12 @@ class Cleaner(ABC):
             failure = named_struct(field_name=check.field, raw_value=text, reason=reason)
             failures.append(F.when(~check.allows(value).eqNullSafe(True), failure))
         return F.coalesce(*failures)
+
+    # Building these expressions takes hundreds of calls into the JVM, so it is done once.
+    @cached_property
+    def _values(self) -> dict[str, Column]:
+        return {field: typed.read(F.col(field)) for field, typed in self.typed.items()}
+
+    @cached_property
+    def _derived(self) -> dict[str, Column]:
+        return {"borough": self.borough(F.col(self.borough_field)), **self.features()}

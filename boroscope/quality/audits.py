@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from boroscope.functions.arithmetic import sum_or_zero
 from boroscope.operators.cleaning import Cleaner
-from boroscope.operators.columns import named_struct, stack, with_required
+from boroscope.operators.columns import named_struct, with_required
 
 
 def row_accounts(cleaner: Cleaner, raw: DataFrame) -> DataFrame:
-    """One row that splits the raw rows into rejected, removed as repeats, and clean."""
-    scanned = cleaner.conform(raw).agg(
-        F.count("*").alias("raw_rows"), F.count(cleaner.first_failure()).alias("rejected_rows")
-    )
-    cleaned = cleaner.clean(raw).agg(F.count("*").alias("clean_rows"))
-    raw_rows, rejected, clean = map(sum_or_zero, ("raw_rows", "rejected_rows", "clean_rows"))
-    return stack([scanned, cleaned]).agg(
+    """One row that splits the raw rows into rejected, removed as repeats, and clean. One scan."""
+    rows = cleaner.conform(raw)
+    is_valid, count = F.col("is_valid"), F.col("count")
+    groups = rows.groupBy(
+        cleaner.first_failure().isNull().alias("is_valid"), *cleaner.identity(rows.columns)
+    ).count()
+    return groups.agg(
         F.lit(cleaner.feed_name).alias("feed"),
-        raw_rows.alias("raw_rows"),
-        rejected.alias("rejected_rows"),
-        (raw_rows - rejected - clean).alias("duplicate_rows"),
-        clean.alias("clean_rows"),
+        sum_or_zero(count).alias("raw_rows"),
+        sum_or_zero(F.when(~is_valid, count)).alias("rejected_rows"),
+        sum_or_zero(F.when(is_valid, count - 1)).alias("duplicate_rows"),
+        F.count_if(is_valid).alias("clean_rows"),
     )
 
 

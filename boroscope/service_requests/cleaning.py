@@ -1,6 +1,6 @@
 """Cleaning of service requests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -8,7 +8,6 @@ from boroscope.functions.parsing import read_number, read_time
 from boroscope.functions.text import full_borough
 from boroscope.functions.utc import elapsed_hours, utc_date, utc_hour
 from boroscope.operators.cleaning import Check, Cleaner, Typed
-from boroscope.operators.dedupe import latest_per_key
 from boroscope.sources.feeds import REQUESTS, record_schema
 
 # The headers under which a spreadsheet-style export delivers requests.
@@ -40,6 +39,7 @@ class RequestCleaner(Cleaner):
     """
 
     feed_name = REQUESTS.name
+    key = REQUESTS.key
     mandatory = ("unique_key", "created_date", "closed_date", "borough", "latitude", "longitude")
     kept = (
         "row_id",
@@ -68,21 +68,15 @@ class RequestCleaner(Cleaner):
     def borough(self, raw: Column) -> Column:
         return full_borough(raw)
 
-    def deduplicate(self, valid: DataFrame) -> DataFrame:
-        return latest_per_key(valid, REQUESTS.key)
-
-    def derive(self, valid: DataFrame) -> DataFrame:
+    def features(self) -> dict[str, Column]:
         day = utc_date("created_date")
-        return valid.withColumns(self.read("closed_date", "latitude", "longitude")).withColumns(
-            {
-                "borough": self.borough(F.col("borough")),
-                "year": F.year(day),
-                "month": F.month(day),
-                "day_of_week": F.dayofweek(day),
-                "hour": utc_hour("created_date"),
-                "resolution_hours": elapsed_hours("created_date", "closed_date"),
-            }
-        )
+        return {
+            "year": F.year(day),
+            "month": F.month(day),
+            "day_of_week": F.dayofweek(day),
+            "hour": utc_hour("created_date"),
+            "resolution_hours": elapsed_hours("created_date", "closed_date"),
+        }
 
 
 REQUEST_CLEANER = RequestCleaner()

@@ -19,6 +19,8 @@ COMMON_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Checkpoints are written with this serializer.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # Let Spark remove a checkpoint once nothing refers to it, or a stream would pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,4 +1,4 @@
-"""Read the raw Parquet tables of a data folder, in which table ``x`` is ``x.parquet``."""
+"""Read the raw tables of a data folder, in which table ``x`` is ``x.parquet``."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from boroscope.sources import files
+from boroscope.sources.feeds import FEEDS
+from boroscope.sources.landing import valid_records
+from boroscope.sources.store import Table
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -14,21 +17,26 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table as it is now."""
-    return spark.read.parquet(files.escape_glob(table_path(data_dir, table)))
+    """A table as it is now. For the table of a feed, the folder may hold its cache instead."""
+    path = table_path(data_dir, table)
+    if files.exists(spark, path):
+        return spark.read.parquet(files.escape_glob(path))
+    for feed in FEEDS.values():
+        cache = Table(spark, files.join(data_dir, feed.name))
+        if feed.table == table and cache.current():
+            return valid_records(cache.read())
+    raise FileNotFoundError(f"No table {table!r} in {data_dir}")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """A table as a stream of its files, including those that are added later."""
+    schema = spark.read.parquet(files.escape_glob(table_path(data_dir, table))).schema
     # A plain path would have to be a folder; a pattern also matches a table that is one file.
     pattern = files.join(files.escape_glob(str(data_dir)), f"{{{table}.parquet}}")
-    return (
-        spark.readStream.schema(read_table(spark, data_dir, table).schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(pattern)
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 def population_table(spark: SparkSession, residents: Mapping[str, int]) -> DataFrame:

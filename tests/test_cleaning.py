@@ -7,6 +7,7 @@ from boroscope.collisions.cleaning import COLLISION_CLEANER
 from boroscope.collisions.hotspots import corridors
 from boroscope.operators.columns import SchemaError
 from boroscope.plans.clean_tables import store_clean
+from boroscope.quality.audits import row_accounts
 from boroscope.service_requests.cleaning import REQUEST_CLEANER
 from boroscope.sources.store import Table
 from boroscope.traffic.cleaning import TRAFFIC_CLEANER
@@ -118,6 +119,7 @@ def test_collisions_without_a_key_merge_only_when_equal_once_typed(spark):
     ]
     raw = frame(spark, "collisions", rows).drop("row_id", "collision_id")
     assert tuples(COLLISION_CLEANER.clean(raw), "persons_injured") == [(0,), (2,)]
+    assert tuples(row_accounts(COLLISION_CLEANER, raw)) == [("collisions", 3, 0, 1, 2)]
 
 
 def test_columns_that_arrive_as_numbers_are_read_too(spark):

@@ -194,3 +194,7 @@ def test_profiles_group_by_shape_and_need_a_whole_day_with_traffic(spark):
 
     alone = cluster_profiles(spark.createDataFrame(rows[:24], READING))
     assert tuples(alone) == [("8-1", 8, 0, 0.0)]
+
+    twins = [(counter, quarter, volume) for counter in "ab" for _, quarter, volume in rows[:24]]
+    alike = cluster_profiles(spark.createDataFrame(twins, READING))
+    assert tuples(alike) == [("a", 8, 0, 0.0), ("b", 8, 0, 0.0)]

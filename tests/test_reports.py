@@ -10,7 +10,7 @@ from boroscope.plans.queries import city_report_run
 from boroscope.session import session_settings
 from boroscope.sources.store import Table
 from tests.comparison import assert_same_table, run_sql
-from tests.rows import count, frame, tuples, write_tables
+from tests.rows import count, crash, frame, tuples, write_tables
 from tests.stops import Stopped, stop_at_write
 
 COUNTS = [count("2024-01-01T08:00", 5), count("2024-01-01T09:00", 7)]
@@ -33,7 +33,8 @@ def test_a_stopped_run_carries_on_and_stores_every_table(spark, sample_tables, t
     assert_same_table(manifest, run_sql(data_dir, catalog.statement("city_report_run")))
     for (name,) in tuples(manifest, "table_name"):
         stored = Table(spark, tmp_path / name).read()
-        assert_same_table(stored, run_sql(data_dir, catalog.statement(name)))
+        with_census = f"-- uses: census_population as borough_population, {name}\nFROM {name}"
+        assert_same_table(stored, run_sql(data_dir, catalog.with_dependencies(with_census)))
 
 
 def test_a_second_run_writes_only_if_the_input_changed(spark, tmp_path):
@@ -75,6 +76,24 @@ def test_commands_take_a_feed_from_its_source_to_the_report(spark, tmp_path, cap
     assert "peak_traffic_hours" in capsys.readouterr().out
     assert tuples(Table(spark, tmp_path / "out" / "peak_traffic_hours").read()) == [(8, 5), (9, 7)]
 
+    from_cache = ["--data", str(tmp_path / "out" / "cache"), "--output", str(tmp_path / "yearly")]
+    assert main(["query", "yearly_traffic_trend", *from_cache]) == 0
+    assert tuples(Table(spark, tmp_path / "yearly").read()) == [(2024, "Queens", 12)]
+    assert main(["query", "top_complaint_types", *from_cache]) == 1
+
+
+def test_a_changed_population_redoes_the_results_but_not_the_cleaning(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path / "data", collisions=[crash(1)]), tmp_path / "out"
+    report = ["report", "--feeds", "collisions", "--data", data_dir, "--output", str(output)]
+
+    def safety_index(*options):
+        assert main([*report, *options]) == 0
+        return tuples(Table(spark, output / "borough_safety_index").read())
+
+    assert safety_index() == [("Queens", 1, 2_405_464, 0.04)]
+    assert safety_index("--population", "Queens=1000") == [("Queens", 1, 1_000, 100.0)]
+    assert len(finished_writes(output / "clean_collisions")) == 1
+
 
 def test_a_single_query_can_be_stored(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", traffic_counts=COUNTS)

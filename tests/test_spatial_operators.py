@@ -69,7 +69,7 @@ def test_clusters_of_scattered_events_anywhere_on_earth(spark):
 def test_clusters_of_crowds_that_barely_touch(spark):
     random, events = Random(3), []
     for crowd in range(24):
-        centre = (40.7 + crowd * 122 / METRES_PER_DEGREE, -73.9)
+        centre = (40.7 + crowd * 123 / METRES_PER_DEGREE, -73.9)
         for _ in range(70):
             at = crowd * 60 + random.randrange(150)
             events.append((len(events), "a", at, *point_near(random, centre, 12)))
