@@ -1,4 +1,4 @@
-"""City operations analytics: download the feeds, run the report, or run any single query."""
+"""City operations analytics: download or ingest the feeds, run the report, or run any query."""
 
 import argparse
 import inspect
@@ -22,10 +22,12 @@ from boroscope.sources.feeds import FEEDS
 from boroscope.sources.landing import LandingFolder
 from boroscope.sources.paged import FAILED, REJECTED, Downloads
 from boroscope.sources.store import Table
+from boroscope.streaming.ingest import LandingIngest
 
 log = logging.getLogger(__name__)
 
 TOKEN_VARIABLE = "BOROSCOPE_APP_TOKEN"
+_LANDING_HELP = "folder of JSON lines: FEED/ or FEED.jsonl"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -54,6 +56,13 @@ def _download(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if progress.where(F.col("state").isin(FAILED, REJECTED)).isEmpty() else 1
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
+    job = LandingIngest(spark, options.work)
+    job.start(LandingFolder(spark, options.landing).arrivals(), options.interval).awaitTermination()
+    job.result().orderBy(F.desc("corrupt_rows"), "feed", "file_name").show(truncate=False)
+    return 0
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     landing = None
     if options.downloads:
@@ -61,9 +70,9 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     elif options.landing:
         landing = LandingFolder(spark, options.landing)
     cache_dir = options.cache or files.join(options.output, "cache")
-    cache = FeedCache(spark, cache_dir, landing, options.data)
-    if options.refresh:
-        for feed in dict.fromkeys(options.feeds):
+    cache = FeedCache(spark, cache_dir, landing, options.data, options.infer_schemas)
+    for feed in dict.fromkeys(options.feeds):
+        if options.refresh and not cache.is_delivered(feed):
             cache.refresh(feed)
 
     population = dict(options.population) or CENSUS_POPULATION
@@ -132,15 +141,23 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--connections", type=_positive, default=8, help="requests at a time")
     fetch.add_argument("--edition", default="", help="any new word orders the feeds afresh")
 
+    ingest = command("ingest", _ingest, "add the landing files that are new to the feeds' caches")
+    ingest.add_argument("--landing", required=True, help=_LANDING_HELP)
+    ingest.add_argument("--work", required=True, help="folder for caches, quarantine and progress")
+    ingest.add_argument("--interval", help="keep running, and look this often, such as '1 minute'")
+
     report = command("report", _report, "load, clean and analyse feeds; run again to resume")
     report.add_argument("--output", required=True, help="folder for the clean tables and results")
     report.add_argument("--feeds", nargs="+", choices=list(FEEDS), default=list(FEEDS))
     report.add_argument("--data", help="folder of feeds that are delivered as Parquet tables")
     landed = report.add_mutually_exclusive_group()
-    landed.add_argument("--landing", help="folder of JSON lines: FEED/ or FEED.jsonl")
+    landed.add_argument("--landing", help=_LANDING_HELP)
     landed.add_argument("--downloads", help="folder that the download command filled")
     report.add_argument("--cache", help="folder for the Parquet caches (default: OUTPUT/cache)")
     report.add_argument("--refresh", action="store_true", help="rebuild the caches first")
+    report.add_argument(
+        "--infer-schemas", action="store_true", help="cache all fields, not just the declared ones"
+    )
     report.add_argument("--top-types", type=_positive, default=ReportSettings.top_types)
     report.add_argument("--min-collisions", type=_positive, default=ReportSettings.min_collisions)
     report.add_argument(

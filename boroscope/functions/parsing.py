@@ -5,6 +5,8 @@ Every cast sits behind a pattern because Spark's casts accept too much: ``12:30`
 time of today, ``2024`` a date, and ``NaN`` or ``12d`` a number.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ _TIME_LAYOUTS = (
     (_TO_THE_MINUTE, ":00Z"),
     (_DAY, "T00:00:00Z"),
 )
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT")
 
 
 def _fits(text: Column, form: str) -> Column:
@@ -36,7 +39,10 @@ def is_blank(text: Column) -> Column:
 def read_time(text: Column) -> Column:
     """An ISO date with optional time and zone, as a timestamp. No zone means UTC."""
     completion = F.coalesce(*(F.when(_fits(text, form), rest) for form, rest in _TIME_LAYOUTS))
-    return F.concat(F.btrim(text, F.lit(WHITE_SPACE)), completion).try_cast("timestamp")
+    completed = F.concat(F.btrim(text, F.lit(WHITE_SPACE)), completion)
+    # Reading a zone is the slow part of the cast, and a session in UTC can do without.
+    is_ready = F.current_timezone().isin(*_UTC_NAMES) & _fits(text, _TO_THE_SECOND)
+    return F.when(is_ready, text.cast("string")).otherwise(completed).try_cast("timestamp")
 
 
 def read_date(text: Column) -> Column:
@@ -52,8 +58,13 @@ def read_clock(text: Column) -> Column:
 
 def read_integer(text: Column) -> Column:
     """A decimal without exponent, cut toward zero, if that fits 32 bits."""
-    whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(_fits(text, r"[+-]?\d++\.?\d*+"), whole_part).when(_fits(text, _DECIMAL), 0)
+    # Nearly all values are bare digits, which trimming finds in half the time of a pattern.
+    is_digits = (F.octet_length(text) > 0) & (F.ltrim(text, F.lit(string.digits)) == "")
+    return (
+        F.when(is_digits, text.try_cast("int"))
+        .when(_fits(text, r"[+-]?\d++\.?\d*+"), F.substring_index(text, ".", 1).try_cast("int"))
+        .when(_fits(text, _DECIMAL), 0)
+    )
 
 
 def read_number(text: Column) -> Column:

@@ -7,8 +7,6 @@ reaches its reducer as one row per task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boroscope.operators.columns import column_named
-
 VERSION = "row_id"
 
 
@@ -30,6 +28,8 @@ def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """One of each set of equal rows. Unlike ``distinct``, this accepts columns that hold maps."""
-    grouped = rows.groupBy(*map(column_named, rows.columns))
-    return grouped.agg(F.count("*").alias("_copies")).drop("_copies")
+    """One of each set of equal rows. Unlike ``distinct``, this accepts columns that hold maps.
+
+    Packed into one struct, a row is hashed and copied as a block rather than field by field.
+    """
+    return rows.select(F.struct("*").alias("row")).groupBy("row").count().select("row.*")

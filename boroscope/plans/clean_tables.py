@@ -53,7 +53,8 @@ def store_clean(cleaner: Cleaner, raw: DataFrame, table: Table, label: str = "")
     after = Tally(cleaner.clean(before.rows), count=F.count("*"))
     rows = table.replace(after.rows, label)
     stored = StoredClean(rows, before.result()["count"], after.result()["count"])
-    log.info(
+    log.log(
+        logging.INFO if stored.clean_count else logging.WARNING,
         "%s: %d rows before cleaning, %d after",
         cleaner.feed_name,
         stored.raw_count,

@@ -8,7 +8,7 @@ from boroscope.operators.columns import stack
 from boroscope.service_requests.cleaning import REQUEST_CLEANER
 from boroscope.sources import files
 from boroscope.sources.feeds import REQUESTS
-from boroscope.sources.store import FoldedTable, net_totals
+from boroscope.sources.store import FoldedTable, Table, net_totals
 from boroscope.sources.versioned import VersionedTable
 
 MONTH_KEYS = ("borough", "year", "month")
@@ -22,9 +22,9 @@ class RequestRegister:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.requests = VersionedTable(spark, files.join(path, "requests"), REQUESTS.key)
+        self.requests = VersionedTable(Table(spark, files.join(path, "requests")), REQUESTS.key)
         self._monthly = FoldedTable(
-            spark, files.join(path, "monthly_counts"), net_totals(MONTH_KEYS, "requests")
+            Table(spark, files.join(path, "monthly_counts")), net_totals(MONTH_KEYS, "requests")
         )
 
     def seed(self, raw: DataFrame) -> None:

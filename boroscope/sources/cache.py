@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from boroscope.operators.dedupe import VERSION
 from boroscope.sources import files
 from boroscope.sources.feeds import feed_named
-from boroscope.sources.landing import CORRUPT, Landing, parse_lines, valid_records
+from boroscope.sources.inference import INFERRED, parse_undeclared
+from boroscope.sources.landing import (
+    CORRUPT,
+    LINE_NUMBER,
+    Landing,
+    number_lines,
+    parse_lines,
+    versioned_records,
+)
 from boroscope.sources.store import Table
 from boroscope.sources.tables import read_table, table_path
 from boroscope.workspace import Tally
@@ -22,6 +31,9 @@ class FeedCache:
     A feed that is delivered as a Parquet table in ``data_dir`` is its own cache. Any other is
     cached in ``cache_dir``, from the lines in ``landing``. A cache that a stopped run left
     unfinished is never served; the next load writes a new one in its place.
+
+    A cache holds the fields that its feed declares. With ``infer_schemas`` it holds all that its
+    lines have, at the price of a second pass over them.
     """
 
     def __init__(
@@ -30,34 +42,34 @@ class FeedCache:
         cache_dir: str,
         landing: Landing | None = None,
         data_dir: str | None = None,
+        infer_schemas: bool = False,
     ):
         self.spark = spark
         self._cache_dir = cache_dir
         self._landing = landing
         self._data_dir = data_dir
+        self._infer_schemas = infer_schemas
 
     def load(self, feed_name: str, schema: StructType | None = None) -> DataFrame:
         """A feed's records, repeats included. ``schema`` overrides the one that it declares."""
-        if self._is_delivered(feed_name):
+        if self.is_delivered(feed_name):
             return read_table(self.spark, self._data_dir, feed_named(feed_name).table)
-        return valid_records(self.entries(feed_name, schema))
+        return versioned_records(self._cached(feed_name, schema))
 
     def entries(self, feed_name: str, schema: StructType | None = None) -> DataFrame:
-        """A feed's whole cache, in which a corrupt line is a row with ``corrupt_record``."""
-        table = self.table(feed_name)
-        if not table.is_labelled(cache_label(schema or feed_named(feed_name).schema)):
-            return self.refresh(feed_name, schema)
-        log.info("%s: served from the cache in %s", feed_name, table.path)
-        return table.read()
+        """A feed's lines as parsed, where a corrupt one is a row with ``corrupt_record``."""
+        return self._cached(feed_name, schema).drop(LINE_NUMBER)
 
     def refresh(self, feed_name: str, schema: StructType | None = None) -> DataFrame:
-        """Build a feed's cache anew from its landing files, and return it like ``entries``."""
-        table = self.table(feed_name)
+        """Build a feed's cache anew from its landing files, and return it as stored."""
+        table, schema = self.table(feed_name), self._schema(feed_name, schema)
         if self._landing is None:
             raise FileNotFoundError(f"Feed {feed_name!r} has no complete cache or landing files")
-        schema = schema or feed_named(feed_name).schema
+        lines = self._landing.lines(feed_name)
+        if VERSION in (schema or feed_named(feed_name).schema).names:
+            lines = number_lines(lines)
         tally = Tally(
-            parse_lines(self._landing.lines(feed_name), schema),
+            parse_lines(lines, schema) if schema else parse_undeclared(lines),
             records=F.count_if(F.isnull(CORRUPT)),
             corrupt=F.count(CORRUPT),
         )
@@ -73,7 +85,7 @@ class FeedCache:
 
     def fingerprint(self, feed_name: str) -> str:
         """A digest that changes whenever ``load`` would return other records."""
-        if self._is_delivered(feed_name):
+        if self.is_delivered(feed_name):
             return files.fingerprint(self.spark, self._delivered_path(feed_name))
         return files.digest(self.table(feed_name).current())
 
@@ -81,13 +93,24 @@ class FeedCache:
         """Where a feed is cached."""
         return Table(self.spark, files.join(self._cache_dir, feed_named(feed_name).name))
 
+    def is_delivered(self, feed_name: str) -> bool:
+        """Whether the feed is a Parquet table in ``data_dir``, and so needs no cache."""
+        return bool(self._data_dir) and files.exists(self.spark, self._delivered_path(feed_name))
+
     def _delivered_path(self, feed_name: str) -> str:
         return table_path(self._data_dir, feed_named(feed_name).table)
 
-    def _is_delivered(self, feed_name: str) -> bool:
-        return bool(self._data_dir) and files.exists(self.spark, self._delivered_path(feed_name))
+    def _schema(self, feed_name: str, given: StructType | None) -> StructType | None:
+        return given or (None if self._infer_schemas else feed_named(feed_name).schema)
+
+    def _cached(self, feed_name: str, schema: StructType | None) -> DataFrame:
+        table = self.table(feed_name)
+        if not table.is_labelled(cache_label(self._schema(feed_name, schema))):
+            return self.refresh(feed_name, schema)
+        log.info("%s: served from the cache in %s", feed_name, table.path)
+        return table.read()
 
 
-def cache_label(schema: StructType) -> str:
-    """What marks a cache as holding the fields of ``schema``."""
-    return files.digest(schema.json())
+def cache_label(schema: StructType | None) -> str:
+    """What marks a cache as holding the fields of ``schema``, or without one, inferred fields."""
+    return files.digest(schema.json()) if schema else INFERRED

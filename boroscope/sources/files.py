@@ -1,4 +1,4 @@
-"""Look at paths on whatever file system the session reads from."""
+"""Paths on whatever file system the session reads from."""
 
 import hashlib
 import re
@@ -33,11 +33,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in ``parent`` that a Spark job has written to its end."""
-    file_system, pattern = _resolve(spark, join(escape_glob(parent), "*", "_SUCCESS"))
-    markers = file_system.globStatus(pattern) or []
-    return [marker.getPath().getParent().getName() for marker in markers]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the files and folders that a glob pattern matches."""
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(hadoop_path) or []]
+
+
+def finished_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
+    """The names with this prefix of the folders in ``parent`` that a job has written to its end."""
+    markers = matching(spark, join(escape_glob(parent), f"{prefix}*", "_SUCCESS"))
+    return [marker.split("/")[-2] for marker in markers]
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has just made, with all that it holds."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

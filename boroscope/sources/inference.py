@@ -8,6 +8,7 @@ exactly one object, and keeps fields whose names differ only in case or that are
 import logging
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -22,16 +23,17 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from boroscope.functions.strict_json import StrictJson
-from boroscope.operators.columns import with_required
+from boroscope.operators.columns import SchemaError
 from boroscope.sources import files
-from boroscope.sources.landing import LINE
+from boroscope.sources.landing import CORRUPT, LINE, RECORD, with_record
 from boroscope.sources.store import Table
 from boroscope.workspace import Tally, concurrently, materialize_measured
 
 log = logging.getLogger(__name__)
 
 MAX_FIELDS = 20_000
+# The label of a cache that holds whatever fields its lines had.
+INFERRED = "inferred"
 
 # The words of a variant's schema that a Parquet column needs in another form.
 _COLUMN_TYPES = {
@@ -49,7 +51,6 @@ def profile_fields(lines: DataFrame) -> DataFrame:
 
     ``shape`` spells out nested types, in the notation of ``schema_of_variant``.
     """
-    reader = StrictJson(MapType(StringType(), VariantType()))
     shape = F.col("shape")
     field_type = (
         F.when(shape.isin("BIGINT", "DOUBLE", "BOOLEAN"), F.lower(shape))
@@ -59,8 +60,8 @@ def profile_fields(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        _records(lines, reader)
-        .select("feed", F.explode("record").alias("field_name", "value"))
+        with_record(lines, MapType(StringType(), VariantType()))
+        .select("feed", F.explode(RECORD).alias("field_name", "value"))
         .groupBy("feed", "field_name")
         .agg(
             F.schema_of_variant_agg("value").alias("shape"),
@@ -70,45 +71,49 @@ def profile_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_undeclared(lines: DataFrame) -> DataFrame:
+    """As ``parse_lines``, with every field that occurs in the lines of one feed."""
+    _, schemas = _infer_schemas(lines.withColumn("feed", F.lit("")))
+    return _typed_records(lines, schemas[""])
+
+
 def cache_with_inferred_schemas(lines: DataFrame, cache_dir: str) -> DataFrame:
-    """Cache every feed among ``lines`` with all of its fields, and return their profile."""
-    spark = lines.sparkSession
-    profile, size = materialize_measured(profile_fields(lines), fields=F.count("*"))
-    if size["fields"] > MAX_FIELDS:
-        raise ValueError(f"{size['fields']} fields are too many for tables; declare a schema")
+    """Cache the records of every feed among ``lines`` whole, and return the profile of the fields.
 
-    schemas: dict[str, StructType] = defaultdict(StructType)
-    for field in sorted(profile.collect()):
-        schemas[field.feed].add(field.field_name, _column_type(field.shape))
+    A ``FeedCache`` that infers schemas serves the caches from ``cache_dir``.
+    """
+    spark = lines.sparkSession
+    profile, schemas = _infer_schemas(lines)
 
     def cache(feed_name: str) -> None:
-        tally = Tally(
-            _typed_records(lines.where(F.col("feed") == feed_name), schemas[feed_name]),
-            records=F.count("*"),
-        )
-        Table(spark, files.join(cache_dir, _folder_name(feed_name))).replace(tally.rows)
+        own_lines = lines.where(F.col("feed") == feed_name).select(LINE)
+        records = _typed_records(own_lines, schemas[feed_name]).where(F.isnull(CORRUPT))
+        tally = Tally(records, records=F.count("*"))
+        Table(spark, files.join(cache_dir, _folder_name(feed_name))).replace(tally.rows, INFERRED)
         log.info("%s: cached %d records", feed_name, tally.result()["records"])
 
     concurrently(spark, cache, list(schemas))
     return profile.drop("shape")
 
 
-def _records(lines: DataFrame, reader: StrictJson) -> DataFrame:
-    parsed = F.col("parsed")
-    return (
-        with_required(lines, parsed=reader.parse(LINE))
-        .where(reader.is_valid(parsed))
-        .select("feed", reader.value(parsed).alias("record"))
-    )
+def _infer_schemas(lines: DataFrame) -> tuple[DataFrame, dict[str, StructType]]:
+    """The result of ``profile_fields``, and the schema that it gives each feed."""
+    profile, size = materialize_measured(profile_fields(lines), fields=F.count("*"))
+    if size["fields"] > MAX_FIELDS:
+        raise SchemaError(f"{size['fields']} fields are too many for tables; declare a schema")
+    schemas: dict[str, StructType] = defaultdict(StructType)
+    for field in sorted(profile.collect()):
+        schemas[field.feed].add(field.field_name, _column_type(field.shape))
+    return profile, schemas
 
 
 def _typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
     # Casting goes by position, and so can tell apart names that differ only in case.
-    reader = StrictJson(schema)
-    records = _records(lines, reader)
-    storable = _with_distinct_names(records.schema["record"].dataType)
-    record = F.col("record").cast(storable)
-    return records.select(*(record[name].alias(name) for name in storable.names[: len(schema)]))
+    parsed = with_record(lines, schema)
+    storable = _with_distinct_names(parsed.schema[RECORD].dataType, taken=parsed.columns)
+    record = F.col(RECORD).cast(storable)
+    fields = (record[name].alias(name) for name in storable.names[: len(schema)])
+    return parsed.select(*fields, "*").drop(RECORD)
 
 
 def _column_type(shape: str) -> DataType:
@@ -117,8 +122,8 @@ def _column_type(shape: str) -> DataType:
     return DataType.fromDDL(ddl)
 
 
-def _with_distinct_names(data_type: DataType) -> DataType:
-    """The same type, with ``_`` added to names that differ from an earlier one only in case."""
+def _with_distinct_names(data_type: DataType, taken: Collection[str] = ()) -> DataType:
+    """The same type, with ``_`` added to names that are ``taken`` or came before in any case."""
     if isinstance(data_type, ArrayType):
         return ArrayType(_with_distinct_names(data_type.elementType))
     if not isinstance(data_type, StructType):
@@ -126,7 +131,7 @@ def _with_distinct_names(data_type: DataType) -> DataType:
     fields: dict[str, StructField] = {}
     for field in data_type:
         name = field.name
-        while name.lower() in fields:
+        while name.lower() in fields or name.lower() in taken:
             name += "_"
         fields[name.lower()] = StructField(name, _with_distinct_names(field.dataType))
     return StructType(list(fields.values()))

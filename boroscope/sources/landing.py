@@ -4,16 +4,29 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from boroscope.functions.parsing import is_blank
 from boroscope.functions.strict_json import StrictJson
-from boroscope.operators.columns import with_required
+from boroscope.operators.columns import normalise_names, stack, with_required
+from boroscope.operators.dedupe import VERSION
 from boroscope.sources import files
+from boroscope.sources.feeds import FEEDS
 
 LINE = "raw_line"
+LINE_NUMBER = "_line_number"
+RECORD = "_record"
 CORRUPT = "corrupt_record"
 
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+
 
 class Landing(Protocol):
     """A place where the JSON lines of feeds arrive."""
@@ -23,27 +36,54 @@ class Landing(Protocol):
 
 
 class LandingFolder:
-    """JSON-lines files, plain or compressed: ``<path>/<feed>/`` or ``<path>/<feed>.jsonl``."""
+    """JSON-lines files, plain or compressed: ``<path>/<feed>/`` and ``<path>/<feed>.jsonl``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self._path = str(path)
 
     def lines(self, feed_name: str) -> DataFrame:
         """All lines of a feed, in the column ``raw_line``."""
-        for name in (feed_name, f"{feed_name}.jsonl"):
-            path = files.join(self._path, name)
-            if files.exists(self._spark, path):
-                text = self._spark.read.text(
-                    files.escape_glob(path), lineSep="\n", recursiveFileLookup=True
-                )
-                return text.toDF(LINE)
-        raise FileNotFoundError(f"No landing files of feed {feed_name!r} in {self._path}")
+        if not files.matching(self._spark, self._pattern(feed_name)):
+            raise FileNotFoundError(f"No landing files of feed {feed_name!r} in {self._path}")
+        return self._spark.read.text(self._pattern(feed_name), **_TEXT_OPTIONS).toDF(LINE)
+
+    def arrivals(self, files_per_batch: int = 1_000) -> DataFrame:
+        """A stream of ``feed``, ``file_name`` and ``raw_line``, from the files as they arrive.
+
+        A file is read once, so it must be complete when it appears. Names that start with ``.`` or
+        ``_`` are passed over: write it under such a name, then rename it.
+        """
+        reader = self._spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        return stack(
+            reader.text(self._pattern(name), **_TEXT_OPTIONS).select(
+                F.lit(name).alias("feed"), "_metadata.file_name", F.col("value").alias(LINE)
+            )
+            for name in FEEDS
+        )
 
     def restore(self, archive: DataFrame, feed_name: str) -> None:
         """Write a feed's files from an archive of lines with ``feed`` and ``raw_line``."""
         lines = archive.where(F.col("feed") == feed_name).select(LINE)
-        lines.write.mode("ignore").text(files.join(self._path, feed_name))
+        lines.write.text(files.join(self._path, feed_name))
+
+    def _pattern(self, feed_name: str) -> str:
+        return files.join(files.escape_glob(self._path), f"{{{feed_name},{feed_name}.jsonl}}")
+
+
+def with_record(lines: DataFrame, shape: StructType | MapType) -> DataFrame:
+    """Replace ``raw_line`` by a ``_record`` of this shape, and skip blank lines.
+
+    A line that is not exactly one JSON object has none, and is kept in ``corrupt_record``.
+    """
+    reader, parsed = StrictJson(shape), F.col("_parsed")
+    return (
+        with_required(lines.where(~is_blank(F.col(LINE))), _parsed=reader.parse(LINE))
+        .withColumn(RECORD, F.when(reader.is_valid(parsed), reader.value(parsed)))
+        .select(
+            RECORD, F.when(F.isnull(RECORD), F.col(LINE)).alias(CORRUPT), *lines.drop(LINE).columns
+        )
+    )
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -54,30 +94,41 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     any value as its JSON text, an integer field takes only integers, and other fields take what
     can be cast to their type.
     """
-    reader = StrictJson(
-        StructType(
-            [
-                field if isinstance(field.dataType, StringType) else _as_variant(field)
-                for field in schema
-            ]
-        )
-    )
-    parsed = with_required(lines.where(~is_blank(F.col(LINE))), _parsed=reader.parse(LINE))
-    record = F.when(reader.is_valid(F.col("_parsed")), reader.value(F.col("_parsed")))
-    return parsed.withColumn("_record", record).select(
-        *(_declared(F.col("_record")[field.name], field) for field in schema),
-        F.when(F.isnull("_record"), F.col(LINE)).alias(CORRUPT),
-        *lines.drop(LINE).columns,
-    )
+    parsed = with_record(lines, StructType([_lenient(field) for field in schema]))
+    fields = (_declared(F.col(RECORD)[field.name], field) for field in schema)
+    return parsed.select(*fields, "*").drop(RECORD)
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
-    """The rows of ``parse_lines`` that are not corrupt."""
+    """The parsed lines that are not corrupt."""
     return parsed.where(F.isnull(CORRUPT)).drop(CORRUPT)
 
 
-def _as_variant(field: StructField) -> StructField:
-    return StructField(field.name, VariantType())
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give each line of a ``Landing`` a negative number of its own, rising in the order of reading.
+
+    The lines come straight from their files, so a task that runs again gives the same numbers.
+    """
+    return lines.withColumn(LINE_NUMBER, F.monotonically_increasing_id() + F.lit(-(2**63)))
+
+
+def versioned_records(parsed: DataFrame) -> DataFrame:
+    """``valid_records``, where the number of a line stands in for a missing ``row_id``.
+
+    Most open-data sources do not number their versions. This way a record of a later download
+    still replaces that of an earlier one, while any record with a number of its own outranks both.
+    """
+    records = valid_records(parsed)
+    if LINE_NUMBER not in records.columns:
+        return records
+    records = normalise_names(records)
+    stated = F.col(VERSION).try_cast("long") if VERSION in records.columns else F.lit(None)
+    return records.withColumn(VERSION, F.coalesce(stated, LINE_NUMBER)).drop(LINE_NUMBER)
+
+
+def _lenient(field: StructField) -> StructField:
+    is_text = isinstance(field.dataType, StringType)
+    return field if is_text else StructField(field.name, VariantType())
 
 
 def _declared(value: Column, field: StructField) -> Column:

@@ -165,11 +165,11 @@ class Downloads:
         return stored
 
     def lines(self, feed_name: str) -> DataFrame:
-        """The landed lines of a feed's finished pulls, in the column ``raw_line``."""
+        """The landed lines of a feed's finished pulls in ``raw_line``, earlier landings first."""
         folders = self._landed_folders(feed_name)
         if not folders:
             raise FileNotFoundError(f"No finished pull has landed records of feed {feed_name!r}")
-        return self._spark.read.text(folders).toDF(LINE)
+        return stack(map(self._spark.read.text, folders)).toDF(LINE)
 
     def landed_keys(self) -> DataFrame:
         """``pull_id``, ``position``, ``feed`` and ``record_key`` of every landed record."""

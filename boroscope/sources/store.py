@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered folder inside the table's folder, and counts only once Spark has
 left its ``_SUCCESS`` marker there. So readers never see half a write, a write that is tried again
-under the same number is skipped, and nothing is ever overwritten, renamed or deleted. A table takes
-one writer at a time.
+under the same number is skipped, and nothing is ever overwritten or renamed. A table takes one
+writer at a time.
 """
 
 import re
@@ -34,28 +34,32 @@ class Commit:
     path: str
 
 
+def _last_full(commits: Sequence[Commit]) -> int:
+    return max((at for at, commit in enumerate(commits) if commit.kind == FULL), default=0)
+
+
 class Table:
-    """A stored table. Its rows are those of the last full commit and of the deltas after it."""
+    """A stored table. Its rows are those of the last full commit and of the deltas after it.
+
+    Superseded commits stay. A writer that runs for long can set ``grace``: a folder that this very
+    object wrote is then removed once it has been superseded for that many commits, which gives
+    readers time to finish. Folders of other writers and of earlier runs are never touched.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, grace: int | None = None):
         self.spark = spark
         self.path = str(path)
-        self._schemas: dict[str, StructType] = {}
+        self._grace = grace
+        self._written: dict[Commit, StructType] = {}
 
     def history(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        commits = {}
-        for name in sorted(files.finished_folders(self.spark, self.path)):
-            if parts := _COMMIT_NAME.fullmatch(name):
-                commit = Commit(int(parts[1]), parts[2], parts[3], files.join(self.path, name))
-                commits.setdefault((commit.number, commit.kind), commit)
-        return sorted(commits.values())
+        return self._finished(prefix="")
 
     def current(self) -> list[Commit]:
         """The commits that make up the table now; none if it was never written."""
         history = self.history()
-        start = max((at for at, commit in enumerate(history) if commit.kind == FULL), default=0)
-        return history[start:]
+        return history[_last_full(history) :]
 
     def last_number(self) -> int:
         """The number of the last finished commit, -1 if there is none."""
@@ -71,7 +75,7 @@ class Table:
         if not commits:
             raise FileNotFoundError(f"No finished write in {self.path}")
         reader = self.spark.read
-        if schema := self._schemas.get(commits[-1].path):
+        if schema := self._written.get(commits[-1]):
             reader = reader.schema(schema)
         return reader.parquet(*(files.escape_glob(commit.path) for commit in commits))
 
@@ -84,13 +88,30 @@ class Table:
 
     def commit(self, rows: DataFrame, kind: str, number: int, label: str = "") -> Commit:
         """Write ``rows``, unless a commit of this kind and number has finished already."""
-        for done in self.history():
-            if (done.number, done.kind) == (number, kind):
-                return done
-        path = files.join(self.path, f"{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:12]}")
+        prefix = f"{number:08d}-{kind}-"
+        if done := self._finished(prefix):
+            return done[0]
+        path = files.join(self.path, f"{prefix}{label}-{uuid.uuid4().hex[:12]}")
         self._save(rows.write.option(MARK_SUCCESS, True), path)
-        self._schemas[path] = rows.schema
-        return Commit(number, kind, label, path)
+        commit = Commit(number, kind, label, path)
+        self._written[commit] = rows.schema
+        if self._grace is not None:
+            self._remove_own_commits(superseded_by=number - self._grace)
+        return commit
+
+    def _remove_own_commits(self, superseded_by: int) -> None:
+        due = sorted(commit for commit in self._written if commit.number <= superseded_by)
+        for commit in due[: _last_full(due)]:
+            files.remove_folder(self.spark, commit.path)
+            del self._written[commit]
+
+    def _finished(self, prefix: str) -> list[Commit]:
+        commits = {}
+        for name in sorted(files.finished_folders(self.spark, self.path, prefix)):
+            if parts := _COMMIT_NAME.fullmatch(name):
+                commit = Commit(int(parts[1]), parts[2], parts[3], files.join(self.path, name))
+                commits.setdefault((commit.number, commit.kind), commit)
+        return sorted(commits.values())
 
     def _save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
@@ -104,8 +125,8 @@ class FoldedTable:
     until there are ``max_deltas``; with 0 the stored rows are always fully folded.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fold: Fold, max_deltas: int = 0):
-        self.table = Table(spark, path)
+    def __init__(self, table: Table, fold: Fold, max_deltas: int = 0):
+        self.table = table
         self._fold = fold
         self._max_deltas = max_deltas
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boroscope.sources import files
 from boroscope.sources.feeds import FEEDS
-from boroscope.sources.landing import valid_records
+from boroscope.sources.landing import versioned_records
 from boroscope.sources.store import Table
 
 
@@ -24,7 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     for feed in FEEDS.values():
         cache = Table(spark, files.join(data_dir, feed.name))
         if feed.table == table and cache.current():
-            return valid_records(cache.read())
+            return versioned_records(cache.read())
     raise FileNotFoundError(f"No table {table!r} in {data_dir}")
 
 

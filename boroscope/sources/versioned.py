@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boroscope.operators.columns import named_struct
@@ -23,8 +23,8 @@ class VersionedTable:
     which keeps reading cheap.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_deltas: int = 50):
-        self.table = Table(spark, path)
+    def __init__(self, table: Table, key: str, max_deltas: int = 50):
+        self.table = table
         self.key = key
         self._max_deltas = max_deltas
 

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from boroscope.collisions.cleaning import COLLISION_CLEANER
 from boroscope.functions.arithmetic import rounded_per_100k
 from boroscope.service_requests.cleaning import REQUEST_CLEANER
-from boroscope.sources import files
 from boroscope.sources.feeds import COLLISIONS, REQUESTS
-from boroscope.sources.store import FULL, FoldedTable, Table, net_totals
+from boroscope.sources.store import FULL, FoldedTable, net_totals
 from boroscope.sources.versioned import VersionedTable
 from boroscope.streaming.job import StreamJob
 
@@ -26,14 +25,13 @@ class OpenRequestBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._current = VersionedTable(spark, files.join(folder, "requests"), REQUESTS.key)
+        self._current = VersionedTable(self.table("requests"), REQUESTS.key)
         self._ledger = FoldedTable(
-            spark,
-            files.join(folder, "ledger"),
+            self.table("ledger"),
             net_totals(["agency", "borough", "created_date"], "open_requests"),
             max_deltas=50,
         )
-        self._board = Table(spark, files.join(folder, "board"))
+        self._board = self.table("board")
 
     def seed(self, raw: DataFrame) -> None:
         """Start from the requests delivered so far. Does nothing once the job has any."""
@@ -77,13 +75,11 @@ class SafetyIndexBoard(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, population: DataFrame):
         super().__init__(spark, folder)
         self._population = population
-        self._current = VersionedTable(spark, files.join(folder, "collisions"), COLLISIONS.key)
+        self._current = VersionedTable(self.table("collisions"), COLLISIONS.key)
         self._totals = FoldedTable(
-            spark,
-            files.join(folder, "totals"),
-            net_totals(["borough", "year"], "collisions", "injured"),
+            self.table("totals"), net_totals(["borough", "year"], "collisions", "injured")
         )
-        self._board = Table(spark, files.join(folder, "board"))
+        self._board = self.table("board")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return COLLISION_CLEANER.versions(raw).select(

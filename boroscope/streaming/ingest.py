@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from boroscope.functions.arithmetic import sum_or_zero
 from boroscope.functions.parsing import is_blank
 from boroscope.operators.columns import stack
-from boroscope.sources import files
 from boroscope.sources.cache import cache_label
 from boroscope.sources.feeds import FEEDS, Feed
 from boroscope.sources.landing import CORRUPT, LINE, parse_lines
-from boroscope.sources.store import DELTA, Table
+from boroscope.sources.store import DELTA
 from boroscope.streaming.job import StreamJob
 from boroscope.workspace import concurrently, materialize
 
@@ -24,9 +23,9 @@ class LandingIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.caches = {name: Table(spark, files.join(folder, "cache", name)) for name in FEEDS}
-        self.quarantine = Table(spark, files.join(folder, "quarantine"))
-        self._blanks = Table(spark, files.join(folder, "blank_lines"))
+        self.caches = {name: self.table("cache", name) for name in FEEDS}
+        self.quarantine = self.table("quarantine")
+        self._blanks = self.table("blank_lines")
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         return raw.where(F.col("feed").isin(*FEEDS)).select("feed", "file_name", LINE)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boroscope.session import default_settings
 from boroscope.sources import files
-from boroscope.sources.store import FoldedTable
+from boroscope.sources.store import FoldedTable, Table
 
 # State grows with the stream, and the default store would hold all of it on the executors' heaps.
 STATE_ON_DISK = {
@@ -26,10 +26,17 @@ class StreamJob(ABC):
     is started again on the same folder neither loses nor doubles rows, wherever it stopped.
     """
 
+    # For so many batches a reader can still use a state of a table that has been superseded.
+    grace_batches = 30
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    def table(self, *names: str) -> Table:
+        """A table of the job, which clears away what it wrote itself once that is superseded."""
+        return Table(self.spark, files.join(self.folder, *names), self.grace_batches)
+
     @abstractmethod
     def prepare(self, raw: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -72,7 +79,7 @@ class DistinctSummaryJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.summary = FoldedTable(spark, files.join(folder, "summary"), self.fold, self.max_deltas)
+        self.summary = FoldedTable(self.table("summary"), self.fold, self.max_deltas)
 
     @abstractmethod
     def facts(self, raw: DataFrame) -> DataFrame:
@@ -106,9 +113,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     logs with the batch's offsets and reuses in a replay.
     """
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        stream.select(F.struct("*").alias("row"), F.current_timestamp().alias("batch_time"))
+        .groupBy("row")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("row.*")
     )

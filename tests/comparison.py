@@ -1,11 +1,14 @@
 """Hold a Spark result against a SQL statement that DuckDB runs over the same tables."""
 
 import math
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -17,9 +20,32 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table, ordered: bool = False) -> None:
+def run_side_by_side(
+    request: pytest.FixtureRequest,
+    queries: Mapping[str, Callable],
+    spark: SparkSession,
+    data_dir: str,
+) -> dict[str, Future]:
+    """The result of each query that a selected test with this fixture takes as its ``name``.
+
+    On small tables a query mostly waits for its plan, so several at once take little longer.
+    """
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def compute(name: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compute, name) for name in names}
+
+
+def assert_same_table(
+    actual: DataFrame | pa.Table, expected: pa.Table, ordered: bool = False
+) -> None:
     """Same columns, types and rows; doubles may differ in their last digits."""
-    got, wanted = _plain(actual.toArrow()), _plain(expected)
+    got = _plain(actual.toArrow() if isinstance(actual, DataFrame) else actual)
+    wanted = _plain(expected)
     assert got.schema.names == wanted.schema.names
     assert got.schema.types == wanted.schema.types
     assert got.num_rows == wanted.num_rows

@@ -115,6 +115,27 @@ def test_unknown_and_unlanded_feeds_are_refused(spark, tmp_path, landing):
         cache.load("requests")
 
 
+def test_lines_are_numbered_for_records_that_have_no_version(spark, tmp_path):
+    lines = [{"row_id": 0, "status": "numbered"}, {"status": "early"}, {"status": "late"}]
+    (tmp_path / "requests.jsonl").write_text("\n".join(map(json.dumps, lines)))
+    cache = FeedCache(spark, tmp_path / "cache", LandingFolder(spark, tmp_path))
+    by_version = tuples(cache.load("requests"), "row_id", "status")
+    assert [status for _, status in by_version] == ["early", "late", "numbered"]
+    assert by_version[-1][0] == 0
+    assert tuples(cache.entries("requests"), "row_id") == [(None,), (None,), (0,)]
+
+
+def test_a_cache_with_an_inferred_schema_is_served_like_any_other(spark, tmp_path, landing, caplog):
+    (tmp_path / "landing" / "traffic.jsonl").write_text('{"id": "3", "corrupt_record": "no"}')
+    with caplog.at_level(logging.INFO, "boroscope"):
+        FeedCache(spark, tmp_path / "cache", landing, infer_schemas=True).load("traffic")
+    assert "cached 4 records and 1 corrupt lines" in caplog.text
+
+    served = FeedCache(spark, tmp_path / "cache", infer_schemas=True).load("traffic")
+    assert served.dtypes == [("corrupt_record_", "string"), ("id", "string"), ("vol", "bigint")]
+    assert tuples(served, "id", "vol") == [("1", None), ("1", None), ("2", 5), ("3", None)]
+
+
 def infer_in_python(lines):
     kinds, filled = defaultdict(set), Counter()
     names = {bool: "boolean", dict: "struct", list: "array", str: "string", float: "double"}

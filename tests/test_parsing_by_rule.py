@@ -75,18 +75,29 @@ def by_rule(rule, text):
         (
             parsing.read_time,
             time_by_rule,
-            ["2024-02-29", "1999-12-31 23:59", "2024-01-01T05:06:59.1234567-04:30 "],
+            [
+                "2024-02-29",
+                "1999-12-31 23:59",
+                " 2024-03-10T02:30:00.000",
+                "2024-01-01T05:06:59.1234567-04:30 ",
+            ],
         ),
         (parsing.read_date, date_by_rule, ["2024-02-29", " 1999-12-31T00:00:00.000"]),
         (parsing.read_clock, clock_by_rule, ["0:00", "23:59", " 07:05"]),
-        (parsing.read_integer, integer_by_rule, ["7", "-2147483648.9", " +12.7", ".5"]),
+        (
+            parsing.read_integer,
+            integer_by_rule,
+            ["7", "2147483647", "-2147483648.9", " +12.7", ".5"],
+        ),
         (parsing.read_number, number_by_rule, ["40.712345", "-.5e-3 ", "17e307"]),
     ],
 )
-def test_a_reader_accepts_exactly_what_its_rule_does(spark, reader, rule, good):
+@pytest.mark.parametrize("zone", ["UTC", "America/Chicago"])
+def test_a_reader_accepts_exactly_what_its_rule_does(spark, settings, zone, reader, rule, good):
     random = Random(1)
     texts = sorted({corrupted(random, random.choice(good)) for _ in range(20_000)})
     table = spark.createDataFrame(zip(texts), "text string")
-    found = records(table.withColumn("value", reader(F.col("text"))))
+    with settings({"spark.sql.session.timeZone": zone}):
+        found = records(table.withColumn("value", reader(F.col("text"))))
     assert [row for row in found if row["value"] != by_rule(rule, row["text"])] == []
     assert 100 < sum(row["value"] is not None for row in found) < len(texts) - 100

@@ -4,7 +4,7 @@ import pytest
 
 from boroscope import catalog
 from tests.awkward_city import awkward_tables
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, run_side_by_side, run_sql
 from tests.rows import SCHEMAS, write_tables
 
 QUERIES = catalog.queries()
@@ -36,31 +36,46 @@ def empty_city(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
-def check(spark, name, data_dir):
+@pytest.fixture(scope="module")
+def on_samples(request, spark, sample_tables):
+    return run_side_by_side(request, QUERIES, spark, sample_tables("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, settings, awkward_city):
+    with settings({"spark.sql.session.timeZone": "Australia/Lord_Howe"}):
+        return run_side_by_side(request, QUERIES, spark, awkward_city)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_city):
+    return run_side_by_side(request, QUERIES, spark, empty_city)
+
+
+def check(results, name, data_dir):
     expected = run_sql(data_dir, catalog.statement(name))
-    assert_same_table(QUERIES[name](spark, data_dir), expected, ordered=name in SORTED)
+    assert_same_table(results[name].result(), expected, ordered=name in SORTED)
     return expected.num_rows
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_tables, name):
-    assert check(spark, name, sample_tables("sf0.01")) > 0
+def test_sample_tables(on_samples, sample_tables, name):
+    assert check(on_samples, name, sample_tables("sf0.01")) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_rows_in_another_time_zone(spark, settings, awkward_city, name):
-    with settings({"spark.sql.session.timeZone": "Australia/Lord_Howe"}):
-        assert check(spark, name, awkward_city) > 0
+def test_awkward_rows_in_another_time_zone(on_awkward_rows, awkward_city, name):
+    assert check(on_awkward_rows, name, awkward_city) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_city, name):
+def test_empty_tables(on_empty_tables, empty_city, name):
     if name in STATED:
-        check(spark, name, empty_city)
+        check(on_empty_tables, name, empty_city)
     else:
-        assert QUERIES[name](spark, empty_city).collect() == []
+        assert on_empty_tables[name].result().num_rows == 0
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_queries_without_a_statement_take_awkward_rows(spark, awkward_city, name):
-    assert QUERIES[name](spark, awkward_city).toArrow().num_rows > 0
+def test_queries_without_a_statement_take_awkward_rows(on_awkward_rows, name):
+    assert on_awkward_rows[name].result().num_rows > 0

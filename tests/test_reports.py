@@ -10,7 +10,7 @@ from boroscope.plans.queries import city_report_run
 from boroscope.session import session_settings
 from boroscope.sources.store import Table
 from tests.comparison import assert_same_table, run_sql
-from tests.rows import count, crash, frame, tuples, write_tables
+from tests.rows import count, crash, frame, records, tuples, write_tables
 from tests.stops import Stopped, stop_at_write
 
 COUNTS = [count("2024-01-01T08:00", 5), count("2024-01-01T09:00", 7)]
@@ -82,6 +82,34 @@ def test_commands_take_a_feed_from_its_source_to_the_report(spark, tmp_path, cap
     assert main(["query", "top_complaint_types", *from_cache]) == 1
 
 
+def test_a_later_download_amends_records_that_have_no_version(spark, tmp_path):
+    source = f"collisions={tmp_path.as_uri()}/{{offset}}.json"
+    folders = ["--downloads", str(tmp_path / "downloads")]
+    for edition, injured in (("monday", [1]), ("tuesday", [2, 5])):
+        served = [crash(n, number_of_persons_injured=harm) for n, harm in enumerate(injured)]
+        (tmp_path / "0.json").write_text(json.dumps([row | {"row_id": None} for row in served]))
+        assert main(["download", source, "--row-limit", "9", "--edition", edition, *folders]) == 0
+
+    assert main(["report", "--feeds", "collisions", "--output", str(tmp_path), *folders]) == 0
+    clean = Table(spark, tmp_path / "clean_collisions").read()
+    assert tuples(clean, "collision_id", "persons_injured") == [("c0", 2), ("c1", 5)]
+
+
+def test_inferred_schemas_keep_further_fields_and_show_missing_ones(spark, tmp_path, caplog):
+    report = ["report", "--feeds", "collisions", "--infer-schemas", "--refresh"]
+    report += ["--landing", str(tmp_path), "--output", str(tmp_path / "out")]
+    record = crash(1, latitude=40.7, location={"ring": 2})
+
+    (tmp_path / "collisions.jsonl").write_text(json.dumps(record))
+    assert main(report) == 0
+    (row,) = records(Table(spark, tmp_path / "out" / "clean_collisions").read())
+    assert (row["row_id"], row["latitude"], row["location"]) == (1, 40.7, {"ring": 2})
+
+    (tmp_path / "collisions.jsonl").write_text(json.dumps(record).replace("borough", "district"))
+    assert main(report) == 1
+    assert "collisions lacks mandatory columns: borough" in caplog.text
+
+
 def test_a_changed_population_redoes_the_results_but_not_the_cleaning(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "data", collisions=[crash(1)]), tmp_path / "out"
     report = ["report", "--feeds", "collisions", "--data", data_dir, "--output", str(output)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from boroscope.service_requests.cleaning import REQUEST_CLEANER
 from boroscope.service_requests.register import MONTH_KEYS, RequestRegister
 from boroscope.sources import versioned
-from boroscope.sources.store import DELTA, FoldedTable, Table, net_totals
+from boroscope.sources.store import DELTA, FULL, FoldedTable, Table, net_totals
 from boroscope.sources.versioned import VersionedTable
 from boroscope.workspace import materialize, new_run_folder, shared_folder
 from tests.awkward_city import awkward_tables
@@ -39,9 +39,19 @@ def test_a_numbered_write_happens_once(spark, tmp_path):
     assert tuples(table.read()) == [(0,), (1,)]
 
 
+def test_a_writer_removes_only_its_own_commits_and_only_after_the_grace(spark, tmp_path):
+    Table(spark, tmp_path).commit(spark.range(1), FULL, 0)
+    table, left = Table(spark, tmp_path, grace=2), []
+    for number, kind in enumerate([DELTA, FULL, DELTA, DELTA, FULL, DELTA, DELTA], start=1):
+        table.commit(spark.range(number, number + 1, numPartitions=1), kind, number)
+        left.append("".join(str(commit.number) for commit in table.history()))
+    assert left == ["01", "012", "0123", "0234", "02345", "023456", "0567"]
+    assert tuples(table.read()) == [(5,), (6,), (7,)]
+
+
 @pytest.mark.parametrize("max_deltas", [0, 2])
 def test_folded_totals_drop_empty_groups_and_ignore_replays(spark, tmp_path, max_deltas):
-    totals = FoldedTable(spark, tmp_path, net_totals(["key"], "n"), max_deltas)
+    totals = FoldedTable(Table(spark, tmp_path), net_totals(["key"], "n"), max_deltas)
     batches = [[("a", 2), (None, 1)], [("a", -2)], [(None, 1), ("b", 5)], [("b", 1)], []]
     for number, rows in enumerate(batches):
         batch = spark.createDataFrame(rows, "key string, n long")
@@ -62,8 +72,8 @@ def test_merges_keep_the_latest_version_and_their_totals(
     random.shuffle(versions)
     batches = [versions[:12], versions[12:24], [], versions[20:]]
 
-    table = VersionedTable(spark, tmp_path / "rows", "key", max_deltas=1)
-    totals = FoldedTable(spark, tmp_path / "totals", net_totals(["side"], "sign"))
+    table = VersionedTable(Table(spark, tmp_path / "rows"), "key", max_deltas=1)
+    totals = FoldedTable(Table(spark, tmp_path / "totals"), net_totals(["side"], "sign"))
     for number, batch in enumerate(batches):
         table.merge(spark.createDataFrame(batch, "key string, row_id long, side string"))
         if number % 3 == 0:

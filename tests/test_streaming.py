@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from boroscope import catalog
+from boroscope.cli import main
 from boroscope.sources.cache import FeedCache
+from boroscope.sources.tables import read_table, stream_table
 from boroscope.streaming import queries
 from boroscope.streaming.boards import OpenRequestBoard, SafetyIndexBoard
 from boroscope.streaming.ingest import LandingIngest
@@ -138,3 +140,33 @@ def test_streamed_caches_can_be_loaded_and_corrupt_lines_are_kept(spark, tmp_pat
     assert tuples(FeedCache(spark, tmp_path / "cache").load("traffic"), "id") == [("1",)]
     quarantine = LandingIngest(spark, tmp_path).quarantine.read()
     assert tuples(quarantine) == [("traffic", "a.jsonl", ' {"id": ')]
+
+
+def test_each_landing_file_is_ingested_once(spark, tmp_path):
+    landing, work = tmp_path / "landing", tmp_path / "work"
+    ingest = ["ingest", "--landing", str(landing), "--work", str(work)]
+    (landing / "traffic" / "may").mkdir(parents=True)
+    # The second line is corrupted on purpose.
+    (landing / "traffic" / "a.jsonl").write_text('{"id": "1"}\n{"id":\n\n')
+    (landing / "traffic" / ".b.jsonl").write_text('{"id": "2"}\n')
+    assert main(ingest) == 0
+
+    (landing / "traffic" / ".b.jsonl").rename(landing / "traffic" / "may" / "b.jsonl")
+    (landing / "requests.jsonl").write_text('{"unique_key": "r"}')
+    assert main(ingest) == 0
+    assert tuples(LandingIngest(spark, work).result()) == [
+        ("requests", "requests.jsonl", 1, 0, 0),
+        ("traffic", "a.jsonl", 1, 1, 1),
+        ("traffic", "b.jsonl", 1, 0, 0),
+    ]
+    assert tuples(read_table(spark, work / "cache", "traffic_counts"), "id") == [("1",), ("2",)]
+
+
+def test_a_running_stream_does_not_pile_up_old_states(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(HourlyComplaints, "grace_batches", 1)
+    for part in range(4):
+        data_dir = write_tables(tmp_path / "data", f"part-{part}", service_requests=[request(part)])
+    job = HourlyComplaints(spark, tmp_path / "work")
+    counts = job.catch_up(stream_table(spark, data_dir, "service_requests", files_per_batch=1))
+    assert tuples(counts, "complaints") == [(4,)]
+    assert [commit.number for commit in job.summary.table.history()] == [2, 3]
