@@ -5,34 +5,33 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boroscope.collisions.severity import severity_by_borough
 from boroscope.functions.labels import hour_label, millions_label, month_label, thousands_label
 from boroscope.operators.columns import named_struct, stack
+from boroscope.traffic.volume import peak_hours
 
 
-def chart_points(
-    complaints_by_borough: DataFrame,
-    monthly_complaints: DataFrame,
-    collision_severity: DataFrame,
-    peak_hours: DataFrame,
-) -> DataFrame:
-    """One row per ``series`` and ``position``, from four of the report's results."""
-    borough = F.col("borough")
+def chart_points(requests: DataFrame, traffic: DataFrame, collisions: DataFrame) -> DataFrame:
+    """One row per ``series`` and ``position``, from one pass over each clean feed."""
+    # Both series of requests add up these counts, whose shuffle Spark computes only once.
+    counts = requests.groupBy("borough", "year", "month").count()
+    borough, complaints = F.col("borough"), F.sum("count").alias("complaints")
     return stack(
         [
             _series(
-                complaints_by_borough,
-                {"complaints_by_borough": "total_complaints"},
+                counts.groupBy(borough).agg(complaints),
+                {"complaints_by_borough": "complaints"},
                 label=borough,
-                order=[F.desc("total_complaints"), borough],
+                order=[F.desc("complaints"), borough],
             ),
             _series(
-                monthly_complaints,
-                {"monthly_complaints": "count"},
+                counts.groupBy("year", "month").agg(complaints),
+                {"monthly_complaints": "complaints"},
                 label=month_label("year", "month"),
                 order=["year", "month"],
             ),
             _series(
-                collision_severity,
+                severity_by_borough(collisions),
                 {
                     "collisions_by_borough": "total_collisions",
                     "injured_by_borough": "total_injured",
@@ -41,7 +40,7 @@ def chart_points(
                 order=[F.desc("total_collisions"), borough],
             ),
             _series(
-                peak_hours.where(F.isnotnull("hour")),
+                peak_hours(traffic).where(F.isnotnull("hour")),
                 {"traffic_by_hour": "total_volume"},
                 label=hour_label("hour"),
                 order=["hour"],

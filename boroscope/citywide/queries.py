@@ -7,12 +7,9 @@ from boroscope.citywide.charts import chart_points
 from boroscope.citywide.defects import open_defects_near_crashes
 from boroscope.citywide.streets import street_usage
 from boroscope.collisions.priorities import excess_collisions
-from boroscope.collisions.severity import severity_by_borough
 from boroscope.plans.clean_tables import read_clean, read_versions
-from boroscope.service_requests.volume import monthly_trend, volume_by_borough
 from boroscope.sources.feeds import COLLISIONS, REQUESTS, TRAFFIC
 from boroscope.sources.tables import read_table
-from boroscope.traffic.volume import peak_hours
 
 
 def _all_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -62,13 +59,7 @@ def collisions_near_open_requests(spark: SparkSession, data_dir: str) -> DataFra
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered, labelled points behind the report's bar and line charts."""
-    requests, traffic, collisions = _all_feeds(spark, data_dir)
-    return chart_points(
-        volume_by_borough(requests),
-        monthly_trend(requests),
-        severity_by_borough(collisions),
-        peak_hours(traffic),
-    )
+    return chart_points(*_all_feeds(spark, data_dir))
 
 
 def infrastructure_usage_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

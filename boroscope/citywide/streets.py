@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boroscope.functions.text import common_borough, plain_form
 from boroscope.functions.utc import utc_date
-from boroscope.operators.columns import stack, with_required
+from boroscope.operators.columns import named_struct, stack, with_required
 from boroscope.traffic import counters
 from boroscope.traffic.readings import (
     QUARTERS_PER_DAY,
@@ -78,16 +78,19 @@ def _best(score: Column, value: Column | str) -> Column:
 
 
 def _traffic_per_street(traffic: DataFrame) -> DataFrame:
-    """A counter belongs to the street that most of its distinct counts name."""
-    placed = with_required(traffic, borough=common_borough("borough"), street=plain_form("street"))
-    places = (
-        placed.groupBy("id", F.struct(*STREET).alias("place"))
-        .agg(F.count_distinct("yr", "m", "d", "hh", "mm").alias("counts"))
+    """A counter belongs to the street that most of its readings name."""
+    borough, street = common_borough("borough"), plain_form("street")
+    is_named = borough.isNotNull() & street.isNotNull()
+    place = F.when(is_named, named_struct(borough=borough, street=street))
+    readings = materialize(counter_readings(traffic, F.min(place).alias("place")))
+    places = materialize(
+        readings.dropna(subset="place")
+        .groupBy("id", "place")
+        .count()
         .groupBy("id")
-        .agg(_best(F.col("counts"), "place").alias("place"))
+        .agg(_best(F.col("count"), "place").alias("place"))
     )
 
-    readings = materialize(counter_readings(traffic))
     weekend, volume = is_weekend(F.col("quarter")), F.col("volume")
     per_counter = stack(
         [

@@ -1,23 +1,36 @@
 """For events at a place and minute, count the spells that were in force nearby.
 
-Spells are not paired with events. Those of one site are first added up into a step function over
+Spells are not paired with events. Those of one *site* are first added up into a step function over
 time, and an event looks up its minute in the function of each site nearby. So a door with a
 million spells beside a corner with a million events costs two million steps, not their product.
+
+Sites can crowd too, like the scattered positions that phones give for one door. They are then
+added up into *patches*, which hold smaller patches and finally sites. An event counts a patch
+whole if all of it is in reach. It looks inside only if the edge of its reach cuts the patch, or if
+the patch may hold its nearest site.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boroscope.functions.arithmetic import sum_or_zero
-from boroscope.functions.arrays import count_at_most
-from boroscope.functions.geo import AXES, great_circle_metres, position
+from boroscope.functions.geo import AXES, chord_metres, great_circle_metres, position
 from boroscope.functions.utc import MINUTES_PER_DAY, floor_div
-from boroscope.operators.columns import named_struct
+from boroscope.operators.columns import named_struct, stack
+from boroscope.operators.search import with_passed_count
+from boroscope.workspace import materialize, materialize_measured
+
+# A cube with more sites than this becomes a patch; within a patch, one with more than that.
+CROWDED_SITES, PATCH_SITES = 1_000, 16
 
 # A site has one step function per block of time, which bounds its length and splits busy sites.
 _BLOCK_MINUTES = 4 * MINUTES_PER_DAY
 # Events meet sites in cubes of this many search radii along each axis.
 _CUBE_RADII = 4
+# A patch is cut into this many along each axis.
+_ZOOM_STEP = 4
+# Added to the radius of a patch, so that no rounding of a position can leave a site outside.
+_MARGIN_METRES = 1e-4
 
 
 def count_spells_nearby(events: DataFrame, spells: DataFrame, metres: float) -> DataFrame:
@@ -27,63 +40,156 @@ def count_spells_nearby(events: DataFrame, spells: DataFrame, metres: float) ->
     ``metres`` away, and the event's ``minute`` is from its ``first_minute`` to its ``last_minute``.
     """
     side = _CUBE_RADII * metres
-    cubes = [f"cube_{axis}" for axis in AXES]
-
-    sites = _step_functions(spells).withColumns(position())
-    for cube, axis in zip(cubes, AXES):
-        ends = (F.floor((F.col(axis) + offset) / side) for offset in (-metres, metres))
-        sites = sites.withColumn(cube, F.explode(F.sequence(*ends)))
-    sites = sites.withColumnsRenamed({c: f"site_{c}" for c in ("latitude", "longitude", *AXES)})
-
-    placed = events.withColumns(position()).withColumns(
-        {
-            "block": floor_div(F.col("minute"), _BLOCK_MINUTES),
-            **{cube: F.floor(F.col(axis) / side) for cube, axis in zip(cubes, AXES)},
-        }
-    )
-    offsets = [F.col(axis) - F.col(f"site_{axis}") for axis in AXES]
-    # The straight line is cheap to test, and never longer than the way along the surface.
-    roughly_near = sum(offset * offset for offset in offsets) <= (1.001 * metres) ** 2
-    same_bucket = [placed[key] == sites[key] for key in ("block", *cubes)]
+    coarsest, *finer = _layers(materialize(_sites(spells)), side)
+    if finer:
+        events = materialize(events)
+    placed = events.withColumns({**position(), "counted": F.lit(False), "reach": F.lit(metres)})
+    meetings = [_look_up(_meet_in_cubes(placed, coarsest, metres, side), metres)]
+    for layer in finer:
+        unsettled = materialize(_unsettled_patches(meetings[-1], events.columns))
+        meetings.append(_look_up(unsettled.join(layer, "parent").where(_touches()), metres))
 
-    distance = great_circle_metres(
-        *map(F.col, ("latitude", "longitude", "site_latitude", "site_longitude"))
+    in_reach = F.when(F.col("is_within"), F.col("in_force"))
+    findings = (
+        F.when(~F.col("counted"), in_reach).alias("spells"),
+        F.when(in_reach > 0, F.col("metres")).alias("metres"),
     )
-    in_force = F.get("levels", count_at_most(F.col("changes"), F.col("minute")) - 1)
     return (
-        placed.join(sites, [*same_bucket, roughly_near], "left")
-        .withColumn("metres", distance)
-        .withColumn("in_force", F.when(F.col("metres") <= metres, in_force))
+        stack(met.select(*events.columns, *findings) for met in meetings)
         .groupBy(*events.columns)
-        .agg(
-            sum_or_zero("in_force").alias("spells"),
-            F.min(F.when(F.col("in_force") > 0, F.col("metres"))).alias("nearest_metres"),
-        )
+        .agg(sum_or_zero("spells").alias("spells"), F.min("metres").alias("nearest_metres"))
     )
 
 
-def _step_functions(spells: DataFrame) -> DataFrame:
-    """Per site and block: the minutes at which its number of spells ``changes``, to ``levels``."""
+def _sites(spells: DataFrame) -> DataFrame:
+    """Per ``site`` and ``block``: its ``steps``, and its position as a ``ball`` of radius 0."""
     first, last, block = F.col("first_minute"), F.col("last_minute"), F.col("block")
-    site_block = ["latitude", "longitude", "block"]
     blocks = F.sequence(floor_div(first, _BLOCK_MINUTES), floor_div(last, _BLOCK_MINUTES))
-    steps = F.array(
-        named_struct(change=F.greatest(first, block * _BLOCK_MINUTES), step=1),
-        named_struct(change=F.least(last + 1, (block + 1) * _BLOCK_MINUTES), step=-1),
+    up_and_down = F.array(
+        named_struct(start=F.greatest(first, block * _BLOCK_MINUTES), rise=1),
+        named_struct(start=F.least(last + 1, (block + 1) * _BLOCK_MINUTES), rise=-1),
     )
-    level = F.sum("step").over(Window.partitionBy(*site_block).orderBy("change"))
-    return (
+    rises = (
         spells.where(first <= last)
         .withColumn("block", F.explode(blocks))
-        .select(*site_block, F.inline(steps))
-        .groupBy(*site_block, "change")
-        .agg(F.sum("step").alias("step"))
-        .withColumn("level", level)
-        .groupBy(*site_block)
-        .agg(F.sort_array(F.collect_list(F.struct("change", "level"))).alias("steps"))
-        .select(
-            *site_block,
-            F.col("steps.change").alias("changes"),
-            F.col("steps.level").alias("levels"),
-        )
+        .select("latitude", "longitude", "block", F.inline(up_and_down))
+    )
+    return _step_functions(rises, ["latitude", "longitude", "block"]).select(
+        F.struct("latitude", "longitude").alias("site"),
+        named_struct(**position(), radius=0.0).alias("ball"),
+        F.lit(None).alias("parent"),
+        "block",
+        "steps",
+    )
+
+
+def _step_functions(rises: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's ``steps`` in order: at minute ``start`` its spells ``rise`` to a ``level``."""
+    return (
+        rises.groupBy(*keys, "start")
+        .agg(F.sum("rise").alias("rise"))
+        .withColumn("level", F.sum("rise").over(Window.partitionBy(*keys).orderBy("start")))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "rise", "level"))).alias("steps"))
+    )
+
+
+def _layers(sites: DataFrame, side: float) -> list[DataFrame]:
+    """Sites and patches from coarse to fine; each names the ``patch`` that is its ``parent``."""
+    layers, crowd = [], CROWDED_SITES
+    while True:
+        corner = (F.floor(F.col("ball")[axis] / side).alias(axis) for axis in AXES)
+        cube = F.struct("block", *corner)
+        patches, found = materialize_measured(_patches(sites, cube, crowd), patches=F.count("*"))
+        if not found["patches"]:
+            return [*layers, sites]
+
+        placed = materialize(sites.join(patches, cube == F.col("patch"), "left"))
+        crowded = placed.where(F.isnotnull("patch"))
+        keys = ["parent", "patch", "block", "outline"]
+        added_up = _step_functions(crowded.select(*keys, F.inline("steps")), keys)
+        loose = placed.where(F.isnull("patch")).drop("outline")
+        layers.append(materialize(stack([loose, added_up.withColumnRenamed("outline", "ball")])))
+
+        sites = crowded.drop("parent", "outline").withColumnRenamed("patch", "parent")
+        side, crowd = side / _ZOOM_STEP, PATCH_SITES
+
+
+def _patches(sites: DataFrame, cube: Column, crowd: int) -> DataFrame:
+    """The cubes with more than ``crowd`` sites, each with a ball around them as its ``outline``."""
+    ends = {axis: (F.min(f"ball.{axis}"), F.max(f"ball.{axis}")) for axis in AXES}
+    diagonal = F.sqrt(sum((high - low) * (high - low) for low, high in ends.values()))
+    outline = named_struct(
+        **{axis: (low + high) / 2 for axis, (low, high) in ends.items()},
+        radius=diagonal / 2 + _MARGIN_METRES,
+    )
+    return (
+        sites.groupBy(cube.alias("patch"))
+        .agg(outline.alias("outline"), F.count("*").alias("sites"))
+        .where((F.col("sites") > crowd) & (F.col("outline.radius") > 2 * _MARGIN_METRES))
+        .drop("sites")
+    )
+
+
+def _meet_in_cubes(events: DataFrame, layer: DataFrame, metres: float, side: float) -> DataFrame:
+    """Every event with the sites and patches that its reach touches, or else with nulls."""
+    events = events.withColumn("block", floor_div(F.col("minute"), _BLOCK_MINUTES))
+    reach = F.col("ball.radius") + metres
+    cubes = {f"cube_{axis}": axis for axis in AXES}
+    for cube, axis in cubes.items():
+        ends = (F.floor((F.col("ball")[axis] + offset) / side) for offset in (-reach, reach))
+        layer = layer.withColumn(cube, F.explode(F.sequence(*ends)))
+        events = events.withColumn(cube, F.floor(F.col(axis) / side))
+    same_bucket = [events[key] == layer[key] for key in ("block", *cubes)]
+    return events.join(layer, [*same_bucket, _touches()], "left")
+
+
+def _to_centre() -> Column:
+    """The straight distance from an event to the centre of a ball."""
+    offsets = [F.col(axis) - F.col("ball")[axis] for axis in AXES]
+    return F.sqrt(sum(offset * offset for offset in offsets))
+
+
+def _touches() -> Column:
+    """The straight line is cheap to test, and never longer than the way along the surface."""
+    return _to_centre() - F.col("ball.radius") <= F.col("reach") + _MARGIN_METRES
+
+
+def _look_up(met: DataFrame, metres: float) -> DataFrame:
+    """Add the spells ``in_force``, a site's ``metres``, and whether all ``is_within`` reach."""
+
+    def has_begun(step: Column) -> Column:
+        return F.get("steps", step)["start"] <= F.col("minute")
+
+    ends = map(F.col, ("latitude", "longitude", "site.latitude", "site.longitude"))
+    ball_is_within = _to_centre() + F.col("ball.radius") <= chord_metres(metres)
+    return (
+        with_passed_count(met, "begun", has_begun, _BLOCK_MINUTES)
+        .withColumn("in_force", F.get("steps", F.col("begun") - 1)["level"])
+        .withColumn("metres", F.when(F.isnotnull("site"), great_circle_metres(*ends)))
+        .withColumn("is_within", F.coalesce(F.col("metres") <= metres, ball_is_within))
+    )
+
+
+def _unsettled_patches(met: DataFrame, event: list[str]) -> DataFrame:
+    """The patches that an event must look inside, as ``parent``.
+
+    In one that it has ``counted`` it only seeks its nearest site, so its ``reach`` there ends at
+    the far side of the closest patch with a spell in force.
+    """
+    centre, radius, counted = _to_centre(), F.col("ball.radius"), F.col("counted")
+    patches = met.where(F.isnotnull("patch") & (F.col("in_force") > 0)).select(
+        *event,
+        "reach",
+        F.col("patch").alias("parent"),
+        (counted | F.col("is_within")).alias("counted"),
+        (centre - radius).alias("near_side"),
+        (centre + radius).alias("far_side"),
+    )
+    nearest_at_most = F.min("far_side").over(Window.partitionBy(*event))
+    return (
+        patches.withColumn("reach", F.least("reach", F.when(counted, nearest_at_most)))
+        .where(F.col("near_side") <= F.col("reach"))
+        .drop("near_side", "far_side")
+        .withColumns(position())
     )

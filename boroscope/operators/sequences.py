@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boroscope.functions.utc import floor_div
-from boroscope.operators.columns import with_required
+from boroscope.operators.search import with_passed_count
 
 MIN_SLICE_ROWS = 50_000
 MAX_CUTS = 10_000
@@ -118,23 +118,15 @@ def _choose_cuts(places: DataFrame, row_count: int) -> list[list[int]]:
 
 
 def _with_slice(placed: DataFrame, cuts: list[list[int]]) -> DataFrame:
-    """A row's slice is the number of cuts at or before it, or negative if its group has none.
-
-    The binary search is spelled out step by step, since a loop in an expression would be
-    interpreted rather than compiled.
-    """
+    """A row's slice is the number of cuts at or before it, or negative if its group has none."""
     ascending = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    place, passed = F.col(_PLACE), F.col(_SLICE)
-    rows = placed.withColumn(_SLICE, F.lit(0))
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = passed + 2**bit
-        is_passed = F.get(ascending, further - 1) <= place
-        rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(passed))
+    place = F.col(_PLACE)
+    rows = with_passed_count(placed, _SLICE, lambda at: F.get(ascending, at) <= place, len(cuts))
 
     group = place[0]
     is_cut = group.isin(sorted({cut[0] for cut in cuts}))
-    number = F.when(is_cut, passed).otherwise(-1 - F.pmod(group, F.lit(2**16)))
-    return with_required(rows, **{_SLICE: number}).drop(_PLACE)
+    number = F.when(is_cut, F.col(_SLICE)).otherwise(-1 - F.pmod(group, F.lit(2**16)))
+    return rows.withColumn(_SLICE, number).drop(_PLACE)
 
 
 def with_recent(

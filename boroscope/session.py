@@ -23,6 +23,10 @@ COMMON_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report, or a batch of a stream, has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # With one session there is nothing to isolate, and compiling needs no lookups over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -30,6 +34,7 @@ MODE_SETTINGS = {
     "local": {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
     },
     # The master, the executors and spark.checkpoint.dir come from spark-submit.

@@ -59,7 +59,9 @@ def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
     """The pages that each pull can read from its ``resume_offset`` on, up to its end or a hole.
 
     Each has its ``records``, how many are ``taken``, and the pull's ``ending`` if it is the last.
+    What is joined by pull is materialised first, so that adaptive execution can split a huge pull.
     """
+    open_pulls = materialize(open_pulls)
     offset, page_size, row_limit = F.col("page_offset"), F.col("page_size"), F.col("row_limit")
     taken = F.least("size", page_size, row_limit - offset).cast("int")
     ending = F.when(offset + taken >= row_limit, LIMIT_REACHED).when(taken < page_size, COMPLETE)
@@ -79,7 +81,7 @@ def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
         named_struct(offset=offset + F.col("taken"), goes_on=False),
     )
     starts = open_pulls.select("pull_id", "resume_offset", F.lit(False))
-    stops = (
+    stops = materialize(
         candidates.select("pull_id", F.inline(marks))
         .union(starts)
         .groupBy("pull_id", "offset")
@@ -99,17 +101,24 @@ def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
-def _usable_answers(answers: DataFrame) -> DataFrame:
-    """``page_id`` and ``size`` of each offset's latest answer that is an array of objects."""
+def with_page_size(answers: DataFrame) -> DataFrame:
+    """Add the ``size`` of each usable answer: one with status 200 and an array of objects."""
     reader, parsed = StrictJson(ArrayType(StructType())), F.col("parsed")
+    body = F.coalesce(F.when(F.col("http_status") == 200, F.col("body")), F.lit("null"))
     return (
-        with_required(answers.where(F.col("http_status") == 200), parsed=reader.parse("body"))
-        .where(reader.is_valid(parsed))
+        with_required(answers, parsed=reader.parse(body))
+        .withColumn("size", F.when(reader.is_valid(parsed), F.size(reader.value(parsed))))
+        .drop("parsed")
+    )
+
+
+def _usable_answers(answers: DataFrame) -> DataFrame:
+    """``page_id`` and ``size`` of each offset's latest usable answer."""
+    return (
+        with_page_size(answers)
+        .where(F.isnotnull("size"))
         .groupBy("pull_id", "page_offset")
-        .agg(
-            F.max("page_id").alias("page_id"),
-            F.max_by(F.size(reader.value(parsed)), "page_id").alias("size"),
-        )
+        .agg(F.max("page_id").alias("page_id"), F.max_by("size", "page_id").alias("size"))
     )
 
 

@@ -23,13 +23,14 @@ def with_quarter(traffic: DataFrame) -> DataFrame:
     return with_required(timed, quarter=F.when(is_real, quarter)).drop("minute")
 
 
-def counter_readings(traffic: DataFrame) -> DataFrame:
+def counter_readings(traffic: DataFrame, *further: Column) -> DataFrame:
     """One ``volume`` per counter ``id`` and ``quarter``: the highest that was sent.
 
-    Repeats cannot change a maximum, so the counts need not be deduplicated first.
+    Repeats cannot change a maximum, so the counts need not be deduplicated first. ``further`` are
+    more aggregates to take over the counts behind a reading.
     """
     timed = with_quarter(traffic.where(F.isnotnull("id")))
-    return timed.groupBy("id", "quarter").agg(F.max("volume").alias("volume"))
+    return timed.groupBy("id", "quarter").agg(F.max("volume").alias("volume"), *further)
 
 
 def slot_of(quarter: Column) -> Column:

@@ -44,6 +44,10 @@ def test_two_passes_share_one_scan_and_deduplication(final_plan, name):
     assert final_plan(name).count("FileScan") == 1
 
 
+def test_the_charts_read_each_feed_once(final_plan):
+    assert final_plan("chart_series").count("FileScan") == 3
+
+
 @pytest.mark.parametrize(
     "name",
     [

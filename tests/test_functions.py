@@ -1,5 +1,4 @@
 import datetime
-from bisect import bisect_right
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from boroscope.functions import labels, parsing, text
 from boroscope.functions.arithmetic import per_100k, rounded_ratio
-from boroscope.functions.arrays import count_at_most
 from boroscope.functions.utc import elapsed_hours, floor_div, hour_start, utc_date, utc_hour
 from tests.rows import records, utc
 
@@ -124,13 +122,6 @@ def test_rate_needs_residents(spark):
     assert apply(spark, per_100k, "n long, residents long", pairs) == [500.0, None, None, None]
 
 
-def test_binary_search(spark):
-    arrays = [list(range(0, 2 * size, 2)) for size in range(1, 18)]
-    cases = list(product(arrays, range(-1, 36)))
-    found = apply(spark, count_at_most, "ascending array<int>, value int", cases)
-    assert found == [bisect_right(*case) for case in cases]
-
-
 @pytest.mark.parametrize(
     ("label", "expected"),
     [

@@ -1,7 +1,9 @@
 """The operators that split large groups, against plain loops over whole groups."""
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
+from itertools import product
 from random import Random
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from boroscope import catalog
 from boroscope.operators import sequences
 from boroscope.operators.percentiles import nearest_rank_percentiles
+from boroscope.operators.search import with_passed_count
 from boroscope.operators.sequences import Sequences, with_recent
 from tests.awkward_city import awkward_tables
 from tests.comparison import assert_same_table, run_sql
@@ -32,6 +35,14 @@ def skewed(spark):
     return rows, spark.createDataFrame(rows, "key string, at long, number int, amount int")
 
 
+def test_binary_search(spark):
+    arrays = [list(range(0, 2 * size, 2)) for size in range(18)]
+    cases = list(product(arrays, range(-1, 36)))
+    table = spark.createDataFrame(cases, "ascending array<int>, value int")
+    found = with_passed_count(table, "n", lambda at: F.get("ascending", at) <= F.col("value"), 17)
+    assert [row.n for row in found.collect()] == [bisect_right(*case) for case in cases]
+
+
 @pytest.mark.parametrize("slice_rows", [1, 100, 10**6])
 def test_previous_row_and_running_total(skewed, monkeypatch, slice_rows):
     monkeypatch.setattr(sequences, "MIN_SLICE_ROWS", slice_rows)

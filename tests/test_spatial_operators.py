@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from boroscope.operators import nearby
 from boroscope.operators.components import connected_components
 from boroscope.operators.nearby import count_spells_nearby
 from boroscope.operators.polygons import join_containing_areas
@@ -91,6 +92,23 @@ def test_a_crowd_of_distinct_points_is_clustered_without_forming_its_pairs(spark
 def test_spells_in_force_near_events(spark):
     random = Random(4)
     sites = [point_near(random, centre, 200) for centre in CENTRES * 15]
+    check_spells_near_events(spark, random, sites)
+
+
+def test_spells_at_crowded_sites_are_counted_through_patches(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "CROWDED_SITES", 10)
+    monkeypatch.setattr(nearby, "PATCH_SITES", 3)
+    random = Random(6)
+    sites = [point_near(random, *crowd) for crowd in product(CENTRES * 25, [3, 20, 200])]
+    check_spells_near_events(spark, random, sites)
+
+
+def test_sites_that_cannot_be_told_apart_are_not_cut_further(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "CROWDED_SITES", 10)
+    check_spells_near_events(spark, Random(7), [(90.0, 1.0 * east) for east in range(90)], least=10)
+
+
+def check_spells_near_events(spark, random, sites, least=100):
     spells = []
     for _ in range(700):
         first, site = random.randrange(-12, 12) * 720, random.choice(sites)
@@ -113,7 +131,7 @@ def test_spells_in_force_near_events(spark):
         near = [metres for metres in in_force if metres <= 100]
         expected.append((number, len(near), pytest.approx(min(near)) if near else None))
     assert tuples(found, "id", "spells", "nearest_metres") == expected
-    assert 100 < sum(spells > 0 for _, spells, _ in expected) < len(events)
+    assert least < sum(spells > 0 for _, spells, _ in expected) < len(events)
 
 
 def contains(corners, y, x):
