@@ -9,9 +9,11 @@ from boroscope.operators.cleaning import Cleaner
 from boroscope.operators.columns import stack
 from boroscope.plans.clean_tables import CLEANERS, read_clean
 from boroscope.quality import audits
+from boroscope.quality.contradictions import double_counted_traffic, request_contradictions
+from boroscope.quality.downloads import answer_outcomes
 from boroscope.quality.locations import postal_code_agreement
 from boroscope.sources import files
-from boroscope.sources.feeds import COLLISIONS, FEEDS, REQUESTS, Feed
+from boroscope.sources.feeds import COLLISIONS, FEEDS, REQUESTS, TRAFFIC, Feed
 from boroscope.sources.store import Table
 from boroscope.sources.tables import read_table
 from boroscope.workspace import concurrently, new_run_folder
@@ -49,6 +51,23 @@ def postal_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return postal_code_agreement(clean, read_table(spark, data_dir, "zip_areas"))
 
 
+def request_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's requests whose status and dates contradict each other."""
+    return request_contradictions(read_clean(spark, data_dir, REQUESTS, "published_at"))
+
+
+def traffic_correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each borough's yearly traffic is counted twice because a count was sent again."""
+    return double_counted_traffic(read_clean(spark, data_dir, TRAFFIC))
+
+
+def source_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feed's paged source fails, what retries recover, and how often its pages shift."""
+    return answer_outcomes(
+        read_table(spark, data_dir, "feed_pulls"), read_table(spark, data_dir, "feed_pages")
+    )
+
+
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole rows that cleaning drops, a table per feed, and list them with the reason."""
     folder = new_run_folder(spark, "quarantine")
