@@ -22,6 +22,7 @@ from boroscope.sources.feeds import FEEDS
 from boroscope.sources.landing import LandingFolder
 from boroscope.sources.paged import FAILED, REJECTED, Downloads
 from boroscope.sources.store import Table
+from boroscope.sources.tables import CACHE_FOLDER
 from boroscope.streaming.ingest import LandingIngest
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
         landing = Downloads(spark, options.downloads)
     elif options.landing:
         landing = LandingFolder(spark, options.landing)
-    cache_dir = options.cache or files.join(options.output, "cache")
+    cache_dir = options.cache or files.join(options.output, CACHE_FOLDER)
     cache = FeedCache(spark, cache_dir, landing, options.data, options.infer_schemas)
     for feed in dict.fromkeys(options.feeds):
         if options.refresh and not cache.is_delivered(feed):
@@ -171,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run one of the ready-made queries")
     query.add_argument("name", choices=list(catalog.queries()), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of raw tables, or of feed caches")
+    query.add_argument("--data", required=True, help="folder of raw tables, or a report's output")
     query.add_argument("--output", help="folder in which to store the result")
     query.add_argument("--work", help="folder in which a job keeps its tables, and resumes from")
     query.add_argument("--rows", type=_positive, default=20, help="how many rows to show")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from boroscope.functions.utc import floor_div
 from boroscope.operators.search import with_passed_count
 
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 10_000
 MAX_CUTS = 10_000
 SAMPLES_PER_SLICE = 16
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from boroscope.collisions.cleaning import COLLISION_CLEANER
 from boroscope.operators.cleaning import Cleaner
 from boroscope.service_requests.cleaning import REQUEST_CLEANER
+from boroscope.sources import files
 from boroscope.sources.feeds import TRAFFIC, Feed
 from boroscope.sources.store import Table
-from boroscope.sources.tables import read_table
+from boroscope.sources.tables import has_table, read_table
 from boroscope.traffic.cleaning import TRAFFIC_CLEANER
 from boroscope.traffic.readings import counter_readings
 from boroscope.workspace import Tally, new_run_folder
@@ -32,8 +33,21 @@ class StoredClean:
     clean_count: int
 
 
+def clean_table_name(feed_name: str) -> str:
+    """The name under which a feed's clean table is stored."""
+    return f"clean_{feed_name}"
+
+
 def read_clean(spark: SparkSession, data_dir: str, feed: Feed, *carry: str) -> DataFrame:
-    """A feed's table, cleaned lazily: a query reads and parses only the columns that it uses."""
+    """A feed's table, cleaned lazily: a query reads and parses only the columns that it uses.
+
+    In the output folder of a report the stored clean table is taken, which spares the parsing and
+    the largest shuffle, unless the query must ``carry`` further raw columns.
+    """
+    if not carry and not has_table(spark, data_dir, feed.table):
+        stored = Table(spark, files.join(data_dir, clean_table_name(feed.name)))
+        if stored.current():
+            return stored.read()
     return CLEANERS[feed.name].clean(read_table(spark, data_dir, feed.table), carry)
 
 
@@ -66,5 +80,5 @@ def store_clean(cleaner: Cleaner, raw: DataFrame, table: Table, label: str = "")
 def run_cleaning(cleaner: Cleaner, raw: DataFrame) -> DataFrame:
     """``store_clean`` into a new table in the shared folder; returns the stored rows."""
     spark = raw.sparkSession
-    table = Table(spark, new_run_folder(spark, f"clean_{cleaner.feed_name}"))
+    table = Table(spark, new_run_folder(spark, clean_table_name(cleaner.feed_name)))
     return store_clean(cleaner, raw, table).rows

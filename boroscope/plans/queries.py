@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from boroscope.functions.labels import hour_label, month_label, weekday_label
 from boroscope.operators.columns import stack
+from boroscope.plans.clean_tables import clean_table_name
 from boroscope.plans.reports import report_city, report_feed
 from boroscope.sources import files
 from boroscope.sources.cache import FeedCache
 from boroscope.sources.feeds import COLLISIONS, FEEDS, REQUESTS, TRAFFIC, Feed
 from boroscope.sources.landing import LandingFolder
-from boroscope.sources.tables import read_table
+from boroscope.sources.tables import CACHE_FOLDER, read_table
 from boroscope.workspace import concurrently, new_run_folder
 
 
 def _stored_results(spark: SparkSession, data_dir: str, feed: Feed, work_dir: str) -> DataFrame:
     """Run a feed's report, and stack its stored results, each with its name in ``result``."""
     output_dir = work_dir or new_run_folder(spark, f"{feed.name}_report")
-    cache = FeedCache(spark, files.join(output_dir, "cache"), data_dir=data_dir)
+    cache = FeedCache(spark, files.join(output_dir, CACHE_FOLDER), data_dir=data_dir)
     tables = report_feed(cache, feed.name, output_dir)
-    del tables[f"clean_{feed.name}"]
+    del tables[clean_table_name(feed.name)]
     return stack(rows.withColumn("result", F.lit(name)) for name, rows in tables.items())
 
 
@@ -34,7 +35,7 @@ def city_report_run(
     """Load, clean and analyse the chosen feeds; list every stored table with its row count."""
     output_dir = work_dir or new_run_folder(spark, "city_report")
     landing = LandingFolder(spark, files.join(data_dir, "landing"))
-    cache = FeedCache(spark, files.join(output_dir, "cache"), landing, data_dir)
+    cache = FeedCache(spark, files.join(output_dir, CACHE_FOLDER), landing, data_dir)
     return report_city(cache, output_dir, feeds)
 
 
@@ -82,12 +83,12 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "cold_start")
     archive = read_table(spark, data_dir, "landing_lines")
     landing = LandingFolder(spark, files.join(folder, "landing"))
-    cache = FeedCache(spark, files.join(folder, "cache"), landing)
+    cache = FeedCache(spark, files.join(folder, CACHE_FOLDER), landing)
     amounts = {TRAFFIC.name: F.col("volume"), COLLISIONS.name: F.col("persons_injured")}
 
     def summary(feed_name: str) -> DataFrame:
         landing.restore(archive, feed_name)
-        clean = report_feed(cache, feed_name, files.join(folder, "report"))[f"clean_{feed_name}"]
+        clean = report_feed(cache, feed_name, folder)[clean_table_name(feed_name)]
         return clean.groupBy(F.lit(feed_name).alias("feed"), "borough").agg(
             F.count("*").alias("clean_rows"),
             F.min("year").alias("first_year"),

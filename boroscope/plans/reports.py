@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from boroscope.collisions import hotspots, severity
 from boroscope.operators.columns import stack
-from boroscope.plans.clean_tables import CLEANERS, store_clean
+from boroscope.plans.clean_tables import CLEANERS, clean_table_name, store_clean
 from boroscope.service_requests import volume as request_volume
 from boroscope.sources import files
 from boroscope.sources.cache import FeedCache
@@ -94,7 +94,7 @@ def report_feed(
     raw = cache.load(feed_name)
     source = cache.fingerprint(feed_name)
 
-    clean_name = f"clean_{feed_name}"
+    clean_name = clean_table_name(feed_name)
     clean_table = Table(spark, files.join(output_dir, clean_name))
     if clean_table.is_labelled(source):
         log.info("%s is up to date", clean_name)

@@ -30,7 +30,7 @@ STATES = (COMPLETE, LIMIT_REACHED, FAILED, REJECTED)
 def pull_progress(pulls: DataFrame, pages: DataFrame | None) -> DataFrame:
     """``pulls`` with the ``state``, ``pages``, ``records`` and ``resume_offset`` that they reached.
 
-    ``pages`` holds the pages taken so far. A pull that has more to read counts as failed.
+    ``pages`` has a row per page taken so far. A pull that has more to read counts as failed.
     """
     if pages is None:
         taken = pulls.withColumns(
@@ -58,9 +58,10 @@ def pull_progress(pulls: DataFrame, pages: DataFrame | None) -> DataFrame:
 def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
     """The pages that each pull can read from its ``resume_offset`` on, up to its end or a hole.
 
-    Each has its ``records``, how many are ``taken``, and the pull's ``ending`` if it is the last.
-    What is joined by pull is materialised first, so that adaptive execution can split a huge pull.
+    A page says how many records are ``taken``, and the pull's ``ending`` if it is the last. Since
+    it can be too large for a row, it has one per ``index`` and ``record`` (null if it is empty).
     """
+    # What is joined by pull is materialised, so that adaptive execution can split a huge pull.
     open_pulls = materialize(open_pulls)
     offset, page_size, row_limit = F.col("page_offset"), F.col("page_size"), F.col("row_limit")
     taken = F.least("size", page_size, row_limit - offset).cast("int")
@@ -91,13 +92,14 @@ def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
         .agg(F.min("offset").alias("stop"))
     )
     records = F.slice(F.from_json("body", "array<string>"), 1, F.col("taken"))
+    each_record = F.posexplode_outer(records).alias("index", "record")
     # The hint keeps the bodies, which are far larger than their compressed files, from a broadcast.
     return (
         candidates.join(stops, "pull_id")
         .where(offset <= F.col("stop"))
         .hint("shuffle_hash")
         .join(answers.select("page_id", "body"), "page_id")
-        .select("pull_id", "feed", "page_offset", "taken", "ending", records.alias("records"))
+        .select("pull_id", "feed", "page_offset", "taken", "ending", each_record)
     )
 
 
@@ -201,10 +203,14 @@ class Downloads:
 
     def _progress_of(self, pulls: DataFrame) -> DataFrame:
         commits = self._pages.history()
-        return pull_progress(pulls, self._pages.read(commits) if commits else None)
+        return pull_progress(pulls, self._page_heads(commits) if commits else None)
+
+    def _page_heads(self, commits: list[Commit]) -> DataFrame:
+        """The first row of each page."""
+        return self._pages.read(commits).where(F.isnull("index") | (F.col("index") == 0))
 
     def _lines_finished_by(self, commit: Commit) -> DataFrame:
-        finished = self._pages.read([commit]).where(F.isnotnull("ending")).select("pull_id")
+        finished = self._page_heads([commit]).where(F.isnotnull("ending")).select("pull_id")
         fields = F.substr("record", F.lit(2))
         line = F.concat(
             F.lit('{"_pull_id":'),
@@ -216,7 +222,7 @@ class Downloads:
         )
         return (
             self._pages.read()
+            .where(F.isnotnull("record"))
             .join(finished, "pull_id", "left_semi")
-            .select("*", F.posexplode("records").alias("index", "record"))
             .select("feed", line.alias(LINE))
         )

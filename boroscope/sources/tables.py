@@ -1,6 +1,7 @@
 """Read the raw tables of a data folder, in which table ``x`` is ``x.parquet``."""
 
 from collections.abc import Mapping
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +11,28 @@ from boroscope.sources.feeds import FEEDS
 from boroscope.sources.landing import versioned_records
 from boroscope.sources.store import Table
 
+# Where a job keeps the caches of the feeds within its folder.
+CACHE_FOLDER = "cache"
+
 
 def table_path(data_dir: str, table: str) -> str:
     """The file or folder that holds a table."""
     return files.join(data_dir, f"{table}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    """Whether the folder holds the table itself."""
+    return files.exists(spark, table_path(data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table as it is now. For the table of a feed, the folder may hold its cache instead."""
-    path = table_path(data_dir, table)
-    if files.exists(spark, path):
-        return spark.read.parquet(files.escape_glob(path))
-    for feed in FEEDS.values():
-        cache = Table(spark, files.join(data_dir, feed.name))
-        if feed.table == table and cache.current():
+    """A table as it is now. A feed's cache, in the folder or its ``cache``, can stand in for it."""
+    if has_table(spark, data_dir, table):
+        return spark.read.parquet(files.escape_glob(table_path(data_dir, table)))
+    feeds = (feed.name for feed in FEEDS.values() if feed.table == table)
+    for name, folder in product(feeds, [data_dir, files.join(data_dir, CACHE_FOLDER)]):
+        cache = Table(spark, files.join(folder, name))
+        if cache.current():
             return versioned_records(cache.read())
     raise FileNotFoundError(f"No table {table!r} in {data_dir}")
 

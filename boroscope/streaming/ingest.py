@@ -10,6 +10,7 @@ from boroscope.sources.cache import cache_label
 from boroscope.sources.feeds import FEEDS, Feed
 from boroscope.sources.landing import CORRUPT, LINE, parse_lines
 from boroscope.sources.store import DELTA
+from boroscope.sources.tables import CACHE_FOLDER
 from boroscope.streaming.job import StreamJob
 from boroscope.workspace import concurrently, materialize
 
@@ -23,7 +24,7 @@ class LandingIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.caches = {name: self.table("cache", name) for name in FEEDS}
+        self.caches = {name: self.table(CACHE_FOLDER, name) for name in FEEDS}
         self.quarantine = self.table("quarantine")
         self._blanks = self.table("blank_lines")
 

@@ -205,3 +205,24 @@ def test_a_quiet_hour_can_be_the_riskier_one(run):
         (3, 1, pytest.approx(2.5)),
         (8, 3, pytest.approx(0.75 / 0.9)),
     ]
+
+
+def test_a_request_with_several_faults_is_doubtful_once(run):
+    states = [
+        ("Closed", "2024-01-01T12:00"),
+        ("Open", None),
+        (None, None),
+        ("closed ", "soon"),
+        ("Pending", "1900-01-01"),
+        ("Closed", "2099-12-31"),
+    ]
+    requests = numbered(request, ({"status": s, "closed_date": closed} for s, closed in states))
+    audit = run("request_consistency_audit", service_requests=requests)
+    assert tuples(audit) == [("ROADS", 6, 1, 1, 1, 1, 3, 0.5)]
+
+
+def test_resent_counts_are_surplus_but_exact_copies_are_not(run):
+    sent = [("00", "5"), ("00", "5"), ("15", "7"), ("15", "07"), ("30", "3"), ("30", "18")]
+    counts = [count(f"2024-01-01T08:{minute}", volume) for minute, volume in sent]
+    audit = run("traffic_correction_audit", traffic_counts=counts)
+    assert tuples(audit) == [("Queens", 2024, 3, 2, 1, 40, 10, 0.25)]

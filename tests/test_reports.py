@@ -82,6 +82,19 @@ def test_commands_take_a_feed_from_its_source_to_the_report(spark, tmp_path, cap
     assert main(["query", "top_complaint_types", *from_cache]) == 1
 
 
+def test_queries_on_a_report_start_from_its_clean_tables(spark, tmp_path):
+    (tmp_path / "traffic.jsonl").write_text("\n".join(map(json.dumps, COUNTS * 2)))
+    output = str(tmp_path / "out")
+    folders = ["--landing", str(tmp_path), "--output", output]
+    assert main(["report", "--feeds", "traffic", *folders]) == 0
+
+    yearly = catalog.queries()["yearly_traffic_trend"](spark, output)
+    assert tuples(yearly) == [(2024, "Queens", 12)]
+    assert all("/clean_traffic/" in path for path in yearly.inputFiles())
+    daily = catalog.queries()["counter_daily_traffic"](spark, output)
+    assert tuples(daily, "total_volume") == [(12,)]
+
+
 def test_a_later_download_amends_records_that_have_no_version(spark, tmp_path):
     source = f"collisions={tmp_path.as_uri()}/{{offset}}.json"
     folders = ["--downloads", str(tmp_path / "downloads")]
