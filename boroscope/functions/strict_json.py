@@ -6,6 +6,9 @@ two-element array that ends in a marker: only if the marker arrives in second pl
 one whole value. That takes a single pass of ``from_json``.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
@@ -16,6 +19,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _ERROR,
 }
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 class StrictJson:
@@ -51,3 +55,15 @@ class StrictJson:
     def value(parsed: Column) -> Column:
         """The parsed value; meaningful only where ``is_valid``."""
         return F.get(parsed[_VALUES], 0)
+
+
+def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
+    """JSON text with quotes around the bare numbers of some fields; invalid text stays invalid.
+
+    Read into a text field, a bare number would be respelled: ``1e3`` as ``1000.0``, and
+    ``12345678.5`` as ``1.23456785E7``. Plain integers come through, so most text is left alone.
+    """
+    names = "|".join(map(re.escape, fields))
+    field_and_number = rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
+    quoted = F.regexp_replace(text, field_and_number, '$1"$2"')
+    return F.when(text.rlike(r'"\s*+:\s*+(?:-0|-?\d++[.eE])'), quoted).otherwise(text)

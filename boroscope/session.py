@@ -3,6 +3,8 @@
 The library works in any session that it is handed; these are the settings it runs best with.
 """
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -43,6 +45,9 @@ MODE_SETTINGS = {
     },
 }
 
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
 
 def session_settings(mode: str, overrides: Mapping[str, str] | None = None) -> dict[str, str]:
     """The settings of a ``local`` or ``cluster`` session."""
@@ -59,12 +64,23 @@ def open_session(mode: str = "local", overrides: Mapping[str, str] | None = None
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within a ``with`` block, supply the settings that the session's owner has left open."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    """Within a ``with`` block, supply the settings that the session's owner has left open.
+
+    Where the blocks of several threads overlap, a setting stays until the last of them ends.
+    """
+    with _borrowers_lock:
+        borrowed = [
+            name for name in defaults if _borrowers[spark, name] or not spark.conf.get(name, None)
+        ]
+        for name in borrowed:
+            spark.conf.set(name, defaults[name])
+            _borrowers[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _borrowers_lock:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)

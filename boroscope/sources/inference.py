@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Collection
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from boroscope.operators.columns import SchemaError
+from boroscope.session import default_settings
 from boroscope.sources import files
 from boroscope.sources.landing import CORRUPT, LINE, RECORD, with_record
 from boroscope.sources.store import Table
@@ -46,31 +47,6 @@ _COLUMN_TYPES = {
 _NAME_OR_TYPE = re.compile(rf"`(?:[^`]|``)*`|\w+:|({'|'.join(_COLUMN_TYPES)})(?:\(\d+,\d+\))?")
 
 
-def profile_fields(lines: DataFrame) -> DataFrame:
-    """Per ``feed`` and top-level ``field_name``: ``field_type``, ``filled_rows`` and ``shape``.
-
-    ``shape`` spells out nested types, in the notation of ``schema_of_variant``.
-    """
-    shape = F.col("shape")
-    field_type = (
-        F.when(shape.isin("BIGINT", "DOUBLE", "BOOLEAN"), F.lower(shape))
-        .when(shape.startswith("DECIMAL"), "double")
-        .when(shape.startswith("OBJECT"), "struct")
-        .when(shape.startswith("ARRAY"), "array")
-        .otherwise("string")
-    )
-    return (
-        with_record(lines, MapType(StringType(), VariantType()))
-        .select("feed", F.explode(RECORD).alias("field_name", "value"))
-        .groupBy("feed", "field_name")
-        .agg(
-            F.schema_of_variant_agg("value").alias("shape"),
-            F.count_if(F.isnotnull("value") & ~F.is_variant_null("value")).alias("filled_rows"),
-        )
-        .select("feed", "field_name", field_type.alias("field_type"), "filled_rows", "shape")
-    )
-
-
 def parse_undeclared(lines: DataFrame) -> DataFrame:
     """As ``parse_lines``, with every field that occurs in the lines of one feed."""
     _, schemas = _infer_schemas(lines.withColumn("feed", F.lit("")))
@@ -97,8 +73,9 @@ def cache_with_inferred_schemas(lines: DataFrame, cache_dir: str) -> DataFrame:
 
 
 def _infer_schemas(lines: DataFrame) -> tuple[DataFrame, dict[str, StructType]]:
-    """The result of ``profile_fields``, and the schema that it gives each feed."""
-    profile, size = materialize_measured(profile_fields(lines), fields=F.count("*"))
+    """The profile of the fields, and the schema that it gives each feed."""
+    with default_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        profile, size = materialize_measured(_profile_fields(lines), fields=F.count("*"))
     if size["fields"] > MAX_FIELDS:
         raise SchemaError(f"{size['fields']} fields are too many for tables; declare a schema")
     schemas: dict[str, StructType] = defaultdict(StructType)
@@ -107,15 +84,61 @@ def _infer_schemas(lines: DataFrame) -> tuple[DataFrame, dict[str, StructType]]:
     return profile, schemas
 
 
+def _profile_fields(lines: DataFrame) -> DataFrame:
+    """Per ``feed`` and top-level ``field_name``: ``field_type``, ``filled_rows`` and ``shape``.
+
+    ``shape`` spells out nested types, in the notation of ``schema_of_variant``.
+    """
+    shape = F.col("shape")
+    field_type = (
+        F.when(shape.isin("BIGINT", "DOUBLE", "BOOLEAN"), F.lower(shape))
+        .when(shape.startswith("DECIMAL"), "double")
+        .when(shape.startswith("OBJECT"), "struct")
+        .when(shape.startswith("ARRAY"), "array")
+        .otherwise("string")
+    )
+    return (
+        with_record(lines, MapType(StringType(), VariantType()))
+        .select("feed", F.inline(_last_of_each_name(F.col(RECORD))).alias("field_name", "value"))
+        .groupBy("feed", "field_name")
+        .agg(
+            F.schema_of_variant_agg("value").alias("shape"),
+            F.count_if(F.isnotnull("value") & ~F.is_variant_null("value")).alias("filled_rows"),
+        )
+        .select("feed", "field_name", field_type.alias("field_type"), "filled_rows", "shape")
+    )
+
+
+def _last_of_each_name(record: Column) -> Column:
+    """The entries of a parsed object, in which JSON allows a name to come more than once."""
+    names, entries = F.map_keys(record), F.map_entries(record)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
 def _typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Fields are read as text and typed one by one, so that no value can spoil its line."""
+    parsed = with_record(lines, StructType([StructField(n, StringType()) for n in schema.names]))
     # Casting goes by position, and so can tell apart names that differ only in case.
-    parsed = with_record(lines, schema)
     storable = _with_distinct_names(parsed.schema[RECORD].dataType, taken=parsed.columns)
     record = F.col(RECORD).cast(storable)
-    fields = (record[name].alias(name) for name in storable.names[: len(schema)])
+    fields = (
+        _typed(record[name], field.dataType).alias(name)
+        for name, field in zip(storable.names, schema)
+    )
     return parsed.select(*fields, "*").drop(RECORD)
 
 
+def _typed(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType | ArrayType):
+        return F.from_json(text, data_type).cast(_with_distinct_names(data_type))
+    return text.try_cast(data_type)
+
+
 def _column_type(shape: str) -> DataType:
     """Numbers with a point are doubles; mixed, empty and always-null values are text."""
     ddl = _NAME_OR_TYPE.sub(lambda found: _COLUMN_TYPES.get(found[1], found[0]), shape)

@@ -1,5 +1,6 @@
 """Landed JSON lines: where they lie, and how they are read against a declared schema."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 from boroscope.functions.parsing import is_blank
-from boroscope.functions.strict_json import StrictJson
+from boroscope.functions.strict_json import StrictJson, quote_numbers
 from boroscope.operators.columns import normalise_names, stack, with_required
 from boroscope.operators.dedupe import VERSION
 from boroscope.sources import files
@@ -71,14 +72,18 @@ class LandingFolder:
         return files.join(files.escape_glob(self._path), f"{{{feed_name},{feed_name}.jsonl}}")
 
 
-def with_record(lines: DataFrame, shape: StructType | MapType) -> DataFrame:
+def with_record(
+    lines: DataFrame, shape: StructType | MapType, as_written: Sequence[str] = ()
+) -> DataFrame:
     """Replace ``raw_line`` by a ``_record`` of this shape, and skip blank lines.
 
-    A line that is not exactly one JSON object has none, and is kept in ``corrupt_record``.
+    A line that is not exactly one JSON object has none, and is kept in ``corrupt_record``. The text
+    fields named in ``as_written`` keep the spelling of a number.
     """
     reader, parsed = StrictJson(shape), F.col("_parsed")
+    text = quote_numbers(F.col(LINE), as_written) if as_written else F.col(LINE)
     return (
-        with_required(lines.where(~is_blank(F.col(LINE))), _parsed=reader.parse(LINE))
+        with_required(lines.where(~is_blank(F.col(LINE))), _parsed=reader.parse(text))
         .withColumn(RECORD, F.when(reader.is_valid(parsed), reader.value(parsed)))
         .select(
             RECORD, F.when(F.isnull(RECORD), F.col(LINE)).alias(CORRUPT), *lines.drop(LINE).columns
@@ -94,9 +99,12 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     any value as its JSON text, an integer field takes only integers, and other fields take what
     can be cast to their type.
     """
-    parsed = with_record(lines, StructType([_lenient(field) for field in schema]))
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    lenient = StructType()
+    for name in schema.names:
+        lenient.add(name, StringType() if name in texts else VariantType())
     fields = (_declared(F.col(RECORD)[field.name], field) for field in schema)
-    return parsed.select(*fields, "*").drop(RECORD)
+    return with_record(lines, lenient, as_written=texts).select(*fields, "*").drop(RECORD)
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -126,11 +134,6 @@ def versioned_records(parsed: DataFrame) -> DataFrame:
     return records.withColumn(VERSION, F.coalesce(stated, LINE_NUMBER)).drop(LINE_NUMBER)
 
 
-def _lenient(field: StructField) -> StructField:
-    is_text = isinstance(field.dataType, StringType)
-    return field if is_text else StructField(field.name, VariantType())
-
-
 def _declared(value: Column, field: StructField) -> Column:
     if isinstance(field.dataType, IntegralType):
         value = F.when(F.schema_of_variant(value) == "BIGINT", value)

@@ -5,7 +5,9 @@ from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boroscope.functions.parsing import read_time
 from boroscope.sources import files
 from boroscope.sources.feeds import FEEDS
 from boroscope.sources.landing import versioned_records
@@ -28,7 +30,7 @@ def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as it is now. A feed's cache, in the folder or its ``cache``, can stand in for it."""
     if has_table(spark, data_dir, table):
-        return spark.read.parquet(files.escape_glob(table_path(data_dir, table)))
+        return _published_in_utc(spark.read.parquet(files.escape_glob(table_path(data_dir, table))))
     feeds = (feed.name for feed in FEEDS.values() if feed.table == table)
     for name, folder in product(feeds, [data_dir, files.join(data_dir, CACHE_FOLDER)]):
         cache = Table(spark, files.join(folder, name))
@@ -45,7 +47,14 @@ def stream_table(
     # A plain path would have to be a folder; a pattern also matches a table that is one file.
     pattern = files.join(files.escape_glob(str(data_dir)), f"{{{table}.parquet}}")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return _published_in_utc(reader.parquet(pattern))
+
+
+def _published_in_utc(rows: DataFrame) -> DataFrame:
+    """Some tools store ``published_at`` without a zone; like all such times, it is UTC."""
+    if ("published_at", "timestamp_ntz") not in rows.dtypes:
+        return rows
+    return rows.withColumn("published_at", read_time(F.col("published_at").cast("string")))
 
 
 def population_table(spark: SparkSession, residents: Mapping[str, int]) -> DataFrame:

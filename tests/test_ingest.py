@@ -2,6 +2,7 @@ import gzip
 import json
 import logging
 from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 from pyspark.sql.types import StructType
@@ -58,6 +59,35 @@ def test_text_fields_take_any_value(spark):
     assert found == [*values.values(), "true", '{"a":[1]}', None]
 
 
+def test_bare_numbers_keep_their_spelling(spark):
+    numbers = ["40.70", "1e3", "0.00001", "12345678.5", "-0", "1E+999"]
+    lookalike = ', "id": 1.50}'
+    lines = [f'{{"other": 1.0 , "id" : {value} }}' for value in [*numbers, json.dumps(lookalike)]]
+    found = [text for text, _ in parsed(spark, lines, record_schema(["id"]))]
+    assert found == [*numbers, lookalike]
+
+
+def test_lines_are_corrupt_exactly_if_a_strict_reader_refuses_them(spark):
+    # A made-up record, corrupted on purpose by a few random edits.
+    good = """{"row_id": 12, "id": "o'é\\"x", "vol": -10.5e3, "n": [{"vol": 0.5}], "t": true}"""
+    random, lines = Random(1), set()
+    for _ in range(20_000):
+        line = good
+        for at in random.sample(range(len(good)), random.choice([1, 2])):
+            stray = random.choice(["", *'{}[],:"\\ 0-.e+/tn\t\x0b\x00'])
+            line = line[:at] + stray + line[at + random.randrange(2) :]
+        lines.add(line)
+
+    def is_refused(line):
+        try:
+            return not isinstance(json.loads(line), dict)
+        except ValueError:
+            return True
+
+    corrupt = {row[-1] for row in parsed(spark, lines, record_schema(["row_id", "id", "vol"]))}
+    assert corrupt == {None, *filter(is_refused, lines)}
+
+
 def test_a_version_number_must_be_an_integer_but_never_spoils_its_line(spark):
     values = ["7", str(2**63 - 1), str(2**63), '"7"', "7.0", "7e0", "true", "[7]", "null"]
     lines = [f'{{"row_id": {value}, "id": "kept"}}' for value in values]
@@ -185,3 +215,18 @@ def test_inferred_caches_hold_every_field(spark, tmp_path):
         {"n": 1, "x": 1.0, "big": 2.0**70, "mixed": "1", "empty": "{}", "Case": "A"},
         {"n": 2, "x": 1.0, "mixed": "1", "case_": "b", "a.b`": True, "list": []},
     ]
+
+
+def test_a_repeated_field_counts_once_with_its_last_value(spark, tmp_path):
+    objects = [
+        '{"a": "first", "b": 1, "a": 2}',
+        '{"b": true, "b": null}',
+        '{"a": 3, "nested": {"k": 1, "k": 2}}',
+    ]
+    lines = [("traffic", line) for line in objects]
+    found = cache_with_inferred_schemas(
+        spark.createDataFrame(lines, "feed string, raw_line string"), tmp_path
+    )
+    assert tuples(found) == infer_in_python(lines)
+    cached = FeedCache(spark, tmp_path, infer_schemas=True).load("traffic")
+    assert tuples(cached, "a", "b", "nested.k") == [(None, None, None), (2, 1, None), (3, None, 2)]

@@ -1,5 +1,6 @@
 import json
 import logging
+from contextlib import ExitStack
 
 import pytest
 
@@ -7,7 +8,7 @@ from boroscope import catalog
 from boroscope.cli import main
 from boroscope.operators.columns import SchemaError
 from boroscope.plans.queries import city_report_run
-from boroscope.session import session_settings
+from boroscope.session import default_settings, session_settings
 from boroscope.sources.store import Table
 from tests.comparison import assert_same_table, run_sql
 from tests.rows import count, crash, frame, records, tuples, write_tables
@@ -161,3 +162,13 @@ def test_cluster_mode_leaves_the_master_to_the_submitter():
     assert "spark.master" not in session_settings("cluster")
     with pytest.raises(ValueError, match="local, cluster"):
         session_settings("cloud")
+
+
+def test_a_borrowed_setting_stays_until_its_last_user_is_done(spark):
+    defaults = {"boroscope.trial": "on", "spark.sql.shuffle.partitions": "1"}
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, defaults))
+        with default_settings(spark, defaults):
+            first.close()
+            assert [spark.conf.get(name) for name in defaults] == ["on", "8"]
+    assert [spark.conf.get(name, None) for name in defaults] == [None, "8"]

@@ -3,6 +3,8 @@
 from random import Random
 from unittest.mock import patch
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -170,3 +172,15 @@ def test_a_running_stream_does_not_pile_up_old_states(spark, tmp_path, monkeypat
     counts = job.catch_up(stream_table(spark, data_dir, "service_requests", files_per_batch=1))
     assert tuples(counts, "complaints") == [(4,)]
     assert [commit.number for commit in job.summary.table.history()] == [2, 3]
+
+
+def test_times_of_publication_without_a_zone_are_utc(spark, settings, tmp_path):
+    moments = ["2024-01-08T10:00:00", "2024-01-08T10:00:00.000001"]
+    rows = [request(n, published_at=utc(at).replace(tzinfo=None)) for n, at in enumerate(moments)]
+    rows = [row | {"closed_date": ""} for row in rows]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "service_requests.parquet")
+    with settings({"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        published = tuples(read_table(spark, tmp_path, "service_requests"), "published_at")
+        counts = queries.stream_hourly_complaints(spark, tmp_path)
+    assert published == [(utc(at),) for at in moments]
+    assert tuples(counts, "complaints", "late_complaints") == [(2, 1)]
