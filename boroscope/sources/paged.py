@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 REJECTED, FAILED, COMPLETE, LIMIT_REACHED = "rejected", "failed", "complete", "limit_reached"
 STATES = (COMPLETE, LIMIT_REACHED, FAILED, REJECTED)
+# The numbers of up to this many pulls that finish together are broadcast.
+MAX_BROADCAST_PULLS = 2_000_000
 
 
 def pull_progress(pulls: DataFrame, pages: DataFrame | None) -> DataFrame:
@@ -209,8 +211,16 @@ class Downloads:
         """The first row of each page."""
         return self._pages.read(commits).where(F.isnull("index") | (F.col("index") == 0))
 
-    def _lines_finished_by(self, commit: Commit) -> DataFrame:
+    def _records_finished_by(self, commit: Commit) -> DataFrame:
+        """If the records must be shuffled at all, then by page, which spreads a huge pull."""
         finished = self._page_heads([commit]).where(F.isnotnull("ending")).select("pull_id")
+        records = self._pages.read().where(F.isnotnull("record"))
+        if finished.count() <= MAX_BROADCAST_PULLS:
+            return records.join(F.broadcast(finished), "pull_id", "left_semi")
+        pages = self._page_heads(self._pages.history()).join(finished, "pull_id", "left_semi")
+        return records.join(pages, ["pull_id", "page_offset"], "left_semi")
+
+    def _lines_finished_by(self, commit: Commit) -> DataFrame:
         fields = F.substr("record", F.lit(2))
         line = F.concat(
             F.lit('{"_pull_id":'),
@@ -220,9 +230,4 @@ class Downloads:
             F.when(fields == "}", "").otherwise(","),
             fields,
         )
-        return (
-            self._pages.read()
-            .where(F.isnotnull("record"))
-            .join(finished, "pull_id", "left_semi")
-            .select("feed", line.alias(LINE))
-        )
+        return self._records_finished_by(commit).select("feed", line.alias(LINE))

@@ -46,7 +46,11 @@ def landed(downloads):
     return by_pull
 
 
-def test_a_restart_continues_failed_pulls_and_leaves_finished_ones(spark, tmp_path, pulls, caplog):
+@pytest.mark.parametrize("broadcast_pulls", [0, 1_000])
+def test_a_restart_continues_failed_pulls_and_leaves_finished_ones(
+    spark, tmp_path, monkeypatch, caplog, pulls, broadcast_pulls
+):
+    monkeypatch.setattr(paged, "MAX_BROADCAST_PULLS", broadcast_pulls)
     progress = Downloads(spark, tmp_path).advance(pulls, answers(spark, [0, 2, 6]))
     assert tuples(progress, *PROGRESS) == [
         (1, "failed", 2, 4, 4),
