@@ -112,12 +112,14 @@ def valid_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull(CORRUPT)).drop(CORRUPT)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, earlier_partitions: int = 0) -> DataFrame:
     """Give each line of a ``Landing`` a negative number of its own, rising in the order of reading.
 
     The lines come straight from their files, so a task that runs again gives the same numbers.
+    Each partition takes a range of 2**33, and those of ``earlier_partitions`` are left out.
     """
-    return lines.withColumn(LINE_NUMBER, F.monotonically_increasing_id() + F.lit(-(2**63)))
+    first = -(2**63) + earlier_partitions * 2**33
+    return lines.withColumn(LINE_NUMBER, F.monotonically_increasing_id() + F.lit(first))
 
 
 def versioned_records(parsed: DataFrame) -> DataFrame:

@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from boroscope.functions.arithmetic import sum_or_zero
 from boroscope.functions.parsing import is_blank
 from boroscope.operators.columns import stack
+from boroscope.operators.dedupe import VERSION
 from boroscope.sources.cache import cache_label
 from boroscope.sources.feeds import FEEDS, Feed
-from boroscope.sources.landing import CORRUPT, LINE, parse_lines
+from boroscope.sources.landing import CORRUPT, LINE, number_lines, parse_lines
 from boroscope.sources.store import DELTA
 from boroscope.sources.tables import CACHE_FOLDER
 from boroscope.streaming.job import StreamJob
 from boroscope.workspace import concurrently, materialize
 
+# A batch numbers its lines in at most this many partitions, so the next knows where to start.
+_PARTITIONS_PER_BATCH = 1_024
+
 
 class LandingIngest(StreamJob):
     """Appends records to their feed's cache and corrupt lines to quarantine; counts blank lines.
@@ -33,7 +37,10 @@ class LandingIngest(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         def cache_records(feed: Feed) -> DataFrame:
-            parsed = materialize(parse_lines(batch.where(F.col("feed") == feed.name), feed.schema))
+            lines = batch.where(F.col("feed") == feed.name).coalesce(_PARTITIONS_PER_BATCH)
+            if VERSION in feed.fields:
+                lines = number_lines(lines, batch_id * _PARTITIONS_PER_BATCH)
+            parsed = materialize(parse_lines(lines, feed.schema))
             records = parsed.where(F.isnull(CORRUPT)).drop("feed")
             self.caches[feed.name].commit(records, DELTA, batch_id, cache_label(feed.schema))
             return parsed.select("feed", "file_name", F.col(CORRUPT).alias(LINE))

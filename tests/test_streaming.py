@@ -1,5 +1,6 @@
 """Each stream gets its rows shuffled, in several batches, with a stop in between."""
 
+import json
 from random import Random
 from unittest.mock import patch
 
@@ -164,6 +165,16 @@ def test_each_landing_file_is_ingested_once(spark, tmp_path):
     assert tuples(read_table(spark, work / "cache", "traffic_counts"), "id") == [("1",), ("2",)]
 
 
+def test_a_later_file_amends_records_that_have_no_version(spark, tmp_path):
+    (tmp_path / "requests").mkdir()
+    for name, statuses in (("b", ["Open", "Assigned"]), ("a", ["Closed"])):
+        versions = (request(None, status=status, published_at=None) for status in statuses)
+        (tmp_path / "requests" / name).write_text("\n".join(map(json.dumps, versions)))
+        assert main(["ingest", "--landing", str(tmp_path), "--work", str(tmp_path / "work")]) == 0
+    clean = catalog.queries()["clean_requests"](spark, tmp_path / "work")
+    assert tuples(clean, "status") == [("Closed",)]
+
+
 def test_a_running_stream_does_not_pile_up_old_states(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(HourlyComplaints, "grace_batches", 1)
     for part in range(4):
