@@ -40,8 +40,9 @@ def _contract(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
         edges=F.count("*"),
     )
     blocks = max(1, math.ceil(size["edges"] / edges_per_task))
+    dealt = ranked.repartitionByRange(blocks, "high", "low") if blocks > 1 else ranked.coalesce(1)
     merged = materialize(
-        ranked.repartitionByRange(blocks, "high", "low").mapInArrow(
+        dealt.mapInArrow(
             partial(_merge_blocks, edges_per_task=edges_per_task), "node bigint, root bigint"
         )
     )
@@ -85,12 +86,16 @@ def _merge_block(edges: pa.Table) -> pa.RecordBatch:
     numbered = pa.array(ends).dictionary_encode()
     nodes = numbered.dictionary.to_numpy()
     left, right = np.split(numbered.indices.to_numpy(), 2)
+    root = unite(np.arange(len(nodes), dtype=left.dtype), left, right)
+    return pa.record_batch({"node": nodes, "root": nodes[root]})
+
 
-    root = np.arange(len(nodes), dtype=left.dtype)
-    while len(left):
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Add edges to a graph in memory, given as the lowest node that each node is connected to."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
+        root = root.copy()
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root[root], root):
             root = root[root]
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
-    return pa.record_batch({"node": nodes, "root": nodes[root]})
+    return root
