@@ -26,9 +26,8 @@ from boroscope.llm.ngram_model import (
     ngram_hashes,
     windows,
 )
-from boroscope.llm.parcels import PARCELS, Records, Route, in_blocks
+from boroscope.llm.parcels import PARCELS, Records, Route, in_blocks, merged
 from boroscope.llm.scratch import Scratch
-from boroscope.llm.spans import run_starts
 from boroscope.operators.columns import stack
 
 # For counts of 1, 2, and 3 or more, where a corpus is too small to estimate them.
@@ -72,14 +71,6 @@ def _words(start: int, end: int) -> list[str]:
     return [f"w{back}" for back in range(start, end)]
 
 
-def _merged(hashes: np.ndarray, labels: Records, amounts: Records) -> Records:
-    """One record for each distinct hash, in their order: its labels, then its summed amounts."""
-    order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    sums = (np.add.reduceat(amount[order], starts, dtype=np.int64) for amount in amounts)
-    return [*(label[order[starts]] for label in labels), *sums]
-
-
 def _count(
     docs: DataFrame, order: int, min_count: int, shard_bits: int, layout: Layout
 ) -> DataFrame:
@@ -94,7 +85,7 @@ def _count(
         lambda records: ngram_hashes(records[:-1]),
         shard_bits,
         layout.hop_bits,
-        combine=lambda records: _merged(ngram_hashes(records[:-1]), records[:-1], records[-1:]),
+        combine=lambda records: merged(ngram_hashes(records[:-1]), records[:-1], records[-1:]),
     )
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,7 +103,7 @@ def _count(
     def merge_shard(parcels: pa.Table) -> pa.Table:
         *words, counts = route.combine(route.unpack(parcels["parcel"]))
         frequent = (column[counts >= min_count] for column in (*words, counts, counts))
-        shorter = _merged(ngram_hashes(words[:-1]), words[:-1], [counts, np.ones_like(counts)])
+        shorter = merged(ngram_hashes(words[:-1]), words[:-1], [counts, np.ones_like(counts)])
         spectrum = np.bincount(np.minimum(counts, 5), minlength=5)[1:5], np.arange(1, 5)
         return pa.concat_tables([rows(*frequent), rows(*shorter), rows(*spectrum)])
 
@@ -221,8 +212,8 @@ def _sorted_arrays(entries: DataFrame, shard_bits: int, layout: Layout) -> DataF
 
     def build(parcels: pa.Table) -> pa.Table:
         hashes, *amounts = route.unpack(parcels["parcel"])
-        merged = zip(_merged(hashes, [hashes], amounts), types)
-        arrays = [[column.astype(kind).tobytes()] for column, kind in merged]
+        summed = zip(merged(hashes, [hashes], amounts), types)
+        arrays = [[column.astype(kind).tobytes()] for column, kind in summed]
         return pa.table([parcels["shard"][:1], *arrays], ["shard", "hashes", "weights", "counts"])
 
     sent = entries.mapInArrow(partial(_send_entries, route=route), PARCELS)

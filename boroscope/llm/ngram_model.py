@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boroscope.llm.batches import slices, together
-from boroscope.llm.parcels import HOP_BITS, PARCELS, Records, Route, in_blocks
+from boroscope.llm.parcels import HOP_BITS, PARCELS, Records, Route, in_blocks, merged
 from boroscope.llm.spans import GOLDEN, Texts, mix, owners_of, run_starts
 from boroscope.sources import files
 
@@ -119,13 +119,23 @@ def perplexities(docs: DataFrame, model: NgramModel, layout: Layout = Layout())
     served = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
     tables = model.shards.select(F.explode(served).alias("shard"), "hashes", "weights")
     meeting = tables.unionByName(questions, allowMissingColumns=True)
-    answers = together(meeting, "shard", F.isnull("hashes")).mapInArrow(
-        partial(_answer, route=route), "id bigint, weight bigint, predicted bigint"
-    )
-    mean_weight = F.sum("weight") / F.sum("predicted") + model.word_weight
-    return answers.groupBy(F.nullif("id", F.lit(_NULL_ID)).alias("doc_id")).agg(
-        F.exp(-mean_weight / UNITS_PER_NAT).alias("perplexity")
+    back = Route(
+        [np.int64] * 3,
+        lambda records: mix(records[0].view(np.uint64)),
+        shard_bits,
+        layout.hop_bits,
+        combine=lambda records: merged(records[0], records[:1], records[1:]),
     )
+    answer = partial(_answer, route=route, back=back)
+    answers = together(meeting, "shard", F.isnull("hashes")).mapInArrow(answer, PARCELS)
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        ids, weights, predicted = back.combine(back.unpack(parcels["parcel"]))
+        perplexity = np.exp(-(weights / predicted + word_weight) / UNITS_PER_NAT)
+        return pa.table({"doc_id": pa.array(ids, mask=ids == _NULL_ID), "perplexity": perplexity})
+
+    word_weight, by_shard = model.word_weight, back.deliver(answers).groupBy("shard")
+    return by_shard.applyInArrow(add_up, "doc_id bigint, perplexity double")
 
 
 def _head(shards: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +200,9 @@ def _ask(
     return map(route.send, in_blocks(records(), _BLOCK_RECORDS))
 
 
-def _answer(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.RecordBatch]:
+def _answer(
+    batches: Iterator[pa.RecordBatch], route: Route, back: Route
+) -> Iterator[pa.RecordBatch]:
     """Sum each parcel by document. A shard's table, if it has one, comes before its parcels."""
     tables, no_table = {}, (np.zeros(0), np.zeros(0))
 
@@ -209,5 +221,4 @@ def _answer(batches: Iterator[pa.RecordBatch], route: Route) -> Iterator[pa.Reco
                 words = np.add.reduceat(predicted, starts, dtype=np.int64)
                 yield [column[(weight | words) != 0] for column in (ids[starts], weight, words)]
 
-    for block in in_blocks(sums(), _BLOCK_RECORDS // 16):
-        yield pa.record_batch(block, ["id", "weight", "predicted"])
+    return map(back.send, in_blocks(sums(), _BLOCK_RECORDS))

@@ -43,6 +43,14 @@ def in_blocks(chunks: Iterable[Records], size: int) -> Iterator[Records]:
         yield _joined(held)
 
 
+def merged(keys: np.ndarray, labels: Records, amounts: Records) -> Records:
+    """One record for each distinct key, in their order: its labels, then its summed amounts."""
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    sums = (np.add.reduceat(amount[order], starts, dtype=np.int64) for amount in amounts)
+    return [*(label[order[starts]] for label in labels), *sums]
+
+
 def _joined(chunks: Iterable[Records]) -> Records:
     return [np.concatenate(parts) for parts in zip(*chunks)]
 
