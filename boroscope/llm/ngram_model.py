@@ -30,7 +30,7 @@ UNITS_PER_NAT = 2**16
 SHARDS = "shard bigint, hashes binary, weights binary, counts binary"
 BOUNDARY = 0
 # Within its shard, an n-gram is known by this many further bits of its hash.
-_FINGERPRINT_BITS = 32
+_FINGERPRINT_BITS = 36
 _BLOCK_RECORDS = 2**20
 _NULL_ID = -(2**63)
 
