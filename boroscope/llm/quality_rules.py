@@ -13,11 +13,10 @@ from boroscope.llm import kneser_ney
 from boroscope.llm.ngram_model import NgramModel, perplexities
 from boroscope.llm.scratch import Scratch
 from boroscope.llm.text_statistics import with_counts
-from boroscope.operators.percentiles import nearest_rank_percentiles
 
 BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-# Keeps a document that lies right on a limit inside it, through ``log`` and ``exp``.
-_ROUNDING = 1e-9
+# Log perplexities are counted in steps of this size, which bounds what a language's tally holds.
+_STEP = 0.001
 
 
 @dataclass(frozen=True)
@@ -81,13 +80,12 @@ def apply_rules(
 
 
 def language_bands(scored: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """``min_perplexity`` and ``max_perplexity`` for each ``lang``, from its exact percentiles."""
-    logs = scored.select("lang", F.log("perplexity").alias("surprise"))
-    percents = {"lowest": rules.most_predictable_percent, "low": 25, "high": 75}
-    marks = nearest_rank_percentiles(logs, ["lang"], "surprise", percents, band_width=1e-4)
-    reach = F.greatest(rules.fence * (F.col("high") - F.col("low")), F.log(F.lit(rules.min_ratio)))
-    return marks.select(
-        "lang",
-        F.exp(F.least(F.col("low") - reach, F.col("lowest") - _ROUNDING)).alias("min_perplexity"),
-        F.exp(F.col("high") + reach).alias("max_perplexity"),
+    """``min_perplexity`` and ``max_perplexity`` for each ``lang``, from all of its documents."""
+    shares = [rules.most_predictable_percent / 100, 0.25, 0.75]
+    steps = F.percentile(F.floor(F.log("perplexity") / _STEP), shares)
+    lowest, low, high = (F.floor(steps[at]) * _STEP for at in range(3))
+    reach = F.greatest(rules.fence * (high - low), F.log(F.lit(rules.min_ratio)))
+    return scored.groupBy("lang").agg(
+        F.exp(F.least(low - reach, lowest)).alias("min_perplexity"),
+        F.exp(high + reach).alias("max_perplexity"),
     )
