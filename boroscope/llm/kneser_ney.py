@@ -33,6 +33,8 @@ from boroscope.operators.columns import stack
 # For counts of 1, 2, and 3 or more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _BLOCK_RECORDS = 2**21
+# In this format a column of ascending ids takes half the space.
+_DELTA_ENCODED = {"parquet.writer.version": "v2"}
 
 
 def fit(
@@ -44,7 +46,8 @@ def fit(
     spark, shard_bits = docs.sparkSession, layout.shard_bits(docs)
     with Scratch(spark, "ngrams") as scratch:
         with Scratch(spark, "ngram-counts") as counting:
-            counted = counting.store(_count(docs, order, min_count, shard_bits, layout))
+            counts = _count(docs, order, min_count, shard_bits, layout)
+            counted = counting.store(counts, **_DELTA_ENCODED)
             grams = _all_lengths(counted, order, scratch)
             spectra = _spectra(counted, grams, order)
         word_weight, entries = _estimate(grams, spectra, min_count, scratch)
@@ -98,7 +101,8 @@ def _count(
         unused = [np.zeros(len(count), np.uint32)] * (order - len(words))
         ids = {name: word.view(np.int32) for name, word in zip(_words(0, order), words + unused)}
         length = np.full(len(count), len(words), np.int32)
-        return pa.table({"length": length, **ids, "count": count, "adjusted": adjusted})
+        table = pa.table({"length": length, **ids, "count": count, "adjusted": adjusted})
+        return table.sort_by("w0")
 
     def merge_shard(parcels: pa.Table) -> pa.Table:
         *words, counts = route.combine(route.unpack(parcels["parcel"]))

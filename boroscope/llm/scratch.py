@@ -31,11 +31,11 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         files.remove_folder(self._spark, self._folder)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute the rows once. Spark knows the size of the result, and can prune its columns."""
         path = files.join(self._folder, str(next(self._numbers)))
         with default_settings(self._spark, RELEASE_SHUFFLES):
-            rows.write.parquet(path, compression="zstd")
+            rows.write.options(**options).parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(files.escape_glob(path))
 
     def store_measured(
