@@ -8,7 +8,6 @@ here.
 import json
 import re
 from array import array
-from functools import cache
 from itertools import count
 from string import ascii_letters
 
@@ -19,8 +18,7 @@ from tokenizers import Tokenizer
 
 from boroscope.llm.backtracking import BacktrackingEncoder
 from boroscope.llm.spans import WHITE_SPACE, binary_array, byte_class, raw_bytes
-
-CACHED_WORDS = 900_000
+from boroscope.llm.word_cache import WordCache
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 and up.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -63,7 +61,7 @@ class Codec:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = ((vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs)
         self._encoder = BacktrackingEncoder(alphabet, merges)
-        self._word_ids = cache(self._encode_word)
+        self._word_ids = WordCache(self._encode_word)
 
         self._joins_with_spaces = spec["decoder"] is None
         self._table = self._decoding_table(vocabulary)
@@ -75,12 +73,10 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in one array, and the bounds of each text's. Null is empty."""
-        if self._word_ids.cache_info().currsize > CACHED_WORDS:
-            self._word_ids.cache_clear()
         words, word_bounds = _cut_after_words(texts)
         distinct = words.dictionary_encode()
-        encoded = list(map(self._word_ids, distinct.dictionary.to_numpy(zero_copy_only=False)))
-        ids, id_bounds = raw_bytes(pa.array(encoded, pa.large_binary()).take(distinct.indices))
+        encoded = self._word_ids.look_up(distinct.dictionary)
+        ids, id_bounds = raw_bytes(encoded.take(distinct.indices))
         return ids.view(np.int32), id_bounds[word_bounds] // 4
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
