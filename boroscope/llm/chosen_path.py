@@ -105,10 +105,11 @@ def find_candidates(sets: DataFrame, search: Search, scratch: Scratch) -> Candid
         depths += [depth] * runs
 
     members = stack(small).drop("first").join(sets.select("node", "sketch"), "node")
-    # Buckets of like size side by side waste the least work in the comparison.
+    # Buckets of like size side by side waste the least work in the comparison. The order is total,
+    # so a task that runs again gives the same forest.
     compared = (
         members.repartition("path")
-        .sortWithinPartitions("size", "path")
+        .sortWithinPartitions("size", "path", "node")
         .mapInArrow(partial(_brute_force, min_agreement=search.min_agreement()), "a long, b long")
     )
     stars = [rows.select(F.col("node").alias("a"), F.col("first").alias("b")) for rows in dense]

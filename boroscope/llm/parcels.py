@@ -77,7 +77,8 @@ class Route:
         """Take sent parcels over any further hops, after which ``shard`` is their final shard."""
         for bits in range(self.hop_bits, self.shard_bits, self.hop_bits):
             # A coarse shard is dealt into lots as large as a final shard, and each is split finer.
-            lot = F.pmod(F.xxhash64("parcel"), F.lit(2 ** (self.shard_bits - bits)))
+            # A task that runs again may pack other parcels, so the lot goes by the task.
+            lot = F.spark_partition_id() % 2 ** (self.shard_bits - bits)
             finer = partial(self._repack, bits=min(self.shard_bits, bits + self.hop_bits))
             lots = parcels.withColumn("lot", lot).groupBy("shard", "lot")
             parcels = lots.applyInArrow(lambda table: finer(table), PARCELS)
