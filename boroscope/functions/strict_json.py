@@ -6,20 +6,23 @@ two-element array that ends in a marker: only if the marker arrives in second pl
 one whole value. That takes a single pass of ``from_json``.
 """
 
-import re
-from collections.abc import Iterable
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
 
-_VALUES, _MARKER, _ERROR = "_wrapped_values", "_end_of_text", "_parse_error"
+# These are random, so that no data can hold them, by chance or on purpose.
+_MARKER, _ERROR, _SHIELD = (f"_{secrets.token_hex(12)}" for _ in range(3))
+_VALUES = "_wrapped_values"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _ERROR,
 }
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A value that Spark would pass through a double, or whose sign it would lose.
+_FRAGILE_NUMBER = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
 
 
 class StrictJson:
@@ -57,13 +60,21 @@ class StrictJson:
         return F.get(parsed[_VALUES], 0)
 
 
-def quote_numbers(text: Column, fields: Iterable[str]) -> Column:
-    """JSON text with quotes around the bare numbers of some fields; invalid text stays invalid.
+def has_fragile_number(text: Column) -> Column:
+    """Whether JSON text may hold a bare number that reading it as text would respell.
 
-    Read into a text field, a bare number would be respelled: ``1e3`` as ``1000.0``, and
-    ``12345678.5`` as ``1.23456785E7``. Plain integers come through, so most text is left alone.
+    ``1e3`` would come out as ``1000.0``, and ``12345678.5`` as ``1.23456785E7``. Integers are safe.
     """
-    names = "|".join(map(re.escape, fields))
-    field_and_number = rf'([{{,]\s*+"(?:{names})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])'
-    quoted = F.regexp_replace(text, field_and_number, '$1"$2"')
-    return F.when(text.rlike(r'"\s*+:\s*+(?:-0|-?\d++[.eE])'), quoted).otherwise(text)
+    return text.rlike(rf"[:,\[]\s*+{_FRAGILE_NUMBER}")
+
+
+def shield_numbers(text: Column) -> Column:
+    """Valid JSON text with every fragile number, at any depth, made a marked string."""
+    passed = rf'(?:[^"\d-]++|{_STRING}|(?!{_FRAGILE_NUMBER})[\d.eE+-]++)*+'
+    return F.regexp_replace(text, rf"\G({passed})({_FRAGILE_NUMBER})", f'$1"{_SHIELD}$2{_SHIELD}"')
+
+
+def unshield_numbers(text: Column) -> Column:
+    """Text that was read out of ``shield_numbers``, with its numbers as they were written."""
+    restored = F.regexp_replace(text, rf'"?{_SHIELD}([\d.eE+-]++){_SHIELD}"?', "$1")
+    return F.when(text.contains(_SHIELD), restored).otherwise(text)

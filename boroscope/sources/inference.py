@@ -3,11 +3,13 @@
 One aggregation over all lines of all feeds finds every field and the type that fits all of its
 values. Unlike the inference in ``spark.read.json``, it takes nothing from lines that are not
 exactly one object, and keeps fields whose names differ only in case or that are always empty.
+
+A feed can have any number of fields, but a table cannot have any number of columns. The fields
+that are filled most often get one, and all others are kept as text in the map ``other_fields``.
 """
 
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Collection
 from urllib.parse import quote
 
@@ -23,16 +25,27 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from boroscope.operators.columns import SchemaError
+from boroscope.functions.strict_json import shield_numbers, unshield_numbers
 from boroscope.session import default_settings
 from boroscope.sources import files
-from boroscope.sources.landing import CORRUPT, LINE, RECORD, with_record
+from boroscope.sources.landing import (
+    CORRUPT,
+    LINE,
+    RECORD,
+    SHIELDED,
+    shielded_fields,
+    text_fields,
+    with_record,
+)
 from boroscope.sources.store import Table
-from boroscope.workspace import Tally, concurrently, materialize_measured
+from boroscope.workspace import Tally, concurrently, materialize
 
 log = logging.getLogger(__name__)
 
-MAX_FIELDS = 20_000
+MAX_COLUMNS = 1_000
+OTHER_FIELDS = "other_fields"
+# A nested field whose type takes more characters than this to spell out is kept as JSON text.
+_MAX_SHAPE_LENGTH = 50_000
 # The label of a cache that holds whatever fields its lines had.
 INFERRED = "inferred"
 
@@ -49,8 +62,7 @@ _NAME_OR_TYPE = re.compile(rf"`(?:[^`]|``)*`|\w+:|({'|'.join(_COLUMN_TYPES)})(?:
 
 def parse_undeclared(lines: DataFrame) -> DataFrame:
     """As ``parse_lines``, with every field that occurs in the lines of one feed."""
-    _, schemas = _infer_schemas(lines.withColumn("feed", F.lit("")))
-    return _typed_records(lines, schemas[""])
+    return _typed_records(lines, _stored_profile(lines.withColumn("feed", F.lit(""))))
 
 
 def cache_with_inferred_schemas(lines: DataFrame, cache_dir: str) -> DataFrame:
@@ -58,30 +70,32 @@ def cache_with_inferred_schemas(lines: DataFrame, cache_dir: str) -> DataFrame:
 
     A ``FeedCache`` that infers schemas serves the caches from ``cache_dir``.
     """
-    spark = lines.sparkSession
-    profile, schemas = _infer_schemas(lines)
+    spark, profile = lines.sparkSession, _stored_profile(lines)
 
     def cache(feed_name: str) -> None:
-        own_lines = lines.where(F.col("feed") == feed_name).select(LINE)
-        records = _typed_records(own_lines, schemas[feed_name]).where(F.isnull(CORRUPT))
-        tally = Tally(records, records=F.count("*"))
+        is_own = F.col("feed") == feed_name
+        records = _typed_records(lines.where(is_own).select(LINE), profile.where(is_own))
+        tally = Tally(records.where(F.isnull(CORRUPT)), records=F.count("*"))
         Table(spark, files.join(cache_dir, _folder_name(feed_name))).replace(tally.rows, INFERRED)
         log.info("%s: cached %d records", feed_name, tally.result()["records"])
 
-    concurrently(spark, cache, list(schemas))
+    concurrently(spark, cache, [feed for (feed,) in profile.select("feed").distinct().collect()])
     return profile.drop("shape")
 
 
-def _infer_schemas(lines: DataFrame) -> tuple[DataFrame, dict[str, StructType]]:
-    """The profile of the fields, and the schema that it gives each feed."""
+def _stored_profile(lines: DataFrame) -> DataFrame:
     with default_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        profile, size = materialize_measured(_profile_fields(lines), fields=F.count("*"))
-    if size["fields"] > MAX_FIELDS:
-        raise SchemaError(f"{size['fields']} fields are too many for tables; declare a schema")
-    schemas: dict[str, StructType] = defaultdict(StructType)
-    for field in sorted(profile.collect()):
-        schemas[field.feed].add(field.field_name, _column_type(field.shape))
-    return profile, schemas
+        return materialize(_profile_fields(lines))
+
+
+def _choose_columns(profile: DataFrame) -> tuple[StructType, bool]:
+    """The columns for one feed's profile, and whether any of its fields is left without one."""
+    shape = F.when(F.length("shape") <= _MAX_SHAPE_LENGTH, F.col("shape")).otherwise("STRING")
+    fullest = profile.orderBy(F.desc("filled_rows"), "field_name").select("field_name", shape)
+    fields, schema = fullest.take(MAX_COLUMNS + 1), StructType()
+    for name, spelled_out in sorted(fields[:MAX_COLUMNS]):
+        schema.add(name, _column_type(spelled_out))
+    return schema, len(fields) > MAX_COLUMNS
 
 
 def _profile_fields(lines: DataFrame) -> DataFrame:
@@ -120,17 +134,32 @@ def _last_of_each_name(record: Column) -> Column:
     return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
 
 
-def _typed_records(lines: DataFrame, schema: StructType) -> DataFrame:
+def _typed_records(lines: DataFrame, profile: DataFrame) -> DataFrame:
     """Fields are read as text and typed one by one, so that no value can spoil its line."""
-    parsed = with_record(lines, StructType([StructField(n, StringType()) for n in schema.names]))
+    schema, has_others = _choose_columns(profile)
+    if has_others:
+        lines = lines.withColumn(OTHER_FIELDS, _fields_besides(schema.names))
+    lines = lines.withColumn(SHIELDED, shielded_fields(F.col(LINE), schema.names))
+    parsed = with_record(lines, text_fields(schema.names))
     # Casting goes by position, and so can tell apart names that differ only in case.
     storable = _with_distinct_names(parsed.schema[RECORD].dataType, taken=parsed.columns)
-    record = F.col(RECORD).cast(storable)
+    record, shielded = F.col(RECORD).cast(storable), F.col(SHIELDED).cast(storable[: len(schema)])
+    named = parsed.withColumns({RECORD: record, SHIELDED: F.when(F.isnull(CORRUPT), shielded)})
+
+    def text(name: str) -> Column:
+        return F.coalesce(unshield_numbers(F.col(SHIELDED)[name]), F.col(RECORD)[name])
+
     fields = (
-        _typed(record[name], field.dataType).alias(name)
+        _typed(text(name), field.dataType).alias(name)
         for name, field in zip(storable.names, schema)
     )
-    return parsed.select(*fields, "*").drop(RECORD)
+    return named.select(*fields, "*").drop(RECORD, SHIELDED)
+
+
+def _fields_besides(names: Collection[str]) -> Column:
+    fields = F.from_json(shield_numbers(F.col(LINE)), "map<string, string>")
+    others = F.map_filter(fields, lambda name, _: ~name.isin(*names))
+    return F.transform_values(others, lambda _, value: unshield_numbers(value))
 
 
 def _typed(text: Column, data_type: DataType) -> Column:

@@ -15,7 +15,12 @@ from pyspark.sql.types import (
 )
 
 from boroscope.functions.parsing import is_blank
-from boroscope.functions.strict_json import StrictJson, quote_numbers
+from boroscope.functions.strict_json import (
+    StrictJson,
+    has_fragile_number,
+    shield_numbers,
+    unshield_numbers,
+)
 from boroscope.operators.columns import normalise_names, stack, with_required
 from boroscope.operators.dedupe import VERSION
 from boroscope.sources import files
@@ -24,8 +29,10 @@ from boroscope.sources.feeds import FEEDS
 LINE = "raw_line"
 LINE_NUMBER = "_line_number"
 RECORD = "_record"
+SHIELDED = "_shielded"
 CORRUPT = "corrupt_record"
 
+_FIRST_LINE_NUMBER = -(2**63)
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
@@ -37,7 +44,7 @@ class Landing(Protocol):
 
 
 class LandingFolder:
-    """JSON-lines files, plain or compressed: ``<path>/<feed>/`` and ``<path>/<feed>.jsonl``."""
+    """JSON-lines files, plain or compressed: ``<feed>.jsonl``, ``<feed>/`` or ``feed=<feed>/``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -63,27 +70,28 @@ class LandingFolder:
             for name in FEEDS
         )
 
-    def restore(self, archive: DataFrame, feed_name: str) -> None:
-        """Write a feed's files from an archive of lines with ``feed`` and ``raw_line``."""
-        lines = archive.where(F.col("feed") == feed_name).select(LINE)
-        lines.write.text(files.join(self._path, feed_name))
+    def restore(self, archive: DataFrame, *feed_names: str) -> None:
+        """Fill a new folder in one pass over an archive of lines with ``feed`` and ``raw_line``."""
+        lines = archive.where(F.col("feed").isin(*feed_names)).select("feed", LINE)
+        # A blank line gives a feed its folder even if the archive has nothing of it.
+        blanks = self._spark.range(1, numPartitions=1).select(
+            F.explode(F.lit(list(feed_names))), F.lit("")
+        )
+        lines.union(blanks).write.partitionBy("feed").text(self._path)
 
     def _pattern(self, feed_name: str) -> str:
-        return files.join(files.escape_glob(self._path), f"{{{feed_name},{feed_name}.jsonl}}")
+        names = f"{{{feed_name},{feed_name}.jsonl,feed={feed_name}}}"
+        return files.join(files.escape_glob(self._path), names)
 
 
-def with_record(
-    lines: DataFrame, shape: StructType | MapType, as_written: Sequence[str] = ()
-) -> DataFrame:
+def with_record(lines: DataFrame, shape: StructType | MapType) -> DataFrame:
     """Replace ``raw_line`` by a ``_record`` of this shape, and skip blank lines.
 
-    A line that is not exactly one JSON object has none, and is kept in ``corrupt_record``. The text
-    fields named in ``as_written`` keep the spelling of a number.
+    A line that is not exactly one JSON object has none, and is kept in ``corrupt_record``.
     """
     reader, parsed = StrictJson(shape), F.col("_parsed")
-    text = quote_numbers(F.col(LINE), as_written) if as_written else F.col(LINE)
     return (
-        with_required(lines.where(~is_blank(F.col(LINE))), _parsed=reader.parse(text))
+        with_required(lines.where(~is_blank(F.col(LINE))), _parsed=reader.parse(LINE))
         .withColumn(RECORD, F.when(reader.is_valid(parsed), reader.value(parsed)))
         .select(
             RECORD, F.when(F.isnull(RECORD), F.col(LINE)).alias(CORRUPT), *lines.drop(LINE).columns
@@ -91,20 +99,38 @@ def with_record(
     )
 
 
+def shielded_fields(line: Column, names: Sequence[str]) -> Column:
+    """A struct of some fields as text, to be unshielded. Null if the line has nothing to shield."""
+    return F.when(has_fragile_number(line), F.from_json(shield_numbers(line), text_fields(names)))
+
+
+def text_fields(names: Sequence[str]) -> StructType:
+    """The shape of a record whose fields all take any value, as its JSON text."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Replace ``raw_line`` by the fields of ``schema`` and ``corrupt_record``; skip blank lines.
 
     A line is corrupt unless it is exactly one JSON object; it is then kept as it landed, and all
     its fields are null. A value of the wrong type does not make a line corrupt: a text field takes
-    any value as its JSON text, an integer field takes only integers, and other fields take what
-    can be cast to their type.
+    any value as its JSON text, with all numbers as they were written; an integer field takes only
+    integers; and other fields take what can be cast to their type.
     """
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
     lenient = StructType()
     for name in schema.names:
         lenient.add(name, StringType() if name in texts else VariantType())
-    fields = (_declared(F.col(RECORD)[field.name], field) for field in schema)
-    return with_record(lines, lenient, as_written=texts).select(*fields, "*").drop(RECORD)
+
+    def value(name: str) -> Column:
+        if name not in texts:
+            return F.col(RECORD)[name]
+        as_written = F.when(F.isnull(CORRUPT), unshield_numbers(F.col(SHIELDED)[name]))
+        return F.coalesce(as_written, F.col(RECORD)[name])
+
+    parsed = with_record(lines.withColumn(SHIELDED, shielded_fields(F.col(LINE), texts)), lenient)
+    fields = (_declared(value(field.name), field) for field in schema)
+    return parsed.select(*fields, "*").drop(RECORD, SHIELDED)
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -112,16 +138,22 @@ def valid_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull(CORRUPT)).drop(CORRUPT)
 
 
-def number_lines(lines: DataFrame, earlier_partitions: int = 0) -> DataFrame:
+def number_lines(lines: DataFrame, used: int = 0) -> DataFrame:
     """Give each line of a ``Landing`` a negative number of its own, rising in the order of reading.
 
     The lines come straight from their files, so a task that runs again gives the same numbers.
-    Each partition takes a range of 2**33, and those of ``earlier_partitions`` are left out.
+    The lowest ``used`` numbers are left out.
     """
-    first = -(2**63) + earlier_partitions * 2**33
+    first = _FIRST_LINE_NUMBER + used
     return lines.withColumn(LINE_NUMBER, F.monotonically_increasing_id() + F.lit(first))
 
 
+def line_numbers_used(numbered: DataFrame) -> int:
+    """How many numbers later lines must leave out to rank above all of these."""
+    last = numbered.agg(F.max(LINE_NUMBER)).first()[0]
+    return 0 if last is None else last + 1 - _FIRST_LINE_NUMBER
+
+
 def versioned_records(parsed: DataFrame) -> DataFrame:
     """``valid_records``, where the number of a line stands in for a missing ``row_id``.
 

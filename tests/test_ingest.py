@@ -25,6 +25,8 @@ CORRUPT_LINES = [
     '{"id": "a"}, {"id": "b"}',
     '{"id": "a"}]}',
     '{"id": "a"},{}]}',
+    '{"id": "a"},{"_end_of_text":true}]} junk',
+    '{"id": 1.50, 2.5: "a"}',
     '[{"id": "a"}]',
     "{'id': 'a'}",
     '{"id": "O"Hare"}',
@@ -67,6 +69,14 @@ def test_bare_numbers_keep_their_spelling(spark):
     assert found == [*numbers, lookalike]
 
 
+def test_nested_values_keep_their_numbers_as_written(spark):
+    nested = ['{"id":40.5,"n":7,"s":"1.5, \\"2.50\\"]"}', "[1.50,1e3,-0,[-0.0e-0],-7,true]"]
+    nested.append(f'["{"long " * 100_000}",{"1," * 100_000}0.10]')
+    lines = [f'{{"_end_of_text": "x", "id": {value}, "row_id": 7}}' for value in nested]
+    found = parsed(spark, lines, record_schema(["row_id", "id"]))
+    assert found == [(7, value, None) for value in nested]
+
+
 def test_lines_are_corrupt_exactly_if_a_strict_reader_refuses_them(spark):
     # A made-up record, corrupted on purpose by a few random edits.
     good = """{"row_id": 12, "id": "o'é\\"x", "vol": -10.5e3, "n": [{"vol": 0.5}], "t": true}"""
@@ -217,6 +227,19 @@ def test_inferred_caches_hold_every_field(spark, tmp_path):
     ]
 
 
+def test_a_feed_with_very_many_fields_is_profiled_and_cached_whole(spark, tmp_path):
+    objects = [{"id": row, **{f"f{row}_{n}": n / 2 for n in range(500)}} for row in range(50)]
+    lines = [("traffic", json.dumps(fields)) for fields in objects] + [("requests", '{"n": 1}')]
+    found = cache_with_inferred_schemas(
+        spark.createDataFrame(lines, "feed string, raw_line string").coalesce(1), tmp_path
+    )
+    assert tuples(found) == infer_in_python(lines)
+    for row in records(Table(spark, tmp_path / "traffic").read()):
+        others = {name: float(text) for name, text in row.pop("other_fields")}
+        columns = {name: value for name, value in row.items() if value is not None}
+        assert columns | others == objects[row["id"]]
+
+
 def test_a_repeated_field_counts_once_with_its_last_value(spark, tmp_path):
     objects = [
         '{"a": "first", "b": 1, "a": 2}',
