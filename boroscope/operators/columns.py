@@ -5,8 +5,9 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -68,3 +69,9 @@ def named_struct(**fields: object) -> Column:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimiser knows to be empty, so that joins and unions with it fall away."""
+    nulls = (F.lit(None).cast(it.dataType).alias(it.name) for it in StructType.fromDDL(schema))
+    return spark.range(0).select(*nulls).limit(0)

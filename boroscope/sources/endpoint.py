@@ -19,6 +19,7 @@ from boroscope.sources.paged import FAILED, Downloads
 from boroscope.workspace import materialize, ship_with_tasks
 
 PAGE_SIZE = 50_000
+NO_LIMIT = 2**63 - 1
 TOKEN_HEADER = "X-App-Token"
 # The paging parameters of an open-data portal, for an address that does not place its own.
 DEFAULT_PAGING = "$limit={limit}&$offset={offset}&$order=:id"
@@ -77,13 +78,13 @@ def order_pulls(
 ) -> DataFrame:
     """One pull per feed. The same order has the same ``pull_id``, so repeating it resumes it.
 
-    A new ``edition``, such as today's date, orders the feeds afresh.
+    Without a ``row_limit`` a source is read to its end. A new ``edition``, such as today's date,
+    orders the feeds afresh.
     """
-    orders = []
+    orders, limit = [], NO_LIMIT if row_limit is None else row_limit
     for name, endpoint in endpoints.items():
-        limit = feed_named(name).row_limit if row_limit is None else row_limit
         pull_id = int(files.digest(name, endpoint.url, limit, page_size, edition), 16) >> 1
-        orders.append((pull_id, name, limit, min(page_size, limit)))
+        orders.append((pull_id, feed_named(name).name, limit, min(page_size, limit)))
     return spark.createDataFrame(
         orders, "pull_id bigint, feed string, row_limit bigint, page_size int"
     )

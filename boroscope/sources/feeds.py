@@ -17,13 +17,12 @@ def record_schema(fields: Iterable[str]) -> StructType:
 
 @dataclass(frozen=True)
 class Feed:
-    """A published table. ``row_limit`` is how many records a download takes by default."""
+    """A published table."""
 
     name: str
     table: str
     key: str
     fields: tuple[str, ...]
-    row_limit: int
 
     @property
     def schema(self) -> StructType:
@@ -53,7 +52,6 @@ REQUESTS = Feed(
         "channel",
         "resolution_description",
     ),
-    row_limit=500_000,
 )
 
 TRAFFIC = Feed(
@@ -75,7 +73,6 @@ TRAFFIC = Feed(
         "street",
         "segmentid",
     ),
-    row_limit=200_000,
 )
 
 COLLISIONS = Feed(
@@ -100,7 +97,6 @@ COLLISIONS = Feed(
         "vehicle_type_code1",
         "vehicle_type_code2",
     ),
-    row_limit=300_000,
 )
 
 FEEDS = {feed.name: feed for feed in (REQUESTS, TRAFFIC, COLLISIONS)}

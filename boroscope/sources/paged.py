@@ -8,53 +8,36 @@ huge pull spread over the cluster like any others.
 
 import logging
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from boroscope.functions.arithmetic import sum_or_zero
-from boroscope.functions.strict_json import StrictJson
-from boroscope.operators.columns import named_struct, stack, with_required
+from boroscope.functions.strict_json import (
+    StrictJson,
+    has_fragile_number,
+    shield_numbers,
+    unshield_numbers,
+)
+from boroscope.operators.columns import named_struct, no_rows, stack, with_required
 from boroscope.sources import files
 from boroscope.sources.feeds import FEEDS, feed_named
-from boroscope.sources.landing import LINE
-from boroscope.sources.store import DELTA, Commit, Table
-from boroscope.workspace import Tally, materialize
+from boroscope.sources.landing import LINE, text_fields
+from boroscope.sources.store import DELTA, FULL, Commit, Table
+from boroscope.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
 REJECTED, FAILED, COMPLETE, LIMIT_REACHED = "rejected", "failed", "complete", "limit_reached"
 STATES = (COMPLETE, LIMIT_REACHED, FAILED, REJECTED)
-# The numbers of up to this many pulls that finish together are broadcast.
+# The numbers of up to this many pulls are broadcast.
 MAX_BROADCAST_PULLS = 2_000_000
 
-
-def pull_progress(pulls: DataFrame, pages: DataFrame | None) -> DataFrame:
-    """``pulls`` with the ``state``, ``pages``, ``records`` and ``resume_offset`` that they reached.
-
-    ``pages`` has a row per page taken so far. A pull that has more to read counts as failed.
-    """
-    if pages is None:
-        taken = pulls.withColumns(
-            {"pages": F.lit(0), "records": F.lit(0), "ending": F.lit(None).cast("string")}
-        )
-    else:
-        per_pull = pages.groupBy("pull_id").agg(
-            F.count("*").alias("pages"),
-            sum_or_zero("taken").alias("records"),
-            F.max("ending").alias("ending"),
-        )
-        taken = pulls.join(per_pull, "pull_id", "left").fillna(0, ["pages", "records"])
-
-    acceptable = F.col("feed").isin(*FEEDS) & (F.col("page_size") >= 1) & (F.col("row_limit") >= 1)
-    state = F.when(acceptable, F.coalesce("ending", F.lit(FAILED))).otherwise(REJECTED)
-    return taken.select(
-        *pulls.columns,
-        state.alias("state"),
-        F.col("pages").cast("long"),
-        F.col("records").cast("long"),
-        F.when(state == FAILED, F.col("records").cast("long")).alias("resume_offset"),
-    )
+# A pull's pages lie in the commits from its ``first_commit`` to its ``last_commit``.
+_PROGRESS = (
+    "pull_id bigint, feed string, state string, pages bigint, records bigint, "
+    "resume_offset bigint, first_commit int, last_commit int"
+)
 
 
 def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
@@ -62,9 +45,11 @@ def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
 
     A page says how many records are ``taken``, and the pull's ``ending`` if it is the last. Since
     it can be too large for a row, it has one per ``index`` and ``record`` (null if it is empty).
+    The answers to other pulls are not parsed.
     """
     # What is joined by pull is materialised, so that adaptive execution can split a huge pull.
-    open_pulls = materialize(open_pulls)
+    open_pulls, size = materialize_measured(open_pulls, pulls=F.count("*"))
+    answers = _of_pulls(answers, open_pulls, size["pulls"])
     offset, page_size, row_limit = F.col("page_offset"), F.col("page_size"), F.col("row_limit")
     taken = F.least("size", page_size, row_limit - offset).cast("int")
     ending = F.when(offset + taken >= row_limit, LIMIT_REACHED).when(taken < page_size, COMPLETE)
@@ -93,7 +78,7 @@ def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
         .groupBy("pull_id")
         .agg(F.min("offset").alias("stop"))
     )
-    records = F.slice(F.from_json("body", "array<string>"), 1, F.col("taken"))
+    records = F.slice(F.from_json(_shielded("body"), "array<string>"), 1, F.col("taken"))
     each_record = F.posexplode_outer(records).alias("index", "record")
     # The hint keeps the bodies, which are far larger than their compressed files, from a broadcast.
     return (
@@ -102,9 +87,29 @@ def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
         .hint("shuffle_hash")
         .join(answers.select("page_id", "body"), "page_id")
         .select("pull_id", "feed", "page_offset", "taken", "ending", each_record)
+        .withColumn("record", unshield_numbers(F.col("record")))
     )
 
 
+def _of_pulls(rows: DataFrame, pulls: DataFrame, pull_count: int) -> DataFrame:
+    numbers = pulls.select("pull_id")
+    few = pull_count <= MAX_BROADCAST_PULLS
+    return rows.join(F.broadcast(numbers) if few else numbers, "pull_id", "left_semi")
+
+
+def _shielded(name: str) -> Column:
+    text = F.col(name)
+    return F.when(has_fragile_number(text), shield_numbers(text)).otherwise(text)
+
+
+def _is_acceptable() -> Column:
+    return F.col("feed").isin(*FEEDS) & (F.col("page_size") >= 1) & (F.col("row_limit") >= 1)
+
+
+def _is_finished() -> Column:
+    return F.col("state").isin(COMPLETE, LIMIT_REACHED)
+
+
 def with_page_size(answers: DataFrame) -> DataFrame:
     """Add the ``size`` of each usable answer: one with status 200 and an array of objects."""
     reader, parsed = StrictJson(ArrayType(StructType())), F.col("parsed")
@@ -138,96 +143,137 @@ class Downloads:
 
     Only the pages come from outside; the rest follows from them and catches up after a stop. The
     records of a pull land together, in one commit, and only once the pull has finished. A landed
-    line is the whole record with ``_pull_id`` and ``_position`` put in front, so that many small
-    pulls can share a file and a large one can fill many.
+    line is one record with all its fields and values as they were sent, and nothing else.
+
+    Carrying on reads the progress, a row per pull, and only those pages that are new or belong to
+    a pull that has just finished. A feed of which nothing has landed is an error, unless
+    ``allow_empty`` is set.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, allow_empty: bool = False):
         self._spark = spark
+        self._allow_empty = allow_empty
         self._pages = Table(spark, files.join(path, "pages"))
         self._progress = Table(spark, files.join(path, "progress"))
         self._landed = _LineFiles(spark, files.join(path, "landed"))
 
+    def progress(self) -> DataFrame:
+        """``state``, ``pages``, ``records`` and ``resume_offset`` of every pull ever ordered here.
+
+        A pull that has more to read counts as failed.
+        """
+        return self._stored_progress().drop("first_commit", "last_commit")
+
     def open_pulls(self, pulls: DataFrame) -> DataFrame:
-        """The pulls that have more to read, each with its ``resume_offset``."""
-        return self._progress_of(pulls).where(F.col("state") == FAILED)
+        """The pulls that have more to read, each with its ``pages`` and ``resume_offset``."""
+        self._catch_up(pulls)
+        known = self._stored_progress().select("pull_id", "state", "pages", "resume_offset")
+        return (
+            pulls.where(_is_acceptable())
+            .select("pull_id", "feed", "row_limit", "page_size")
+            .join(known, "pull_id", "left")
+            .where(~_is_finished().eqNullSafe(True))
+            .drop("state")
+            .fillna(0, ["pages", "resume_offset"])
+        )
 
     def advance(self, pulls: DataFrame, answers: DataFrame) -> DataFrame:
         """Carry unfinished pulls on as far as ``answers`` allow, and land those that finish.
 
         ``pulls`` has ``pull_id``, ``feed``, ``row_limit`` and ``page_size``. ``answers`` has a
         unique ``page_id``, ``pull_id``, ``page_offset``, ``http_status`` and ``body``. Returns the
-        stored progress of every pull.
+        stored progress of these pulls.
         """
         new_pages = take_pages(self.open_pulls(pulls), answers)
         self._pages.commit(new_pages, DELTA, self._pages.last_number() + 1)
-
-        landed = self._landed.last_number()
-        for commit in self._pages.history():
-            if commit.number > landed:
-                self._landed.commit(self._lines_finished_by(commit), DELTA, commit.number)
-
-        progress = self._progress_of(pulls).select(
-            "pull_id", "feed", "state", "pages", "records", "resume_offset"
-        )
-        tally = Tally(progress, **{state: F.count_if(F.col("state") == state) for state in STATES})
-        stored = self._progress.replace(tally.rows)
-        counts = tally.result()
-        level = logging.WARNING if counts[FAILED] or counts[REJECTED] else logging.INFO
-        log.log(level, "Pulls by state: %s; see %s", counts, self._progress.path)
-        return stored
+        self._catch_up(pulls)
+        return self.progress().join(pulls, "pull_id", "left_semi")
 
     def lines(self, feed_name: str) -> DataFrame:
         """The landed lines of a feed's finished pulls in ``raw_line``, earlier landings first."""
-        folders = self._landed_folders(feed_name)
-        if not folders:
-            raise FileNotFoundError(f"No finished pull has landed records of feed {feed_name!r}")
-        return stack(map(self._spark.read.text, folders)).toDF(LINE)
+        folder = f"feed={feed_named(feed_name).name}"
+        paths = [files.join(commit.path, folder) for commit in self._landed.history()]
+        landed = [files.escape_glob(path) for path in paths if files.exists(self._spark, path)]
+        if landed:
+            return stack(map(self._spark.read.text, landed)).toDF(LINE)
+        if self._allow_empty:
+            return no_rows(self._spark, f"{LINE} string")
+        raise FileNotFoundError(f"No finished pull has landed records of feed {feed_name!r}")
+
+    def landed_records(self) -> DataFrame:
+        """Every landed line as ``record``, with its ``pull_id``, ``position`` and ``feed``."""
+        finished = self.progress().where(_is_finished())
+        position = (F.col("page_offset") + F.col("index")).alias("position")
+        return (
+            self._pages.read()
+            .where(F.isnotnull("record"))
+            .join(finished, "pull_id", "left_semi")
+            .select("pull_id", position, "feed", "record")
+        )
 
     def landed_keys(self) -> DataFrame:
-        """``pull_id``, ``position``, ``feed`` and ``record_key`` of every landed record."""
-        return stack(
-            self._spark.read.text(self._landed_folders(feed.name))
-            .select(F.json_tuple("value", "_pull_id", "_position", feed.key))
-            .select(
-                F.col("c0").try_cast("long").alias("pull_id"),
-                F.col("c1").try_cast("long").alias("position"),
-                F.lit(feed.name).alias("feed"),
-                F.col("c2").alias("record_key"),
-            )
-            for feed in FEEDS.values()
+        """``landed_records`` with each record's key as ``record_key``, in place of the record."""
+        keys = F.from_json(_shielded("record"), text_fields([feed.key for feed in FEEDS.values()]))
+        own = (F.when(F.col("feed") == name, keys[feed.key]) for name, feed in FEEDS.items())
+        return (
+            self.landed_records()
+            .withColumn("record", F.coalesce(*own))
+            .withColumn("record_key", unshield_numbers(F.col("record")))
+            .drop("record")
         )
 
-    def _landed_folders(self, feed_name: str) -> list[str]:
-        folder = f"feed={feed_named(feed_name).name}"
-        paths = [files.join(commit.path, folder) for commit in self._landed.history()]
-        return [files.escape_glob(path) for path in paths if files.exists(self._spark, path)]
-
-    def _progress_of(self, pulls: DataFrame) -> DataFrame:
-        commits = self._pages.history()
-        return pull_progress(pulls, self._page_heads(commits) if commits else None)
-
-    def _page_heads(self, commits: list[Commit]) -> DataFrame:
-        """The first row of each page."""
-        return self._pages.read(commits).where(F.isnull("index") | (F.col("index") == 0))
-
-    def _records_finished_by(self, commit: Commit) -> DataFrame:
-        """If the records must be shuffled at all, then by page, which spreads a huge pull."""
-        finished = self._page_heads([commit]).where(F.isnotnull("ending")).select("pull_id")
-        records = self._pages.read().where(F.isnotnull("record"))
-        if finished.count() <= MAX_BROADCAST_PULLS:
-            return records.join(F.broadcast(finished), "pull_id", "left_semi")
-        pages = self._page_heads(self._pages.history()).join(finished, "pull_id", "left_semi")
-        return records.join(pages, ["pull_id", "page_offset"], "left_semi")
-
-    def _lines_finished_by(self, commit: Commit) -> DataFrame:
-        fields = F.substr("record", F.lit(2))
-        line = F.concat(
-            F.lit('{"_pull_id":'),
-            F.col("pull_id").cast("string"),
-            F.lit(',"_position":'),
-            (F.col("page_offset") + F.col("index")).cast("string"),
-            F.when(fields == "}", "").otherwise(","),
-            fields,
+    def _stored_progress(self) -> DataFrame:
+        current = self._progress.current()
+        return self._progress.read(current) if current else no_rows(self._spark, _PROGRESS)
+
+    def _catch_up(self, pulls: DataFrame) -> None:
+        settled = self._progress.last_number()
+        for commit in self._pages.history():
+            if commit.number > settled:
+                self._settle(commit, pulls)
+
+    def _settle(self, commit: Commit, pulls: DataFrame) -> None:
+        """Land the pulls that a commit of pages finishes, and only then record their progress."""
+        just_finished = _is_finished() & (F.col("last_commit") == commit.number)
+        progress, counts = materialize_measured(
+            self._progress_after(commit, pulls),
+            finishing=F.count_if(just_finished),
+            first_commit=F.min(F.when(just_finished, F.col("first_commit"))),
+            **{state: F.count_if(F.col("state") == state) for state in STATES},
+        )
+        if counts["finishing"]:
+            since = range(counts["first_commit"], commit.number + 1)
+            pages = self._pages.read([it for it in self._pages.history() if it.number in since])
+            records = _of_pulls(pages, progress.where(just_finished), counts["finishing"])
+            self._landed.commit(records.select("feed", "record").dropna(), DELTA, commit.number)
+        self._progress.commit(progress, FULL, commit.number)
+
+        by_state = {state: counts[state] for state in STATES}
+        level = logging.INFO if counts[COMPLETE] == sum(by_state.values()) else logging.WARNING
+        log.log(level, "Pulls by state: %s; see %s", by_state, self._progress.path)
+
+    def _progress_after(self, commit: Commit, pulls: DataFrame) -> DataFrame:
+        state = F.col("state")
+        furthest = F.array_position(F.lit(list(STATES)), state)
+        ordered = pulls.select(
+            "pull_id", "feed", F.when(_is_acceptable(), FAILED).otherwise(REJECTED).alias("state")
+        )
+        gained = (
+            self._pages.read([commit])
+            .where(F.isnull("index") | (F.col("index") == 0))
+            .select("pull_id", "feed", "ending", F.lit(1), "taken")
+            .toDF("pull_id", "feed", "state", "pages", "records")
+            .withColumns(dict.fromkeys(["first_commit", "last_commit"], F.lit(commit.number)))
+            .fillna(FAILED, "state")
+        )
+        return (
+            stack([self._stored_progress(), ordered, gained])
+            .groupBy("pull_id")
+            .agg(
+                *(F.min_by(name, furthest).alias(name) for name in ("feed", "state")),
+                *(sum_or_zero(name).alias(name) for name in ("pages", "records")),
+                F.min("first_commit").alias("first_commit"),
+                F.max("last_commit").alias("last_commit"),
+            )
+            .withColumn("resume_offset", F.when(state == FAILED, F.col("records")))
         )
-        return self._records_finished_by(commit).select("feed", line.alias(LINE))

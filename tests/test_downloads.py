@@ -8,6 +8,7 @@ import pytest
 from boroscope.sources import paged
 from boroscope.sources.endpoint import Endpoint, download, order_pulls
 from boroscope.sources.paged import Downloads
+from boroscope.sources.store import Table
 from tests.rows import frame, tuples
 from tests.stops import Stopped, stop_at_write
 
@@ -39,10 +40,10 @@ def answers(spark, offsets, served=RECORDS):
 
 def landed(downloads):
     """The landed records of each pull, in the order of the source."""
-    lines = [json.loads(line) for (line,) in downloads.lines("traffic").collect()]
-    by_pull = {}
-    for record in sorted(lines, key=lambda record: record.pop("_position")):
-        by_pull.setdefault(record.pop("_pull_id"), []).append(record)
+    listed, by_pull = downloads.landed_records(), {}
+    assert tuples(listed, "record") == tuples(downloads.lines("traffic"))
+    for pull_id, _, line in tuples(listed, "pull_id", "position", "record"):
+        by_pull.setdefault(pull_id, []).append(json.loads(line))
     return by_pull
 
 
@@ -78,6 +79,48 @@ def test_a_landing_that_was_stopped_is_hidden_and_made_up_for(spark, tmp_path, p
     assert landed(downloads) == {1: RECORDS, 2: RECORDS[:3]}
 
 
+def test_records_land_as_they_were_sent(spark, tmp_path, pulls):
+    sent = [
+        '{"id":12345678.5,"vol":12345678.0,"n":[1e3,{"x":-0}],"long":0.12345678901234567890123}',
+        '{"id":"a: 1.50]","_position":77,"_pull_id":9}',
+    ]
+    bodies = enumerate([f"[{sent[0]},\n {sent[1]}]", "[]"])
+    fields = {"pull_id": 1, "http_status": 200}
+    pages = [{"page_id": n, "page_offset": 2 * n, "body": body, **fields} for n, body in bodies]
+    downloads = Downloads(spark, tmp_path)
+    downloads.advance(pulls, frame(spark, "feed_pages", pages))
+    assert tuples(downloads.lines("traffic")) == sorted(zip(sent))
+    assert tuples(downloads.landed_keys(), "pull_id", "position", "record_key") == [
+        (1, 0, "12345678.5"),
+        (1, 1, "a: 1.50]"),
+    ]
+
+
+def test_a_later_order_keeps_the_earlier_progress_and_touches_none_of_its_pages(
+    spark, tmp_path, pulls
+):
+    every_answer = answers(spark, [0, 2, 4, 6])
+    Downloads(spark, tmp_path).advance(pulls.where("pull_id = 1"), every_answer)
+
+    downloads = Downloads(spark, tmp_path)
+    with (
+        patch.object(paged, "with_page_size", wraps=paged.with_page_size) as parse,
+        patch.object(Table, "read", autospec=True, side_effect=Table.read) as read,
+    ):
+        progress = downloads.advance(pulls.where("pull_id = 2"), every_answer)
+    assert tuples(progress, *PROGRESS) == [(2, "limit_reached", 2, 3, None)]
+    assert tuples(downloads.progress(), "pull_id", "records") == [(1, 7), (2, 3)]
+    assert set(tuples(parse.call_args.args[0], "pull_id")) == {(2,)}
+    page_reads = [args[1] for args, _ in read.call_args_list if args[0].path.endswith("pages")]
+    assert {commit.number for commits in page_reads for commit in commits} == {1}
+
+
+def test_a_pull_has_no_row_limit_unless_one_is_ordered(spark):
+    endpoints = {"traffic": Endpoint("file:///made-up")}
+    assert order_pulls(spark, endpoints).first()["row_limit"] > 10**18
+    assert order_pulls(spark, endpoints, row_limit=7).first()["row_limit"] == 7
+
+
 def test_a_download_stops_at_a_missing_page_and_resumes_there(spark, tmp_path):
     def serve(*offsets):
         for offset in offsets:
