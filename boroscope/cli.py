@@ -5,15 +5,17 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boroscope import catalog
 from boroscope.collisions.severity import CENSUS_POPULATION
 from boroscope.operators.columns import SchemaError
-from boroscope.plans.reports import ReportSettings, report_city
+from boroscope.plans.from_source import report_from_source
+from boroscope.plans.reports import ReportSettings, choose_feeds, report_city
 from boroscope.session import MODE_SETTINGS, open_session
 from boroscope.sources import files
 from boroscope.sources.cache import FeedCache
@@ -43,18 +45,35 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return options.run(open_session(options.mode, dict(options.conf)), options)
-    except (AnalysisException, FileNotFoundError, SchemaError) as problem:
+    except (AnalysisException, DownloadError, FileNotFoundError, SchemaError) as problem:
         log.error("%s", problem)
         return 1
 
 
-def _download(spark: SparkSession, options: argparse.Namespace) -> int:
-    token = os.environ.get(TOKEN_VARIABLE)
-    endpoints = {feed: Endpoint(url, token) for feed, url in options.sources}
-    pulls = order_pulls(spark, endpoints, options.row_limit, options.page_size, options.edition)
-    progress = download(Downloads(spark, options.downloads), pulls, endpoints, options.connections)
+class DownloadError(RuntimeError):
+    """A pull did not reach the end of its source or its row limit."""
+
+
+def _endpoints(options: argparse.Namespace) -> dict[str, Endpoint]:
+    return {feed: Endpoint(url, os.environ.get(TOKEN_VARIABLE)) for feed, url in options.sources}
+
+
+def _orders(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return order_pulls(
+        spark, _endpoints(options), options.row_limit, options.page_size, options.edition
+    )
+
+
+def _fetch(downloads: Downloads, options: argparse.Namespace, pulls: DataFrame) -> None:
+    progress = download(downloads, pulls, _endpoints(options), options.connections)
     progress.show(truncate=False)
-    return 0 if progress.where(F.col("state").isin(FAILED, REJECTED)).isEmpty() else 1
+    if not progress.where(F.col("state").isin(FAILED, REJECTED)).isEmpty():
+        raise DownloadError("Not every pull has finished; run the same command again to resume")
+
+
+def _download(spark: SparkSession, options: argparse.Namespace) -> int:
+    _fetch(Downloads(spark, options.downloads), options, _orders(spark, options))
+    return 0
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -65,20 +84,31 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+    if options.sources and options.landing:
+        log.error("The feeds come either from sources or from --landing")
+        return 2
     landing = None
-    if options.downloads:
-        landing = Downloads(spark, options.downloads)
+    if options.downloads or options.sources:
+        landing = Downloads(spark, options.downloads or files.join(options.output, "downloads"))
     elif options.landing:
         landing = LandingFolder(spark, options.landing)
     cache_dir = options.cache or files.join(options.output, CACHE_FOLDER)
     cache = FeedCache(spark, cache_dir, landing, options.data, options.infer_schemas)
-    for feed in dict.fromkeys(options.feeds):
+    feeds = choose_feeds(options.feeds or dict(options.sources) or FEEDS)
+    fetch = partial(_fetch, landing, options)
+
+    if options.refresh and options.sources:
+        fetch(_orders(spark, options))
+    for feed in feeds:
         if options.refresh and not cache.is_delivered(feed):
             cache.refresh(feed)
 
     population = dict(options.population) or CENSUS_POPULATION
     settings = ReportSettings(options.top_types, options.min_collisions, population)
-    report_city(cache, options.output, options.feeds, settings).show(truncate=False)
+    run = report_city
+    if options.sources:
+        run = partial(report_from_source, _orders(spark, options), fetch, landing)
+    run(cache, options.output, feeds, settings).show(truncate=False)
     return 0
 
 
@@ -120,6 +150,15 @@ def _residents(text: str) -> tuple[str, int]:
     return borough, _positive(residents)
 
 
+def _add_sources(arguments: argparse.ArgumentParser, how_many: str) -> None:
+    add = arguments.add_argument
+    add("sources", type=_source, nargs=how_many, metavar="FEED=URL", help="a paged JSON source")
+    add("--row-limit", type=_positive, help="most records to take of each feed (default: all)")
+    add("--page-size", type=_positive, default=PAGE_SIZE)
+    add("--connections", type=_positive, default=8, help="requests at a time")
+    add("--edition", default="", help="any new word orders the feeds afresh")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boroscope", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -135,12 +174,8 @@ def _parser() -> argparse.ArgumentParser:
         return arguments
 
     fetch = command("download", _download, "pull feeds from paged sources; run again to resume")
-    fetch.add_argument("sources", type=_source, nargs="+", metavar="FEED=URL")
+    _add_sources(fetch, how_many="+")
     fetch.add_argument("--downloads", required=True, help="folder for pages, progress and records")
-    fetch.add_argument("--row-limit", type=_positive, help="most records to take of each feed")
-    fetch.add_argument("--page-size", type=_positive, default=PAGE_SIZE)
-    fetch.add_argument("--connections", type=_positive, default=8, help="requests at a time")
-    fetch.add_argument("--edition", default="", help="any new word orders the feeds afresh")
 
     ingest = command("ingest", _ingest, "add the landing files that are new to the feeds' caches")
     ingest.add_argument("--landing", required=True, help=_LANDING_HELP)
@@ -148,12 +183,15 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--interval", help="keep running, and look this often, such as '1 minute'")
 
     report = command("report", _report, "load, clean and analyse feeds; run again to resume")
+    _add_sources(report, how_many="*")
     report.add_argument("--output", required=True, help="folder for the clean tables and results")
-    report.add_argument("--feeds", nargs="+", choices=list(FEEDS), default=list(FEEDS))
+    report.add_argument(
+        "--feeds", nargs="+", choices=list(FEEDS), help="default: those with a source, or else all"
+    )
     report.add_argument("--data", help="folder of feeds that are delivered as Parquet tables")
     landed = report.add_mutually_exclusive_group()
     landed.add_argument("--landing", help=_LANDING_HELP)
-    landed.add_argument("--downloads", help="folder that the download command filled")
+    landed.add_argument("--downloads", help="folder of downloads (with sources: OUTPUT/downloads)")
     report.add_argument("--cache", help="folder for the Parquet caches (default: OUTPUT/cache)")
     report.add_argument("--refresh", action="store_true", help="rebuild the caches first")
     report.add_argument(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boroscope.operators.columns import (
+    SchemaError,
     column_named,
     named_struct,
     normalise_names,
@@ -73,6 +74,13 @@ class Cleaner(ABC):
         require_columns(named, self.mandatory, self.feed_name)
         return named
 
+    def require_checked_fields(self, raw: DataFrame) -> None:
+        """Refuse records of which not one has a checked field, though their schema declares it."""
+        fields = [check.field for check in self.checks]
+        records, *filled = self.conform(raw).agg(*map(F.count, ["*", *fields])).first()
+        if absent := [field for field, count in zip(fields, filled) if records and not count]:
+            raise SchemaError(f"{self.feed_name} lacks mandatory columns: {', '.join(absent)}")
+
     def validate(self, raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The rows that pass every check, with the checked fields typed. Repeats stay."""
         rows = self.conform(raw)

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from boroscope.functions.labels import hour_label, month_label, weekday_label
 from boroscope.operators.columns import stack
 from boroscope.plans.clean_tables import clean_table_name
-from boroscope.plans.reports import report_city, report_feed
+from boroscope.plans.from_source import report_from_source
+from boroscope.plans.reports import ReportSettings, report_city, report_feed
 from boroscope.sources import files
 from boroscope.sources.cache import FeedCache
 from boroscope.sources.feeds import COLLISIONS, FEEDS, REQUESTS, TRAFFIC, Feed
 from boroscope.sources.landing import LandingFolder
+from boroscope.sources.paged import Downloads
 from boroscope.sources.tables import CACHE_FOLDER, read_table
 from boroscope.workspace import concurrently, new_run_folder
 
+_LENIENT = ReportSettings(allow_absent_fields=True)
+
 
 def _stored_results(spark: SparkSession, data_dir: str, feed: Feed, work_dir: str) -> DataFrame:
     """Run a feed's report, and stack its stored results, each with its name in ``result``."""
@@ -23,7 +27,7 @@ def _stored_results(spark: SparkSession, data_dir: str, feed: Feed, work_dir: st
     cache = FeedCache(spark, files.join(output_dir, CACHE_FOLDER), data_dir=data_dir)
     tables = report_feed(cache, feed.name, output_dir)
     del tables[clean_table_name(feed.name)]
-    return stack(rows.withColumn("result", F.lit(name)) for name, rows in tables.items())
+    return stack(table.rows.withColumn("result", F.lit(name)) for name, table in tables.items())
 
 
 def city_report_run(
@@ -81,14 +85,13 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``total`` is the volume for traffic, the number of injured for collisions, and null otherwise.
     """
     folder = new_run_folder(spark, "cold_start")
-    archive = read_table(spark, data_dir, "landing_lines")
     landing = LandingFolder(spark, files.join(folder, "landing"))
+    landing.restore(read_table(spark, data_dir, "landing_lines"), *FEEDS)
     cache = FeedCache(spark, files.join(folder, CACHE_FOLDER), landing)
     amounts = {TRAFFIC.name: F.col("volume"), COLLISIONS.name: F.col("persons_injured")}
 
     def summary(feed_name: str) -> DataFrame:
-        landing.restore(archive, feed_name)
-        clean = report_feed(cache, feed_name, folder)[clean_table_name(feed_name)]
+        clean = report_feed(cache, feed_name, folder, _LENIENT)[clean_table_name(feed_name)].rows
         return clean.groupBy(F.lit(feed_name).alias("feed"), "borough").agg(
             F.count("*").alias("clean_rows"),
             F.min("year").alias("first_year"),
@@ -97,3 +100,16 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return stack(concurrently(spark, summary, FEEDS))
+
+
+def source_to_report_run(spark: SparkSession, data_dir: str, work_dir: str = "") -> DataFrame:
+    """Download each feed that has no cache from the recorded pages, then run the whole report."""
+    folder = work_dir or new_run_folder(spark, "source_to_report")
+    downloads = Downloads(spark, files.join(folder, "downloads"), allow_empty=True)
+    cache = FeedCache(spark, files.join(folder, CACHE_FOLDER), downloads)
+
+    def fetch(pulls: DataFrame) -> None:
+        downloads.advance(pulls, read_table(spark, data_dir, "feed_pages"))
+
+    orders = read_table(spark, data_dir, "feed_pulls")
+    return report_from_source(orders, fetch, downloads, cache, folder, settings=_LENIENT)

@@ -10,11 +10,12 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boroscope.collisions import hotspots, severity
-from boroscope.operators.columns import stack
+from boroscope.functions.arithmetic import sum_or_zero
 from boroscope.plans.clean_tables import CLEANERS, clean_table_name, store_clean
 from boroscope.service_requests import volume as request_volume
 from boroscope.sources import files
@@ -23,7 +24,7 @@ from boroscope.sources.feeds import COLLISIONS, FEEDS, REQUESTS, TRAFFIC, feed_n
 from boroscope.sources.store import Table
 from boroscope.sources.tables import population_table
 from boroscope.traffic import volume as traffic_volume
-from boroscope.workspace import concurrently
+from boroscope.workspace import Tally, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +33,25 @@ PREVIEW_ROWS = 10
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """The parameters of the report's results."""
+    """The parameters of the report.
+
+    A landed feed in which no record has a checked field is refused, since all of it would be
+    rejected. With ``allow_absent_fields`` it gives empty tables instead.
+    """
 
     top_types: int = 15
     min_collisions: int = 50
     population: Mapping[str, int] = field(default_factory=severity.CENSUS_POPULATION.copy)
+    allow_absent_fields: bool = field(default=False, repr=False)
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table as stored. The ``total`` of a result is the sum of its main figure."""
+
+    rows: DataFrame
+    row_count: int
+    total: int | None = None
 
 
 @dataclass(frozen=True)
@@ -44,6 +59,7 @@ class _Result:
     """A table made from a clean table. With a ``preview_order``, its first rows are logged."""
 
     name: str
+    figure: str
     analyse: Callable[[DataFrame], DataFrame]
     preview_order: tuple = ()
 
@@ -54,28 +70,40 @@ def _results(spark: SparkSession, feed_name: str, settings: ReportSettings) -> l
 
     return {
         REQUESTS.name: [
-            _Result("complaint_volume_by_borough", request_volume.volume_by_borough),
-            _Result("monthly_complaint_trend", request_volume.monthly_trend),
-            _Result("hourly_complaint_heatmap", request_volume.hourly_heatmap),
+            _Result(
+                "complaint_volume_by_borough", "total_complaints", request_volume.volume_by_borough
+            ),
+            _Result("monthly_complaint_trend", "count", request_volume.monthly_trend),
+            _Result("hourly_complaint_heatmap", "count", request_volume.hourly_heatmap),
             _Result(
                 "top_complaint_types",
+                "count",
                 partial(request_volume.top_types, n=settings.top_types),
                 (F.desc("count"), "complaint_type"),
             ),
         ],
         TRAFFIC.name: [
-            _Result("peak_traffic_hours", traffic_volume.peak_hours),
+            _Result("peak_traffic_hours", "total_volume", traffic_volume.peak_hours),
             _Result(
-                "traffic_by_borough_hour", traffic_volume.by_borough_and_hour, ("borough", "hour")
+                "traffic_by_borough_hour",
+                "total_volume",
+                traffic_volume.by_borough_and_hour,
+                ("borough", "hour"),
             ),
         ],
         COLLISIONS.name: [
-            _Result("collision_severity_by_borough", severity.severity_by_borough),
             _Result(
-                "borough_safety_index", safety_index, (F.desc("collisions_per_100k"), "borough")
+                "collision_severity_by_borough", "total_collisions", severity.severity_by_borough
+            ),
+            _Result(
+                "borough_safety_index",
+                "total_collisions",
+                safety_index,
+                (F.desc("collisions_per_100k"), "borough"),
             ),
             _Result(
                 "hotspot_corridors",
+                "collisions",
                 partial(hotspots.corridors, min_collisions=settings.min_collisions),
                 (F.desc("collisions"), "borough", "on_street_name"),
             ),
@@ -85,7 +113,7 @@ def _results(spark: SparkSession, feed_name: str, settings: ReportSettings) -> l
 
 def report_feed(
     cache: FeedCache, feed_name: str, output_dir: str, settings: ReportSettings | None = None
-) -> dict[str, DataFrame]:
+) -> dict[str, StoredTable]:
     """Store a feed's clean table and its results in ``output_dir``; return them by name.
 
     The feed is parsed and deduplicated once, and every result is made from the stored clean table.
@@ -98,20 +126,27 @@ def report_feed(
     clean_table = Table(spark, files.join(output_dir, clean_name))
     if clean_table.is_labelled(source):
         log.info("%s is up to date", clean_name)
-        clean = clean_table.read()
+        rows = clean_table.read()
+        clean = StoredTable(rows, rows.count())
     else:
-        clean = store_clean(CLEANERS[feed_name], raw, clean_table, source).rows
+        if not (settings.allow_absent_fields or cache.is_delivered(feed_name)):
+            CLEANERS[feed_name].require_checked_fields(raw)
+        cleaned = store_clean(CLEANERS[feed_name], raw, clean_table, source)
+        clean = StoredTable(cleaned.rows, cleaned.clean_count)
 
-    def store(result: _Result) -> tuple[str, DataFrame]:
+    def store(result: _Result) -> tuple[str, StoredTable]:
         table = Table(spark, files.join(output_dir, result.name))
         label = files.digest(source, settings)
+        measures = {"row_count": F.count("*"), "total": sum_or_zero(result.figure)}
         if table.is_labelled(label):
-            rows = table.read()
+            earlier = table.read()
+            stored = StoredTable(earlier, *earlier.agg(*measures.values()).first())
         else:
-            rows = table.replace(result.analyse(clean), label)
+            tally = Tally(result.analyse(clean.rows), **measures)
+            stored = StoredTable(table.replace(tally.rows, label), **tally.result())
         if result.preview_order:
-            _log_preview(result.name, rows.orderBy(*result.preview_order))
-        return result.name, rows
+            _log_preview(result.name, stored.rows.orderBy(*result.preview_order))
+        return result.name, stored
 
     results = concurrently(spark, store, _results(spark, feed_name, settings))
     return {clean_name: clean} | dict(results)
@@ -124,21 +159,29 @@ def report_city(
     settings: ReportSettings | None = None,
 ) -> DataFrame:
     """Run ``report_feed`` for each feed; return ``feed``, ``table_name`` and ``row_count``."""
+    chosen = choose_feeds(feed_names)
+    report = partial(report_feed, cache, output_dir=output_dir, settings=settings)
+    tables = dict(zip(chosen, concurrently(cache.spark, report, chosen)))
+    return manifest(cache.spark, tables).drop("total")
+
+
+def choose_feeds(feed_names: Iterable[str]) -> list[str]:
+    """The names without repeats. There must be one at least, and all must be known."""
     chosen = [feed_named(name).name for name in dict.fromkeys(feed_names)]
     if not chosen:
         raise ValueError(f"Choose at least one of the feeds {', '.join(FEEDS)}")
-
-    def manifest(feed_name: str) -> DataFrame:
-        return stack(
-            rows.agg(
-                F.lit(feed_name).alias("feed"),
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-            )
-            for name, rows in report_feed(cache, feed_name, output_dir, settings).items()
-        )
-
-    return stack(concurrently(cache.spark, manifest, chosen))
+    return chosen
+
+
+def manifest(spark: SparkSession, tables: Mapping[str, Mapping[str, StoredTable]]) -> DataFrame:
+    """``feed``, ``table_name``, ``row_count`` and ``total``, as they were measured when stored."""
+    rows = [
+        {"feed": feed, "table_name": name, "row_count": table.row_count, "total": table.total}
+        for feed, own in tables.items()
+        for name, table in own.items()
+    ]
+    types = {"feed": "string", "table_name": "string", "row_count": "int64", "total": "int64"}
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(types)))
 
 
 def _log_preview(name: str, ordered: DataFrame) -> None:

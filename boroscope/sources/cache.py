@@ -97,6 +97,11 @@ class FeedCache:
         """Whether the feed is a Parquet table in ``data_dir``, and so needs no cache."""
         return bool(self._data_dir) and files.exists(self.spark, self._delivered_path(feed_name))
 
+    def is_ready(self, feed_name: str) -> bool:
+        """Whether ``load`` can do without landing files."""
+        label = cache_label(self._schema(feed_name, None))
+        return self.is_delivered(feed_name) or self.table(feed_name).is_labelled(label)
+
     def _delivered_path(self, feed_name: str) -> str:
         return table_path(self._data_dir, feed_named(feed_name).table)
 

@@ -7,7 +7,7 @@ import pytest
 from boroscope import catalog
 from boroscope.cli import main
 from boroscope.operators.columns import SchemaError
-from boroscope.plans.queries import city_report_run
+from boroscope.plans.queries import city_report_run, source_to_report_run
 from boroscope.session import default_settings, session_settings
 from boroscope.sources.store import Table
 from tests.comparison import assert_same_table, run_sql
@@ -83,6 +83,43 @@ def test_commands_take_a_feed_from_its_source_to_the_report(spark, tmp_path, cap
     assert main(["query", "top_complaint_types", *from_cache]) == 1
 
 
+def test_a_landed_feed_in_which_no_record_has_a_borough_is_refused(spark, tmp_path, caplog):
+    (tmp_path / "collisions.jsonl").write_text(json.dumps(crash(1)).replace("borough", "district"))
+    folders = ["--landing", str(tmp_path), "--output", str(tmp_path / "out")]
+    for _ in range(2):
+        assert main(["report", "--feeds", "collisions", *folders]) == 1
+    assert caplog.text.count("collisions lacks mandatory columns: borough") == 2
+
+
+def test_one_command_goes_from_a_source_to_results_and_downloads_only_on_a_miss(spark, tmp_path):
+    report = ["report", f"traffic={tmp_path.as_uri()}/{{offset}}.json", "--connections", "1"]
+    report += ["--output", str(tmp_path / "out")]
+
+    def volumes(served, *options):
+        (tmp_path / "0.json").write_text(served)
+        result = Table(spark, tmp_path / "out" / "peak_traffic_hours")
+        return None if main([*report, *options]) else tuples(result.read())
+
+    # The first answer is cut off on purpose.
+    assert volumes("[{") is None
+    assert volumes(json.dumps(COUNTS)) == [(8, 5), (9, 7)]
+    grown = json.dumps([*COUNTS, count("2024-01-01T09:15", 1)])
+    assert volumes(grown, "--edition", "next") == [(8, 5), (9, 7)]
+    assert volumes(grown, "--edition", "next", "--refresh") == [(8, 5), (9, 8)]
+
+
+def test_a_run_from_the_source_survives_stops_and_repeats(spark, sample_tables, tmp_path):
+    data_dir = sample_tables("sf0.001")
+    for writes in (1, 2, 3, 5):
+        with stop_at_write(writes), pytest.raises(Stopped):
+            source_to_report_run(spark, data_dir, str(tmp_path))
+    expected = run_sql(data_dir, catalog.statement("source_to_report_run"))
+    assert_same_table(source_to_report_run(spark, data_dir, str(tmp_path)), expected)
+    written = finished_writes(tmp_path)
+    assert_same_table(source_to_report_run(spark, data_dir, str(tmp_path)), expected)
+    assert finished_writes(tmp_path) == written
+
+
 def test_queries_on_a_report_start_from_its_clean_tables(spark, tmp_path):
     (tmp_path / "traffic.jsonl").write_text("\n".join(map(json.dumps, COUNTS * 2)))
     output = str(tmp_path / "out")
