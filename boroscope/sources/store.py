@@ -21,7 +21,9 @@ FULL, DELTA = "full", "delta"
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 Fold = Callable[[DataFrame], DataFrame]
 
-_COMMIT_NAME = re.compile(rf"(\d+)-({FULL}|{DELTA})-(\w*)-\w+")
+# A commit of kind ``since7`` holds the deltas from number 7 through its own.
+_SINCE = "since"
+_COMMIT_NAME = re.compile(rf"(\d+)-({FULL}|{DELTA}|{_SINCE}\d+)-(\w*)-\w+")
 
 
 @dataclass(frozen=True, order=True)
@@ -33,9 +35,20 @@ class Commit:
     label: str
     path: str
 
+    @property
+    def first_number(self) -> int:
+        """The earliest commit that this one stands for."""
+        if self.kind.startswith(_SINCE):
+            return int(self.kind.removeprefix(_SINCE))
+        return self.number if self.kind == DELTA else -1
 
-def _last_full(commits: Sequence[Commit]) -> int:
-    return max((at for at, commit in enumerate(commits) if commit.kind == FULL), default=0)
+
+def _not_superseded(commits: Sequence[Commit]) -> list[Commit]:
+    live = []
+    for commit in sorted(commits, key=lambda commit: (-commit.number, commit.first_number)):
+        if not live or commit.number < live[-1].first_number:
+            live.append(commit)
+    return live[::-1]
 
 
 class Table:
@@ -58,8 +71,7 @@ class Table:
 
     def current(self) -> list[Commit]:
         """The commits that make up the table now; none if it was never written."""
-        history = self.history()
-        return history[_last_full(history) :]
+        return _not_superseded(self.history())
 
     def last_number(self) -> int:
         """The number of the last finished commit, -1 if there is none."""
@@ -99,9 +111,23 @@ class Table:
             self._remove_own_commits(superseded_by=number - self._grace)
         return commit
 
+    def compact(self, fan_in: int = 16, tiers: int = 3) -> None:
+        """Rewrite the latest deltas as one folder, whenever ``fan_in`` of a tier are together.
+
+        Called after each consecutively numbered delta, this keeps the folders few. A row is
+        rewritten at most ``tiers`` times, so no call costs more as the history grows.
+        """
+        current = self.current()
+        end = current[-1].number + 1
+        span = max(fan_in**tier for tier in range(tiers + 1) if end % fan_in**tier == 0)
+        parts = [commit for commit in current if commit.first_number >= end - span]
+        if len(parts) > 1:
+            kind = f"{_SINCE}{parts[0].first_number}"
+            self.commit(self.read(parts), kind, parts[-1].number, parts[-1].label)
+
     def _remove_own_commits(self, superseded_by: int) -> None:
-        due = sorted(commit for commit in self._written if commit.number <= superseded_by)
-        for commit in due[: _last_full(due)]:
+        due = [commit for commit in self._written if commit.number <= superseded_by]
+        for commit in sorted(set(due) - set(_not_superseded(due))):
             files.remove_folder(self.spark, commit.path)
             del self._written[commit]
 

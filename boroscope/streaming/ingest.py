@@ -8,15 +8,21 @@ from boroscope.functions.parsing import is_blank
 from boroscope.operators.columns import stack
 from boroscope.operators.dedupe import VERSION
 from boroscope.sources.cache import cache_label
-from boroscope.sources.feeds import FEEDS, Feed
-from boroscope.sources.landing import CORRUPT, LINE, number_lines, parse_lines
-from boroscope.sources.store import DELTA
+from boroscope.sources.feeds import FEEDS, Feed, record_schema
+from boroscope.sources.landing import (
+    CORRUPT,
+    LINE,
+    LINE_NUMBER,
+    line_numbers_used,
+    number_lines,
+    parse_lines,
+)
+from boroscope.sources.store import DELTA, Commit, Table
 from boroscope.sources.tables import CACHE_FOLDER
 from boroscope.streaming.job import StreamJob
-from boroscope.workspace import concurrently, materialize
+from boroscope.workspace import concurrently
 
-# A batch numbers its lines in at most this many partitions, so the next knows where to start.
-_PARTITIONS_PER_BATCH = 1_024
+_ALL_FIELDS = record_schema(dict.fromkeys(name for feed in FEEDS.values() for name in feed.fields))
 
 
 class LandingIngest(StreamJob):
@@ -26,6 +32,9 @@ class LandingIngest(StreamJob):
     ``<folder>/cache``.
     """
 
+    # So many folders of like size are rewritten as one.
+    fan_in = 16
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.caches = {name: self.table(CACHE_FOLDER, name) for name in FEEDS}
@@ -36,19 +45,40 @@ class LandingIngest(StreamJob):
         return raw.where(F.col("feed").isin(*FEEDS)).select("feed", "file_name", LINE)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        def cache_records(feed: Feed) -> DataFrame:
-            lines = batch.where(F.col("feed") == feed.name).coalesce(_PARTITIONS_PER_BATCH)
-            if VERSION in feed.fields:
-                lines = number_lines(lines, batch_id * _PARTITIONS_PER_BATCH)
-            parsed = materialize(parse_lines(lines, feed.schema))
-            records = parsed.where(F.isnull(CORRUPT)).drop("feed")
-            self.caches[feed.name].commit(records, DELTA, batch_id, cache_label(feed.schema))
-            return parsed.select("feed", "file_name", F.col(CORRUPT).alias(LINE))
+        """The batch is read and parsed once, with the fields of all feeds, and then dealt out.
+
+        The count of blank lines is written last. Its label says how many line numbers are used up.
+        """
+        earlier = [commit for commit in self._blanks.history() if commit.number < batch_id]
+        used = int(earlier[-1].label) if earlier else 0
+        blank = is_blank(F.col(LINE))
+        lines = number_lines(batch, used).withColumns(
+            {"is_blank": blank, LINE: F.when(blank, "{}").otherwise(F.col(LINE))}
+        )
+        parsed = parse_lines(lines, _ALL_FIELDS).persist()
+
+        def cache_records(feed: Feed) -> int:
+            numbering = [LINE_NUMBER] * (VERSION in feed.fields)
+            is_record = (F.col("feed") == feed.name) & F.isnull(CORRUPT) & ~F.col("is_blank")
+            records = parsed.where(is_record).select(*feed.fields, CORRUPT, "file_name", *numbering)
+            cache = self.caches[feed.name]
+            commit = self._append(cache, records, batch_id, cache_label(feed.schema))
+            # An earlier attempt may have written the commit, with other partitions and numbers.
+            return line_numbers_used(cache.read([commit])) if numbering else 0
+
+        try:
+            used = max(used, *concurrently(self.spark, cache_records, FEEDS.values()))
+            corrupt = parsed.select("feed", "file_name", F.col(CORRUPT).alias(LINE))
+            self._append(self.quarantine, corrupt.where(F.isnotnull(LINE)), batch_id)
+            blanks = parsed.where("is_blank").groupBy("feed", "file_name").count()
+            self._append(self._blanks, blanks, batch_id, str(used))
+        finally:
+            parsed.unpersist()
 
-        corrupt = stack(concurrently(self.spark, cache_records, FEEDS.values()))
-        self.quarantine.commit(corrupt.where(F.isnotnull(LINE)), DELTA, batch_id)
-        blanks = batch.where(is_blank(F.col(LINE))).groupBy("feed", "file_name").count()
-        self._blanks.commit(blanks, DELTA, batch_id)
+    def _append(self, table: Table, rows: DataFrame, batch_id: int, label: str = "") -> Commit:
+        commit = table.commit(rows, DELTA, batch_id, label)
+        table.compact(self.fan_in)
+        return commit
 
     def result(self) -> DataFrame:
         """Per feed and file, how many of its lines are cached, in quarantine, and blank."""

@@ -72,10 +72,10 @@ class DistinctSummaryJob(StreamJob):
     """Keeps a summary of the distinct facts in a stream, however late or often they arrive.
 
     There is no watermark, since a watermark drops late rows. The state store remembers every fact,
-    and passes on only the new ones, which are folded into the stored summary.
+    and passes on only the new ones. A batch adds their summary to the stored one as a delta.
     """
 
-    max_deltas = 0
+    max_deltas = 50
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

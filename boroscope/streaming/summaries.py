@@ -76,11 +76,10 @@ class ComplaintBursts(DistinctSummaryJob):
     """Runs of like complaints from one address, each within two hours of the one before.
 
     The summary holds every run, also of a single report, since a late report can lengthen a run or
-    join two. It grows with the reports, so batches are stored as deltas.
+    join two.
     """
 
     max_gap_hours = 2
-    max_deltas = 50
 
     def facts(self, raw: DataFrame) -> DataFrame:
         reports = with_required(

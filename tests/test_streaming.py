@@ -177,6 +177,7 @@ def test_a_later_file_amends_records_that_have_no_version(spark, tmp_path):
 
 def test_a_running_stream_does_not_pile_up_old_states(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(HourlyComplaints, "grace_batches", 1)
+    monkeypatch.setattr(HourlyComplaints, "max_deltas", 1)
     for part in range(4):
         data_dir = write_tables(tmp_path / "data", f"part-{part}", service_requests=[request(part)])
     job = HourlyComplaints(spark, tmp_path / "work")
@@ -185,6 +186,24 @@ def test_a_running_stream_does_not_pile_up_old_states(spark, tmp_path, monkeypat
     assert [commit.number for commit in job.summary.table.history()] == [2, 3]
 
 
+def test_ingest_reads_each_batch_once_and_keeps_its_folders_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(LandingIngest, "fan_in", 2)
+    monkeypatch.setattr(LandingIngest, "grace_batches", 1)
+    for part in range(9):
+        line = {"feed": "requests", "file_name": "a", "raw_line": f'{{"status": "{part}"}}'}
+        data_dir = write_tables(tmp_path / "data", f"part-{part}", landing_lines=[line])
+    job = LandingIngest(spark, tmp_path / "work")
+    stream = job.start(stream_table(spark, data_dir, "landing_lines", files_per_batch=1))
+    stream.awaitTermination()
+
+    assert sum(batch["numInputRows"] for batch in stream.recentProgress) == 9
+    cached = tuples(read_table(spark, tmp_path / "work", "service_requests"), "status", "row_id")
+    assert [status for status, _ in cached] == list("012345678")
+    assert len({version for _, version in cached}) == 9
+    for table in (job.quarantine, *job.caches.values()):
+        assert [(it.first_number, it.number) for it in table.history()] == [(0, 7), (8, 8)]
+
+
 def test_times_of_publication_without_a_zone_are_utc(spark, settings, tmp_path):
     moments = ["2024-01-08T10:00:00", "2024-01-08T10:00:00.000001"]
     rows = [request(n, published_at=utc(at).replace(tzinfo=None)) for n, at in enumerate(moments)]
