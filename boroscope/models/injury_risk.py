@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from boroscope.functions.arithmetic import sum_or_zero
 from boroscope.functions.parsing import read_clock
 from boroscope.functions.text import common_borough, plain_form
-from boroscope.models.traits import fit_linear_score
+from boroscope.models.traits import fit_linear_model
 from boroscope.workspace import materialize, materialize_measured
 
 # The ridge penalty weighs as much as this many crashes, so it fades as the history grows.
@@ -42,14 +42,13 @@ def score_injury_risk(collisions: DataFrame, first_year: int) -> DataFrame:
         injuries=sum_or_zero(F.col("weight") * F.col("label")),
     )
 
+    recent = crashes.where(F.col("year") >= first_year)
     if seen["injuries"] in (0, seen["crashes"]):
         probability = F.lit((seen["injuries"] + 1) / (seen["crashes"] + 2))
     else:
         logistic = LogisticRegression(regParam=_PRIOR_CRASHES / seen["crashes"], tol=1e-5)
         traits = {name: F.col(name) for name in circumstances}
-        log_odds = fit_linear_score(history, traits, logistic)
-        probability = 1 / (1 + F.exp(-log_odds))
+        recent = recent.transform(fit_linear_model(history, traits, logistic))
+        probability = 1 / (1 + F.exp(-F.col("score")))
 
-    return crashes.where(F.col("year") >= first_year).select(
-        "row_id", probability.alias("injury_probability"), "injury"
-    )
+    return recent.select("row_id", probability.alias("injury_probability"), "injury")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boroscope.functions.arithmetic import clamp
 from boroscope.functions.text import common_borough, plain_form
-from boroscope.models.traits import fit_linear_score
+from boroscope.models.traits import fit_linear_model
 from boroscope.service_requests.resolution import MAX_PLAUSIBLE_HOURS, plausible_hours
 from boroscope.workspace import materialize, materialize_measured
 
@@ -35,6 +35,7 @@ def predict_resolution_hours(requests: DataFrame, first_year: int) -> DataFrame:
         highest=F.max("label"),
     )
 
+    recent = cases.where(F.col("year") >= first_year)
     if labels["lowest"] is None:
         score = F.lit(math.log1p(HOURS_WITHOUT_HISTORY))
     elif math.isclose(labels["lowest"], labels["highest"], abs_tol=1e-6):
@@ -50,10 +51,9 @@ def predict_resolution_hours(requests: DataFrame, first_year: int) -> DataFrame:
             "office": F.concat_ws("/", agency, borough),
             "weekday": F.col("day_of_week"),
         }
-        ridge = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY)
-        score = fit_linear_score(history, traits, ridge)
+        ridge = LinearRegression(regParam=_RIDGE_PENALTY)
+        recent = recent.transform(fit_linear_model(history, traits, ridge))
+        score = F.col("score")
 
     predicted = clamp(F.expm1(score), 0, MAX_PLAUSIBLE_HOURS)
-    return cases.where(F.col("year") >= first_year).select(
-        "row_id", predicted.alias("predicted_hours"), "actual_hours"
-    )
+    return recent.select("row_id", predicted.alias("predicted_hours"), "actual_hours")

@@ -1,43 +1,51 @@
 """Linear models over categorical traits, such as a request's agency."""
 
-import json
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Only this many values get a weight, which fixes the model's size however dirty the text is.
-MAX_TRAIT_VALUES = 2_000
+# Values are hashed into so many buckets. Every value has a weight, yet the model's size is bounded
+# however dirty the text is; a rare value that shares a bucket hardly moves a common one.
+HASH_BUCKETS = 2**20
+# Up to this many weights, least squares is solved in one pass. L-BFGS finds the same solution.
+_ONE_PASS_WEIGHTS = 1_000
 
 
-def fit_linear_score(
+def fit_linear_model(
     groups: DataFrame, traits: Mapping[str, Column], estimator: Estimator
-) -> Column:
-    """Fit a linear model, and return it as an expression that can score any batch or stream.
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit a linear model, and return a function that adds its ``score`` to any batch or stream.
 
     ``groups`` holds like examples merged into one row, with their ``label`` and, as ``weight``,
     their number; so the passes of the fit do not grow with the history. The score is the intercept
-    plus a weight for the value of each trait. Null is a value, and an unseen value adds nothing.
+    plus a weight for the value of each trait. Null is a value, and an unseen bucket adds nothing.
     """
-    texts = {name: F.concat_ws("", value) for name, value in traits.items()}
-    examples = groups.withColumn(
-        "traits", F.array(*(F.concat(F.lit(f"{name}="), text) for name, text in texts.items()))
-    )
+    hashes = (F.xxhash64(F.lit(name), F.concat_ws("", value)) for name, value in traits.items())
+    buckets = [F.pmod(hashed, F.lit(HASH_BUCKETS)).cast("string") for hashed in hashes]
+    examples = groups.withColumn("buckets", F.array(buckets))
     indicators = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=MAX_TRAIT_VALUES
+        inputCol="buckets", outputCol="features", vocabSize=HASH_BUCKETS
     ).fit(examples)
+    if estimator.hasParam("solver"):
+        is_small = len(indicators.vocabulary) <= _ONE_PASS_WEIGHTS
+        estimator.setSolver("normal" if is_small else "l-bfgs")
     model = estimator.setWeightCol("weight").fit(indicators.transform(examples))
-
-    weights = defaultdict(dict)
-    for trait, weight in zip(indicators.vocabulary, model.coefficients.toArray().tolist()):
-        name, _, value = trait.partition("=")
-        weights[name][value] = weight
-
-    score = F.lit(model.intercept)
-    for name, text in texts.items():
-        by_value = F.from_json(F.lit(json.dumps(weights[name])), "map<string,double>")
-        score += F.coalesce(F.try_element_at(by_value, text), F.lit(0.0))
-    return score
+    table = pa.table({"_bucket": indicators.vocabulary, "_effect": model.coefficients.toArray()})
+    # There is at most one weight for each bucket.
+    weights = F.broadcast(groups.sparkSession.createDataFrame(table))
+
+    def with_score(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("score", F.lit(model.intercept))
+        for bucket in buckets:
+            rows = (
+                rows.join(weights, bucket == F.col("_bucket"), "left")
+                .withColumn("score", F.col("score") + F.coalesce("_effect", F.lit(0)))
+                .drop(*table.column_names)
+            )
+        return rows
+
+    return with_score

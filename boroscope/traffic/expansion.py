@@ -7,7 +7,6 @@ loss and are found by Newton's method, in a handful of passes where proportional
 hundreds if the counters' hours barely overlap. A pass is one distributed sum of a fixed size.
 """
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,20 +19,21 @@ from pyspark.sql import functions as F
 from boroscope.traffic.readings import QUARTERS_PER_DAY, hour_of
 from boroscope.workspace import materialize, ship_with_tasks
 
-log = logging.getLogger(__name__)
-
 HOURS = 24
 _COUNTS = [f"readings_{hour}" for hour in range(HOURS)]
 # No factor changes by more than e to this power in one step.
 _LONGEST_STEP = 2.0
+# The fit has stalled if so many passes in a row bring it no closer.
+_PATIENCE = 50
 
 ship_with_tasks(__name__)
 
 
-def expand_short_counts(
-    readings: DataFrame, tolerance: float = 1e-10, max_passes: int = 200
-) -> DataFrame:
-    """Per counter: its ``readings``, their ``total_volume``, and its estimated ``daily_volume``."""
+def expand_short_counts(readings: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+    """Per counter: its ``readings``, their ``total_volume``, and its estimated ``daily_volume``.
+
+    The fit goes on until every hour's sum is within ``tolerance``, and fails if it stalls.
+    """
     hourly = materialize(
         readings.groupBy("id", hour_of(F.col("quarter")).alias("hour")).agg(
             F.count("*").alias("readings"), F.sum("volume").alias("volume")
@@ -56,7 +56,7 @@ def expand_short_counts(
     factors = volumes / np.maximum(counts, 1)
     if volumes.any():
         busy = counters.where(F.col("total_volume") > 0).select("total_volume", *_COUNTS)
-        factors = _fit_factors(busy, volumes, factors, tolerance, max_passes)
+        factors = _fit_factors(busy, volumes, factors, tolerance)
         factors /= factors[counts > 0].mean()
 
     exposure = sum(F.col(name) * float(factor) for name, factor in zip(_COUNTS, factors))
@@ -77,7 +77,7 @@ class _Trial:
 
 
 def _fit_factors(
-    counters: DataFrame, volumes: np.ndarray, start: np.ndarray, tolerance: float, max_passes: int
+    counters: DataFrame, volumes: np.ndarray, start: np.ndarray, tolerance: float
 ) -> np.ndarray:
     weights = np.maximum(volumes, 1)
 
@@ -85,9 +85,12 @@ def _fit_factors(
         return np.abs(trial.excess / weights).max()
 
     best, damping = _try_factors(counters, volumes, start / start.mean()), 1.0
-    for _ in range(max_passes):
-        if mismatch(best) <= tolerance:
-            return best.factors
+    closest, idle_passes = np.inf, 0
+    while not mismatch(best) <= tolerance:
+        idle_passes = 0 if mismatch(best) < 0.999 * closest else idle_passes + 1
+        closest = min(closest, mismatch(best))
+        if idle_passes > _PATIENCE:
+            raise ArithmeticError(f"Hourly sums still differ by a share of {closest:.1e}")
         # Least squares, because the curvature is singular: all factors can be scaled together.
         scale = 1 / np.sqrt(weights)
         balanced = best.curvature * np.outer(scale, scale)
@@ -99,7 +102,6 @@ def _fit_factors(
             best, damping = trial, 1.0
         else:
             damping /= 2
-    log.warning("Hourly sums still differ by a share of %.1e", mismatch(best))
     return best.factors
 
 

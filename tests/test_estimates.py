@@ -130,6 +130,13 @@ def test_expansion_of_hard_cases(spark, readings):
     assert_sums_agree(readings, expand_short_counts(table).collect())
 
 
+def test_an_expansion_that_cannot_reach_its_tolerance_fails(spark, monkeypatch):
+    monkeypatch.setattr("boroscope.traffic.expansion._PATIENCE", 2)
+    readings = [(str(n), 4 * (n + h), 1 + 7 * n + 3 * h) for n in range(9) for h in range(3)]
+    with pytest.raises(ArithmeticError, match="still differ"):
+        expand_short_counts(spark.createDataFrame(readings, READING), tolerance=1e-30)
+
+
 def test_a_short_count_is_expanded_by_the_pattern_of_a_full_one(spark):
     midnight = (datetime.date(2024, 1, 1) - datetime.date(1970, 1, 1)).days * 96
     pattern = [10 + quarter // 4 for quarter in range(96)]

@@ -67,6 +67,20 @@ def test_resolution_times_ignore_the_outcome_and_cope_with_unseen_kinds(spark):
     assert predict([]) == pytest.approx([24] * 4)
 
 
+def test_common_kinds_keep_their_predictions_beside_thousands_of_rare_ones(spark):
+    heavy = [("quick", "2023-05-01T01:00"), ("slow", "2023-05-21T20:00")] * 15_000
+    rare = [(f"rare {n // 2}", "2023-05-02") for n in range(10_000)]
+    rows = [
+        request(n, descriptor=detail, created_date="2023-05-01", closed_date=closed)
+        | {"borough": ["QUEENS", "BRONX"][n % 2 and detail.startswith("rare")]}
+        for n, (detail, closed) in enumerate(heavy + rare)
+    ]
+    rows += [request(-2, descriptor="quick"), request(-1, descriptor="slow")]
+    clean = REQUEST_CLEANER.clean(frame(spark, "service_requests", rows))
+    predicted = [hours for _, hours, _ in tuples(predict_resolution_hours(clean, 2024))]
+    assert predicted == pytest.approx([1, 500], rel=0.05)
+
+
 def test_injury_scores_rank_crashes_and_match_the_true_share(spark, sample_tables):
     data_dir = sample_tables("sf0.01")
     found = queries.collision_injury_model(spark, data_dir).toPandas()
