@@ -5,10 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boroscope.collisions.severity import severity_by_borough
 from boroscope.functions.labels import hour_label, millions_label, month_label, thousands_label
 from boroscope.operators.columns import named_struct, stack
-from boroscope.traffic.volume import peak_hours
 
 
 def chart_points(requests: DataFrame, traffic: DataFrame, collisions: DataFrame) -> DataFrame:
@@ -16,6 +14,7 @@ def chart_points(requests: DataFrame, traffic: DataFrame, collisions: DataFrame)
     # Both series of requests add up these counts, whose shuffle Spark computes only once.
     counts = requests.groupBy("borough", "year", "month").count()
     borough, complaints = F.col("borough"), F.sum("count").alias("complaints")
+    harm = F.count("*").alias("collisions"), F.sum("persons_injured").alias("injured")
     return stack(
         [
             _series(
@@ -31,17 +30,14 @@ def chart_points(requests: DataFrame, traffic: DataFrame, collisions: DataFrame)
                 order=["year", "month"],
             ),
             _series(
-                severity_by_borough(collisions),
-                {
-                    "collisions_by_borough": "total_collisions",
-                    "injured_by_borough": "total_injured",
-                },
+                collisions.groupBy(borough).agg(*harm),
+                {"collisions_by_borough": "collisions", "injured_by_borough": "injured"},
                 label=borough,
-                order=[F.desc("total_collisions"), borough],
+                order=[F.desc("collisions"), borough],
             ),
             _series(
-                peak_hours(traffic).where(F.isnotnull("hour")),
-                {"traffic_by_hour": "total_volume"},
+                traffic.dropna(subset="hour").groupBy("hour").agg(F.sum("volume").alias("volume")),
+                {"traffic_by_hour": "volume"},
                 label=hour_label("hour"),
                 order=["hour"],
                 value_label=millions_label,

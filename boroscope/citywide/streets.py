@@ -34,6 +34,7 @@ def street_usage(requests: DataFrame, traffic: DataFrame) -> DataFrame:
 
     ``requests`` are clean and carry ``incident_address``; ``traffic`` is valid and carries
     ``street``. ``findings`` lists what deserves a look, and is null for an unremarkable street.
+    The counters that never name their street and borough share a row in which both are null.
     """
     usage, complaints = concurrently(
         requests.sparkSession,
@@ -84,8 +85,7 @@ def _traffic_per_street(traffic: DataFrame) -> DataFrame:
     place = F.when(is_named, named_struct(borough=borough, street=street))
     readings = materialize(counter_readings(traffic, F.min(place).alias("place")))
     places = materialize(
-        readings.dropna(subset="place")
-        .groupBy("id", "place")
+        readings.groupBy("id", "place")
         .count()
         .groupBy("id")
         .agg(_best(F.col("count"), "place").alias("place"))

@@ -14,8 +14,8 @@ def high_injury_network(collisions: DataFrame, share: float = 0.5) -> DataFrame:
     """The fewest streets of each borough that account for ``share`` of its casualties.
 
     ``collisions`` are clean; those without a street are left out. Streets with equal casualties
-    share a rank and are taken together. So the running total needs only one row per number of
-    casualties, of which there are fewer than the square root of twice their sum.
+    go by their number of crashes, and then by name. The running total needs only one row per
+    number of casualties, of which there are fewer than the square root of twice their sum.
     """
     injured, killed = (F.greatest(f"persons_{harm}", F.lit(0)) for harm in ("injured", "killed"))
     streets = materialize(
@@ -31,15 +31,24 @@ def high_injury_network(collisions: DataFrame, share: float = 0.5) -> DataFrame:
         .count()
         .withColumns(
             {
-                "rank": F.sum(tied).over(worst_first) - tied + 1,
-                "reached": F.sum(together).over(worst_first),
+                "worse_streets": F.sum(tied).over(worst_first) - tied,
+                "on_worse_streets": F.sum(together).over(worst_first) - together,
                 "total": F.sum(together).over(borough),
             }
         )
-        .where(F.col("reached") - together < share * F.col("total"))
+        .where(F.col("on_worse_streets") < share * F.col("total"))
     )
-    return streets.join(levels, ["borough", "casualties"]).select(
-        *streets.columns, "rank", (F.col("reached") / F.col("total")).alias("cumulative_share")
+    equals = Window.partitionBy("borough", "casualties").orderBy(F.desc("collisions"), "street")
+    reached = F.col("on_worse_streets") + F.col("place") * F.col("casualties")
+    return (
+        streets.join(levels, ["borough", "casualties"])
+        .withColumn("place", F.row_number().over(equals))
+        .where(reached - F.col("casualties") < share * F.col("total"))
+        .select(
+            *streets.columns,
+            (F.col("worse_streets") + F.col("place")).alias("rank"),
+            (reached / F.col("total")).alias("cumulative_share"),
+        )
     )
 
 

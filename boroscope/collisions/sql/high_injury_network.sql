@@ -15,6 +15,6 @@ SELECT
     sum(casualties) OVER worst_first / sum(casualties) OVER (PARTITION BY borough)
         AS cumulative_share
 FROM streets
-WINDOW worst_first AS (PARTITION BY borough ORDER BY casualties DESC)
-QUALIFY sum(casualties) OVER worst_first - sum(casualties) OVER (PARTITION BY borough, casualties)
+WINDOW worst_first AS (PARTITION BY borough ORDER BY casualties DESC, collisions DESC, street)
+QUALIFY sum(casualties) OVER worst_first - casualties
     < sum(casualties) OVER (PARTITION BY borough) / 2

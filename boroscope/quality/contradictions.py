@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boroscope.functions.arithmetic import sum_or_zero
+from boroscope.functions.parsing import read_integer
 from boroscope.functions.text import common_borough, plain_form
-from boroscope.traffic.readings import with_quarter
+from boroscope.traffic.readings import quarter_at
 
 
 def request_contradictions(requests: DataFrame) -> DataFrame:
@@ -42,10 +44,13 @@ def double_counted_traffic(traffic: DataFrame) -> DataFrame:
 
     Cleaning removes only exact repeats, so a count that is sent again, corrected or just spelled
     differently, adds to the totals. ``surplus_volume`` is all but the highest volume of each
-    counter and quarter hour. ``traffic`` is clean; counts without a counter or time are left out.
+    counter and quarter hour. ``traffic`` is clean. Counts without a counter or time are part of
+    ``total_volume``, as of every traffic total, but fill no slot and cannot be told to be surplus.
     """
+    is_slot = F.isnotnull("id") & F.isnotnull("quarter")
     slots = (
-        with_quarter(traffic.where(F.isnotnull("id")))
+        traffic.withColumn("minute", read_integer(F.col("mm")))
+        .withColumn("quarter", quarter_at(F.col("minute")))
         .groupBy(common_borough("borough").alias("borough"), "year", "id", "quarter")
         .agg(
             (F.count("*") > 1).alias("is_repeated"),
@@ -57,11 +62,11 @@ def double_counted_traffic(traffic: DataFrame) -> DataFrame:
     return (
         slots.groupBy("borough", "year")
         .agg(
-            F.count("*").alias("slots"),
-            F.count_if("is_repeated").alias("repeated_slots"),
-            F.count_if("is_corrected").alias("corrected_slots"),
+            F.count_if(is_slot).alias("slots"),
+            F.count_if(is_slot & F.col("is_repeated")).alias("repeated_slots"),
+            F.count_if(is_slot & F.col("is_corrected")).alias("corrected_slots"),
             F.sum("total").alias("total_volume"),
-            F.sum(F.col("total") - F.col("highest")).alias("surplus_volume"),
+            sum_or_zero(F.when(is_slot, F.col("total") - F.col("highest"))).alias("surplus_volume"),
         )
         .withColumn("surplus_share", F.try_divide("surplus_volume", "total_volume"))
     )

@@ -1,13 +1,15 @@
 -- uses: distinct_counts
 WITH named AS (
     SELECT
-        id, slot, year, volume,
+        id, slot, year, volume, id IS NOT NULL AND slot IS NOT NULL AS is_placed,
         if(borough = 'Staten Is', 'Staten Island', borough) AS borough
     FROM distinct_counts
-    WHERE id IS NOT NULL AND slot IS NOT NULL
 ),
 ranked AS (
-    SELECT *, row_number() OVER highest_first AS place, dense_rank() OVER highest_first AS level
+    SELECT
+        *,
+        if(is_placed, row_number() OVER highest_first, NULL) AS place,
+        if(is_placed, dense_rank() OVER highest_first, NULL) AS level
     FROM named
     WINDOW highest_first AS (PARTITION BY borough, id, slot ORDER BY volume DESC)
 )

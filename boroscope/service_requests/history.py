@@ -6,7 +6,7 @@ first counts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boroscope.functions.text import plain_form
@@ -53,11 +53,11 @@ def status_spells(*deliveries: DataFrame) -> DataFrame:
 def handoffs(*deliveries: DataFrame) -> DataFrame:
     """How often one agency passes requests to another, and the mean hours that this takes.
 
-    A handoff is a version that names another agency than the version before; a change of case or
-    spacing is none. Frequent ones show where requests are sent to the wrong office at filing.
+    A handoff is a version that names another agency than the last one to name any; a change of
+    case or spacing is none. Frequent ones show where requests go to the wrong office at filing.
     """
     return (
-        _versions(deliveries, "agency")
+        _versions(deliveries, "agency", only=plain_form("agency").isNotNull())
         .with_previous("previous", "agency", "published_at")
         .rows.withColumns(
             {"from_agency": plain_form("previous.agency"), "to_agency": plain_form("agency")}
@@ -72,7 +72,9 @@ def handoffs(*deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _versions(deliveries: Sequence[DataFrame], *fields: str) -> Sequences:
+def _versions(
+    deliveries: Sequence[DataFrame], *fields: str, only: Column | bool = True
+) -> Sequences:
     """Each request's distinct versions in order, with ``fields`` and ``published_at``."""
     delivered = stack(
         raw.where(F.isnotnull("unique_key")).select(
@@ -80,8 +82,6 @@ def _versions(deliveries: Sequence[DataFrame], *fields: str) -> Sequences:
         )
         for at, raw in enumerate(deliveries)
     )
-    versions, size = materialize_measured(
-        first_per_group(delivered, ["row_id"], ["delivery"], 1).drop("delivery", "position"),
-        versions=F.count("*"),
-    )
+    distinct = first_per_group(delivered, ["row_id"], ["delivery"], 1).drop("delivery", "position")
+    versions, size = materialize_measured(distinct.where(F.lit(only)), versions=F.count("*"))
     return Sequences.of(versions, ["unique_key"], ["row_id"], size["versions"])

@@ -1,23 +1,30 @@
 """Make up for the requests of recent days that have not been published yet."""
 
+from itertools import accumulate
+from operator import mul
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boroscope.functions.arithmetic import sum_or_zero
 from boroscope.functions.utc import epoch_day
+from boroscope.operators.columns import named_struct
 from boroscope.operators.ranking import first_per_group
 from boroscope.workspace import materialize_measured
 
+# A borough's usual number of requests a day is taken from so many of the latest days.
+_USUAL_DAYS = 365
+
 
-def nowcast_daily_requests(versions: DataFrame, max_delay_days: int = 90) -> DataFrame:
-    """Per borough and recent day: the requests published so far, and how many there will be.
+def nowcast_daily_requests(versions: DataFrame, days: int = 90) -> DataFrame:
+    """Per borough and each of the last ``days``: the requests published so far, and in the end.
 
-    Requests come out days or weeks after they are filed, so every trend seems to end in a drop.
-    ``completeness`` is the share of a day's requests that, going by earlier days, is out by now.
+    Requests come out days or months after they are filed, so every trend seems to end in a drop.
+    ``completeness`` is the share of a day's requests that, going by all earlier days, is out by
+    now. The estimate adds the missing share of the borough's usual day to what is out.
 
     ``versions`` are valid requests that carry ``published_at``; each counts as it first came out.
-    The feed's last day of publication is unfinished and left aside, and so are requests that took
-    over ``max_delay_days``.
+    The feed's last day of publication is unfinished and left aside. Days from before the feed
+    began were filled in afterwards, so nothing is learned from their delays.
     """
     firsts = first_per_group(versions, ["unique_key"], ["published_at", "row_id"], 1)
     counts, feed = materialize_measured(
@@ -26,46 +33,49 @@ def nowcast_daily_requests(versions: DataFrame, max_delay_days: int = 90) -> Dat
             epoch_day("created_date").alias("day"),
             epoch_day("published_at").alias("published_day"),
         ).count(),
-        last_whole_day=F.max("published_day") - 1,
+        first_day=F.coalesce(F.min("published_day"), F.lit(0)),
+        today=F.coalesce(F.max("published_day") - 1, F.lit(0)),
     )
-    today, day = F.lit(feed["last_whole_day"]).cast("int"), F.col("day")
+    age, day, feed_age = F.col("age"), F.col("day"), feed["today"] - feed["first_day"]
     known = counts.withColumns(
-        {"age": today - day, "delay": F.greatest(F.col("published_day") - day, F.lit(0))}
-    ).where(F.col("delay") <= F.least("age", F.lit(max_delay_days)))
+        {"age": feed["today"] - day, "delay": F.greatest(F.col("published_day") - day, F.lit(0))}
+    ).where(F.col("delay") <= age)
 
-    published = F.col("published_requests")
-    completeness = F.get(F.lit(_completeness_by_age(known, max_delay_days)), "age")
-    return (
-        known.where(F.col("age") < max_delay_days)
-        .groupBy("borough", "day", "age")
-        .agg(F.sum("count").alias("published_requests"))
-        .select(
-            "borough",
-            F.date_from_unix_date(day).alias("day"),
-            published,
-            completeness.alias("completeness"),
-            F.try_divide(published, completeness).alias("estimated_requests"),
-        )
+    shares = _completeness_by_age(known.where(age <= feed_age), max(days, _USUAL_DAYS))
+    usual_days = min(_USUAL_DAYS, feed_age + 1)
+    out_lately = F.sum(F.when(age < usual_days, F.col("count")).otherwise(0))
+    usual_rate = F.try_divide(out_lately, F.lit(float(sum(shares[:usual_days]))))
+    every_day = known.groupBy("borough").agg(
+        usual_rate.alias("usual_rate"),
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("age"),
+    )
+    published = known.where(age < days).groupBy("borough", "age").agg(F.sum("count").alias("out"))
+    out, completeness = F.coalesce("out", F.lit(0)), F.get(F.lit(shares[:days]), age)
+    return every_day.join(published, ["borough", "age"], "left").select(
+        "borough",
+        F.date_from_unix_date(feed["today"] - age).alias("day"),
+        out.alias("published_requests"),
+        completeness.alias("completeness"),
+        (out + (1 - completeness) * F.col("usual_rate")).alias("estimated_requests"),
     )
 
 
-def _completeness_by_age(known: DataFrame, max_delay_days: int) -> list[float]:
-    """The chain-ladder estimate, for the ages 0 to ``max_delay_days``.
+def _completeness_by_age(known: DataFrame, ages: int) -> list[float]:
+    """The chain-ladder estimate for the first ``ages``, from delays of any length.
 
     What a day's count gains on reaching an age is learned only from the days that have reached
-    it. Young days, whose slow requests are still missing, would make the feed look quick.
+    it. Young days, whose slow requests are still missing, would make the feed look quick. There
+    is at most one step for each day since the feed began.
     """
-    ages_reached = F.sequence("delay", F.least("age", F.lit(max_delay_days)))
-    out_before = sum_or_zero(F.when(F.col("delay") < F.col("reached"), F.col("count")))
-    steps = (
-        known.groupBy("age", "delay")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("reached", F.explode(ages_reached))
-        .groupBy("reached")
-        .agg(out_before / F.sum("count"))
+    requests = F.col("count")
+    comes_out_and_ages_out = F.array(
+        named_struct(reached=F.col("delay"), gained=requests, change=requests),
+        named_struct(reached=F.col("age") + 1, gained=0, change=-requests),
     )
-    share_out_before = dict(steps.collect())
-    completeness = [1.0] * (max_delay_days + 1)
-    for age in range(max_delay_days, 0, -1):
-        completeness[age - 1] = completeness[age] * share_out_before.get(age, 1.0)
-    return completeness
+    steps = known.select(F.inline(comes_out_and_ages_out)).groupBy("reached")
+    share_out_before, watched = [1.0] * (ages + 1), 0
+    for reached, gained, change in sorted(steps.sum("gained", "change").collect()):
+        watched += change
+        if gained:
+            share_out_before[min(reached, ages)] *= (watched - gained) / watched
+    return list(accumulate(share_out_before[:0:-1], mul))[::-1]

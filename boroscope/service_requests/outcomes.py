@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boroscope.functions.text import plain_form
 from boroscope.operators.ranking import first_per_group
-from boroscope.service_requests.resolution import plausible_hours
+from boroscope.service_requests.resolution import real_closing
 
 
 def stock_sentences(requests: DataFrame, n: int = 10) -> DataFrame:
@@ -13,27 +13,18 @@ def stock_sentences(requests: DataFrame, n: int = 10) -> DataFrame:
 
     Notes are put together from stock sentences, so these tell repairs from visits that found
     nothing, both of which the status calls closed. ``requests`` are clean and carry
-    ``resolution_description``. Equal notes are merged before they are split.
+    ``resolution_description``. Only those with a real closing date count, however long they took;
+    one that closed before it was filed has no wait. Notes are split where they already lie, and
+    only counts of sentences are shuffled.
     """
-    notes = (
-        requests.where(F.isnotnull("resolution_description"))
-        .withColumn("hours", plausible_hours())
-        .groupBy("agency", "resolution_description")
-        .agg(
-            F.count("*").alias("requests"),
-            F.sum("hours").alias("hours"),
-            F.count("hours").alias("timed"),
-        )
-    )
+    note, hours = F.col("resolution_description"), F.col("resolution_hours")
     # Every note also counts under a null sentence, which comes first and is the agency's total.
-    sentences = F.array_prepend(_sentences(F.col("resolution_description")), F.lit(None))
+    sentences = F.array_prepend(_sentences(note), F.lit(None))
     counts = (
-        notes.withColumn("sentence", F.explode(sentences))
+        requests.where(note.isNotNull() & real_closing().isNotNull())
+        .withColumn("sentence", F.explode(sentences))
         .groupBy("agency", "sentence")
-        .agg(
-            F.sum("requests").alias("requests"),
-            F.try_divide(F.sum("hours"), F.sum("timed")).alias("avg_hours"),
-        )
+        .agg(F.count("*").alias("requests"), F.avg(F.when(hours >= 0, hours)).alias("avg_hours"))
     )
     share = F.col("requests") / F.max("requests").over(Window.partitionBy("agency"))
     return (

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from boroscope.functions.arithmetic import per_100k, sum_or_zero
 from boroscope.functions.geo import map_cell
 from boroscope.functions.text import area_code, plain_form
+from boroscope.functions.utc import SECONDS_PER_HOUR
 from boroscope.operators.places import located_rows
 from boroscope.operators.ranking import first_per_group
-from boroscope.service_requests.resolution import resolved_requests
+from boroscope.service_requests.resolution import real_closing
+from boroscope.workspace import materialize_measured
 
 # Below this, what looks like a variance of waits is only the rounding of their mean.
 _NO_VARIANCE = 1e-9
@@ -61,14 +63,30 @@ def area_waits(requests: DataFrame, zip_areas: DataFrame, min_score: float = 3)
     """Whether each postal area is served ``slower`` or ``faster`` than the rest of the city.
 
     A plain mean mostly tells what an area complains about, since a pothole takes longer than a
-    noise. ``expected_hours`` is what its requests would have taken at the city's pace for their
-    type and year, and ``score`` is how far ``typical_hours`` lies above that, in standard errors.
-    Hours are averaged as ln(1 + hours). The windows see one row per area.
+    noise. ``expected_hours`` is what its requests would have taken at the other areas' pace for
+    their type and year, and ``score`` is how far ``typical_hours`` lies above that, in standard
+    errors. A type that no other area has adds nothing to the score.
+
+    However long a wait is, it counts, as ln(1 + hours). An open request has waited until the last
+    event in the feed. Only one that closed before it was filed has no wait and is left out. The
+    windows see one row per area.
     """
+    start, end = F.col("start"), F.col("end")
+    spells, feed = materialize_measured(
+        requests.select(
+            area_code("zip_code").alias("zip_code"),
+            plain_form("complaint_type").alias("kind"),
+            "year",
+            F.unix_seconds("created_date").alias("start"),
+            F.unix_seconds(real_closing()).alias("end"),
+        ),
+        last_event=F.max(F.greatest(start, end)),
+    )
+    seconds = F.coalesce(end, F.lit(feed["last_event"])) - start
     cells = (
-        resolved_requests(requests)
-        .withColumns({"kind": plain_form("complaint_type"), "wait": F.log1p("hours")})
-        .groupBy(area_code("zip_code").alias("zip_code"), "kind", "year")
+        spells.where(seconds >= 0)
+        .withColumn("wait", F.log1p(seconds / SECONDS_PER_HOUR))
+        .groupBy("zip_code", "kind", "year")
         .agg(
             F.count("*").alias("cases"),
             F.avg("wait").alias("wait"),
@@ -76,26 +94,30 @@ def area_waits(requests: DataFrame, zip_areas: DataFrame, min_score: float = 3)
         )
         .join(zip_areas.select("zip_code", "borough"), "zip_code")
     )
-    cases, gap = F.col("cases"), F.col("wait") - F.col("city_wait")
+    cases, wait = F.col("cases"), F.col("wait")
 
-    def citywide(value: Column) -> Column:
-        alike = Window.partitionBy("kind", "year")
-        return F.sum(cases * value).over(alike) / F.sum(cases).over(alike)
+    def citywide(value: Column | int) -> Column:
+        return F.sum(cases * value).over(Window.partitionBy("kind", "year"))
 
-    def hours(wait: str) -> Column:
-        return F.expm1(F.sum(cases * F.col(wait)) / F.sum(cases))
+    def hours(name: str) -> Column:
+        return F.expm1(F.sum(cases * F.col(name)) / F.sum(cases))
 
-    variance, score = F.sum(cases * F.col("city_variance")), F.col("score")
+    others = citywide(1) - cases
+    others_wait = F.coalesce(F.try_divide(citywide(wait) - cases * wait, others), wait)
+    # If areas did not differ, this would be the variance of a cell's gap, times its cases.
+    spread = F.try_divide(citywide(F.col("variance") + (wait - F.col("city_wait")) ** 2), others)
+    variance, score = F.sum(cases * F.col("spread")), F.col("score")
+    excess = F.sum(cases * (wait - F.col("others_wait")))
     finding = F.when(score >= min_score, "slower").when(score <= -min_score, "faster")
     return (
-        cells.withColumn("city_wait", citywide(F.col("wait")))
-        .withColumn("city_variance", citywide(F.col("variance") + gap * gap))
+        cells.withColumn("city_wait", citywide(wait) / citywide(1))
+        .withColumns({"others_wait": others_wait, "spread": spread})
         .groupBy("zip_code", "borough")
         .agg(
             F.sum(cases).alias("total_cases"),
             hours("wait").alias("typical_hours"),
-            hours("city_wait").alias("expected_hours"),
-            F.when(variance > _NO_VARIANCE, F.sum(cases * gap) / F.sqrt(variance)).alias("score"),
+            hours("others_wait").alias("expected_hours"),
+            F.when(variance > _NO_VARIANCE, excess / F.sqrt(variance)).alias("score"),
         )
         .withColumn("finding", finding)
     )

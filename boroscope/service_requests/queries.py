@@ -199,9 +199,10 @@ def monthly_trend_refresh(spark: SparkSession, data_dir: str, work_dir: str = ""
     register = RequestRegister(spark, work_dir or new_run_folder(spark, "request_register"))
     first, later = _deliveries(spark, data_dir)
     register.seed(first)
-    before = register.refresh_monthly_counts()
+    register.refresh_monthly_counts()
     register.merge(later)
-    return compare_monthly_counts(before, register.refresh_monthly_counts())
+    after = register.refresh_monthly_counts()
+    return compare_monthly_counts(register.seeded_monthly_counts(), after)
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -42,6 +42,10 @@ class RequestRegister:
         )
         return self._monthly.read()
 
+    def seeded_monthly_counts(self) -> DataFrame:
+        """The counts as they were stored for the seed, whatever has been merged since."""
+        return self._monthly.table.read(self._monthly.table.history()[:1])
+
 
 def compare_monthly_counts(before: DataFrame, after: DataFrame) -> DataFrame:
     """Two states of the monthly counts side by side; a group that one of them lacks has 0 there."""

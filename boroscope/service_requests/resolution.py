@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boroscope.functions.arithmetic import rounded_ratio
-from boroscope.functions.utc import SECONDS_PER_HOUR
+from boroscope.functions.utc import SECONDS_PER_HOUR, utc_date
 from boroscope.operators.columns import with_required
 from boroscope.operators.percentiles import nearest_rank_percentiles
 
 # Longer and negative durations are mostly placeholder dates, and would swamp a mean.
 MAX_PLAUSIBLE_HOURS = 720
+# A closing date in this year or later stands for "not yet".
+PLACEHOLDER_YEAR = 2099
 PERCENTS = {"p50_hours": 50, "p90_hours": 90, "p99_hours": 99}
 
 
@@ -19,6 +21,11 @@ def plausible_hours() -> Column:
     return F.when(hours.between(0, MAX_PLAUSIBLE_HOURS), hours)
 
 
+def real_closing() -> Column:
+    """``closed_date``, or null if the request is still open behind a placeholder."""
+    return F.when(F.year(utc_date("closed_date")) < PLACEHOLDER_YEAR, F.col("closed_date"))
+
+
 def resolved_requests(requests: DataFrame) -> DataFrame:
     """The requests that closed in a plausible number of ``hours``."""
     closed = with_required(requests, hours=F.col("resolution_hours"))

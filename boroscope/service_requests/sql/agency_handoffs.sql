@@ -9,6 +9,7 @@ WITH steps AS (
         SELECT *, nullif(upper(regexp_replace(trim(agency, ' '), ' +', ' ', 'g')), '') AS name
         FROM published_versions
     )
+    WHERE name IS NOT NULL
     WINDOW history AS (PARTITION BY unique_key ORDER BY row_id)
 )
 SELECT

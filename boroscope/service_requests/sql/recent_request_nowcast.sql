@@ -5,27 +5,40 @@ WITH firsts AS (
     FROM request_versions
     ORDER BY published_at, row_id
 ),
+feed AS (SELECT min(published_day) AS first_day, max(published_day) - 1 AS today FROM firsts),
 known AS (
     SELECT
-        borough, day,
-        (SELECT max(published_day) - 1 FROM firsts) - day AS age,
-        greatest(published_day - day, 0) AS delay
-    FROM firsts
-    WHERE delay <= age AND delay <= 90
+        borough, today - day AS age, greatest(published_day - day, 0) AS delay,
+        day >= first_day AS is_live
+    FROM firsts, feed
+    WHERE delay <= age
 ),
 steps AS (
     SELECT reached, count(*) FILTER (delay < reached) / count(*) AS share_out_before
-    FROM range(1, 91) AS ages(reached)
-    JOIN known ON reached BETWEEN delay AND age
+    FROM (SELECT DISTINCT delay AS reached FROM known)
+    JOIN known ON is_live AND reached BETWEEN delay AND age
     GROUP BY reached
 ),
-recent AS (
-    SELECT borough, day, age, count(*) AS published_requests FROM known WHERE age < 90 GROUP BY ALL
+ages AS (
+    SELECT age, coalesce(product(share_out_before), 1) AS completeness
+    FROM range(365) AS ages(age)
+    LEFT JOIN steps ON reached > age
+    GROUP BY age
+),
+boroughs AS (
+    SELECT
+        borough,
+        count(*) FILTER (is_live AND age < 365)
+            / (SELECT nullif(sum(completeness), 0) FROM ages, feed WHERE age <= today - first_day)
+            AS usual_rate
+    FROM known
+    GROUP BY borough
 )
 SELECT
-    borough, day, published_requests,
-    coalesce(product(share_out_before), 1) AS completeness,
-    published_requests / nullif(completeness, 0) AS estimated_requests
-FROM recent
-LEFT JOIN steps ON reached > age
-GROUP BY borough, day, published_requests
+    borough,
+    (SELECT today FROM feed) - age::INT AS day,
+    coalesce(published, 0) AS published_requests,
+    completeness,
+    published_requests + (1 - completeness) * usual_rate AS estimated_requests
+FROM (FROM boroughs, ages WHERE age < 90)
+LEFT JOIN (SELECT borough, age, count(*) AS published FROM known GROUP BY ALL) USING (borough, age)

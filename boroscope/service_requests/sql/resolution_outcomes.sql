@@ -2,13 +2,13 @@
 WITH notes AS (
     SELECT
         row_id, agency,
-        if(resolution_hours BETWEEN 0 AND 720, resolution_hours, NULL) AS wait,
+        if(resolution_hours >= 0, resolution_hours, NULL) AS wait,
         count(*) OVER (PARTITION BY agency) AS all_notes,
         regexp_replace(resolution_description, '\d+', '#', 'g') AS masked,
         regexp_replace(masked, '([.!?:])\s+', '\1' || chr(10), 'g') AS one_per_line,
         regexp_split_to_array(one_per_line, '[\r\n]+') AS pieces
     FROM latest_requests
-    WHERE resolution_description IS NOT NULL
+    WHERE resolution_description IS NOT NULL AND year(closed_date) < 2099
 ),
 sentences AS (
     SELECT DISTINCT

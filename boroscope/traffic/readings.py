@@ -14,13 +14,17 @@ SECONDS_PER_QUARTER = 900
 
 def with_quarter(traffic: DataFrame) -> DataFrame:
     """Add ``quarter``, the quarter hours since 1970; drop the counts that name no real one."""
-    year, hour, minute = F.col("year"), F.col("hour"), F.col("minute")
+    timed = traffic.withColumn("minute", read_integer(F.col("mm")))
+    return with_required(timed, quarter=quarter_at(F.col("minute"))).drop("minute")
+
+
+def quarter_at(minute: Column) -> Column:
+    """The quarter hours since 1970 at a minute of a count's hour; null if that is no real one."""
+    year, hour = F.col("year"), F.col("hour")
     midnight = F.try_make_timestamp_ntz(year, "month", "day", F.lit(0), F.lit(0), F.lit(0))
     days = F.unix_date(midnight.cast("date")).cast("long")
     is_real = year.between(1, 9999) & hour.between(0, 23) & minute.isin(0, 15, 30, 45)
-    quarter = (days * 24 + hour) * QUARTERS_PER_HOUR + (minute / 15).cast("long")
-    timed = traffic.withColumn("minute", read_integer(F.col("mm")))
-    return with_required(timed, quarter=F.when(is_real, quarter)).drop("minute")
+    return F.when(is_real, (days * 24 + hour) * QUARTERS_PER_HOUR + (minute / 15).cast("long"))
 
 
 def counter_readings(traffic: DataFrame, *further: Column) -> DataFrame:

@@ -53,6 +53,24 @@ def test_a_nowcast_from_midyear_comes_close_to_what_was_published_later(spark, s
     assert last_week.estimated_requests.sum() == pytest.approx(truth, rel=0.1)
 
 
+def test_a_nowcast_learns_delays_beyond_its_window_and_has_a_row_for_every_day(run):
+    days = [utc("2023-01-01") + datetime.timedelta(n) for n in range(400)]
+    requests = [
+        {"borough": borough, "created_date": day.isoformat(), "published_at": published}
+        for borough, every in (("QUEENS", 1), ("BRONX", 10))
+        for day in days[::every]
+        for published in [day, day + datetime.timedelta(120)] * 5
+        if published <= days[-1]
+    ]
+    requests.append({"created_date": "1900-01-01", "published_at": days[9]})
+    found = run("recent_request_nowcast", service_requests=numbered(request, requests))
+    figures = F.count("*"), F.max("completeness"), F.sum("estimated_requests")
+    assert tuples(found.groupBy("borough").agg(*figures)) == [
+        ("Bronx", 90, 0.5, pytest.approx(90, rel=0.05)),
+        ("Queens", 90, 0.5, pytest.approx(900, rel=0.05)),
+    ]
+
+
 def test_a_season_is_found_and_steady_growth_is_not_taken_for_one(run):
     days = [datetime.date(2022, 1, 1) + datetime.timedelta(n) for n in range(730)]
     daily = {
@@ -96,6 +114,21 @@ def test_an_area_is_slow_for_its_pace_and_not_for_what_it_complains_about(run):
     }
 
 
+@pytest.mark.parametrize("ending", ["2024-02-12T02:00", "2099-12-31", None])
+def test_an_area_whose_requests_take_weeks_or_never_close_is_slower(run, ending):
+    usual = [f"2024-01-0{4 + n % 3}" for n in range(100)]
+    closings = {f"{n:05}": usual for n in range(30)}
+    closings["stuck"] = [ending] * 80 + ["2024-01-04"] * 20
+    requests = [{"zip_code": code, "closed_date": at} for code in closings for at in closings[code]]
+    areas = [{"zip_code": code} for code in closings]
+    found = run("zip_service_speed", service_requests=numbered(request, requests), zip_areas=areas)
+    assert tuples(found.dropna(subset="finding"), "zip_code", "total_cases", "finding") == [
+        ("stuck", 100, "slower")
+    ]
+    hours = {row["zip_code"]: row for row in records(found)}
+    assert hours["stuck"]["expected_hours"] == pytest.approx(hours["00000"]["typical_hours"])
+
+
 def test_a_request_borrows_the_commonest_point_of_its_own_door(run):
     requests = [
         {"latitude": "0", "longitude": "0", "incident_address": " 1 elm  street"},
@@ -112,11 +145,13 @@ def test_a_request_borrows_the_commonest_point_of_its_own_door(run):
 
 def test_a_sentence_counts_once_per_note_wherever_it_stands(run):
     notes = ["Visit 1: No access. " * 500 + "Mended in 3 days.", "mended in 12 days.", "", None]
-    requests = [{"resolution_description": note} for note in notes]
+    requests = [{"resolution_description": note, "closed_date": "2024-03-01"} for note in notes]
+    for still_open in [None, "2099-12-31"] * 3:
+        requests.append({"resolution_description": "Still waiting.", "closed_date": still_open})
     found = run("resolution_outcomes", service_requests=numbered(request, requests))
-    assert tuples(found, "position", "sentence", "requests", "share") == [
-        (1, "MENDED IN # DAYS.", 2, 2 / 3),
-        (2, "NO ACCESS.", 1, 1 / 3),
+    assert tuples(found, "position", "sentence", "requests", "share", "avg_hours") == [
+        (1, "MENDED IN # DAYS.", 2, 2 / 3, 1_430),
+        (2, "NO ACCESS.", 1, 1 / 3, 1_430),
     ]
 
 
@@ -128,7 +163,7 @@ def test_a_handoff_is_a_change_of_agency_and_not_of_spelling(run):
     found = run(
         "agency_handoffs",
         service_requests=[version(1, "PARKS"), version(2, "parks "), version(6, "ROADS")],
-        request_updates=[version(9, "ROADS"), version(7, "PARKS"), version(1, "PARKS")],
+        request_updates=[*map(version, [9, 7, 1, 4], ["ROADS", "PARKS", "PARKS", None])],
     )
     assert tuples(found) == [("PARKS", "ROADS", 2, 1, 3.0), ("ROADS", "PARKS", 1, 1, 1.0)]
 
@@ -161,7 +196,7 @@ def test_a_block_is_tidal_if_its_heavier_direction_turns(run):
     ]
 
 
-def test_the_network_stops_at_half_of_the_casualties_and_keeps_ties_together(run):
+def test_the_network_stops_at_half_of_the_casualties(run):
     crashes = [
         {"on_street_name": street, "number_of_persons_injured": str(injured)}
         for street, injured in zip("AaBCDE", [2, 2, 3, 3, 2, -9])
@@ -169,11 +204,17 @@ def test_the_network_stops_at_half_of_the_casualties_and_keeps_ties_together(run
     found = run("high_injury_network", collisions=numbered(crash, crashes))
     assert tuples(found, "street", "casualties", "rank", "cumulative_share") == [
         ("A", 4, 1, 4 / 12),
-        ("B", 3, 2, 10 / 12),
-        ("C", 3, 2, 10 / 12),
+        ("B", 3, 2, 7 / 12),
     ]
 
 
+def test_of_a_hundred_equal_streets_the_network_takes_fifty(run):
+    crashes = [{"on_street_name": f"{n:02}", "number_of_persons_injured": "1"} for n in range(100)]
+    crashes.append({"on_street_name": "99"})
+    found = run("high_injury_network", collisions=numbered(crash, crashes))
+    assert tuples(found, "rank", "street") == [(1, "99"), *((n + 2, f"{n:02}") for n in range(49))]
+
+
 def test_one_unlucky_crash_does_not_outrank_a_dangerous_street(spark):
     streets = [(f"ordinary {n}", 10, 10_000.0) for n in range(30)]
     streets += [("unlucky", 1, 10.0), ("dangerous", 60, 10_000.0), ("uncounted", 99, None)]
@@ -224,5 +265,45 @@ def test_a_request_with_several_faults_is_doubtful_once(run):
 def test_resent_counts_are_surplus_but_exact_copies_are_not(run):
     sent = [("00", "5"), ("00", "5"), ("15", "7"), ("15", "07"), ("30", "3"), ("30", "18")]
     counts = [count(f"2024-01-01T08:{minute}", volume) for minute, volume in sent]
-    audit = run("traffic_correction_audit", traffic_counts=counts)
-    assert tuples(audit) == [("Queens", 2024, 3, 2, 1, 40, 10, 0.25)]
+    counts += [count("2024-01-01", volume, id=None) for volume in (10, 20)]
+    audit = run("traffic_correction_audit", traffic_counts=[*counts, count("2024-01-01T08:07", 30)])
+    assert tuples(audit) == [("Queens", 2024, 3, 2, 1, 100, 10, 0.1)]
+
+
+def test_vehicle_pairs_are_unordered_and_have_wilson_intervals(run):
+    met = [("Van", "bicycle", "2")] * 5 + [(" BICYCLE", "van", "0")] * 5
+    met += [("Van", "Bicycle", None), (None, "Bus", "0"), (None, None, "1")]
+    fields = "vehicle_type_code1", "vehicle_type_code2", "number_of_persons_injured"
+    crashes = numbered(crash, (dict(zip(fields, values)) for values in met))
+    assert tuples(run("vehicle_pair_harm", collisions=crashes)) == [
+        pytest.approx(("BICYCLE", "VAN", 10, 5, 0.5, 0.2366, 0.7634), abs=1e-4),
+        pytest.approx(("BUS", None, 1, 0, 0, 0, 0.7935), abs=1e-4),
+    ]
+
+
+def test_a_stated_postal_code_is_held_against_the_area_around_the_point(run):
+    def square(code, south):
+        corners = [(south, -74), (south, -73), (south + 1, -73), (south + 1, -74)]
+        return {"zip_code": code, "boundary": [{"latitude": y, "longitude": x} for y, x in corners]}
+
+    stated = ["00001", " 00001-0417", "00002", "99999", None]
+    found = run(
+        "postal_code_audit",
+        service_requests=numbered(request, ({"zip_code": code} for code in stated)),
+        collisions=[crash(1, zip_code="00001", latitude="50"), crash(2, latitude=None)],
+        zip_areas=[square("00001", 40), square("00002", 41)],
+    )
+    assert tuples(found) == [("collisions", None, 0, 1, 0), ("requests", "00001", 2, 1, 2)]
+
+
+def test_pages_are_recovered_lost_or_shifting(run):
+    # One body is cut off on purpose.
+    answers = [(0, 429, None), (0, 200, "[{}]"), (2, None, None), (2, 200, "[{"), (2, 503, "[]")]
+    answers += [(4, 200, "[]"), (4, 200, "[{}]"), (6, 200, "[]"), (6, 200, "[]")]
+    pages = [
+        {"page_id": n, "pull_id": 1, "page_offset": offset, "http_status": status, "body": body}
+        for n, (offset, status, body) in enumerate(answers)
+    ]
+    pulls = [{"pull_id": 1, "feed": "traffic"}]
+    found = run("source_reliability", feed_pulls=pulls, feed_pages=pages)
+    assert tuples(found) == [("traffic", 9, 1, 1, 1, 1, 4, 1, 1, 1)]

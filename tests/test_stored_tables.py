@@ -4,13 +4,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from boroscope import catalog
 from boroscope.service_requests.cleaning import REQUEST_CLEANER
+from boroscope.service_requests.queries import monthly_trend_refresh
 from boroscope.service_requests.register import MONTH_KEYS, RequestRegister
 from boroscope.sources import versioned
 from boroscope.sources.store import DELTA, FULL, FoldedTable, Table, net_totals
 from boroscope.sources.versioned import VersionedTable
 from boroscope.workspace import materialize, new_run_folder, shared_folder
 from tests.awkward_city import awkward_tables
+from tests.comparison import assert_same_table, run_sql
 from tests.rows import frame, tuples
 from tests.stops import Stopped, stop_at_write
 
@@ -113,6 +116,16 @@ def test_a_stopped_merge_can_be_run_again_and_again(spark, tmp_path, write):
         assert tuples(monthly_counts) == tuples(together.groupBy(*MONTH_KEYS).count())
 
 
+def test_the_monthly_refresh_is_the_same_after_stops_and_repeats(spark, sample_tables, tmp_path):
+    data_dir = sample_tables("sf0.001")
+    for write in (1, 2, 2, 2):
+        with stop_at_write(write), pytest.raises(Stopped):
+            monthly_trend_refresh(spark, data_dir, str(tmp_path))
+    expected = run_sql(data_dir, catalog.statement("monthly_trend_refresh"))
+    for _ in range(2):
+        assert_same_table(monthly_trend_refresh(spark, data_dir, str(tmp_path)), expected)
+
+
 def test_intermediate_data_goes_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert new_run_folder(spark, "job").startswith(configured)

@@ -28,6 +28,7 @@ def test_planted_troubles_are_found_and_ordinary_streets_left_alone(spark, tmp_p
         volume = (2 if at.hour == 8 else 1) * (10 if at.weekday() < 5 else 8)
         counts.append(count(at, volume, id="sound", street="elm street" if quarter else None))
         counts.append(count(at, 0 if at.day == 3 else 50, id="stuck", street="FIR WAY"))
+        counts.append(count(at, 0, id="nowhere", street=None))
 
     counts += counts[:99]
     data_dir = write_tables(tmp_path, service_requests=requests, traffic_counts=counts)
@@ -39,6 +40,7 @@ def test_planted_troubles_are_found_and_ordinary_streets_left_alone(spark, tmp_p
         "ASH LANE": None,
         "OAK ROAD": "request surge",
         "FIR WAY": "counter outages, erratic counts",
+        None: "counter outages",
     }
     elm, oak, fir = (streets[name] for name in ("ELM STREET", "OAK ROAD", "FIR WAY"))
     assert (elm["counters"], elm["readings"], elm["peak_hour"], elm["requests"]) == (1, 672, 8, 69)
