@@ -23,6 +23,7 @@ PACKAGES = (
     "service_requests",
     "traffic",
     "collisions",
+    "assets",
     "citywide",
     "streaming",
     "models",

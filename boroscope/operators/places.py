@@ -1,13 +1,40 @@
-"""Select the rows that can be put on a map."""
+"""Select the rows that can be put on a map, and pair those that lie close together."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boroscope.functions.geo import is_located
+from boroscope.functions.geo import AXES, great_circle_metres, is_located, position
 from boroscope.operators.columns import with_required
 
+# Rows meet in cubes of this many search radii along each axis.
+_CUBE_RADII = 4
+
 
 def located_rows(rows: DataFrame) -> DataFrame:
     """The rows with a usable ``latitude`` and ``longitude``, each of which is parsed only once."""
     known = with_required(rows, latitude=F.col("latitude"), longitude=F.col("longitude"))
     return known.where(is_located())
+
+
+def join_within(
+    rows: DataFrame, others: DataFrame, metres: float, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Each located row with all ``others`` of equal ``keys`` in reach, and the ``metres`` between.
+
+    The others are copied to the few cubes of a grid that their reach touches, and so meet a row at
+    most once. Their coordinates are dropped. Merge the rows of one point beforehand, on both sides.
+    """
+    side, cubes = _CUBE_RADII * metres, [f"cube_{axis}" for axis in AXES]
+    for cube, along in zip(cubes, position().values()):
+        ends = (F.floor((along + offset) / side) for offset in (-metres, metres))
+        others = others.withColumn(cube, F.explode(F.sequence(*ends)))
+        rows = rows.withColumn(cube, F.floor(along / side))
+    theirs = {"latitude": "other_latitude", "longitude": "other_longitude"}
+    return (
+        rows.join(others.withColumnsRenamed(theirs), [*keys, *cubes])
+        .withColumn("metres", great_circle_metres(*map(F.col, [*theirs, *theirs.values()])))
+        .where(F.col("metres") <= metres)
+        .drop(*cubes, *theirs.values())
+    )

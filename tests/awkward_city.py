@@ -8,7 +8,7 @@ import datetime
 import json
 from random import Random
 
-from tests.rows import count, crash, request, utc
+from tests.rows import asset, count, crash, request, utc
 
 BOROUGHS = [
     *["QUEENS"] * 5,
@@ -64,10 +64,12 @@ def awkward_tables(seed=0):
     counts = _counts(random) + _repeated_counts(random)
     pulls, pages = _downloads(random)
     return {
-        "service_requests": first + first[:30],
+        "service_requests": first + first[:30] + _fault_reports(Random(seed)),
         "request_updates": later + later[:10] + first[:40],
         "traffic_counts": counts + counts[:50],
         "collisions": crashes + crashes[:30],
+        "infrastructure_assets": _assets(Random(seed)),
+        "asset_readings": _meter_readings(Random(seed)),
         "landing_lines": _lines(random, first, counts, crashes),
         "feed_pulls": pulls,
         "feed_pages": pages,
@@ -118,6 +120,41 @@ def _trickling_request(random, row_id):
     }
 
 
+def _fault_reports(random):
+    faults = ["Lamp Out", " lamp  out", "SIGNAL FAULT", "Burst Pipe"]
+    return [
+        _request(random, row_id) | {"complaint_type": random.choice(faults)}
+        for row_id in range(1_000, 1_120)
+    ]
+
+
+def _assets(random):
+    days = ["1985-05-05", "2022-01-02", "2023-01-01", "2023-01-02T00:00", "2024-01-01", "x", None]
+    return [
+        asset(
+            asset_id,
+            kind=random.choice(["Lamp", "lamp ", "Signal", " SIGNAL", "Main", "Other", None]),
+            installed_date=random.choice(days),
+            retired_date=random.choice(days + [None] * 7),
+            **dict(zip(("latitude", "longitude"), random.choice(PLACES))),
+        )
+        for asset_id in range(200)
+    ]
+
+
+def _meter_readings(random):
+    rows = [
+        {
+            "row_id": row_id,
+            "asset_id": random.randint(-1, 12),
+            "reading_date": random.choice([f"2024-02-{random.randint(10, 30)}"] * 9 + [None]),
+            "usage": random.choice(COUNTS + ["10", "11", "15"] * 5),
+        }
+        for row_id in range(600)
+    ]
+    return rows + rows[:20]
+
+
 def _crash(random, row_id):
     latitude, longitude = random.choice(PLACES)
     causes = ["Too fast", "TOO  FAST ", "Not stated", "Low sun", "", None]

@@ -37,6 +37,13 @@ SCHEMAS = {
             "body": "string",
         }
     ),
+    "infrastructure_assets": pa.schema(
+        {"asset_id": "int64", "kind": "string", "latitude": "string", "longitude": "string"}
+        | {"installed_date": "string", "retired_date": "string"}
+    ),
+    "asset_readings": pa.schema(
+        {"row_id": "int64", "asset_id": "int64", "reading_date": "string", "usage": "string"}
+    ),
     "borough_population": pa.schema({"borough": "string", "population": "int64"}),
     "zip_areas": pa.schema(
         {
@@ -91,6 +98,11 @@ def crash(row_id, **fields):
     }
 
 
+def asset(asset_id, **fields):
+    place = {"latitude": "40.7", "longitude": "-73.9"}
+    return {"asset_id": asset_id, "kind": "Lamp", **place, **fields}
+
+
 def frame(spark, table, rows):
     """Rows of a raw table as a DataFrame; fields that a row leaves out are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[table]))

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from boroscope import catalog
+from boroscope.operators.places import join_within
 
 
 @pytest.fixture
@@ -45,7 +47,29 @@ def test_two_passes_share_one_scan_and_deduplication(final_plan, name):
 
 
 def test_the_charts_read_each_feed_once(final_plan):
-    assert final_plan("chart_series").count("FileScan") == 3
+    plan = final_plan("chart_series")
+    assert plan.count("FileScan") == 3
+    assert "rangepartitioning" not in plan
+
+
+def test_the_manifest_does_not_count_its_tables_again(final_plan):
+    assert "FileScan" not in final_plan("city_report_run")
+
+
+def test_a_join_on_a_crowded_place_is_split(spark, settings, capsys):
+    north = F.when(F.col("id") % 3 == 0, F.col("id") * 1e-9).otherwise(F.col("id") * 1e-4)
+    points = spark.range(60_000).select(40 + north, 9 + north).toDF("latitude", "longitude")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(scaled_down):
+        pairs = join_within(points, points.sample(0.001, seed=0), metres=10).agg(F.count("*"))
+        pairs.collect()
+    pairs.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
