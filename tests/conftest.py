@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder of the sample tables at a scale such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -1,5 +1,7 @@
 """Every query that SQL can state must return what its statement returns."""
 
+from pathlib import Path
+
 import pytest
 
 from boroscope import catalog
@@ -52,6 +54,13 @@ def on_empty_tables(request, spark, empty_city):
     return run_side_by_side(request, QUERIES, spark, empty_city)
 
 
+@pytest.fixture(scope="module")
+def on_odd_samples(request, spark, sample_tables):
+    if not Path(sample_tables("odd")).is_dir():
+        pytest.skip("The samples have no copy with nulls and repeated rows")
+    return run_side_by_side(request, QUERIES, spark, sample_tables("odd"))
+
+
 def check(results, name, data_dir):
     expected = run_sql(data_dir, catalog.statement(name))
     assert_same_table(results[name].result(), expected, ordered=name in SORTED)
@@ -79,3 +88,10 @@ def test_empty_tables(on_empty_tables, empty_city, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
 def test_queries_without_a_statement_take_awkward_rows(on_awkward_rows, name):
     assert on_awkward_rows[name].result().num_rows > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_samples_with_nulls_and_repeated_rows(on_odd_samples, sample_tables, name):
+    assert on_odd_samples[name].result().num_rows > 0
+    if name in STATED:
+        check(on_odd_samples, name, sample_tables("odd"))
