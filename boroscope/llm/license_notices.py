@@ -1,4 +1,7 @@
-"""The short notices by which texts commonly state their license."""
+"""Templates of licenses: the short notices by which texts state one, and the standard texts."""
+
+from importlib import resources
+from pathlib import Path
 
 # SPDX identifiers, each with the usual wordings of its notice. A match must include the words in
 # braces, which tell the license from others that are announced in nearly the same words.
@@ -45,3 +48,13 @@ def common_notices() -> list[tuple[str, str]]:
         for name, templates in wordings.items()
         for template in (*templates, f"SPDX-License-Identifier: {{{name}}}")
     ]
+
+
+def license_texts(folder: str | None = None) -> list[tuple[str, str]]:
+    """Pairs of a license and a template, from a local folder of files named ``<license>.txt``.
+
+    The default folder has the passages that common software licenses ask to have in every copy.
+    """
+    source = Path(folder) if folder else resources.files(__package__) / "license_texts"
+    named = ((file.name, file) for file in source.iterdir() if file.name.endswith(".txt"))
+    return sorted((name.removesuffix(".txt"), file.read_text("utf-8")) for name, file in named)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from boroscope.llm.alignment import align
 from boroscope.llm.batches import PerWorker, map_texts
-from boroscope.llm.license_notices import common_notices
+from boroscope.llm.license_notices import common_notices, license_texts
 from boroscope.llm.spans import Spans, Texts, byte_class, ngrams, owners_of
 
 GRAM = 3
@@ -74,10 +74,10 @@ def scan_licenses(
     of its span in characters from 0, and its alignment ``score``. Of overlapping matches the best
     one stays. Null and empty texts, like all others without a match, get an empty array.
 
-    ``templates`` are pairs of a license and a text, by default the common notices. Words of a
-    template that stand in braces must be matched.
+    ``templates`` are pairs of a license and a text, by default the common notices and license
+    texts. Words of a template that stand in braces must be matched.
     """
-    templates = list(common_notices() if templates is None else templates)
+    templates = common_notices() + license_texts() if templates is None else list(templates)
     if sum(len(text.encode()) for _, text in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"Templates go to every task, and may have {MAX_TEMPLATE_BYTES} bytes")
     index = PerWorker(docs.sparkSession, _TemplateIndex, templates, min_coverage)

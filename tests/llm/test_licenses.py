@@ -5,7 +5,7 @@ import pytest
 
 from boroscope.llm import queries
 from boroscope.llm.alignment import GAP, MATCH, MISMATCH, align
-from boroscope.llm.license_notices import common_notices
+from boroscope.llm.license_notices import common_notices, license_texts
 from boroscope.llm.licenses import scan_licenses, winnow
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose
 from tests.rows import records, tuples
@@ -50,6 +50,12 @@ def test_each_common_notice_is_told_from_all_the_others(spark):
     assert found_in(spark, texts) == [[(name, 1.0, notice)] for name, notice in notices]
 
 
+def test_each_standard_text_is_told_from_its_relatives_inside_a_comment(spark):
+    texts = ["/* " + text.replace("\n", "\n * ") + " */ int x;" for _, text in license_texts()]
+    found = [[match[:2] for match in matches] for matches in found_in(spark, texts)]
+    assert found == [[(name, 1.0)] for name, _ in license_texts()]
+
+
 def test_layout_is_ignored_but_a_look_alike_is_not_taken(spark):
     texts = [
         "// RELEASED under\n// the MIT license",
