@@ -27,7 +27,7 @@ _PAGE_BLOCKS = 2**_PAGE_BITS
 class BloomFilter:
     """A filter of ``block_count`` blocks, stored as pages with an array of blocks each."""
 
-    pages: DataFrame
+    pages: DataFrame | None
     block_count: int
 
     @classmethod
@@ -49,6 +49,8 @@ class BloomFilter:
             .where(F.col("hits") >= min_hits),
             blocks=F.count("*"),
         )
+        if not size["blocks"]:
+            return cls(None, 0)
         wanted_pages = math.ceil(size["blocks"] / HASHES_PER_BLOCK / _PAGE_BLOCKS)
         block_count = _PAGE_BLOCKS * max(1, min(wanted_pages, max_bytes // 8 // _PAGE_BLOCKS))
 
@@ -66,6 +68,8 @@ class BloomFilter:
 
     def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash may be in the filter, and those whose hash is not. Neither moves."""
+        if self.pages is None:
+            return rows.limit(0), rows
         block, mask = _block(hashed) % self.block_count, _mask(hashed)
         bits = F.get(self.pages["bloom_bits"], (block % _PAGE_BLOCKS).cast("int"))
         is_set = [

@@ -6,8 +6,8 @@ The buckets laid end to end are a uniform permutation of the corpus, and the sha
 stretches of it. The texts move once, and no Python runs on the executors.
 
 The result depends on the rows and the seed, not on their partitioning. Null and empty texts are
-records like any other. Rows with the same ``doc_id``, or none, share a bucket and each get a slot
-of their own. Columns named ``shard`` or ``slot`` are replaced. An empty table has no shards.
+records like any other. Rows with the same ``doc_id``, or none, are scattered one by one, even if
+they are equal. Columns named ``shard`` or ``slot`` are replaced. An empty table has no shards.
 """
 
 import math
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from boroscope.functions.utc import floor_div
 from boroscope.llm.batches import packed
+from boroscope.llm.bloom import BloomFilter
 from boroscope.llm.scratch import RELEASE_SHUFFLES, Scratch
 from boroscope.operators.columns import named_struct
 from boroscope.operators.sequences import Sequences
@@ -27,6 +28,13 @@ from boroscope.sources.files import escape_glob
 BUCKET_BYTES = 2**24
 # What a record counts for besides its text, which also bounds the records of a bucket.
 RECORD_BYTES = 256
+_COPIES_PER_LOT = 4_096
+# By default JSON has times only to the millisecond, which would make unlike rows equal.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+_IDENTITY = ("doc_id", "content", "copy")
 
 
 def assign_shards(
@@ -40,19 +48,19 @@ def assign_shards(
         raise ValueError("There must be at least one shard")
     row_count, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     buckets = max(shards, math.ceil(((text_bytes or 0) + row_count * RECORD_BYTES) / bucket_bytes))
-    scattered = docs.select(
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).alias("bucket"),
-        packed(docs, without=["shard", "slot"]).alias("row"),
+    scratch = Scratch(docs.sparkSession, "buckets")
+    scattered = _told_apart(docs, scratch).withColumn(
+        "bucket", F.pmod(F.xxhash64(F.lit(seed), *_IDENTITY), F.lit(buckets))
     )
 
-    arrivals = Window.partitionBy("bucket").orderBy("row.doc_id", F.xxhash64("row.text"))
+    arrivals = Window.partitionBy("bucket").orderBy(*_IDENTITY)
     position = F.col("first") + F.element_at("places", F.col("arrival"))
     shard = floor_div(position * shards, max(row_count, 1))
     slot = position - floor_div(shard * row_count + shards - 1, shards)
     return (
         scattered.withColumn("arrival", F.row_number().over(arrivals))
         # The orders have few rows, but together they are as long as the corpus: no broadcast.
-        .join(_bucket_orders(scattered, buckets, seed).hint("merge"), "bucket")
+        .join(_bucket_orders(scattered, buckets, seed, scratch).hint("merge"), "bucket")
         .select("row.*", shard.cast("int").alias("shard"), slot.alias("slot"))
     )
 
@@ -69,11 +77,30 @@ def write_shards(
     return spark.read.schema(placed.schema).parquet(escape_glob(path))
 
 
-def _bucket_orders(scattered: DataFrame, buckets: int, seed: int) -> DataFrame:
-    """Per bucket, the position of its ``first`` record and the ``places`` of its arrivals."""
-    sizes = Scratch(scattered.sparkSession, "buckets").store(
-        scattered.groupBy("bucket").count().withColumn("corpus", F.lit(0))
+def _told_apart(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``row`` with an ``_IDENTITY`` of its own. Only rows whose id may be repeated move.
+
+    Those differ in a hash of their content. Equal ones merge in the map tasks, and are dealt out
+    again as numbered copies.
+    """
+    hashed = F.xxhash64("doc_id")
+    rows = docs.select("doc_id", packed(docs, without=["shard", "slot"]).alias("row"))
+    suspects, unique = BloomFilter.of(docs, hashed, scratch, min_hits=2).split(rows, hashed)
+    lot, last = F.col("lot"), F.col("copies") - 1
+    numbered = (
+        suspects.groupBy("doc_id", F.xxhash64(F.to_json("row", _EXACT_TIMES)).alias("content"))
+        .agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_LOT))))
+        .repartition("content", "lot")
+        .withColumn("copy", F.explode(F.sequence(lot, F.least(lot + _COPIES_PER_LOT - 1, last))))
     )
+    alone = unique.withColumns({"content": F.lit(0), "copy": F.lit(0)})
+    return alone.unionByName(numbered.select(alone.columns))
+
+
+def _bucket_orders(scattered: DataFrame, buckets: int, seed: int, scratch: Scratch) -> DataFrame:
+    """Per bucket, the position of its ``first`` record and the ``places`` of its arrivals."""
+    sizes = scratch.store(scattered.groupBy("bucket").count().withColumn("corpus", F.lit(0)))
     size, bucket = F.col("count"), F.col("bucket")
     summed = Sequences.of(sizes, ["corpus"], ["bucket"], buckets).with_running_total("end", size)
     places = fisher_yates(

@@ -63,6 +63,14 @@ def test_odd_rows_all_reach_the_files(spark, tmp_path):
         assert slots == sorted(slots)
 
 
+def test_a_row_that_is_a_third_of_the_table_is_scattered_like_the_others(spark):
+    rows = [(None, "again")] * 10_000 + [(n, "once") for n in range(20_000)]
+    placed = assign_shards(documents(spark, rows), 4, bucket_bytes=100_000)
+    assert_even_and_gapless(placed, 30_000, 4)
+    per_shard = Counter(tuples(placed.where("doc_id IS NULL"), "shard"))
+    assert list(per_shard.values()) == pytest.approx([2_500] * 4, rel=0.08)
+
+
 @pytest.mark.parametrize("rows", [0, 3])
 def test_fewer_rows_than_shards(spark, tmp_path, rows):
     docs = documents(spark, ((n, "text") for n in range(rows)))
