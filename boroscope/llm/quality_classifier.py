@@ -46,14 +46,13 @@ def train(
     are ignored. A document with several labels takes the lowest, and rows that share an id give
     one example.
     """
-    sample = (
+    usable = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    sample = _lowest_lots(usable, max_rows, training.seed)
     # The limit bounds the broadcast, and with one example per id also what is collected.
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     statistics = _statistics()
@@ -80,6 +79,13 @@ def keep_good(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD
     return _scored(docs, packed(docs), model).where(F.col("score") >= threshold).select("row.*")
 
 
+def _lowest_lots(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    """Most rows are dropped where they lie, or each task would send its best to a single one."""
+    lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(2**53)) / 2**53
+    surely_enough = (2 * count + 100) / max(rows.count(), 1)
+    return rows.where(lot < surely_enough).orderBy(lot, "doc_id").limit(count)
+
+
 def _scored(docs: DataFrame, row: Column, model: RuleEnsemble) -> DataFrame:
     statistics = _statistics()
     counted = with_counts(docs.select(row.alias("row"), "text"), keep=["row"])
