@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -83,13 +84,21 @@ class Candidates:
     leaves: DataFrame
 
 
+class _Level(NamedTuple):
+    """The members of the buckets that one split has finished, and the sets that go on, if any."""
+
+    small: DataFrame
+    dense: DataFrame | None = None
+    frontier: DataFrame | None = None
+
+
 def find_candidates(sets: DataFrame, search: Search, scratch: Scratch) -> Candidates:
     """Search a stored table of ``node``, ``signature`` and ``sketch``.
 
     Runs go side by side. How deep they must split shows only as they go, and where that was deeper
     than planned, more runs make up for it.
     """
-    depths, small, dense = [], [], []
+    depths, levels = [], []
     while search.assured_recall(depths) < search.recall:
         planned = max(depths, default=_PLANNED_DEPTH)
         runs = next(
@@ -100,10 +109,12 @@ def find_candidates(sets: DataFrame, search: Search, scratch: Scratch) -> Candid
         roots = [F.xxhash64(F.lit(search.seed), F.lit(len(depths) + run)) for run in range(runs)]
         frontier, depth = sets.withColumn("paths", F.array(roots)), 0
         while frontier is not None:
-            frontier = _descend(frontier, sets, search, scratch, small, dense)
-            depth += 1
+            levels.append(_descend(frontier, sets, search, scratch))
+            frontier, depth = levels[-1].frontier, depth + 1
         depths += [depth] * runs
 
+    small = [level.small for level in levels]
+    dense = [level.dense for level in levels if level.dense is not None]
     members = stack(small).drop("first").join(sets.select("node", "sketch"), "node")
     # Buckets of like size side by side waste the least work in the comparison. The order is total,
     # so a task that runs again gives the same forest.
@@ -117,15 +128,8 @@ def find_candidates(sets: DataFrame, search: Search, scratch: Scratch) -> Candid
     return Candidates(stack([compared, *stars]).distinct(), leaves)
 
 
-def _descend(
-    frontier: DataFrame,
-    sets: DataFrame,
-    search: Search,
-    scratch: Scratch,
-    small: list[DataFrame],
-    dense: list[DataFrame],
-) -> DataFrame | None:
-    """Split all buckets once. Note the members of finished ones, and return those of the others."""
+def _descend(frontier: DataFrame, sets: DataFrame, search: Search, scratch: Scratch) -> _Level:
+    """Split all buckets once. The ``frontier`` has each set with the ``paths`` of its buckets."""
     split = partial(_split, rate=search.sampling_rate())
     placed = scratch.store(
         frontier.select("node", "signature", "paths").mapInArrow(split, "node long, path long")
@@ -138,12 +142,11 @@ def _descend(
         large=F.count_if(is_large),
     )
     members = scratch.store(placed.join(buckets, "path"))
-    small.append(members.where(~is_large))
+    small, large = members.where(~is_large), members.where(is_large)
     if not found["large"]:
-        return None
+        return _Level(small)
 
     # A sample of each large bucket only decides how its members go on; all of them do.
-    large = members.where(is_large)
     sample = large.where(F.pmod(F.xxhash64("node", "path"), F.col("size")) < _DENSITY_SAMPLE)
     sketched = together(sample.join(sets.select("node", "sketch"), "node"), "path")
     alike, settled = scratch.store_measured(
@@ -152,11 +155,12 @@ def _descend(
         .select("path"),
         buckets=F.count("*"),
     )
-    dense.append(large.join(alike, "path", "left_semi"))
+    dense = large.join(alike, "path", "left_semi")
     if settled["buckets"] == found["large"]:
-        return None
+        return _Level(small, dense)
     going_on = large.join(alike, "path", "left_anti").groupBy("node")
-    return going_on.agg(F.collect_list("path").alias("paths")).join(sets, "node")
+    paths = going_on.agg(F.collect_list("path").alias("paths"))
+    return _Level(small, dense, paths.join(sets, "node"))
 
 
 def _split(batches: Iterator[pa.RecordBatch], rate: float) -> Iterator[pa.RecordBatch]:
