@@ -6,7 +6,8 @@ reach a target entropy, unless that would repeat a small source too often: the l
 
 Each source is hashed into blocks of documents. Epoch after epoch its blocks are taken in a new
 seeded order, and so are the documents of a block, until the next document would overdraw the
-source's budget. So no document is drawn twice before all of its source were drawn once.
+source's budget. So no document is drawn twice before all of its source were drawn once. All
+orders follow from hashes, and a document only needs to know where its source stops: no text moves.
 
 A null source is a source of its own. A null text has no tokens, and a source without any tokens
 has no weight and is not drawn. Rows with the same source and ``doc_id`` are drawn together.
@@ -24,10 +25,15 @@ from pyspark.sql import functions as F
 from boroscope.llm.batches import packed
 from boroscope.llm.scratch import Scratch
 from boroscope.llm.text_statistics import with_word_count
+from boroscope.operators.columns import named_struct
 from boroscope.operators.sequences import Sequences
 
+# The plans of up to this many sources are broadcast, at under a hundred bytes each.
+MAX_BROADCAST_SOURCES = 1_000_000
+
 _BISECTIONS = 50
-_ADDED = ("n_tokens", "weight", "epoch", "progress")
+_ADDED = ("weight", "epoch", "progress")
+_LOTS = 2**53
 
 
 @dataclass(frozen=True)
@@ -92,60 +98,85 @@ def mix_sources(
 ) -> DataFrame:
     """One row for each time that a document is drawn.
 
-    It adds the document's ``n_tokens``, its source's ``weight``, the ``epoch`` from 0, and
-    ``progress``: the share of its source's budget that is spent with it. In order of ``progress``
-    every stretch of the mix has the target weights. ``tokens`` defaults to the words of the text.
+    It adds its source's ``weight``, the ``epoch`` from 0, and ``progress``: how far through its
+    source's draws its block comes, from 0 to 1. In order of ``progress`` every stretch of many
+    blocks has the target weights. ``tokens`` defaults to the words of the text.
     """
     scratch = Scratch(docs.sparkSession, "mixture")
     if tokens is None:
         counted, tokens = with_word_count(docs, keep=["doc_id", "source"]), F.col("n_words")
     else:
         counted = docs
-    # Inside a struct, null joins to null.
-    document = F.struct("source", "doc_id").alias("document")
+    origin = F.xxhash64(F.lit(mixture.seed), "source")
+    identity = origin.alias("origin"), F.xxhash64(origin, "doc_id").alias("document")
     sized = scratch.store(
-        counted.groupBy(document, F.struct("source").alias("origin")).agg(
-            F.sum(F.greatest(tokens.cast("long"), F.lit(0))).alias("n_tokens")
-        )
+        counted.select(*identity, F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"))
+    )
+    totals, found = scratch.store_measured(
+        sized.groupBy("origin").agg(
+            F.sum("n_tokens").alias("tokens"),
+            F.ceil(F.sum(F.col("n_tokens") + 1) / mixture.block_tokens).alias("blocks"),
+        ),
+        sources=F.count("*"),
     )
-    totals = sized.groupBy("origin").agg(
-        F.sum("n_tokens").alias("tokens"),
-        F.ceil(F.sum(F.col("n_tokens") + 1) / mixture.block_tokens).alias("blocks"),
+
+    def with_source(rows: DataFrame, plans: DataFrame) -> DataFrame:
+        are_few = found["sources"] <= MAX_BROADCAST_SOURCES
+        return rows.join(F.broadcast(plans) if are_few else plans, "origin")
+
+    whole, rest = F.expr("budget div tokens").cast("int"), F.col("budget") % F.col("tokens")
+    sources = scratch.store(
+        weigh_sources(totals, mixture).withColumns({"last_epoch": whole, "rest": rest})
+    )
+    stops = _stops(with_source(sized, sources), with_source, scratch)
+    plans = scratch.store(sources.join(stops, "origin", "left"))
+
+    last, epoch = F.col("last_epoch"), F.col("epoch")
+    end = last + F.coalesce(F.col("stop.block_lot") + 1, F.lit(0)) / _LOTS
+    return (
+        with_source(docs.select(*identity, packed(docs, without=_ADDED).alias("row")), plans)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last)))
+        .where((epoch < last) | (_place(epoch) < F.col("stop")))
+        .withColumn("progress", F.try_divide(epoch + _place(epoch)["block_lot"] / _LOTS, end))
+        .select("row.*", *_ADDED)
     )
-    sources = scratch.store(weigh_sources(scratch.store(totals), mixture))
-    block = F.pmod(F.xxhash64(F.lit(mixture.seed), "document"), F.col("blocks"))
-    blocked = sized.join(sources, "origin").withColumn("block", block)
-    draws = scratch.store(_draw(blocked, mixture.seed, scratch))
-    rows = docs.select(document, packed(docs, without=_ADDED).alias("row"))
-    return rows.join(draws, "document").select("row.*", *_ADDED)
-
-
-def _draw(blocked: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
-    """Permute the blocks for each epoch, and take documents until the budgets are spent."""
-    epochs = F.greatest(F.ceil(F.col("budget") / F.col("tokens")), F.lit(1)).cast("int")
-    turns, size = scratch.store_measured(
-        blocked.groupBy("origin", "block", "tokens", "budget")
-        .agg(F.sum("n_tokens").alias("block_tokens"))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "origin", "epoch", "block")),
-        turns=F.count("*"),
+
+
+def _place(epoch: Column) -> Column:
+    """Where a document comes in an epoch: its block's lot among the blocks, and its own in that."""
+    block = F.pmod("document", "blocks")
+    return named_struct(
+        block_lot=F.pmod(F.xxhash64("origin", epoch, block), F.lit(_LOTS)),
+        own_lot=F.xxhash64("document", epoch),
+    )
+
+
+def _stops(
+    sized: DataFrame, with_source: Callable[[DataFrame, DataFrame], DataFrame], scratch: Scratch
+) -> DataFrame:
+    """Per source with a ``rest`` for its last epoch, the place of the first document beyond it."""
+    rest, tokens = F.col("rest"), F.sum("n_tokens").alias("n_tokens")
+    placed = sized.where(rest > 0).select(
+        "origin", rest, "n_tokens", F.inline(F.array(_place(F.col("last_epoch"))))
     )
-    taken = (
-        Sequences.of(turns, ["origin"], ["epoch", "lot", "block"], size["turns"])
-        .with_running_total("block_end", F.col("block_tokens"))
-        .rows.withColumn("block_start", F.col("block_end") - F.col("block_tokens"))
-        .where(F.col("block_start") <= F.col("budget"))
-        .select("origin", "block", "epoch", "block_start")
+    blocks, size = scratch.store_measured(
+        placed.groupBy("origin", rest, "block_lot").agg(tokens), blocks=F.count("*")
     )
-    within = (
-        Window.partitionBy("origin", "block", "epoch")
-        .orderBy(F.xxhash64(F.lit(seed), "epoch", "document"), "document")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cut_blocks = scratch.store(
+        Sequences.of(blocks, ["origin"], ["block_lot"], size["blocks"])
+        .with_running_total("spent", F.col("n_tokens"))
+        .rows.withColumn("left", rest - F.col("spent") + F.col("n_tokens"))
+        .where((F.col("left") >= 0) & (F.col("spent") > rest))
+        .select("origin", F.col("block_lot").alias("cut_lot"), "left")
     )
+    spent = F.sum("n_tokens").over(Window.partitionBy("origin").orderBy("own_lot"))
     return (
-        blocked.join(taken, ["origin", "block"])
-        .withColumn("spent", F.col("block_start") + F.sum("n_tokens").over(within))
-        .where((F.col("spent") <= F.col("budget")) & (F.col("budget") > 0))
-        .withColumn("progress", F.col("spent") / F.col("budget"))
-        .select("document", *_ADDED)
+        with_source(placed, cut_blocks)
+        .where(F.col("block_lot") == F.col("cut_lot"))
+        .groupBy("origin", "left", "block_lot", "own_lot")
+        .agg(tokens)
+        .withColumn("spent", spent)
+        .where(F.col("spent") > F.col("left"))
+        .groupBy("origin")
+        .agg(F.min(F.struct("block_lot", "own_lot")).alias("stop"))
     )

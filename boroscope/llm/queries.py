@@ -16,6 +16,7 @@ from boroscope.llm import (
     token_counts,
 )
 from boroscope.llm.rule_ensemble import RuleEnsemble
+from boroscope.llm.text_statistics import with_word_count
 from boroscope.sources.tables import read_table
 from boroscope.workspace import new_run_folder
 
@@ -56,7 +57,7 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents as often as a mix of the sources near to equal weights draws them."""
-    return mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return with_word_count(mixing.mix_sources(read_table(spark, data_dir, "documents")))
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from boroscope.llm.mixing import Mixture, choose_exponent, mix_sources
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents
+from boroscope.llm.text_statistics import with_word_count
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, executed_plan
 from tests.rows import records, tuples
 
 SIZES, SOURCES = np.array([100.0, 1_000.0, 50_000.0]), np.array([3.0, 2.0, 1.0])
@@ -32,34 +33,40 @@ def test_the_repetition_limit_outranks_the_entropy():
         choose_exponent(SIZES, SOURCES, 999_999, Mixture(max_epochs=3))
 
 
-def test_each_source_spends_its_budget_evenly_over_its_documents_and_the_stream(spark):
+def test_each_source_spends_its_budget_evenly_over_documents_and_stream(spark, monkeypatch):
     random = Random(0)
     sources = ["web"] * 3_000 + ["books"] * 600 + [None] * 300
     rows = [(n, "word " * random.randint(1, 20), "en", source) for n, source in enumerate(sources)]
-    docs, mixture = documents(spark, rows), Mixture(0.95, block_tokens=200)
-    mix = records(mix_sources(docs, mixture).orderBy("progress", "doc_id"))
+    docs, mixture = documents(spark, rows), Mixture(0.95, block_tokens=40)
+
+    def mixed(rows):
+        return records(with_word_count(mix_sources(rows, mixture)).orderBy("progress", "doc_id"))
+
+    mix = mixed(docs)
 
     budget = sum(len(text.split()) for _, text, *_ in rows)
     weights = {row["source"]: row["weight"] for row in mix}
     assert -sum(w * math.log(w) for w in weights.values()) == pytest.approx(0.95 * math.log(3))
     for source, weight in weights.items():
         own = [row for row in mix if row["source"] == source]
-        assert 0 <= round(weight * budget) - sum(row["n_tokens"] for row in own) < 20
-        early = sum(row["n_tokens"] for row in own if row["progress"] <= 0.1)
-        assert early == pytest.approx(weight * budget / 10, abs=21)
+        assert 0 <= round(weight * budget) - sum(row["n_words"] for row in own) < 20
+        early = sum(row["n_words"] for row in own if row["progress"] <= 0.5)
+        assert early == pytest.approx(weight * budget / 2, rel=0.2)
+        assert 0.98 < own[-1]["progress"] <= 1
         draws = Counter(row["doc_id"] for row in own)
         times = [draws[n] for n, origin in enumerate(sources) if origin == source]
         assert max(times) - min(times) == 1
     assert len({(row["doc_id"], row["epoch"]) for row in mix}) == len(mix)
     assert all(row["text"] == rows[row["doc_id"]][1] for row in mix)
-    assert mix == records(mix_sources(docs.repartition(3), mixture).orderBy("progress", "doc_id"))
+    monkeypatch.setattr("boroscope.llm.mixing.MAX_BROADCAST_SOURCES", 0)
+    assert mix == mixed(docs.repartition(3))
 
 
 def test_at_its_natural_weights_a_corpus_of_odd_rows_comes_back_whole(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one"), (3, "other text")]
     docs = documents(spark, [*rows, (0, "", "en", "no tokens")], epoch=5, **CLASHING)
     mix = mix_sources(docs)
-    assert tuples(mix.drop("n_tokens", "weight", "progress", "epoch")) == tuples(
+    assert tuples(mix.drop("weight", "progress", "epoch")) == tuples(
         docs.where("source IS NULL").drop("epoch")
     )
 
@@ -68,6 +75,7 @@ def test_a_given_budget_and_measure_of_tokens(spark):
     docs = documents(spark, ((n, None, "en", str(n % 2)) for n in range(100)))
     mix = mix_sources(docs, Mixture(token_budget=300), tokens=F.lit(10))
     assert Counter(tuples(mix, "source")) == {("0",): 15, ("1",): 15}
+    assert "hashpartitioning" not in executed_plan(mix)
 
 
 def test_an_empty_table(spark):
