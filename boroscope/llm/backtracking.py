@@ -17,6 +17,39 @@ PAIR_TABLE_SIZE = 2**18
 _NONE = -1
 
 
+class _MergeHistory:
+    """The merges so far: the rank of each, and the two parts of each token."""
+
+    def __init__(self, symbol_tokens: Iterable[int]):
+        self._rank = dict.fromkeys(symbol_tokens, _NONE)
+        self._parts: dict[int, tuple[int, int]] = {}
+        self._pair_rank: dict[tuple[int, int], int] = {}
+
+    def add(self, left: int, right: int, merged: int) -> None:
+        """Note the next merge."""
+        pair, rank = (left, right), len(self._parts)
+        if left not in self._rank or right not in self._rank or merged in self._rank:
+            raise ValueError(f"Merge {rank} does not make a new token of two earlier ones")
+        self._rank[merged] = self._pair_rank[pair] = rank
+        self._parts[merged] = pair
+
+    def keeps_apart(self, left: int, right: int) -> bool:
+        """Whether no merge joins text across the border of two tokens.
+
+        Their merges are undone from the last to the first, which shows every pair that meets at the
+        border and until which rank. Of two merges of equal rank the left one is made first.
+        """
+        rank, parts, pair_rank, until = self._rank, self._parts, self._pair_rank, math.inf
+        while pair_rank.get((left, right), until) >= until:
+            if rank[left] > rank[right]:
+                until, left = rank[left], parts[left][1]
+            elif rank[right] != _NONE:
+                until, right = rank[right] + 1, parts[right][0]
+            else:
+                return True
+        return False
+
+
 class BacktrackingEncoder:
     """Encodes strings of symbols, given each symbol's token and the merges in order of priority.
 
@@ -25,17 +58,12 @@ class BacktrackingEncoder:
 
     def __init__(self, alphabet: Mapping[str, int], merges: Iterable[tuple[int, int, int]]):
         spelling = {token: symbol for symbol, token in alphabet.items()}
-        self._rank = dict.fromkeys(spelling, _NONE)
-        self._parts: dict[int, tuple[int, int]] = {}
-        self._pair_rank: dict[tuple[int, int], int] = {}
-        for rank, (left, right, merged) in enumerate(merges):
-            if left not in self._rank or right not in self._rank or merged in self._rank:
-                raise ValueError(f"Merge {rank} does not make a new token of two earlier ones")
+        history = _MergeHistory(spelling)
+        for left, right, merged in merges:
             # A token that BPE would not make of the token's own text never occurs at all.
-            if left in spelling and right in spelling and self._stay_apart(left, right, rank):
+            if left in spelling and right in spelling and history.keeps_apart(left, right):
                 spelling[merged] = spelling[left] + spelling[right]
-            self._rank[merged] = self._pair_rank[left, right] = rank
-            self._parts[merged] = left, right
+            history.add(left, right, merged)
 
         self._automaton = ahocorasick.Automaton()
         for token, symbols in spelling.items():
@@ -44,7 +72,7 @@ class BacktrackingEncoder:
         self._length = {token: len(symbols) for token, symbols in spelling.items()}
         self._shorter = _longest_prefixes(spelling)
         # The whole table would have billions of cells, so it holds those that are asked for.
-        self._compatible = lru_cache(PAIR_TABLE_SIZE)(self._stay_apart)
+        self._compatible = lru_cache(PAIR_TABLE_SIZE)(history.keeps_apart)
 
     def encode(self, symbols: str) -> list[int]:
         """The tokens of a piece of one or more symbols."""
@@ -64,22 +92,6 @@ class BacktrackingEncoder:
                     at -= length[token]
                 token = shorter[token]
 
-    def _stay_apart(self, left: int, right: int, until: float = math.inf) -> bool:
-        """Whether no merge of a rank below ``until`` joins text across the border of two tokens.
-
-        Their merges are undone from the last to the first, which shows every pair that meets at the
-        border and for how long. Of two merges of equal rank the left one is made first.
-        """
-        rank, parts, pair_rank = self._rank, self._parts, self._pair_rank
-        while pair_rank.get((left, right), until) >= until:
-            if rank[left] > rank[right]:
-                until, left = rank[left], parts[left][1]
-            elif rank[right] != _NONE:
-                until, right = rank[right] + 1, parts[right][0]
-            else:
-                return True
-        return False
-
 
 def _longest_prefixes(spelling: Mapping[int, str]) -> dict[int, int]:
     """For each token, the longest other token that it starts with."""

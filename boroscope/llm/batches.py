@@ -29,6 +29,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
         starts = run_starts(offsets_of(_sizes(batch[column]))[:-1] // SLICE_BYTES)
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+            # Arrow would hold on to a hundred megabytes that it no longer uses.
+            pa.default_memory_pool().release_unused()
 
 
 def _sizes(values: pa.Array) -> np.ndarray:

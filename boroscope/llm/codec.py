@@ -61,7 +61,7 @@ class Codec:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         merges = ((vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs)
         self._encoder = BacktrackingEncoder(alphabet, merges)
-        self._word_ids = WordCache(self._encode_word)
+        self._word_ids = WordCache()
 
         self._joins_with_spaces = spec["decoder"] is None
         self._table = self._decoding_table(vocabulary)
@@ -75,7 +75,7 @@ class Codec:
         """The token ids of all texts in one array, and the bounds of each text's. Null is empty."""
         words, word_bounds = _cut_after_words(texts)
         distinct = words.dictionary_encode()
-        encoded = self._word_ids.look_up(distinct.dictionary)
+        encoded = self._word_ids.look_up(distinct.dictionary, self._encode_word)
         ids, id_bounds = raw_bytes(encoded.take(distinct.indices))
         return ids.view(np.int32), id_bounds[word_bounds] // 4
 

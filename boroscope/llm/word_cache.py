@@ -8,21 +8,21 @@ import pyarrow.compute as pc
 
 from boroscope.llm.spans import Spans, Texts
 
-MAX_BYTES = 2**26
+MAX_BYTES = 40 * 2**20
 
 
 class WordCache:
-    """A function from strings to bytes, applied to whole arrays. When full, it starts afresh.
+    """The values of one function from strings to bytes. When full, it starts afresh.
 
     A hash finds a word's entry and the word is then compared, so a collision is only a miss.
     """
 
-    def __init__(self, compute: Callable[[str], bytes], max_bytes: int = MAX_BYTES):
-        self._compute, self._max_bytes = compute, max_bytes
+    def __init__(self, max_bytes: int = MAX_BYTES):
+        self._max_bytes = max_bytes
         self._clear()
 
-    def look_up(self, words: pa.Array) -> pa.Array:
-        """The function's value for each of some distinct words."""
+    def look_up(self, words: pa.Array, compute: Callable[[str], bytes]) -> pa.Array:
+        """The function's value for each of some distinct words, none of them empty."""
         parts = self._hashes, self._entries, self._words, self._values
         if sum(part.nbytes for part in parts) > self._max_bytes:
             self._clear()
@@ -35,7 +35,7 @@ class WordCache:
         entries = self._entries[places]
         new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
         entries[new] = len(self._words) + np.arange(len(new))
-        values = pa.array(map(self._compute, words.take(new).to_pylist()), pa.binary())
+        values = pa.array(map(compute, words.take(new).to_pylist()), pa.binary())
         self._words = pa.concat_arrays([self._words, words.take(new)])
         self._values = pa.concat_arrays([self._values, values])
         self._hashes = np.insert(self._hashes, places[new], hashes[new])
@@ -45,4 +45,4 @@ class WordCache:
     def _clear(self) -> None:
         """One entry stays, under the highest hash, so that every search ends at an entry."""
         self._hashes, self._entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
-        self._words, self._values = pa.array([""]), pa.array([self._compute("")])
+        self._words, self._values = pa.array([""]), pa.array([b""])

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from boroscope.llm import bpe, queries
 from boroscope.llm.backtracking import BacktrackingEncoder
 from boroscope.llm.codec import Codec
+from boroscope.llm.word_cache import WordCache
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents
 from tests.rows import tuples
 
@@ -71,6 +72,16 @@ def test_any_texts_encode_and_decode_as_in_the_library(name, texts):
     assert [(own.tolist(), text) for own, text in found] == [by_the_library(name, t) for t in texts]
 
 
+def test_a_cache_that_fills_up_or_whose_hashes_collide_still_gives_the_right_values(monkeypatch):
+    cache, random = WordCache(max_bytes=2_000), Random(0)
+    for batch in range(40):
+        if batch == 20:
+            colliding = np.arange(50, dtype=np.uint64) % 3
+            monkeypatch.setattr("boroscope.llm.spans.Texts.hashes", lambda *_: colliding)
+        words = [str(n) for n in random.sample(range(200), 50)]
+        assert cache.look_up(pa.array(words), str.encode).cast("string").to_pylist() == words
+
+
 def test_one_endless_word_takes_linear_time():
     codec, random = both(queries.WORD_TOKENIZER)[0], Random(0)
 
