@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from boroscope.llm.__main__ import main
 from boroscope.llm.scratch import Scratch
 from boroscope.sources.tables import read_table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents
@@ -35,3 +36,9 @@ def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "packed_ids").count() == 0
+
+
+def test_a_single_query_runs_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, "Twice"), (2, "twice")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["exact_copies", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "keep_id") == [(1, 2), (2, 2)]
