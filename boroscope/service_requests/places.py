@@ -63,9 +63,9 @@ def area_waits(requests: DataFrame, zip_areas: DataFrame, min_score: float = 3)
     """Whether each postal area is served ``slower`` or ``faster`` than the rest of the city.
 
     A plain mean mostly tells what an area complains about, since a pothole takes longer than a
-    noise. ``expected_hours`` is what its requests would have taken at the other areas' pace for
-    their type and year, and ``score`` is how far ``typical_hours`` lies above that, in standard
-    errors. A type that no other area has adds nothing to the score.
+    noise. ``expected_hours`` is what its requests would have taken at the pace of all others of
+    their type and year, those without an area included. ``score`` is how far ``typical_hours``
+    lies above that, in standard errors. A type that occurs nowhere else adds nothing to it.
 
     However long a wait is, it counts, as ln(1 + hours). An open request has waited until the last
     event in the feed. Only one that closed before it was filed has no wait and is left out. The
@@ -74,7 +74,7 @@ def area_waits(requests: DataFrame, zip_areas: DataFrame, min_score: float = 3)
     start, end = F.col("start"), F.col("end")
     spells, feed = materialize_measured(
         requests.select(
-            area_code("zip_code").alias("zip_code"),
+            area_code("zip_code").alias("code"),
             plain_form("complaint_type").alias("kind"),
             "year",
             F.unix_seconds("created_date").alias("start"),
@@ -86,13 +86,13 @@ def area_waits(requests: DataFrame, zip_areas: DataFrame, min_score: float = 3)
     cells = (
         spells.where(seconds >= 0)
         .withColumn("wait", F.log1p(seconds / SECONDS_PER_HOUR))
-        .groupBy("zip_code", "kind", "year")
+        .join(zip_areas, F.col("code") == F.col("zip_code"), "left")
+        .groupBy("zip_code", "borough", "kind", "year")
         .agg(
             F.count("*").alias("cases"),
             F.avg("wait").alias("wait"),
             F.var_pop("wait").alias("variance"),
         )
-        .join(zip_areas.select("zip_code", "borough"), "zip_code")
     )
     cases, wait = F.col("cases"), F.col("wait")
 
@@ -112,6 +112,7 @@ def area_waits(requests: DataFrame, zip_areas: DataFrame, min_score: float = 3)
     return (
         cells.withColumn("city_wait", citywide(wait) / citywide(1))
         .withColumns({"others_wait": others_wait, "spread": spread})
+        .where(F.isnotnull("zip_code"))
         .groupBy("zip_code", "borough")
         .agg(
             F.sum(cases).alias("total_cases"),

@@ -10,11 +10,11 @@ WITH spells AS (
 ),
 waits AS (
     SELECT
-        zip_code, borough, kind, year,
+        zip_areas.zip_code, borough, kind, year,
         coalesce(ended, last_event) - began AS waited,
         ln(1 + greatest(waited, 0) / 3600) AS wait
     FROM (SELECT *, max(greatest(began, ended)) OVER () AS last_event FROM spells)
-    JOIN zip_areas USING (zip_code)
+    LEFT JOIN zip_areas USING (zip_code)
 ),
 cases AS (
     SELECT
@@ -34,4 +34,5 @@ SELECT
     if(sum(spread) > 1e-9, sum(wait - others_wait) / sqrt(sum(spread)), NULL) AS score,
     CASE WHEN score >= 3 THEN 'slower' WHEN score <= -3 THEN 'faster' END AS finding
 FROM cases
+WHERE zip_code IS NOT NULL
 GROUP BY zip_code, borough
