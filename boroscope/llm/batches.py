@@ -65,19 +65,24 @@ def packed(
     return F.struct(*(column_named(name) for name in names if name.lower() not in replaced))
 
 
+def valid_text() -> Column:
+    """The ``text`` with U+FFFD for any bytes that are not UTF-8, which Spark lets a string hold."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[..., Mapping[str, np.ndarray | pa.Array]],
     added: str,
     keep: Sequence[str] | None = None,
-    inputs: Sequence[str | Column] = ("text",),
+    inputs: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add the columns of the schema ``added``, which ``compute`` makes of the ``inputs``.
+    """Add the columns of the schema ``added``, which ``compute`` makes of the text or ``inputs``.
 
     They replace any columns of their names. Only the columns in ``keep`` are passed along, by
     default all; leaving the text out spares its way back from Python.
     """
-    fields = StructType.fromDDL(added)
+    fields, inputs = StructType.fromDDL(added), inputs or [valid_text()]
     names, given = fields.names, [f"input_{number}" for number in range(len(inputs))]
     prepared = rows.select(packed(rows, names, keep), *inputs).toDF("row", *given)
 

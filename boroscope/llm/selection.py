@@ -7,7 +7,7 @@ of its text, which also work where ids are null or repeated.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boroscope.llm.batches import packed
+from boroscope.llm.batches import packed, valid_text
 from boroscope.llm.bloom import BloomFilter
 from boroscope.llm.scratch import Scratch
 
@@ -22,7 +22,7 @@ def handle() -> list[Column]:
 def with_texts(wanted: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the ``text`` to a stored table with one row for each of some handles."""
     suspects, _ = _split(docs, wanted, scratch)
-    return wanted.join(suspects.select(*handle(), "text").dropDuplicates(HANDLE), HANDLE)
+    return wanted.join(suspects.select(*handle(), valid_text()).dropDuplicates(HANDLE), HANDLE)
 
 
 def apply_verdicts(docs: DataFrame, verdicts: DataFrame, scratch: Scratch) -> DataFrame:

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boroscope.llm.batches import PerWorker, map_texts
+from boroscope.llm.batches import PerWorker, map_texts, valid_text
 from boroscope.llm.bpe import shared_codec
 from boroscope.llm.codec import Codec
 from boroscope.llm.spans import offsets_of, owners_of, raw_bytes
@@ -93,7 +93,7 @@ def count_by_section(
         partial(_count_batch, codec=shared_codec(docs.sparkSession, tokenizer), rule=rule),
         f"section array<struct<{fields}>>",
         kept,
-        ["text", tiling],
+        [valid_text(), tiling],
     )
     return counted.select(*map(column_named, kept), F.inline("section"))
 

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from boroscope.llm import queries
 from boroscope.llm.__main__ import main
 from boroscope.llm.scratch import Scratch
 from boroscope.sources.tables import read_table
@@ -42,3 +43,14 @@ def test_a_single_query_runs_from_the_command_line(spark, tmp_path):
     documents(spark, [(1, "Twice"), (2, "twice")]).write.parquet(f"{tmp_path}/documents.parquet")
     main(["exact_copies", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
     assert tuples(spark.read.parquet(f"{tmp_path}/out"), "doc_id", "keep_id") == [(1, 2), (2, 2)]
+
+
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark, tmp_path):
+    # The first text is corrupted on purpose.
+    texts = [b"All rights reserved \xe2", "All rights reserved \ufffd".encode()]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text binary")
+    docs.withColumn("text", docs.text.cast("string")).write.parquet(f"{tmp_path}/documents.parquet")
+    for query in (queries.token_round_trip, queries.section_token_counts, queries.license_matches):
+        broken, replaced = tuples(query(spark, str(tmp_path)).drop("doc_id"))
+        assert broken == replaced
+    assert tuples(queries.near_copy_classes(spark, str(tmp_path)), "class_id") == [(0,), (0,)]
