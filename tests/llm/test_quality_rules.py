@@ -8,6 +8,7 @@ import pytest
 from boroscope.llm import kneser_ney, queries
 from boroscope.llm.ngram_model import Layout, NgramModel, perplexities
 from boroscope.llm.quality_rules import BASE_COUNTS, apply_rules
+from boroscope.sources.tables import read_table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, documents, prose
 from tests.rows import tuples
 
@@ -122,13 +123,16 @@ def test_odd_rows_are_counted_and_judged(spark):
     assert judged.where("kept = base_failed OR NOT perplexity >= 1").isEmpty()
 
 
-def test_the_sample_corpus_keeps_its_prose(spark, sample_corpus):
+def test_the_sample_corpus_keeps_its_prose_and_loses_most_junk(spark, sample_corpus):
     data_dir, texts = sample_corpus
     judged = queries.perplexity_filter(spark, data_dir)
     assert tuples(judged, "doc_id", *BASE_COUNTS, "base_failed") == [
         (n, *base_counts_by_hand(text)) for n, text in texts.items()
     ]
-    assert 0.95 < judged.where("kept").count() / judged.where("NOT base_failed").count() < 1
+    labelled = judged.where("NOT base_failed").join(read_table(spark, data_dir, "labels"), "doc_id")
+    verdicts = Counter(tuples(labelled, "quality", "kept"))
+    assert verdicts[1, False] < 0.02 * verdicts[1, True]
+    assert verdicts[0, False] > verdicts[0, True]
 
 
 def test_an_empty_table(spark):
