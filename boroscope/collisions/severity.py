@@ -10,6 +10,7 @@ from boroscope.functions.arithmetic import (
     wilson_interval,
 )
 from boroscope.functions.text import plain_form
+from boroscope.workspace import materialize
 
 # Residents per borough at the 2020 census; the default where no population table is given.
 CENSUS_POPULATION = {
@@ -69,13 +70,13 @@ def rank_factors(collisions: DataFrame) -> DataFrame:
     """The reported causes of each borough's crashes, ranked, with their share and their harm.
 
     A crash counts once per distinct cause of its vehicles, and once more under a null cause, which
-    gives the borough's total in the same aggregation.
+    gives the borough's total in the same aggregation. Causes are free text, so the ranks come from
+    a window over the distinct numbers of crashes, and not over the causes.
     """
     causes = F.array(
         F.lit(None), *(plain_form(f"contributing_factor_vehicle_{vehicle}") for vehicle in (1, 2))
     )
-    borough = Window.partitionBy("borough")
-    return (
+    factors = materialize(
         collisions.withColumn("factor", F.explode(F.array_distinct(causes)))
         .groupBy("borough", "factor")
         .agg(
@@ -83,10 +84,17 @@ def rank_factors(collisions: DataFrame) -> DataFrame:
             sum_or_zero("persons_injured").alias("injured"),
             sum_or_zero("persons_killed").alias("killed"),
         )
+    )
+    borough, tied = Window.partitionBy("borough"), F.col("tied")
+    rank = F.sum(tied).over(borough.orderBy(F.desc("collisions"))) - tied + 1
+    levels = (
+        factors.groupBy("borough", "collisions")
+        .agg(F.count("factor").alias("tied"))
         .withColumn("share", F.col("collisions") / F.max("collisions").over(borough))
-        .where(F.isnotnull("factor"))
-        .withColumn("rank", F.rank().over(borough.orderBy(F.desc("collisions"))))
+        .withColumn("rank", rank.cast("int"))
     )
+    ranked = factors.where(F.isnotnull("factor")).join(levels, ["borough", "collisions"])
+    return ranked.select(*factors.columns, "share", "rank")
 
 
 def harm_by_vehicles(collisions: DataFrame) -> DataFrame:
