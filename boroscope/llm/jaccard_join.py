@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from boroscope.llm.batches import map_texts
 from boroscope.llm.chosen_path import Search, find_candidates
 from boroscope.llm.groups import with_group_figures
-from boroscope.llm.link_counts import BLOCK_SHINGLES, count_links
+from boroscope.llm.link_counts import BLOCK_BYTES, count_links
 from boroscope.llm.scratch import Scratch
 from boroscope.llm.selection import HANDLE, apply_verdicts, handle, with_texts
 from boroscope.llm.shingles import ShingleSets, sketches
@@ -27,7 +27,7 @@ from boroscope.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 
-_EMBEDDING = "high bigint, low bigint, n_shingles bigint, signature binary, sketch binary"
+_EMBEDDING = "high bigint, low bigint, signature binary, sketch binary"
 _FINGERPRINT = ["high", "low"]
 
 
@@ -35,14 +35,14 @@ def similarity_classes(
     docs: DataFrame,
     search: Search = Search(),
     width: int = SHINGLE_WORDS,
-    block_shingles: int = BLOCK_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``class_id``, ``class_size``, ``n_links`` and ``kept``.
 
     ``n_links`` counts the other rows that reach the threshold with this one, exact copies
     included. A class is named after its smallest id, and one row with that id is ``kept``.
     """
-    classes = _classify(docs, search, width, block_shingles, Scratch(docs.sparkSession, "classes"))
+    classes = _classify(docs, search, width, block_bytes, Scratch(docs.sparkSession, "classes"))
     return classes.drop(*HANDLE)
 
 
@@ -51,12 +51,12 @@ def drop_near_copies(
 ) -> DataFrame:
     """The kept row of each class, with all its columns, whatever those are called."""
     results = Scratch(docs.sparkSession, "classes")
-    classes = _classify(docs, search, width, BLOCK_SHINGLES, results)
+    classes = _classify(docs, search, width, BLOCK_BYTES, results)
     return apply_verdicts(docs, classes.where(F.col("class_size") > 1), results)
 
 
 def _classify(
-    docs: DataFrame, search: Search, width: int, block_shingles: int, results: Scratch
+    docs: DataFrame, search: Search, width: int, block_bytes: int, results: Scratch
 ) -> DataFrame:
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         texts = docs.select("doc_id", *handle(), "text")
@@ -70,10 +70,10 @@ def _classify(
 
         candidates = find_candidates(sets, search, scratch)
         near = connected_components(candidates.edges).toDF("node", "neighbourhood")
-        wanted = sets.select("node", "n_shingles", "copies", *HANDLE).join(near, "node")
+        wanted = sets.select("node", "copies", *HANDLE).join(near, "node")
         members = scratch.store(with_texts(scratch.store(wanted), docs, scratch))
         links = count_links(
-            members, candidates.leaves, width, search.threshold, scratch, block_shingles
+            members, candidates.leaves, width, search.threshold, scratch, block_bytes
         )
         return results.store(_per_row(rows, sets, scratch.store(links), scratch))
 
@@ -83,7 +83,6 @@ def _embed(texts: pa.Array, width: int) -> dict[str, np.ndarray | pa.Array]:
     signatures, each = sets.signatures(), np.arange(len(texts) + 1)
     return {
         **dict(zip(_FINGERPRINT, sets.fingerprints().view(np.int64).T)),
-        "n_shingles": sets.sizes,
         "signature": binary_array(signatures, each),
         "sketch": binary_array(sketches(signatures), each),
     }

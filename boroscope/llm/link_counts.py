@@ -27,9 +27,9 @@ from boroscope.llm.spans import run_starts
 from boroscope.operators.columns import stack
 from boroscope.operators.components import unite
 
-BLOCK_SHINGLES = 2**18
-# A set loads its block as if it had at least so many shingles, which bounds the sets of a block.
-MIN_LOAD = 512
+BLOCK_BYTES = 2**21
+# A text loads its block with at least so many bytes, which bounds the sets of a block.
+MIN_LOAD = 4_096
 
 _FAR, _FRINGE, _CORE = range(3)
 _RESIDENT, _HOST, _VISITOR = range(3)
@@ -42,17 +42,17 @@ def count_links(
     width: int,
     threshold: float,
     scratch: Scratch,
-    block_shingles: int = BLOCK_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Rows of ``node``, some of its ``links``, and a ``root`` that it is connected to.
 
-    ``members`` is stored, and has each candidate's ``node``, ``neighbourhood``, ``text``, its
-    ``n_shingles``, and the ``copies`` that a link to it counts for.
+    ``members`` is stored, and has each candidate's ``node``, ``neighbourhood`` and ``text``, and
+    the ``copies`` that a link to it counts for.
     """
-    load = F.greatest("n_shingles", F.lit(MIN_LOAD))
+    load = F.greatest(F.octet_length("text"), F.lit(MIN_LOAD))
     crowds, found = scratch.store_measured(
         members.groupBy("neighbourhood")
-        .agg(F.ceil(F.sum(load) / block_shingles).alias("blocks"), F.min("node").alias("first"))
+        .agg(F.ceil(F.sum(load) / block_bytes).alias("blocks"), F.min("node").alias("first"))
         .where(F.col("blocks") > 1),
         crowds=F.count("*"),
     )
@@ -61,7 +61,7 @@ def count_links(
     if found["crowds"]:
         crowded = members.join(crowds, "neighbourhood").withColumn("load", load)
         zoned = scratch.store(_zones(crowded, width, 1 - threshold))
-        seats += _crowded_seats(zoned, leaves, block_shingles, scratch)
+        seats += _crowded_seats(zoned, leaves, block_bytes, scratch)
         settled = [_core_links(zoned)]
     compare = partial(_compare_tiles, width=width, threshold=threshold)
     tiles = together(stack(seats), "tile", "seat")
@@ -75,6 +75,7 @@ def _seats(rows: DataFrame, tile: list[str], seat: int) -> DataFrame:
 
 
 def _lot(node: str, lots: str) -> Column:
+    """A node's draw among so many lots. Draws for different columns are independent."""
     return F.pmod(F.xxhash64(node, F.lit(lots)), F.col(lots))
 
 
@@ -127,7 +128,7 @@ def _core_links(zoned: DataFrame) -> DataFrame:
 
 
 def _crowded_seats(
-    zoned: DataFrame, leaves: DataFrame, block_shingles: int, scratch: Scratch
+    zoned: DataFrame, leaves: DataFrame, block_bytes: int, scratch: Scratch
 ) -> list[DataFrame]:
     """The tiles of the blocks outside the cores, and of those blocks with each lot of visitors."""
     is_host = F.col("zone") != _CORE
@@ -143,10 +144,12 @@ def _crowded_seats(
         .where(F.col("host") < F.col("block"))
         .select("node", "host")
         .distinct()
-    ).join(zoned, "node")
+    )
+    # Near copies take far more memory than their compressed files suggest: no broadcast.
+    visits = visits.join(zoned.hint("merge"), "node")
     queues = scratch.store(
         visits.groupBy("neighbourhood", "host").agg(
-            F.ceil(F.sum("load") / block_shingles).alias("sittings")
+            F.ceil(F.sum("load") / block_bytes).alias("sittings")
         )
     )
     residents = zoned.where(is_host).withColumn("host", F.col("block"))

@@ -36,7 +36,7 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "Ünïcode ǅ İ ΟΔΟΣ é 😀 日本語 no break\u0085\x00\x1f",
+    "Ünïcode ǅ İ ΟΔΟΣ e\u0301 😀 日本語\u00a0no\u2003break\u0085\x00\x1f",
     "a line\n\na line\n \n \na line\r\nA line\n",
     "#*$%&|<> <|endoftext|> it's  <|startoftext|>x </w> 12.5",
     "la " * 3_000,

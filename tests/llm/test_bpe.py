@@ -22,7 +22,7 @@ from tests.llm.corpus import CLASHING, ODD_TEXTS, documents
 from tests.rows import tuples
 
 TOKENIZERS = [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0   　.,!?'<|́ΣİaZ7é😀"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u205f\u3000.,!?'<|\u0301ΣİaZ7é😀"]
 FRAGMENTS += ["'s", "'ll", "the", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "\n\n", "  "]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
@@ -108,7 +108,7 @@ def test_unknown_ids_are_skipped_and_broken_characters_replaced(spark):
     lists = [None, [], [64, None, -5, 999_999, 65], [127]]
     encoded = spark.createDataFrame(enumerate(lists), "n int, token_ids array<int>")
     decoded = bpe.decode(encoded, bpe.tokenizer_file(queries.BYTE_TOKENIZER), keep=["n"])
-    assert tuples(decoded) == list(enumerate(["", "", "ab", "�"]))
+    assert tuples(decoded) == list(enumerate(["", "", "ab", "\ufffd"]))
 
 
 def test_a_tokenizer_that_would_come_out_differently_is_refused():

@@ -22,7 +22,7 @@ def test_the_sample_corpus_matches_sql_without_python_in_the_plan(spark, sample_
 
 
 def test_only_a_to_z_are_folded_and_null_is_empty(spark):
-    texts = ["Été Chaud", "Été chaud", "été chaud", None, "", " ", "K", "k", "K"]
+    texts = ["Été Chaud", "Été chaud", "été chaud", None, "", " ", "\u212a", "k", "K"]
     marked = mark_exact_copies(documents(spark, enumerate(texts)))
     assert [keep for _, keep in tuples(marked, "doc_id", "keep_id")] == [1, 1, 2, 4, 4, 5, 6, 8, 8]
     digests = [hashlib.sha256((text or "").encode().lower()).hexdigest() for text in texts]

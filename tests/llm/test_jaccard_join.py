@@ -1,6 +1,3 @@
-import re
-from collections import Counter
-from itertools import combinations
 from random import Random
 from unittest.mock import patch
 
@@ -11,28 +8,11 @@ from boroscope.llm import chosen_path, link_counts, queries
 from boroscope.llm.chosen_path import Search
 from boroscope.llm.jaccard_join import drop_near_copies, similarity_classes
 from boroscope.llm.shingles import ShingleSets
+from tests.llm.all_pairs import classes_by_brute_force
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose
 from tests.rows import tuples
 
 
-def shingles(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))}
-
-
-def classes_by_brute_force(texts):
-    sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    links, members = Counter(), {doc_id: {doc_id} for doc_id in texts}
-    for (a, left), (b, right) in combinations(sets.items(), 2):
-        shared = len(left & right) if 0.8 <= len(left) / len(right) <= 1.25 else 0
-        if 5 * shared >= 4 * (len(left) + len(right) - shared):
-            links.update((a, b))
-            if members[a] is not members[b]:
-                joined = members[a] | members[b]
-                members.update(dict.fromkeys(joined, joined))
-    return [(n, min(own), len(own), links[n], n == min(own)) for n, own in sorted(members.items())]
-
-
 def numbered_words(start, end):
     return " ".join(f"w{n}" for n in range(start, end))
 
@@ -56,7 +36,7 @@ def test_crowds_chains_and_shared_passages_match_brute_force_in_tiny_buckets_and
     texts += [numbered_words(4 * step, 4 * step + 100) for step in range(80)]
     texts += [f"{passage} {prose(random, random.randint(5, 90))}" for _ in range(100)]
     found = similarity_classes(
-        documents(spark, enumerate(texts)), Search(bucket_limit=40), block_shingles=10_000
+        documents(spark, enumerate(texts)), Search(bucket_limit=40), block_bytes=80_000
     )
     assert tuples(found) == classes_by_brute_force(dict(enumerate(texts)))
 

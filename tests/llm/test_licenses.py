@@ -58,7 +58,7 @@ def test_each_standard_text_is_told_from_its_relatives_inside_a_comment(spark):
 
 def test_layout_is_ignored_but_a_look_alike_is_not_taken(spark):
     texts = [
-        "// RELEASED under\n// the MIT license",
+        "// RELEASED under\n// the\u00a0MIT license",
         "Released under the Acme License. Licensed under the Apache License, Version 1.1",
         "All rights reserved. " * 3,
     ]

@@ -5,8 +5,8 @@ from boroscope.llm import queries
 from boroscope.llm.__main__ import main
 from boroscope.llm.scratch import Scratch
 from boroscope.sources.tables import read_table
+from tests.llm.all_pairs import classes_by_brute_force
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents
-from tests.llm.test_jaccard_join import classes_by_brute_force
 from tests.rows import tuples
 
 
