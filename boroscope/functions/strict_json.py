@@ -20,6 +20,7 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _ERROR,
 }
+_CUT_DEPTH = 32
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A value that Spark would pass through a double, or whose sign it would lose.
 _FRAGILE_NUMBER = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
@@ -60,6 +61,22 @@ class StrictJson:
         return F.get(parsed[_VALUES], 0)
 
 
+def first_objects(array: Column, count: Column) -> Column:
+    """The texts of the first objects in a valid JSON array of objects, with spaces for line breaks.
+
+    They are cut out as they were written. Only where objects nest too deeply for that does Spark's
+    reader write them anew, with the same values but its own spacing and escapes.
+    """
+    nested = "(?!)"
+    for _ in range(_CUT_DEPTH):
+        nested = rf'\{{(?:[^{{}}"]++|{_STRING}|{nested})*+\}}'
+    one_line = F.replace(F.replace(array, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    cut = F.regexp_extract_all(one_line, F.lit(rf"\G[\s,\[]++({nested})"), 1)
+    rewritten = F.transform(F.from_json(shield_numbers(array), "array<string>"), unshield_numbers)
+    complete = F.filter(F.array(cut), lambda objects: F.size(objects) >= count)
+    return F.slice(F.coalesce(F.get(complete, 0), rewritten), 1, count)
+
+
 def has_fragile_number(text: Column) -> Column:
     """Whether JSON text may hold a bare number that reading it as text would respell.
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 from boroscope.functions.arithmetic import sum_or_zero
 from boroscope.functions.strict_json import (
     StrictJson,
+    first_objects,
     has_fragile_number,
     shield_numbers,
     unshield_numbers,
@@ -33,10 +34,10 @@ STATES = (COMPLETE, LIMIT_REACHED, FAILED, REJECTED)
 # The numbers of up to this many pulls are broadcast.
 MAX_BROADCAST_PULLS = 2_000_000
 
-# A pull's pages lie in the commits from its ``first_commit`` to its ``last_commit``.
+# ``commits`` has the numbers of those that hold the pull's pages.
 _PROGRESS = (
     "pull_id bigint, feed string, state string, pages bigint, records bigint, "
-    "resume_offset bigint, first_commit int, last_commit int"
+    "resume_offset bigint, commits array<int>"
 )
 
 
@@ -78,7 +79,7 @@ def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
         .groupBy("pull_id")
         .agg(F.min("offset").alias("stop"))
     )
-    records = F.slice(F.from_json(_shielded("body"), "array<string>"), 1, F.col("taken"))
+    records = first_objects(F.col("body"), F.col("taken"))
     each_record = F.posexplode_outer(records).alias("index", "record")
     # The hint keeps the bodies, which are far larger than their compressed files, from a broadcast.
     return (
@@ -87,7 +88,6 @@ def take_pages(open_pulls: DataFrame, answers: DataFrame) -> DataFrame:
         .hint("shuffle_hash")
         .join(answers.select("page_id", "body"), "page_id")
         .select("pull_id", "feed", "page_offset", "taken", "ending", each_record)
-        .withColumn("record", unshield_numbers(F.col("record")))
     )
 
 
@@ -97,11 +97,6 @@ def _of_pulls(rows: DataFrame, pulls: DataFrame, pull_count: int) -> DataFrame:
     return rows.join(F.broadcast(numbers) if few else numbers, "pull_id", "left_semi")
 
 
-def _shielded(name: str) -> Column:
-    text = F.col(name)
-    return F.when(has_fragile_number(text), shield_numbers(text)).otherwise(text)
-
-
 def _is_acceptable() -> Column:
     return F.col("feed").isin(*FEEDS) & (F.col("page_size") >= 1) & (F.col("row_limit") >= 1)
 
@@ -143,7 +138,7 @@ class Downloads:
 
     Only the pages come from outside; the rest follows from them and catches up after a stop. The
     records of a pull land together, in one commit, and only once the pull has finished. A landed
-    line is one record with all its fields and values as they were sent, and nothing else.
+    line is one record as it was sent, and nothing else.
 
     Carrying on reads the progress, a row per pull, and only those pages that are new or belong to
     a pull that has just finished. A feed of which nothing has landed is an error, unless
@@ -162,7 +157,7 @@ class Downloads:
 
         A pull that has more to read counts as failed.
         """
-        return self._stored_progress().drop("first_commit", "last_commit")
+        return self._stored_progress().drop("commits")
 
     def open_pulls(self, pulls: DataFrame) -> DataFrame:
         """The pulls that have more to read, each with its ``pages`` and ``resume_offset``."""
@@ -213,12 +208,14 @@ class Downloads:
 
     def landed_keys(self) -> DataFrame:
         """``landed_records`` with each record's key as ``record_key``, in place of the record."""
-        keys = F.from_json(_shielded("record"), text_fields([feed.key for feed in FEEDS.values()]))
+        record = F.col("record")
+        shielded = F.when(has_fragile_number(record), shield_numbers(record)).otherwise(record)
+        keys = F.from_json(shielded, text_fields([feed.key for feed in FEEDS.values()]))
         own = (F.when(F.col("feed") == name, keys[feed.key]) for name, feed in FEEDS.items())
         return (
             self.landed_records()
             .withColumn("record", F.coalesce(*own))
-            .withColumn("record_key", unshield_numbers(F.col("record")))
+            .withColumn("record_key", unshield_numbers(record))
             .drop("record")
         )
 
@@ -234,17 +231,17 @@ class Downloads:
 
     def _settle(self, commit: Commit, pulls: DataFrame) -> None:
         """Land the pulls that a commit of pages finishes, and only then record their progress."""
-        just_finished = _is_finished() & (F.col("last_commit") == commit.number)
+        just_finished = _is_finished() & F.array_contains("commits", commit.number)
         progress, counts = materialize_measured(
             self._progress_after(commit, pulls),
             finishing=F.count_if(just_finished),
-            first_commit=F.min(F.when(just_finished, F.col("first_commit"))),
+            resumed=F.count_if(just_finished & (F.size("commits") > 1)),
             **{state: F.count_if(F.col("state") == state) for state in STATES},
         )
         if counts["finishing"]:
-            since = range(counts["first_commit"], commit.number + 1)
-            pages = self._pages.read([it for it in self._pages.history() if it.number in since])
-            records = _of_pulls(pages, progress.where(just_finished), counts["finishing"])
+            finishing = progress.where(just_finished)
+            pages = self._pages.read(self._commits_of(finishing) if counts["resumed"] else [commit])
+            records = _of_pulls(pages, finishing, counts["finishing"])
             self._landed.commit(records.select("feed", "record").dropna(), DELTA, commit.number)
         self._progress.commit(progress, FULL, commit.number)
 
@@ -252,6 +249,10 @@ class Downloads:
         level = logging.INFO if counts[COMPLETE] == sum(by_state.values()) else logging.WARNING
         log.log(level, "Pulls by state: %s; see %s", by_state, self._progress.path)
 
+    def _commits_of(self, progress: DataFrame) -> list[Commit]:
+        numbers = {row[0] for row in progress.select(F.explode("commits")).distinct().collect()}
+        return [commit for commit in self._pages.history() if commit.number in numbers]
+
     def _progress_after(self, commit: Commit, pulls: DataFrame) -> DataFrame:
         state = F.col("state")
         furthest = F.array_position(F.lit(list(STATES)), state)
@@ -263,7 +264,7 @@ class Downloads:
             .where(F.isnull("index") | (F.col("index") == 0))
             .select("pull_id", "feed", "ending", F.lit(1), "taken")
             .toDF("pull_id", "feed", "state", "pages", "records")
-            .withColumns(dict.fromkeys(["first_commit", "last_commit"], F.lit(commit.number)))
+            .withColumn("commits", F.lit([commit.number]))
             .fillna(FAILED, "state")
         )
         return (
@@ -272,8 +273,7 @@ class Downloads:
             .agg(
                 *(F.min_by(name, furthest).alias(name) for name in ("feed", "state")),
                 *(sum_or_zero(name).alias(name) for name in ("pages", "records")),
-                F.min("first_commit").alias("first_commit"),
-                F.max("last_commit").alias("last_commit"),
+                F.flatten(F.collect_set("commits")).alias("commits"),
             )
             .withColumn("resume_offset", F.when(state == FAILED, F.col("records")))
         )

@@ -82,9 +82,10 @@ def test_a_landing_that_was_stopped_is_hidden_and_made_up_for(spark, tmp_path, p
 def test_records_land_as_they_were_sent(spark, tmp_path, pulls):
     sent = [
         '{"id":12345678.5,"vol":12345678.0,"n":[1e3,{"x":-0}],"long":0.12345678901234567890123}',
-        '{"id":"a: 1.50]","_position":77,"_pull_id":9}',
+        '{ "id": "a: 1.50]", "_position":77,"_pull_id":9, "s": "\\u00e9\\/}\\"{" }',
+        '{"id":0.10,"deep":' + '{"n":' * 50 + "1e0" + "}" * 51,
     ]
-    bodies = enumerate([f"[{sent[0]},\n {sent[1]}]", "[]"])
+    bodies = enumerate([f"[{sent[0]},\r\n {sent[1]}]", f"[{sent[2]}]"])
     fields = {"pull_id": 1, "http_status": 200}
     pages = [{"page_id": n, "page_offset": 2 * n, "body": body, **fields} for n, body in bodies]
     downloads = Downloads(spark, tmp_path)
@@ -93,6 +94,7 @@ def test_records_land_as_they_were_sent(spark, tmp_path, pulls):
     assert tuples(downloads.landed_keys(), "pull_id", "position", "record_key") == [
         (1, 0, "12345678.5"),
         (1, 1, "a: 1.50]"),
+        (1, 2, "0.10"),
     ]
 
 
@@ -100,6 +102,7 @@ def test_a_later_order_keeps_the_earlier_progress_and_touches_none_of_its_pages(
     spark, tmp_path, pulls
 ):
     every_answer = answers(spark, [0, 2, 4, 6])
+    Downloads(spark, tmp_path).advance(pulls.where("pull_id = 2"), answers(spark, [0]))
     Downloads(spark, tmp_path).advance(pulls.where("pull_id = 1"), every_answer)
 
     downloads = Downloads(spark, tmp_path)
@@ -112,7 +115,7 @@ def test_a_later_order_keeps_the_earlier_progress_and_touches_none_of_its_pages(
     assert tuples(downloads.progress(), "pull_id", "records") == [(1, 7), (2, 3)]
     assert set(tuples(parse.call_args.args[0], "pull_id")) == {(2,)}
     page_reads = [args[1] for args, _ in read.call_args_list if args[0].path.endswith("pages")]
-    assert {commit.number for commits in page_reads for commit in commits} == {1}
+    assert {commit.number for commits in page_reads for commit in commits} == {0, 2}
 
 
 def test_a_pull_has_no_row_limit_unless_one_is_ordered(spark):
