@@ -13,7 +13,7 @@ from boroscope.functions.text import plain_form
 from boroscope.functions.utc import utc_date
 from boroscope.operators.columns import with_required
 from boroscope.operators.places import join_within, located_rows
-from boroscope.workspace import materialize, materialize_measured
+from boroscope.workspace import materialize_measured
 
 # Each complaint about an asset, in plain form, and the kind of asset that it is about.
 FAULTY_KINDS = {"LAMP OUT": "LAMP", "SIGNAL FAULT": "SIGNAL", "BURST PIPE": "MAIN"}
@@ -33,11 +33,16 @@ def match_reports(requests: DataFrame, assets: DataFrame, metres: float = 100) -
     complaint = plain_form("complaint_type")
     kind = F.coalesce(*(F.when(complaint == fault, kind) for fault, kind in FAULTY_KINDS.items()))
     question = ["kind", "latitude", "longitude", "day"]
-    reports = materialize(
-        with_required(requests, kind=kind, day=utc_date("created_date")).select("row_id", *question)
+    faults = with_required(requests, kind=kind, day=utc_date("created_date"))
+    reports, span = materialize_measured(
+        faults.select("row_id", *question), first_day=F.min(F.unix_date("day"))
     )
+    # What happened before the first report makes no difference, so far more assets can merge.
+    first_day = F.date_from_unix_date(F.lit(span["first_day"]).cast("int"))
     standing = (
         located_rows(assets.where(F.col("kind").isin(*FAULTY_KINDS.values())))
+        .withColumn("installed_date", F.greatest("installed_date", first_day))
+        .where(is_in_service(F.col("installed_date")))
         .groupBy("kind", "latitude", "longitude", "installed_date", "retired_date")
         .agg(F.min("asset_id").alias("asset_id"))
     )
