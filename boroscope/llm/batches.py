@@ -14,11 +14,31 @@ from boroscope.llm.spans import offsets_of, run_starts
 from boroscope.operators.columns import column_named
 
 SLICE_BYTES = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that crosses this size, and is then mostly still a single slice.
+_BATCH_BYTES = SLICE_BYTES * 7 // 8
 _ROW_BYTES = 64
 
 Built = TypeVar("Built")
 
 
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` for rows with texts, which Spark is asked to send in small batches.
+
+    By default it sends tens of megabytes at once, and buffers them outside its heap. The result
+    runs whenever the caller likes, so the setting stays in the session. One that the session's
+    owner has made is left alone.
+    """
+    settings = rows.sparkSession.conf
+    if not settings.get(BATCH_BYTES_SETTING, None):
+        settings.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``SLICE_BYTES`` of a text or array column.
 
@@ -92,7 +112,7 @@ def map_texts(
             yield pa.record_batch({"row": batch["row"], **{name: columns[name] for name in names}})
 
     schema = StructType([prepared.schema["row"], *fields])
-    return prepared.mapInArrow(extend, schema).select("row.*", *names)
+    return map_batches(prepared, extend, schema).select("row.*", *names)
 
 
 class PerWorker(Generic[Built]):

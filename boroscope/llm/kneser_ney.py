@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boroscope.llm.batches import slices
+from boroscope.llm.batches import map_batches, slices
 from boroscope.llm.ngram_model import (
     SHARDS,
     UNITS_PER_NAT,
@@ -113,7 +113,7 @@ def _count(
 
     ids = "".join(f"{name} int, " for name in _words(0, order))
     return (
-        route.deliver(docs.select("text").mapInArrow(count_blocks, PARCELS))
+        route.deliver(map_batches(docs.select("text"), count_blocks, PARCELS))
         .groupBy("shard")
         .applyInArrow(merge_shard, f"length int, {ids}count bigint, adjusted bigint")
     )

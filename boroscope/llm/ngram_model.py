@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boroscope.llm.batches import slices, together
+from boroscope.llm.batches import map_batches, slices, together
 from boroscope.llm.parcels import HOP_BITS, PARCELS, Records, Route, in_blocks, merged
 from boroscope.llm.spans import GOLDEN, Texts, mix, owners_of, run_starts
 from boroscope.sources import files
@@ -113,7 +113,7 @@ def perplexities(docs: DataFrame, model: NgramModel, layout: Layout = Layout())
     head = docs.sparkSession.sparkContext.broadcast(_head(model.shards, layout.head_size))
     ask = partial(_ask, head=head, route=route, order=model.order, shard_bits=model.shard_bits)
     asker = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("id")
-    questions = route.deliver(docs.select(asker, "text").mapInArrow(ask, PARCELS))
+    questions = route.deliver(map_batches(docs.select(asker, "text"), ask, PARCELS))
 
     copies = 2 ** (shard_bits - model.shard_bits)
     served = F.sequence(F.col("shard") * copies, (F.col("shard") + 1) * copies - 1)
