@@ -1,6 +1,6 @@
 """Tie residents' reports of faults to the assets that they are about.
 
-All functions take clean requests and typed assets.
+Throughout, ``requests`` are clean and ``assets`` are typed.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +17,8 @@ from boroscope.workspace import materialize_measured
 
 # Each complaint about an asset, in plain form, and the kind of asset that it is about.
 FAULTY_KINDS = {"LAMP OUT": "LAMP", "SIGNAL FAULT": "SIGNAL", "BURST PIPE": "MAIN"}
+# What the meter of each kind of asset shows while it is faulty: a main leaks, the others go dark.
+METER_SYMPTOMS = {"LAMP": "dead", "SIGNAL": "dead", "MAIN": "high"}
 # Assets whose distances differ by no more than this are equally near.
 _TIE_METRES = 0.001
 _DAYS_PER_YEAR = 365.25
@@ -88,3 +90,28 @@ def fault_rates(requests: DataFrame, assets: DataFrame) -> DataFrame:
         )
         .withColumn("faults_per_100_years", 100 * F.col("faults") / F.col("service_years"))
     )
+
+
+def reports_of_metered_faults(
+    spells: DataFrame, matches: DataFrame, grace_days: int = 7
+) -> DataFrame:
+    """Per spell in which a meter shows a fault, residents' ``reports`` and ``days_to_report``.
+
+    A spell without reports is a fault for which nobody called a crew. ``spells`` come from
+    ``meters.usage_anomalies`` and ``matches`` from ``match_reports``. A report counts for the
+    latest spell of its asset that has begun, unless that ended more than ``grace_days`` before.
+    Both sides of the join have at most one row per asset and day.
+    """
+    kind, first_day = F.col("kind"), F.col("first_day")
+    symptom = F.coalesce(*(F.when(kind == of, shown) for of, shown in METER_SYMPTOMS.items()))
+    next_spell = F.lead(first_day).over(Window.partitionBy("asset_id").orderBy(first_day))
+    delay = F.when(F.isnotnull("count"), F.datediff("day", first_day))
+    daily = matches.where(F.isnotnull("asset_id")).groupBy("asset_id", "day").count()
+    return (
+        spells.where(F.col("finding") == symptom)
+        .withColumn("watched_until", F.least(F.col("last_day") + grace_days, next_spell - 1))
+        .withColumn("day", F.explode(F.sequence(first_day, "watched_until")))
+        .join(daily, ["asset_id", "day"], "left")
+        .groupBy("asset_id", kind, first_day, "last_day")
+        .agg(sum_or_zero("count").alias("reports"), F.min(delay).alias("days_to_report"))
+    )

@@ -26,6 +26,12 @@ def asset_meter_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.usage_anomalies(readings, _assets(spark, data_dir))
 
 
+def metered_fault_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults that meters show, with how soon residents reported them, if at all."""
+    matches = faults.match_reports(read_clean(spark, data_dir, REQUESTS), _assets(spark, data_dir))
+    return faults.reports_of_metered_faults(asset_meter_anomalies(spark, data_dir), matches)
+
+
 def signal_safety_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes around each new signal in the years before and after, against the city's trend."""
     collisions = read_clean(spark, data_dir, COLLISIONS)

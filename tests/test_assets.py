@@ -96,3 +96,28 @@ def test_a_meter_stands_out_only_from_its_kind(spark, tmp_path):
         (2, "low", january[20], january[20], 150, 300),
         (3, "silent", january[5], january[6], None, None),
     ]
+
+
+def test_a_report_counts_for_the_latest_fault_that_the_meter_showed(spark, tmp_path):
+    dark_days = {3, 4, 8, 20}
+    readings = [
+        {
+            "row_id": day,
+            "asset_id": 1,
+            "reading_date": f"2024-01-{day:02}",
+            "usage": "0" if day in dark_days else "100",
+        }
+        for day in range(1, 29)
+    ]
+    requests = [
+        request(n, complaint_type="Lamp Out", created_date=f"2024-01-{day:02}")
+        for n, day in enumerate([2, 5, 5, 7, 8, 15, 16, 28])
+    ]
+    tables = {"service_requests": requests, "infrastructure_assets": [asset(1)]}
+    data_dir = write_tables(tmp_path, asset_readings=readings, **tables)
+    found = tuples(queries.metered_fault_reports(spark, data_dir))
+    assert [(first.day, last.day, *reported) for _, _, first, last, *reported in found] == [
+        (3, 4, 3, 2),
+        (8, 8, 2, 0),
+        (20, 20, 0, None),
+    ]
