@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boroscope.llm import kneser_ney
+from boroscope.llm.bloom import BloomFilter
 from boroscope.llm.ngram_model import NgramModel, perplexities
 from boroscope.llm.scratch import Scratch
 from boroscope.llm.text_statistics import with_counts
@@ -26,16 +27,12 @@ class Rules:
     A band reaches ``fence`` interquartile ranges beyond the quartiles of log perplexity, and at
     least ``min_ratio`` times beyond them, which protects a language with few or uniform documents.
     Unlike fixed percentiles, that rejects nothing in a corpus that has nothing unusual.
-
-    A model also knows good prose by heart if its corpus has a few copies of it. That is a matter
-    for deduplication, so a band leaves out at most the ``most_predictable_percent`` at its low end.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     fence: float = 1.5
     min_ratio: float = 3.0
-    most_predictable_percent: int = 1
 
 
 def apply_rules(
@@ -50,21 +47,32 @@ def apply_rules(
     ``perplexity``, and its band from ``min_perplexity`` to ``max_perplexity``; other columns are
     ignored. Null and empty texts fail the base rules. Null is a language of its own, and one
     without a band goes by the base rules alone. Rows that share an id share their perplexity.
+
+    Identical texts count once in the model and once in their language's band. Otherwise the model
+    would know copied prose by heart, and take it for templated text.
     """
     scratch = Scratch(docs.sparkSession, "quality")
-    scores = scratch.store(perplexities(docs, model or kneser_ney.fit(docs)))
-    counted = with_counts(docs, keep=["doc_id", "lang"])
+    scores = scratch.store(perplexities(docs, model or _fit_distinct_texts(docs)))
+    hashed = docs.select("doc_id", "lang", "text", F.xxhash64("text").alias("text_hash"))
+    counted = with_counts(hashed, keep=["doc_id", "lang", "text_hash"])
     words = F.col("n_words")
     failed = (words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     )
     measured = scratch.store(
         counted.join(scores, counted["doc_id"].eqNullSafe(scores["doc_id"])).select(
-            counted["doc_id"], *BASE_COUNTS, failed.alias("base_failed"), "lang", "perplexity"
+            counted["doc_id"],
+            *BASE_COUNTS,
+            failed.alias("base_failed"),
+            "lang",
+            "text_hash",
+            "perplexity",
         )
     )
     if bands is None:
-        bands = scratch.store(language_bands(measured.where(~F.col("base_failed")), rules))
+        copies = measured.where(~F.col("base_failed")).groupBy("lang", "text_hash")
+        distinct = copies.agg(F.min("perplexity").alias("perplexity"))
+        bands = scratch.store(language_bands(distinct, rules))
     limits = bands.select(F.col("lang").alias("band"), "min_perplexity", "max_perplexity")
     in_band = F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
     return measured.join(limits, F.col("lang").eqNullSafe(F.col("band")), "left").select(
@@ -81,11 +89,18 @@ def apply_rules(
 
 def language_bands(scored: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """``min_perplexity`` and ``max_perplexity`` for each ``lang``, from all of its documents."""
-    shares = [rules.most_predictable_percent / 100, 0.25, 0.75]
-    steps = F.percentile(F.floor(F.log("perplexity") / _STEP), shares)
-    lowest, low, high = (F.floor(steps[at]) * _STEP for at in range(3))
+    steps = F.percentile(F.floor(F.log("perplexity") / _STEP), [0.25, 0.75])
+    low, high = (F.floor(steps[at]) * _STEP for at in range(2))
     reach = F.greatest(rules.fence * (high - low), F.log(F.lit(rules.min_ratio)))
     return scored.groupBy("lang").agg(
-        F.exp(F.least(low - reach, lowest)).alias("min_perplexity"),
+        F.exp(low - reach).alias("min_perplexity"),
         F.exp(high + reach).alias("max_perplexity"),
     )
+
+
+def _fit_distinct_texts(docs: DataFrame) -> NgramModel:
+    """The model of each text once. Only the texts that may be repeated are shuffled."""
+    texts, hashed = docs.select(F.coalesce("text", F.lit("")).alias("text")), F.xxhash64("text")
+    with Scratch(docs.sparkSession, "distinct-texts") as scratch:
+        suspects, unique = BloomFilter.of(texts, hashed, scratch, min_hits=2).split(texts, hashed)
+        return kneser_ney.fit(unique.union(scratch.store(suspects.distinct())))

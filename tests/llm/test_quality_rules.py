@@ -115,6 +115,22 @@ def test_each_language_has_its_own_band(spark):
     assert tuples(judge(without_copies).where("NOT kept"), "doc_id") == [(0,), (1,), (2,)]
 
 
+def test_all_templated_texts_are_rejected_and_copies_of_prose_change_nothing(spark):
+    # The prose and the form letters are made up for the test.
+    random = Random(0)
+    form = " {} ".join(prose(random, 25) for _ in range(4))
+    templated = [form.format(*random.sample(range(10**6), 3)) for _ in range(50)]
+    good = [prose(random, 100) for _ in range(500)]
+    copies = good[:1] * 400 + good[1:11] * 5
+    judged = by_id(apply_rules(documents(spark, enumerate(templated + good + copies))))
+    assert len(judged) == 1_000 and not any(row["base_failed"] for row in judged.values())
+    assert {n for n, row in judged.items() if not row["kept"]} == set(range(50))
+    assert all(judged[n]["perplexity"] < judged[n]["min_perplexity"] for n in range(50))
+
+    without_copies = by_id(apply_rules(documents(spark, enumerate(templated + good))))
+    assert without_copies == {n: judged[n] for n in range(550)}
+
+
 def test_odd_rows_are_counted_and_judged(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (3, "one"), (20, "a b c x a b c " * 2 + "c x")]
     judged = apply_rules(documents(spark, rows, perplexity=1, **CLASHING))
