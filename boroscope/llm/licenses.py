@@ -67,6 +67,7 @@ def scan_licenses(
     templates: Iterable[tuple[str, str]] | None = None,
     min_coverage: float = 0.7,
     keep: Sequence[str] | None = None,
+    passage_words: int = 30,
 ) -> DataFrame:
     """Add ``licenses`` to the columns in ``keep``, by default all: the matches in text order.
 
@@ -74,13 +75,17 @@ def scan_licenses(
     of its span in characters from 0, and its alignment ``score``. Of overlapping matches the best
     one stays. Null and empty texts, like all others without a match, get an empty array.
 
+    A match needs ``min_coverage`` of its template, or else a passage of it, such as a grant without
+    the warranty: ``passage_words`` matched words that make up ``min_coverage`` of their stretch of
+    both the template and the text. Its ``coverage`` is still that of the whole template.
+
     ``templates`` are pairs of a license and a text, by default the common notices and license
     texts. Words of a template that stand in braces must be matched.
     """
     templates = common_notices() + license_texts() if templates is None else list(templates)
     if sum(len(text.encode()) for _, text in templates) > MAX_TEMPLATE_BYTES:
         raise ValueError(f"Templates go to every task, and may have {MAX_TEMPLATE_BYTES} bytes")
-    index = PerWorker(docs.sparkSession, _TemplateIndex, templates, min_coverage)
+    index = PerWorker(docs.sparkSession, _TemplateIndex, templates, min_coverage, passage_words)
     return map_texts(docs, lambda texts: {"licenses": index.get().scan(texts)}, _MATCHES, keep)
 
 
@@ -101,8 +106,11 @@ def _words(values: pa.Array) -> tuple[Texts, Spans]:
 
 
 class _TemplateIndex:
-    def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float):
+    def __init__(
+        self, templates: Sequence[tuple[str, str]], min_coverage: float, passage_words: int
+    ):
         self._min_coverage = min_coverage
+        self._passage_words = passage_words
         self._templates = [self._parse(*template) for template in templates]
         self._postings = defaultdict(list)
         for number, (_, words, _) in enumerate(self._templates):
@@ -128,7 +136,7 @@ class _TemplateIndex:
         found = []
         for text, diagonals in self._hits(hashes, owners, words.bounds).items():
             own_words = hashes[words.bounds[text] : words.bounds[text + 1]]
-            found += [(text, *match) for match in _best_apart(self._aligned(own_words, diagonals))]
+            found += [(text, *match) for match in self._matches(own_words, diagonals)]
 
         owner, names, coverage, first, last, score = (
             np.array([match[field] for match in found], kind)
@@ -152,20 +160,58 @@ class _TemplateIndex:
                 hits[text][number].add(int(at - bounds[text]) - place)
         return hits
 
+    def _matches(self, text: np.ndarray, diagonals: dict[int, set[int]]) -> list[_Match]:
+        """A match can run a few words into its neighbour, whose rest is then aligned on its own."""
+        found = list(self._aligned(text, diagonals))
+        chosen, free = _best_apart(found), np.ones(len(text), bool)
+        for match in chosen:
+            free[match.first_word : match.last_word + 1] = False
+        if all(free[m.first_word : m.last_word + 1].sum() < self._passage_words for m in found):
+            return chosen
+        return _best_apart([*chosen, *self._aligned(text * free, diagonals)])
+
     def _aligned(self, text: np.ndarray, diagonals: dict[int, set[int]]) -> Iterator[_Match]:
         for number, starts in diagonals.items():
-            name, words, required = self._templates[number]
-            for lowest, highest in _bands(sorted(starts), len(words)):
-                reached = set(text[max(lowest, 0) : highest + len(words)].tolist())
-                present = [at for at, word in enumerate(words.tolist()) if word in reached]
-                if not self._suffices(present, len(words), required):
-                    continue
-                score, pairs = align(words, text, lowest, highest)
-                if self._suffices([at for at, _ in pairs], len(words), required):
-                    yield _Match(name, len(pairs) / len(words), pairs[0][1], pairs[-1][1], score)
-
-    def _suffices(self, matched: list[int], length: int, required: frozenset[int]) -> bool:
-        return len(matched) / length >= self._min_coverage and required.issubset(matched)
+            template = self._templates[number]
+            for lowest, highest in _bands(sorted(starts), len(template.words)):
+                yield from self._in_band(template, text, lowest, highest)
+
+    def _in_band(
+        self, template: _Template, text: np.ndarray, lowest: int, highest: int
+    ) -> Iterator[_Match]:
+        """A band can hold several passages, so the text on both sides of each is searched again."""
+        name, words, required = template
+        stretches = [(max(lowest, 0), highest + len(words))]
+        while stretches:
+            start, end = stretches.pop()
+            reached = set(text[start:end].tolist())
+            present = [at for at, word in enumerate(words.tolist()) if word in reached]
+            if not (self._enough(len(present), len(words)) and required.issubset(present)):
+                continue
+            score, pairs = align(words, text[start:end], lowest - start, highest - start)
+            if not pairs or not self._enough(len(pairs), len(words)):
+                continue
+            first, last = start + pairs[0][1], start + pairs[-1][1]
+            stretches += [(start, first), (last + 1, end)]
+            coverage = len(pairs) / len(words)
+            if required.issubset(at for at, _ in pairs) and (
+                coverage >= self._min_coverage or self._has_passage(pairs, required)
+            ):
+                yield _Match(name, coverage, first, last, score)
+
+    def _enough(self, matched: int, length: int) -> bool:
+        return matched / length >= self._min_coverage or matched >= self._passage_words
+
+    def _has_passage(self, pairs: list[tuple[int, int]], required: frozenset[int]) -> bool:
+        """Other licenses share scattered legal phrases, or put a word into this one's name."""
+        places = dict(pairs)
+        if any(places[at + 1] - places[at] > 1 for at in required if at + 1 in required):
+            return False
+        return any(
+            self._passage_words / (max(last[0] - first[0], last[1] - first[1]) + 1)
+            >= self._min_coverage
+            for first, last in zip(pairs, pairs[self._passage_words - 1 :])
+        )
 
 
 def _bands(diagonals: list[int], length: int) -> Iterator[tuple[int, int]]:

@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import numpy as np
@@ -79,14 +80,58 @@ def test_a_long_license_is_found_with_changes_and_its_coverage_measured(spark):
     shortened = " ".join(words[:300])
     texts = [f"{'x ' * 50_000}{body} y" for body in (changed, padded, shortened)]
     templates = [("first", first), ("second", second)]
-    assert found_in(spark, [*texts, " ".join(words[:200])], templates=templates) == [
+    half, passage, phrase = (" ".join(words[:count]) for count in (200, 30, 29))
+    assert found_in(spark, [*texts, half, passage, phrase], templates=templates) == [
         [("first", 0.9, changed)],
         [("first", 1.0, padded)],
         [("first", 0.75, shortened)],
+        [("first", 0.5, half)],
+        [("first", 0.075, passage)],
         [],
     ]
 
 
+def test_a_grant_without_its_warranty_is_reported_with_its_coverage(spark):
+    last_words = {
+        "Apache-2.0": "LICENSE-2.0",
+        "BSD-2-Clause": "with the distribution",
+        "BSD-3-Clause": "written permission",
+        "GPL-2.0-or-later": "any later version",
+        "GPL-3.0-or-later": "any later version",
+        "LGPL-2.1-or-later": "any later version",
+        "MIT": "following conditions",
+    }
+    texts, expected = [], []
+    for name, last in last_words.items():
+        whole = re.sub("[{}]", "", dict(license_texts())[name])
+        grant = whole[: whole.index(last) + len(last)]
+        match = name, len(re.findall(r"\w+", grant)) / len(re.findall(r"\w+", whole)), grant
+        texts += [f"Élan first. {grant}. Then more.", f"{grant}.{' code' * 10} {grant}."]
+        expected += [[match], [match, match]]
+    assert found_in(spark, texts) == expected
+
+
+def test_grants_that_follow_each_other_are_all_reported(spark):
+    names = ["GPL-2.0-or-later", *["GPL-3.0-or-later"] * 5]
+    grants = (re.sub("[{}]", "", dict(license_texts())[name]).split(". ")[0] for name in names)
+    (matches,) = found_in(spark, [". ".join(grants)])
+    assert [name for name, *_ in matches] == names
+
+
+def test_part_of_another_license_is_not_taken_for_a_known_one(spark):
+    gpl = re.sub("[{}]", "", dict(license_texts())["GPL-3.0-or-later"])
+    affero_grant = gpl.split(". ")[0].replace("General", "Affero General")
+    isc_warranty = (
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO "
+        "EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL "
+        "DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN "
+        "AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
+        "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+    )
+    assert found_in(spark, [affero_grant, isc_warranty]) == [[], []]
+
+
 def test_odd_rows_have_no_license_and_keep_their_columns(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None,), (None,)], licenses=1, **CLASHING)
     scanned = scan_licenses(docs)
